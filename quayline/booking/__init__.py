@@ -8,7 +8,7 @@ from quayline.booking.availability import (
     route_peak_load,
 )
 from quayline.booking.capacity import cabin_occupancy, displaced_holds, overbooked_sailings, route_legs, ship_leg_load
-from quayline.booking.quotes import handling_fees, quote_manifests, quote_tickets
+from quayline.booking.quotes import handling_fees, outstanding_holds, quote_manifests, quote_tickets
 from quayline.booking.screening import late_requests
 
 __all__ = [
@@ -20,6 +20,7 @@ __all__ = [
     "handling_fees",
     "late_requests",
     "load_cargo",
+    "outstanding_holds",
     "overbooked_sailings",
     "quote_manifests",
     "quote_tickets",

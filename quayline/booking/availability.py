@@ -2,32 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.booking.capacity import SPACE, counted_use, leg_use, requested_legs
-from quayline.booking.requests import (
-    HAS_NULL_LINES,
-    cargo_lines,
-    with_cargo_ship,
-    with_early,
-    with_matching_lines,
-)
+from quayline.booking.capacity import REQUESTED_SPACE, SPACE, leg_use
+from quayline.booking.requests import HAS_NULL_LINES, cargo_lines, with_cargo_ship, with_early, with_wrong_type_lines
 from quayline.functions.amounts import kilograms, tonnes
-from quayline.operators.relational import summarize
+from quayline.operators.relational import lookup, summarize
 from quayline.operators.routes import RouteIndex, per_leg
 from quayline.sources.tables import Source, Tables, open_tables
 from quayline.sources.views import bookings, cabins, requests
 
 # Lines go aboard in list order. One that does not fit is skipped and a lighter one may follow,
 # so this is a fold and not a running sum. Loading a weight of zero or less spoils the plan.
-_LINE = kilograms("cargolines[line_no - 1].weight")
 _LOADING_PLAN = f"""aggregate(
-    matching_lines,
-    named_struct('lines', CAST(array() AS array<int>), 'load', 0L, 'sound', true),
-    (plan, line_no) -> if(
-        peak + plan.load + {_LINE} <= {kilograms("tonnage")},
-        named_struct(
-            'lines', array_append(plan.lines, line_no),
-            'load', plan.load + {_LINE},
-            'sound', plan.sound AND {_LINE} > 0),
+    transform(cargolines, (line, place) -> struct(place + 1 AS number, {kilograms("line.weight")} AS load)),
+    struct(CAST(array() AS array<int>) AS lines, 0L AS load, true AS sound),
+    (plan, line) -> if(
+        plan.load + line.load <= room AND NOT array_contains(wrong_type, line.number),
+        struct(
+            array_append(plan.lines, line.number) AS lines,
+            plan.load + line.load AS load,
+            plan.sound AND line.load > 0 AS sound),
         plan),
     plan -> if(plan.sound, plan, NULL))"""
 
@@ -38,8 +31,10 @@ def blocking_bookings(spark: SparkSession, source: Source) -> DataFrame:
     stored = bookings(db)
     routes = RouteIndex(db.portincruise, stored, db.booking_request)
     # Only early requests look for holds, so the join meets no pair that the hold rule would drop.
-    asked = requested_legs(with_early(db, routes.locate(requests(db, "ticket", "manifest")))).selectExpr(
-        "*", "explode(if(early, array(false, true), array(false))) AS is_hold"
+    asked = per_leg(with_early(db, routes.locate(requests(db, "ticket", "manifest")))).selectExpr(
+        "* EXCEPT (cabinid)",
+        f"{REQUESTED_SPACE} AS cabinid",
+        "explode(if(early, array(false, true), array(false))) AS is_hold",
     )
     booked = per_leg(routes.locate(stored)).selectExpr(
         *SPACE, "stop", "paymentdate IS NULL AS is_hold", "booking_id", "first_stop AS booked_from"
@@ -53,23 +48,27 @@ def alternative_cabins(spark: SparkSession, source: Source) -> DataFrame:
     """For each ticket request whose cabin is full, the cheapest cabin of that ship which is free all the way."""
     db = open_tables(spark, source)
     routes = RouteIndex(db.portincruise, db.ticket, db.booking_request)
-    asked = requests(db, "ticket")
-    full = (
-        leg_use(routes.locate(bookings(db, ["ticket"])))
-        .join(cabins(db), ["shipid", "cabinid"])
-        .where("paid + held >= seats")
-        .selectExpr("shipid", "stop", "cabinid AS full_cabin", "paid >= seats AS sold_out")
+    occupancy = leg_use(routes.locate(bookings(db, ["ticket"]))).join(cabins(db), ["shipid", "cabinid"])
+    # These sets can be no longer than the ship's own list of cabins.
+    full = summarize(
+        occupancy.where("paid + held >= seats"),
+        ["shipid", "stop"],
+        with_holds="collect_set(cabinid)",
+        sold_out="collect_set(if(paid >= seats, cabinid, NULL))",
+    )
+    closed = summarize(
+        lookup(_requested_legs(db, routes, "ticket"), full, ["shipid", "stop"], "inner"),
+        ["request_seq"],
+        closed="array_distinct(flatten(collect_set(if(early, with_holds, sold_out))))",
     )
-    met = requested_legs(with_early(db, routes.locate(asked))).join(full, ["shipid", "stop"])
-    # A request's set can be no longer than its ship's own list of cabins.
-    closed = summarize(met.where("early OR sold_out"), ["request_seq"], closed="collect_set(full_cabin)")
     is_free = "(legs = 0 OR cabin.seats > 0) AND array_contains(closed, cabin.cabinid) IS NOT TRUE"
     return (
-        routes.locate(asked)
+        routes.locate(requests(db, "ticket"))
         .join(closed, "request_seq", "left")
+        .join(cabins(db), ["shipid", "cabinid"])
+        .where("array_contains(closed, cabinid) OR (legs > 0 AND seats <= 0)")
         .join(db.ship.select("shipid", "cabins"), "shipid")
-        .selectExpr("request_seq", "cabinid", "cabins", f"filter(cabins, cabin -> {is_free}) AS free")
-        .where("array_contains(cabins.cabinid, cabinid) AND NOT array_contains(free.cabinid, cabinid)")
+        .selectExpr("request_seq", f"filter(cabins, cabin -> {is_free}) AS free")
         .selectExpr("*", "array_min(transform(free, cabin -> struct(cabin.fare, cabin.cabinid))) AS offer")
         .selectExpr(
             "request_seq",
@@ -109,8 +108,8 @@ def load_cargo(spark: SparkSession, source: Source) -> DataFrame:
 
 def loading_plans(db: Tables) -> DataFrame:
     """Each cargo request with its legs, its ship's terms, `loaded_lines` and `loaded_weight`."""
-    matched = with_matching_lines(db, _with_peak(db), requests(db, "manifest"))
-    planned = matched.selectExpr("*", f"if({HAS_NULL_LINES}, NULL, {_LOADING_PLAN}) AS plan")
+    asked = with_wrong_type_lines(db, _with_peak(db)).selectExpr("*", f"{kilograms('tonnage')} - peak AS room")
+    planned = asked.selectExpr("*", f"if({HAS_NULL_LINES}, NULL, {_LOADING_PLAN}) AS plan")
     return planned.selectExpr(
         "* EXCEPT (plan)",
         "plan.lines AS loaded_lines",
@@ -121,8 +120,14 @@ def loading_plans(db: Tables) -> DataFrame:
 def _with_peak(db: Tables) -> DataFrame:
     """Each cargo request with its ship's terms and `peak`, its heaviest leg in kilograms."""
     routes = RouteIndex(db.portincruise, db.shipmanifest, db.booking_request)
-    asked = routes.locate(requests(db, "manifest"))
-    loads = counted_use(with_early(db, asked), leg_use(routes.locate(bookings(db, ["manifest"]))))
-    peaks = summarize(loads, ["request_seq"], heaviest="max(used)")
-    joined = with_cargo_ship(db, asked).join(peaks, "request_seq", "left")
-    return joined.selectExpr("* EXCEPT (heaviest)", "greatest(heaviest, 0) AS peak")
+    use = leg_use(routes.locate(bookings(db, ["manifest"]))).select("shipid", "stop", "paid", "held")
+    loads = lookup(_requested_legs(db, routes, "manifest"), use, ["shipid", "stop"], "inner")
+    peaks = summarize(loads, ["request_seq"], heaviest="max(paid + if(early, held, 0))")
+    asked = with_cargo_ship(db, routes.locate(requests(db, "manifest").join(peaks, "request_seq", "left")))
+    return asked.selectExpr("* EXCEPT (heaviest)", "greatest(heaviest, 0) AS peak")
+
+
+def _requested_legs(db: Tables, routes: RouteIndex, kind: str) -> DataFrame:
+    """The legs of every delivery. Copies stay in, since they change neither a maximum nor a set."""
+    delivered = routes.locate(db.booking_request.where(f"kind = '{kind}'"))
+    return per_leg(with_early(db, delivered)).select("request_seq", "shipid", "stop", "early")

@@ -15,6 +15,9 @@ from quayline.sources.views import bookings, cabins
 # A space is a cabin (kind 'ticket') or a ship's cargo hold (kind 'manifest', cabinid 0).
 SPACE = ["kind", "shipid", "cabinid"]
 
+# The cabinid of the space that a request asks for.
+REQUESTED_SPACE = "if(kind = 'ticket', cabinid, 0)"
+
 
 def route_legs(spark: SparkSession, source: Source) -> DataFrame:
     """Every stored booking expanded into the legs that it occupies and is billed for."""
@@ -100,16 +103,3 @@ def leg_use(located: DataFrame) -> DataFrame:
         held="sum(if(paymentdate IS NULL, amount, NULL))",
     )
     return use.where("coalesce(paid, held) IS NOT NULL").fillna(0, ["paid", "held"])
-
-
-def counted_use(requests: DataFrame, use: DataFrame) -> DataFrame:
-    """Per located request and leg with any `use`, the amount `used` that counts against the request."""
-    legs = lookup(requested_legs(requests), use, [*SPACE, "stop"], "inner")
-    return legs.selectExpr("request_seq", "stop", "paid + if(early, held, 0) AS used")
-
-
-def requested_legs(requests: DataFrame) -> DataFrame:
-    """The space and `stop` of every leg of located requests."""
-    return per_leg(requests).selectExpr(
-        "request_seq", "early", "kind", "shipid", "if(kind = 'ticket', cabinid, 0) AS cabinid", "first_stop", "stop"
-    )

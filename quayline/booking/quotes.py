@@ -1,13 +1,17 @@
-"""Prices for requests, without booking them. No price is refused for its size."""
+"""Prices for requests and holds, without booking anything. No price is refused for its size."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.booking.availability import loading_plans
 from quayline.booking.requests import with_cabin, with_cargo_ship, with_port_fees
-from quayline.functions.tariff import LIST_HANDLING, TICKET_PRICE, manifest_price
+from quayline.functions.amounts import tonnes
+from quayline.functions.tariff import HOLD_DAYS, LIST_HANDLING, TICKET_PRICE, manifest_price
 from quayline.operators.routes import RouteIndex
+from quayline.sources.schemas import REPORT_DATE
 from quayline.sources.tables import Source, open_tables
-from quayline.sources.views import requests
+from quayline.sources.views import bookings, dated_calls, requests
 
 
 def quote_tickets(spark: SparkSession, source: Source) -> DataFrame:
@@ -30,3 +34,22 @@ def quote_manifests(spark: SparkSession, source: Source) -> DataFrame:
     return with_port_fees(db, loading_plans(db)).selectExpr(
         "request_seq", "legs", "loaded_weight", f"{manifest_price('loaded_weight')} AS totalcost"
     )
+
+
+def outstanding_holds(spark: SparkSession, source: Source, report_date: date = REPORT_DATE) -> DataFrame:
+    """The holds on coming cruises, with their full price and the last day on which they keep their place.
+
+    A request paid after `protected_until` may take the room. `list_price` is null where the tariff has none.
+    """
+    db = open_tables(spark, source)
+    coming = dated_calls(db).where(f"depdate > DATE '{report_date}'").selectExpr("numberincruise AS fromport", "depdate")
+    holds = bookings(db).where("paymentdate IS NULL")
+    located = RouteIndex(db.portincruise, holds).locate(holds.join(coming, "fromport"))
+    as_if_paid = located.selectExpr("* EXCEPT (paymentdate)", f"DATE '{report_date}' AS paymentdate")
+    return with_cargo_ship(db, with_port_fees(db, with_cabin(db, as_if_paid))).selectExpr(
+        "kind",
+        "booking_id",
+        "clientid",
+        f"date_sub(depdate, {HOLD_DAYS}) AS protected_until",
+        f"if(kind = 'ticket', {TICKET_PRICE}, {manifest_price(tonnes('amount'))}) AS list_price",
+    )

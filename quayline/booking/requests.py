@@ -14,7 +14,7 @@ HAS_NULL_LINES = "(cargolines IS NULL OR size(array_compact(cargolines.weight))
 def with_early(db: Tables, rows: DataFrame) -> DataFrame:
     """Add `early`: whether holds count against the request, given when its cruise departs."""
     departures = dated_calls(db).selectExpr("numberincruise AS fromport", "depdate")
-    return rows.join(departures, "fromport", "left").selectExpr(*rows.columns, f"{IS_EARLY} AS early")
+    return rows.join(departures, "fromport", "left").selectExpr("* EXCEPT (depdate)", f"{IS_EARLY} AS early")
 
 
 def with_client_known(db: Tables, rows: DataFrame) -> DataFrame:
@@ -51,13 +51,9 @@ def cargo_lines(db: Tables, requests: DataFrame) -> DataFrame:
     )
 
 
-def with_matching_lines(db: Tables, rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add `matching_lines`, the ascending numbers of the lines that the ship could carry.
-
-    The lines are taken from the plain `requests`, so the lookups behind `rows` are not repeated.
-    """
-    matching = summarize(
-        cargo_lines(db, requests).where("type_matches"), ["request_seq"], numbers="sort_array(collect_list(line_no))"
-    )
-    joined = rows.join(matching, "request_seq", "left")
-    return joined.selectExpr(*rows.columns, "coalesce(numbers, array()) AS matching_lines")
+def with_wrong_type_lines(db: Tables, rows: DataFrame) -> DataFrame:
+    """Add `wrong_type`, the numbers of the request's lines that its ship cannot carry."""
+    # A set is the same with or without copies, so the feed needs no deduplication here.
+    lines = cargo_lines(db, db.booking_request.where("kind = 'manifest'")).where("NOT type_matches")
+    joined = rows.join(summarize(lines, ["request_seq"], numbers="collect_set(line_no)"), "request_seq", "left")
+    return joined.selectExpr("* EXCEPT (numbers)", "coalesce(numbers, array()) AS wrong_type")

@@ -24,7 +24,8 @@ def with_sent(changes: DataFrame) -> DataFrame:
     listed = (
         "from_json('[' || payload || ', {}]', 'array<map<string,string>>', map('allowSingleQuotes', 'false'))"
     )
-    parsed = changes.selectExpr("*", f"{listed} AS _objects")
+    # As a generator's output, the parse is not copied into every later filter that mentions it.
+    parsed = changes.selectExpr("*", f"explode(array({listed})) AS _objects")
     return parsed.selectExpr("* EXCEPT (_objects)", "if(size(_objects) = 2, _objects[0], NULL) AS sent")
 
 
@@ -50,9 +51,9 @@ def typed_value(field: Field) -> str:
     return f"try_cast({defaulted_text(field)} AS {field.type})"
 
 
-def misfit(field: Field) -> str:
-    """Why the sent value does not fit the field: TOO_LONG, BAD_FORMAT or NUMERIC_OVERFLOW; else null."""
-    text = sent_text(field)
+def misfit(field: Field, text: str | None = None) -> str:
+    """Why the sent value, or `text`, does not fit the field: TOO_LONG, BAD_FORMAT or NUMERIC_OVERFLOW."""
+    text = text or sent_text(field)
     if field.type == "string":
         return f"if(length({text}) > {field.limit}, 'TOO_LONG', NULL)"
     form = _WRITTEN_FORMS[field.type.partition("(")[0]]
@@ -63,9 +64,9 @@ def misfit(field: Field) -> str:
     END"""
 
 
-def is_rounded(field: Field) -> str:
-    """Whether the sent value has a digit other than 0 beyond the field's scale."""
+def is_rounded(field: Field, text: str) -> str:
+    """Whether `text` has a digit other than 0 beyond the field's scale."""
     if not field.type.startswith("decimal"):
         return "false"
     scale = field.type.rstrip(")").partition(",")[2]
-    return rf"{sent_text(field)} RLIKE r'\.[0-9]{{{scale}}}0*[1-9]'"
+    return rf"{text} RLIKE r'\.[0-9]{{{scale}}}0*[1-9]'"

@@ -42,11 +42,10 @@ def forecast_port_demand(spark: SparkSession, source: Source, first_month: date
     seasons = summarize(record, ["pmod(month, 12) AS month"], exposure=f"sum({weight})").join(
         summarize(smoothed, ["month"], network="sum(own)"), "month", "left"
     )
-    seasons = seasons.selectExpr(
-        "month",
-        "exposure",
-        "(coalesce(network, 0) / exposure) / (sum(network) OVER () / sum(exposure) OVER ()) AS network_factor",
-    )
+
+    def monthly_mean(total: str) -> str:
+        return f"sum({total}) OVER (PARTITION BY portid) / sum(exposure) OVER (PARTITION BY portid)"
+
     return (
         smoothed.select("portid")
         .distinct()
@@ -54,12 +53,13 @@ def forecast_port_demand(spark: SparkSession, source: Source, first_month: date
         .join(smoothed, ["portid", "month"], "left")
         .join(demand, ["portid", "month"], "left")
         .join(seasons, "month", "left")
-        .selectExpr("*", "sum(own) OVER (PARTITION BY portid) / sum(exposure) OVER (PARTITION BY portid) AS level")
+        .fillna(0, ["own", "network", "actual"])
+        .selectExpr("*", f"{monthly_mean('own')} AS level", f"{monthly_mean('network')} AS network_level")
         .selectExpr(
             "portid",
             f"add_months({start}, month) AS month_start",
-            "coalesce(actual, 0) AS actual",
-            f"""level + {_NETWORK_TRUST} * level * coalesce(network_factor - 1, 0)
-                      + {_PORT_TRUST} * coalesce(coalesce(own, 0) / exposure - level, 0) AS forecast""",
+            "actual",
+            f"""level + {_NETWORK_TRUST} * level * coalesce(network / exposure / network_level - 1, 0)
+                      + {_PORT_TRUST} * coalesce(own / exposure - level, 0) AS forecast""",
         )
     )

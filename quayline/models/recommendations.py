@@ -1,8 +1,9 @@
 """Where passengers might like to go next."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayline.operators.relational import lookup, summarize, union_all
+from quayline.operators.relational import lookup, summarize
 from quayline.operators.scratch import materialize
 from quayline.sources.tables import Source, open_tables
 from quayline.sources.views import paid_bookings, port_calls
@@ -26,31 +27,24 @@ def recommend_destinations(spark: SparkSession, source: Source, suggestions: int
             visits.join(popular, "portid"),
             ["clientid"],
             home="max_by(portid, struct(visits, -visitors, portid))",
-            depth=f"count(*) + {suggestions}",
+            seen="collect_list(portid)",
         )
     )
 
-    # From here to the rankings, rows are bounded by the number of ports, not of clients.
-    local = summarize(visits.join(passengers, "clientid"), ["home", "portid"], neighbours="count(*)")
-    local = local.join(popular, "portid").selectExpr(
-        "home",
-        "portid",
-        "visitors",
-        "neighbours / max(neighbours) OVER (PARTITION BY home) AS score",
-        "row_number() OVER (PARTITION BY home ORDER BY neighbours DESC, visitors DESC, portid) AS place",
+    # Every list and window here has at most one entry per port, however many clients there are.
+    local = summarize(passengers.selectExpr("home", "explode(seen) AS portid"), ["home", "portid"], neighbours="count(*)")
+    local = materialize(local.selectExpr("*", "neighbours / max(neighbours) OVER (PARTITION BY home) AS score"))
+    favourites = summarize(
+        local.join(popular, "portid"),
+        ["home"],
+        favourites="sort_array(collect_list(struct(-neighbours, -visitors, portid))).portid",
     )
-    overall = popular.selectExpr("*", "0D AS score", "row_number() OVER (ORDER BY visitors DESC, portid) AS place")
+    overall = popular.selectExpr("sort_array(collect_list(struct(-visitors, portid))).portid").scalar()
+    rankings = favourites.select("home", F.array_union("favourites", overall).alias("ranking"))
 
     # A passenger who has seen n ports finds the best unseen ones within the first n + suggestions.
-    places = passengers.selectExpr("clientid", "home", "explode(sequence(1, int(depth))) AS place")
-    offered = union_all([lookup(places, local, ["home", "place"], "inner"), lookup(places, overall, ["place"], "inner")])
-    unseen = summarize(offered, ["clientid", "portid"], score="max(score)", visitors="max(visitors)").join(
-        visits, ["clientid", "portid"], "left_anti"
+    unseen = f"slice(array_except(slice(ranking, 1, size(seen) + {suggestions}), seen), 1, {suggestions})"
+    offers = lookup(passengers, rankings, ["home"]).selectExpr("*", f"posexplode({unseen}) AS (place, portid)")
+    return offers.join(local, ["home", "portid"], "left").selectExpr(
+        "clientid", "place + 1 AS rank", "portid", "coalesce(score, 0) AS score"
     )
-    ranked = unseen.selectExpr(
-        "clientid",
-        "row_number() OVER (PARTITION BY clientid ORDER BY score DESC, visitors DESC, portid) AS rank",
-        "portid",
-        "score",
-    )
-    return ranked.where(f"rank <= {suggestions}")

@@ -17,6 +17,7 @@ import json
 from collections import namedtuple
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +30,7 @@ from quayline.operators.running import sum_before
 from quayline.operators.scratch import materialize, materialize_counted
 from quayline.operators.tasks import runs_on_executors
 
-EVENTS_PER_TASK = 250_000
+EVENTS_PER_TASK = 100_000
 
 _SLICE = ["_group", "_slice"]
 _TRACE = "_group bigint, _slice bigint, _cell string, _assumed string, _written string"
@@ -39,14 +40,17 @@ _TRACE = "_group bigint, _slice bigint, _cell string, _assumed string, _written
 class Rule:
     """How one event is decided.
 
-    `decide(state, event)` sees the `reads` columns as attributes and returns a tuple of the
-    `returns` columns. `state` holds only what earlier events changed. It is read with
-    `state.get(cell, default)` and written with `state[cell] = value`, where a cell is a tuple of
-    texts and integers and a value is anything JSON can hold. `counters` says that all values are
-    integers which events only add to; large groups then settle in fewer passes.
+    `decide(state, event)` sees the `reads` columns as attributes. It returns a tuple of the
+    `returns` columns, or None for an event that only informs and needs no answer.
+
+    `state` holds what earlier events changed. It is read with `state.get(cell, default)` and
+    written with `state[cell] = value`, where a cell is a tuple of texts and integers and a value
+    is anything JSON can hold. It may be a wrong guess, so no mix of values may make `decide` fail.
+    `counters` says that all values are integers which events only add to; large groups then
+    settle in fewer passes.
     """
 
-    decide: Callable[[dict, tuple], tuple]
+    decide: Callable[[dict, tuple], tuple | None]
     reads: Sequence[str]
     returns: str
     counters: bool = False
@@ -55,17 +59,19 @@ class Rule:
 def decide_in_order(events: DataFrame, order: str, rule: Rule, keep: Sequence[str]) -> DataFrame:
     """The `keep` columns and the rule's result for each event, as if decided one by one in `order`.
 
-    `order` is a unique integer. The column `touches`, a non-empty array of hashes, lists all that
-    the event may read or write, its main subject first. Colliding hashes only make groups larger.
-    The result is computed lazily; materialize it before using it more than once.
+    `order` is a unique integer. Events without one come first and must not depend on each other.
+    The column `touches` lists hashes of all that an event may read or write, its main subject
+    first; colliding hashes only make groups larger. The result is lazy, so materialize it before
+    using it more than once.
     """
-    events, total = materialize_counted(events.select(*dict.fromkeys([order, "touches", *rule.reads, *keep])))
+    needed = dict.fromkeys([order, "touches", *rule.reads, *keep])
+    events, total = materialize_counted(events.selectExpr(*needed, "touches[0] AS _subject"))
     schema = StructType([*events.select(*keep).schema, *StructType.fromDDL(rule.returns)])
-    grouped = _with_groups(events)
+    components = _linked_subjects(events)
     if total <= EVENTS_PER_TASK:
-        return _fold_groups(grouped, order, rule, schema)
+        return _fold_groups(_with_groups(events, components), order, rule, schema)
 
-    grouped = materialize(grouped)
+    grouped = _with_groups(events, materialize(components))
     sizes = summarize(grouped, ["_group"], events="count(*)")
     large, any_large = materialize_counted(sizes.where(f"events > {EVENTS_PER_TASK}"))
     if not any_large:
@@ -74,13 +80,15 @@ def decide_in_order(events: DataFrame, order: str, rule: Rule, keep: Sequence[st
     return whole.unionByName(_fold_slices(grouped.join(large, "_group", "left_semi"), order, rule, schema))
 
 
-def _with_groups(events: DataFrame) -> DataFrame:
-    """Add `_group`. Only things touched from more than one subject become edges of the graph."""
-    events = events.selectExpr("*", "touches[0] AS _subject")
-    touched = events.selectExpr("_subject AS a", "explode(array_compact(touches)) AS thing")
+def _linked_subjects(events: DataFrame) -> DataFrame:
+    """The component of each subject that has one. Only things touched from several subjects become edges."""
+    touched = events.selectExpr("_subject AS a", "explode(touches) AS thing").where("thing IS NOT NULL")
     shared = summarize(touched, ["thing"], b="min(a)", highest="max(a)").where("b != highest")
-    components = connected_components(lookup(touched, shared, ["thing"], "inner"))
-    labelled = events.join(components.toDF("_subject", "_component"), "_subject", "left")
+    return connected_components(lookup(touched, shared, ["thing"], "inner")).toDF("_subject", "_component")
+
+
+def _with_groups(events: DataFrame, components: DataFrame) -> DataFrame:
+    labelled = events.join(components, "_subject", "left")
     return labelled.selectExpr("* EXCEPT (touches, _subject, _component)", "coalesce(_component, _subject) AS _group")
 
 
@@ -91,7 +99,7 @@ def _fold_groups(events: DataFrame, order: str, rule: Rule, schema: StructType)
         current, state = None, {}
         for batch in batches:
             results = []
-            for group, event in zip(batch["_group"].to_numpy().tolist(), _events(batch, rule.reads)):
+            for group, event in zip(_values(batch["_group"]), _events(batch, rule.reads)):
                 if group != current:
                     current, state = group, {}
                 results.append(rule.decide(state, event))
@@ -101,13 +109,16 @@ def _fold_groups(events: DataFrame, order: str, rule: Rule, schema: StructType)
 
 
 def _fold_slices(events: DataFrame, order: str, rule: Rule, schema: StructType) -> DataFrame:
-    numbered = sum_before(events, "1", order, "_place", keys=["_group"])
-    sliced = materialize(numbered.selectExpr("* EXCEPT (_place)", f"_place div {EVENTS_PER_TASK} AS _slice"))
+    events = events.selectExpr("*", f"{order} IS NULL AS _opening")
+    position = f"coalesce({order}, hash({', '.join(rule.reads)}))"
+    numbered = sum_before(events, "1", position, "_place", keys=["_group", "_opening"])
+    number = f"if(_opening, -1, 1) * (1 + _place div {EVENTS_PER_TASK})"
+    sliced = materialize(numbered.selectExpr("* EXCEPT (_opening, _place)", f"{number} AS _slice"))
     carry = "string(nullif(sum(bigint(_written)) {}, 0))" if rule.counters else "last(_written, true) {}"
     # A cell has one row per slice here, however many events used it.
     earlier = "OVER (PARTITION BY _group, _cell ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
-    no_guesses = events.sparkSession.createDataFrame([], f"{_TRACE}, _actual string")
+    no_guesses = events.sparkSession.range(0).selectExpr("id AS _group", "id AS _slice", "'' AS _cell", "'' AS _actual")
     folded = materialize(_fold_from_guesses(sliced, no_guesses, order, rule, schema))
     while True:
         traces = folded.where("_cell IS NOT NULL")
@@ -128,12 +139,12 @@ def _fold_from_guesses(events: DataFrame, guesses: DataFrame, order: str, rule:
     result_schema, trace_schema = to_arrow_schema(schema), to_arrow_schema(StructType.fromDDL(_TRACE))
 
     def fold(key: tuple, rows: pa.Table, guessed: pa.Table) -> pa.Table:
-        rows = rows.sort_by(order)
+        rows = rows.sort_by(order).combine_chunks().to_batches()[0]
         state = _TracedState(dict(zip(guessed["_cell"].to_pylist(), guessed["_actual"].to_pylist())))
         results = [rule.decide(state, event) for event in _events(rows, rule.reads)]
         decided = _with_results(rows, results, result_schema)
-        for column in _SLICE:
-            decided = decided.append_column(column, rows[column])
+        for column, part in zip(_SLICE, key):
+            decided = decided.append_column(column, pa.repeat(part, len(decided)))
         cells, assumed, written = state.trace(rule.counters)
         keys = [pa.repeat(part, len(cells)) for part in key]
         trace = pa.table([*keys, cells, assumed, written], schema=trace_schema)
@@ -173,13 +184,28 @@ class _TracedState:
 
 
 @runs_on_executors
-def _events(rows: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> Iterator[tuple]:
-    return map(namedtuple("Event", columns), *(rows[column].to_pylist() for column in columns))
-
-
-@runs_on_executors
-def _with_results(rows: pa.RecordBatch | pa.Table, results: list[tuple], schema: pa.Schema) -> pa.Table:
-    """The kept columns of `rows`, which never become Python objects, followed by the results."""
-    computed = list(zip(*results))
-    kept = [rows[name] for name in schema.names[: len(schema) - len(computed)]]
-    return pa.table([*kept, *computed], schema=schema)
+def _events(rows: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
+    return map(namedtuple("Event", columns)._make, zip(*(_values(rows[column]) for column in columns)))
+
+
+def _values(column: pa.Array) -> list:
+    """`column.to_pylist()`, but many times faster for the integers, flags, texts and lists that rules read."""
+    if pa.types.is_list(column.type):
+        items = _values(column.values)
+        values = [items[start:end] for start, end in pairwise(column.offsets.to_numpy().tolist())]
+    elif pa.types.is_integer(column.type):
+        values = column.fill_null(0).to_numpy().tolist()
+    else:
+        return column.to_numpy(zero_copy_only=False).tolist()
+    for place in column.is_null().to_numpy(zero_copy_only=False).nonzero()[0].tolist():
+        values[place] = None
+    return values
+
+
+def _with_results(rows: pa.RecordBatch, results: list[tuple | None], schema: pa.Schema) -> pa.Table:
+    """The kept columns of the answered `rows`, which never become Python objects, and their results."""
+    computed = list(zip(*filter(None, results)))
+    if not computed:
+        return schema.empty_table()
+    kept = rows.select(schema.names[: -len(computed)]).filter([result is not None for result in results])
+    return pa.table([*kept.columns, *computed], schema=schema)

@@ -11,8 +11,8 @@ The index that translates holds one bitmap per 64 ids, so it is far smaller than
 from pyspark.sql import DataFrame
 
 from quayline.operators.relational import summarize, union_all
-from quayline.operators.running import sum_before
-from quayline.operators.scratch import materialize
+from quayline.operators.running import BLOCK_SIZE, sum_before
+from quayline.operators.scratch import materialize, materialize_measured
 
 
 def _word(call: str) -> str:
@@ -37,14 +37,16 @@ class RouteIndex:
             for frame in routed
         ]
         words = summarize(union_all([present, *asked]).where("_word IS NOT NULL"), ["_word"], _bitmap="bit_or(bit)")
-        self._words = materialize(sum_before(words, "bit_count(_bitmap)", "_word", "_calls_before"))
+        words, low, high = materialize_measured(words, "coalesce(min(_word), 0)", "coalesce(max(_word), 0)")
+        small = high - low < BLOCK_SIZE
+        counted = sum_before(words, "bit_count(_bitmap)", f"_word - ({low})", "_calls_before", one_block=small)
+        self._words = counted if small else materialize(counted)
         self._calls = calls
 
     def locate(self, routes: DataFrame) -> DataFrame:
         """Add `first_stop`, the number of `legs`, and `ends_known`: whether both ends are calls."""
-        placed = self._place(self._place(routes, "fromport"), "toport")
-        return placed.selectExpr(
-            *routes.columns,
+        return self._place(self._place(routes, "fromport"), "toport").selectExpr(
+            "* EXCEPT (fromport_stop, toport_stop, fromport_known, toport_known)",
             "fromport_stop AS first_stop",
             "greatest(toport_stop - fromport_stop, 0) AS legs",
             "fromport_known AND toport_known AS ends_known",

@@ -3,7 +3,7 @@
 A plain window would sort all rows of a key in one task. Here the 64-bit order is cut into blocks
 by its bits: each block is scanned on its own and then given the summary of all blocks before it,
 which is found the same way one level up. `order` must be an integer that is unique within `keys`,
-and no key may be null; a window then never holds more than 2^14 rows, or 2^25 block summaries.
+and no key may be null; a window then never holds more than 2^16 rows, or 2^24 block summaries.
 """
 
 from collections.abc import Sequence
@@ -12,17 +12,22 @@ from pyspark.sql import DataFrame
 
 from quayline.operators.relational import summarize
 
-_BLOCK_BITS = (14, 25)
+_BLOCK_BITS = (16, 24, 24)
 
-_COMBINE = {
-    "sum": "coalesce(_carried, 0) + coalesce(_within, 0)",
-    "max": "greatest(_carried, _within)",
-}
+BLOCK_SIZE = 2 ** _BLOCK_BITS[0]
 
+_COMBINE = {"sum": "coalesce(_carried, 0) + coalesce(_within, 0)", "max": "greatest(_carried, _within)"}
 
-def sum_before(rows: DataFrame, value: str, order: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add `name`: the sum of `value` over the rows of the same keys with a lower `order`, else 0."""
-    return _before(rows, "sum", value, order, keys).withColumnRenamed("_before", name)
+
+def sum_before(
+    rows: DataFrame, value: str, order: str, name: str, keys: Sequence[str] = (), one_block: bool = False
+) -> DataFrame:
+    """Add `name`: the sum of `value` over the rows of the same keys with a lower `order`, else 0.
+
+    A caller that has checked 0 <= order < BLOCK_SIZE can say `one_block` to skip the upper levels.
+    """
+    bits = _BLOCK_BITS[:1] if one_block else _BLOCK_BITS
+    return _before(rows, "sum", value, order, keys, bits).withColumnRenamed("_before", name)
 
 
 def max_before(rows: DataFrame, value: str, order: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -36,26 +41,26 @@ def previous(rows: DataFrame, value: str, order: str, name: str, keys: Sequence[
     return scanned.selectExpr("* EXCEPT (_before)", f"_before.value AS {name}")
 
 
-def _before(rows: DataFrame, aggregate: str, value: str, order: str, keys: Sequence[str]) -> DataFrame:
-    marked = rows.selectExpr("*", f"bigint({order}) AS _position", f"{value} AS _value")
-    return _scan(marked, aggregate, keys, _BLOCK_BITS).select(*rows.columns, "_before")
+def _before(
+    rows: DataFrame, aggregate: str, value: str, order: str, keys: Sequence[str], bits: Sequence[int] = _BLOCK_BITS
+) -> DataFrame:
+    # With the sign bit flipped, negative orders come first when the bits are read as unsigned.
+    marked = rows.selectExpr("*", f"bigint({order}) ^ shiftleft(1L, 63) AS _position", f"{value} AS _value")
+    return _scan(marked, aggregate, keys, bits).select(*rows.columns, "_before")
 
 
 def _scan(rows: DataFrame, aggregate: str, keys: Sequence[str], bits: Sequence[int]) -> DataFrame:
-    if not bits:
-        return rows.selectExpr("*", f"{_over_earlier(aggregate, keys)} AS _before")
-    block = f"shiftright(_position, {bits[0]})"
-    totals = summarize(rows, [*keys, f"{block} AS _position"], _value=f"{aggregate}(_value)")
-    carried = _scan(totals, aggregate, keys, bits[1:]).selectExpr(*keys, "_position AS _block", "_before AS _carried")
-    return (
-        rows.selectExpr("*", f"{block} AS _block")
-        .selectExpr("*", f"{_over_earlier(aggregate, [*keys, '_block'])} AS _within")
-        .join(carried, [*keys, "_block"], "left")
-        .selectExpr("* EXCEPT (_block, _carried, _within)", f"{_COMBINE[aggregate]} AS _before")
-    )
-
-
-def _over_earlier(aggregate: str, keys: Sequence[str]) -> str:
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"{aggregate}(_value) OVER ({partition} ORDER BY _position {frame})"
+    block = [*keys, "_block"]
+    within = f"""{aggregate}(_value) OVER (
+        PARTITION BY {", ".join(block)} ORDER BY _position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    rows = rows.selectExpr("*", f"shiftrightunsigned(_position, {bits[0]}) AS _block")
+    if bits[1:]:
+        totals = summarize(rows, [*keys, "_block AS _position"], _value=f"{aggregate}(_value)")
+        carried = _scan(totals, aggregate, keys, bits[1:])
+        scanned = rows.selectExpr("*", f"{within} AS _within").join(
+            carried.selectExpr(*keys, "_position AS _block", "_before AS _carried"), block, "left"
+        )
+    else:
+        # The top level has one block per key, so without keys there is nothing to shuffle by.
+        scanned = (rows if keys else rows.coalesce(1)).selectExpr("*", f"{within} AS _within", "NULL AS _carried")
+    return scanned.selectExpr("* EXCEPT (_block, _carried, _within)", f"{_COMBINE[aggregate]} AS _before")

@@ -38,17 +38,24 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     scope = _scope.get()
     folder = scope / uuid4().hex if scope else fresh_folder(spark, "scratch")
-    rows.write.parquet(folder.path)
+    # Plain encoding writes much faster, and keeps the file size close to what a broadcast would cost.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
     if not scope:
         folder.file_system.deleteOnExit(folder.hadoop_path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """`materialize`, counting the rows that meet `condition` in the same pass."""
+def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple:
+    """`materialize`, followed by the values of some SQL aggregates that are taken in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
-    return stored, observation.get["matches"]
+    measures = [F.expr(f"{sql} AS measure_{place}") for place, sql in enumerate(aggregates)]
+    stored = materialize(rows.observe(observation, *measures))
+    return stored, *(observation.get[f"measure_{place}"] for place in range(len(aggregates)))
+
+
+def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """`materialize`, followed by the number of rows that meet `condition`."""
+    return materialize_measured(rows, f"count_if({condition})")
 
 
 @contextmanager

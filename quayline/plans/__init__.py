@@ -10,8 +10,10 @@ from quayline.plans.booking_runs import (
 from quayline.plans.change_runs import (
     apply_change_log,
     assign_captains,
+    ingest_captains,
     ingest_clients,
     ingest_cruises,
+    ingest_ports,
     ingest_ships,
     merge_duplicate_clients,
     update_manifests,
@@ -25,8 +27,10 @@ __all__ = [
     "book_manifests",
     "book_tickets",
     "close_booking_run",
+    "ingest_captains",
     "ingest_clients",
     "ingest_cruises",
+    "ingest_ports",
     "ingest_ships",
     "intake_booking_requests",
     "load_declared_tables",

@@ -15,7 +15,13 @@ from quayline.quality.audits import (
     audit_ticket_prices,
 )
 from quayline.quality.schedules import captain_conflicts, reschedule_conflicts, ship_schedule_overlaps
-from quayline.quality.stored import check_foreign_keys, check_row_rules, check_ship_subtype, check_unique_keys
+from quayline.quality.stored import (
+    check_foreign_keys,
+    check_row_rules,
+    check_ship_subtype,
+    check_unique_keys,
+    snapshot_health,
+)
 
 __all__ = [
     "apply_defaults",
@@ -35,4 +41,5 @@ __all__ = [
     "guard_deletes",
     "reschedule_conflicts",
     "ship_schedule_overlaps",
+    "snapshot_health",
 ]

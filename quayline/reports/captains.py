@@ -17,7 +17,7 @@ def busiest_captains(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_tables(spark, source)
     counted = summarize(db.shipincruise, ["captainid"], assignments="count(*)").join(db.captain, "captainid")
-    sailed = db.shipincruise.join(top_with_ties(counted, "assignments"), "captainid")
+    sailed = lookup(db.shipincruise, top_with_ties(counted, "assignments"), ["captainid"], "inner")
     routed = lookup(sailed, _calls_by_country(db), ["cruiseid"], "inner")
     return summarize(
         routed.join(db.ship.select("shipid", "shiptype"), "shipid", "left"),
@@ -39,7 +39,7 @@ def busiest_passenger_captains(spark: SparkSession, source: Source) -> DataFrame
     calls = _calls_by_country(db)
     routed = lookup(db.shipincruise, calls.select("cruiseid").distinct(), ["cruiseid"], "left_semi")
     scored = summarize(routed, ["captainid"], cruises="count(DISTINCT cruiseid)").join(db.captain, "captainid")
-    sailed = db.shipincruise.join(top_with_ties(scored, "cruises"), "captainid")
+    sailed = lookup(db.shipincruise, top_with_ties(scored, "cruises"), ["captainid"], "inner")
     leaders = summarize(
         lookup(sailed.join(db.ship.select("shipid", "shiptype"), "shipid", "left"), calls, ["cruiseid"]),
         [*_CAPTAIN, "cruises"],

@@ -63,12 +63,9 @@ def approx_heavy_clients(spark: SparkSession, source: Source, share: float = 0.0
     pass shuffles a row per client.
     """
     clients = bookings(open_tables(spark, source)).select("clientid")
-    # The sketch holds at most 2 / share ids, which bounds the broadcast and the window below.
-    candidates = clients.freqItems(["clientid"], share / 2).selectExpr("explode(clientid_freqItems) AS candidate")
+    # The sketch holds at most 2 / share ids, which bounds the broadcast.
+    candidates = clients.freqItems(["clientid"], share / 2).selectExpr("explode(clientid_freqItems) AS clientid")
     counted = summarize(
-        clients.join(F.broadcast(candidates), F.expr("clientid = candidate"), "left"),
-        ["candidate AS clientid"],
-        bookings_estimate="count(*)",
+        clients.join(F.broadcast(candidates), "clientid", "left_semi"), ["clientid"], bookings_estimate="count(*)"
     )
-    shares = counted.selectExpr("*", "sum(bookings_estimate) OVER () AS total")
-    return shares.where(f"clientid IS NOT NULL AND bookings_estimate > {share} * total").drop("total")
+    return counted.where(F.col("bookings_estimate") > clients.selectExpr(f"{share} * count(*)").scalar())

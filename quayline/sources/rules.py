@@ -45,6 +45,13 @@ MASTER_KEYS = {
     table: PRIMARY_KEYS[table][0] for table in ("seaport", "cruise", "captain", "ship", "shipclient")
 }
 
+# All other stored columns are required.
+NULLABLE = {
+    "ship": ("typeid", "tonnage", "transpcost", "costcoef", "actid", "decommissiondate", "reasonid", "reasonname"),
+    "ticket": ("paymentdate",),
+    "shipmanifest": ("paymentdate",),
+}
+
 UNIQUE_KEYS = {
     "seaport": {"portname": ("portname",), "position": ("latitude", "longitude")},
     "captain": {"passport": ("passeries", "pasnumber")},

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayline.operators.relational import lookup, summarize
+from quayline.operators.relational import lookup, summarize, union_all
 from quayline.operators.routes import RouteIndex, per_leg
 from quayline.operators.running import sum_before
 from quayline.operators.scratch import materialize
@@ -13,37 +13,35 @@ from quayline.sources.views import cabins
 from quayline.streaming.batches import commit_batches
 from quayline.streaming.replay import replay
 
-_BERTH = ["shipid", "cabinid", "leg"]
+_BERTH = ["shipid", "cabinid", "stop"]
 
 
 def overbooking_alerts(db: Tables, out: OutputFolder, tickets: DataFrame) -> DataStreamWriter:
     """Appends to `alerts` each ticket that finds its cabin full on some leg. Tickets must come in ticketid order.
 
-    The seats that each batch takes per cabin and leg are appended to `seats_sold`.
+    The seats that each batch takes per cabin and leg are appended to `seats_sold`. Legs are counted
+    by their place among the port calls, so calls may be added only at the end while the stream lives.
     """
 
     def step(batch: DataFrame) -> dict[str, Changes]:
+        batch = materialize(batch, out.spark)
         routes = RouteIndex(db.portincruise, batch)
-        seated = routes.locate(batch).join(cabins(db), ["shipid", "cabinid"])
-        legs = materialize(per_leg(seated).join(routes.stops(), "stop").select("ticketid", *_BERTH, "seats"))
-        sold = summarize(legs, [*_BERTH, "seats"], sold="count(*)")
-
-        tallies = sold.selectExpr("*", "true AS fresh")
-        if out.has("seats_sold"):
-            tallies = tallies.unionByName(out.read("seats_sold").selectExpr("*", "false AS fresh"))
-        totals = summarize(tallies, [*_BERTH, "seats"], before="sum(if(fresh, 0, sold))", after="sum(sold)")
-        # Only on the few legs that end up oversold does it matter which ticket came first.
-        contested = lookup(legs, totals.where("after > greatest(seats, before)").drop("seats"), _BERTH, "inner")
-        queued = sum_before(materialize(contested), "1", "ticketid", "ahead", keys=_BERTH)
-        alerts = summarize(
-            queued.where("before + ahead >= seats"),
-            ["ticketid", "shipid", "cabinid"],
-            oversold_legs="count(*)",
-            first_leg="min(leg)",
+        legs = per_leg(routes.locate(batch)).select("ticketid", *_BERTH)
+        sold = materialize(summarize(legs, _BERTH, sold="count(*)"))
+        tallies = union_all(
+            [sold.selectExpr("*", "sold AS fresh"), *([out.read("seats_sold")] if out.has("seats_sold") else [])]
         )
+        totals = summarize(tallies, _BERTH, after="sum(sold)", before="sum(sold) - sum(fresh)")
+        # Only on the few legs that end up oversold does it matter which ticket came first.
+        oversold = totals.where("before IS NOT NULL").join(cabins(db), ["shipid", "cabinid"]).where("after > seats")
+        contested = lookup(legs, oversold.selectExpr(*_BERTH, "seats - before AS free"), _BERTH, "inner")
+        queued = sum_before(materialize(contested), "1", "ticketid", "ahead", keys=_BERTH).where("ahead >= free")
+        alerts = summarize(queued, ["ticketid", "shipid", "cabinid"], oversold_legs="count(*)", stop="min(stop)")
+        alerts = alerts.join(routes.stops().selectExpr("stop", "leg AS first_leg"), "stop").drop("stop")
         return {"alerts": Changes(alerts), "seats_sold": Changes(sold)}
 
-    return commit_batches(tickets.where("paymentdate IS NOT NULL"), out, step)
+    paid = tickets.where("paymentdate IS NOT NULL").select("ticketid", "shipid", "cabinid", "fromport", "toport")
+    return commit_batches(paid, out, step)
 
 
 def stream_overbooking_alerts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

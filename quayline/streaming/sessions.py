@@ -27,7 +27,7 @@ def booking_sessions(db: Tables, out: OutputFolder, feed: DataFrame) -> DataStre
     """
 
     def step(batch: DataFrame) -> dict[str, Changes]:
-        fresh = unseen(batch, out, "requests", "request_seq").distinct()
+        fresh = unseen(batch.distinct(), out, "requests", "request_seq")
         slots = summarize(
             fresh,
             ["clientid", f"{_slot('sent_at')} AS slot"],
@@ -63,8 +63,8 @@ def stream_booking_sessions(spark: SparkSession, source: Source, output: str | N
 
 
 def _slot(moment: str) -> str:
-    """Counted from before any possible time, because the difference rounds towards zero."""
-    return f"timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01 00:00:00', {moment}) div {PAUSE_MINUTES}"
+    minutes = f"unix_date(date({moment})) * 1440L + hour({moment}) * 60 + minute({moment})"
+    return f"floor(({minutes}) / {PAUSE_MINUTES})"
 
 
 def _with_session_start(pieces: DataFrame) -> DataFrame:

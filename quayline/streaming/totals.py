@@ -1,8 +1,10 @@
-"""Live totals, kept in Spark's state store and upserted as they change.
+"""Live totals per cruise, to which each batch is added.
 
 There is no watermark: a row counts however late it is, and a copy is recognized however far apart.
+A batch is summed per port call before it meets the calls, so a popular call skews no join.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -11,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quayline.functions.amounts import kilograms, money, tonnes
 from quayline.operators.relational import summarize
+from quayline.operators.scratch import materialize
 from quayline.reports.cruises import recent_cruises
 from quayline.sinks.output import Changes, OutputFolder
 from quayline.sources.schemas import REPORT_DATE
@@ -19,24 +22,26 @@ from quayline.sources.views import paid_bookings, requests
 from quayline.streaming.batches import commit_batches
 from quayline.streaming.replay import replay
 
-# The number of tasks that share the rows of one very popular port call.
-_SALTS = 8
-
 
 def request_demand(db: Tables, out: OutputFolder, feed: DataFrame) -> DataStreamWriter:
     """Keeps `demand` current: what was asked for per cruise and day of sending, before any decision."""
-    asked = requests(db.replace(booking_request=feed), "ticket", "manifest")
     load = f"aggregate(cargolines, 0L, (total, line) -> total + greatest({kilograms('line.weight')}, 0))"
-    demand = summarize(
-        _with_cruise(asked, db.portincruise, spread_by="request_seq"),
-        ["cruiseid", "date(sent_at) AS sent_on"],
-        ticket_requests="count_if(kind = 'ticket')",
-        manifest_requests="count_if(kind = 'manifest')",
-        unpaid="count_if(paymentdate IS NULL)",
-        requested_weight=tonnes(f"sum(if(kind = 'manifest', {load}, 0))"),
-    )
-    writer = commit_batches(demand, out, lambda days: {"demand": Changes(days, key=["cruiseid", "sent_on"])})
-    return writer.outputMode("update")
+    # On a stream, dropping the copies keeps every request_seq in Spark's state store.
+    asked = requests(db.replace(booking_request=feed.selectExpr("*", f"{load} AS load")), "ticket", "manifest")
+
+    def step(batch: DataFrame) -> dict[str, Changes]:
+        per_call = summarize(
+            batch,
+            ["fromport", "sent_on"],
+            ticket_requests="count_if(kind = 'ticket')",
+            manifest_requests="count_if(kind = 'manifest')",
+            unpaid="count_if(paymentdate IS NULL)",
+            requested_weight=tonnes("sum(if(kind = 'manifest', load, 0))"),
+        )
+        return {"demand": _added(out, "demand", ["cruiseid", "sent_on"], per_call, db.portincruise)}
+
+    needed = asked.selectExpr("fromport", "date(sent_at) AS sent_on", "kind", "paymentdate", "load")
+    return commit_batches(needed, out, step)
 
 
 def live_revenue(
@@ -44,15 +49,19 @@ def live_revenue(
 ) -> DataStreamWriter:
     """Keeps `revenue` current: the paid revenue of the cruises that `cruise_revenue` covers."""
     calls = db.portincruise.join(recent_cruises(db, report_date), "cruiseid", "left_semi")
-    revenue = summarize(
-        _with_cruise(paid_bookings(db.replace(ticket=tickets, shipmanifest=manifests)), calls, spread_by="booking_id"),
-        ["cruiseid"],
-        passenger_revenue=money("sum(if(kind = 'ticket', price, NULL))"),
-        cargo_revenue=money("sum(if(kind = 'manifest', price, NULL))"),
-        total_revenue=money("sum(price)"),
-    )
-    writer = commit_batches(revenue, out, lambda cruises: {"revenue": Changes(cruises, key=["cruiseid"])})
-    return writer.outputMode("update")
+
+    def step(batch: DataFrame) -> dict[str, Changes]:
+        per_call = summarize(
+            batch,
+            ["fromport"],
+            passenger_revenue=money("sum(if(kind = 'ticket', price, NULL))"),
+            cargo_revenue=money("sum(if(kind = 'manifest', price, NULL))"),
+            total_revenue=money("sum(price)"),
+        )
+        return {"revenue": _added(out, "revenue", ["cruiseid"], per_call, calls)}
+
+    paid = paid_bookings(db.replace(ticket=tickets, shipmanifest=manifests))
+    return commit_batches(paid.select("fromport", "kind", "price"), out, step)
 
 
 def stream_request_demand(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -68,7 +77,12 @@ def stream_cruise_revenue(
     return replay(spark, source, output, job, ["ticket", "shipmanifest"]).read("revenue")
 
 
-def _with_cruise(stream: DataFrame, calls: DataFrame, spread_by: str) -> DataFrame:
-    """Add the cruiseid of fromport. Stateful streams run without adaptive execution, so the join is salted."""
-    salted = calls.selectExpr("numberincruise AS fromport", "cruiseid", f"explode(sequence(0, {_SALTS - 1})) AS salt")
-    return stream.selectExpr("*", f"pmod(hash({spread_by}), {_SALTS}) AS salt").join(salted, ["fromport", "salt"])
+def _added(out: OutputFolder, table: str, key: Sequence[str], per_call: DataFrame, calls: DataFrame) -> Changes:
+    """The rows of a table of totals that change when a batch's totals per fromport are added."""
+    starts = calls.selectExpr("numberincruise AS fromport", "cruiseid")
+    rows = materialize(per_call, out.spark).join(starts, "fromport").drop("fromport")
+    sums = {name: f"CAST(sum({name}) AS {kind})" for name, kind in rows.dtypes if name not in key}
+    rows = rows.selectExpr("*", "true AS fresh")
+    if out.has(table):
+        rows = rows.unionByName(out.read(table).selectExpr("*", "false AS fresh"))
+    return Changes(summarize(rows, key, **sums, fresh="bool_or(fresh)").where("fresh").drop("fresh"), key)

@@ -4,6 +4,8 @@ Each job starts its table from the stored rows, upserts what a batch changes, an
 batch's refusals to `quarantine` and all its verdicts to `outcomes`, by which copies are known.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,6 +14,7 @@ from quayline.ingest.manifest_updates import apply_updates, judge_updates, refus
 from quayline.ingest.master_data import changed_rows, decide_rows, refused_rows, row_outcomes
 from quayline.operators.scratch import materialize
 from quayline.sinks.output import Changes, OutputFolder
+from quayline.sources.rules import MASTER_KEYS
 from quayline.sources.tables import Source, Tables
 from quayline.streaming.batches import commit_batches, unseen
 from quayline.streaming.replay import replay
@@ -20,22 +23,22 @@ from quayline.streaming.replay import replay
 FIRST_STREAM_ID = 2**62
 
 
-def ship_register(db: Tables, out: OutputFolder, changes: DataFrame) -> DataStreamWriter:
-    """Keeps `ship` current under the rules of `ingest_ships`. Changes must first arrive in change_seq order."""
+def master_register(db: Tables, out: OutputFolder, changes: DataFrame, table: str) -> DataStreamWriter:
+    """Keeps a table of master data current under all its rules. Changes must first arrive in change_seq order."""
 
     def step(batch: DataFrame) -> dict[str, Changes]:
-        current = db.replace(ship=out.read("ship"), row_change=unseen(batch, out, "outcomes", "change_seq"))
+        current = db.replace(**{table: out.read(table)}, row_change=unseen(batch, out, "outcomes", "change_seq"))
         taken_ids = db.spark.sql(f"SELECT {FIRST_STREAM_ID - 1} AS row_id")
         if out.has("outcomes"):
             taken_ids = taken_ids.unionByName(out.read("outcomes").select("row_id"))
-        decisions = decide_rows(current, "ship", taken_ids)
+        decisions = decide_rows(current, table, taken_ids)
         return {
-            "ship": Changes(changed_rows(current, "ship", decisions), key=["shipid"]),
-            "quarantine": Changes(refused_rows("ship", decisions)),
+            table: Changes(changed_rows(current, table, decisions), key=[MASTER_KEYS[table]]),
+            "quarantine": Changes(refused_rows(table, decisions)),
             "outcomes": Changes(decisions.drop("payload")),
         }
 
-    return commit_batches(changes.where("tablename = 'ship'"), out, step, ship=db.ship)
+    return commit_batches(changes.where(f"tablename = '{table}'"), out, step, **{table: db[table]})
 
 
 def crew_plan(db: Tables, out: OutputFolder, changes: DataFrame) -> DataStreamWriter:
@@ -73,8 +76,9 @@ def manifest_ledger(db: Tables, out: OutputFolder, changes: DataFrame) -> DataSt
 
 
 def stream_ingest_ships(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Replay the change feed through `ship_register`; returns the same outcomes as `ingest_ships`."""
-    return row_outcomes("ship", replay(spark, source, output, ship_register, ["row_change"]).read("outcomes"))
+    """Replay the ship changes through `master_register`; returns the same outcomes as `ingest_ships`."""
+    out = replay(spark, source, output, partial(master_register, table="ship"), ["row_change"])
+    return row_outcomes("ship", out.read("outcomes"))
 
 
 def stream_assign_captains(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -30,6 +32,12 @@ def run_plain_sql(job: str, folder: str) -> pa.Table:
         return connection.sql(plain_sql()[job]).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _frozen(value):
     if isinstance(value, dict):
         value = list(value.values())
