@@ -42,7 +42,7 @@ def outstanding_holds(spark: SparkSession, source: Source, report_date: date = R
     A request paid after `protected_until` may take the room. `list_price` is null where the tariff has none.
     """
     db = open_tables(spark, source)
-    coming = dated_calls(db).where(f"depdate > DATE '{report_date}'").selectExpr("numberincruise AS fromport", "depdate")
+    coming = dated_calls(db).where(f"depdate > DATE '{report_date}'").withColumnRenamed("numberincruise", "fromport")
     holds = bookings(db).where("paymentdate IS NULL")
     located = RouteIndex(db.portincruise, holds).locate(holds.join(coming, "fromport"))
     as_if_paid = located.selectExpr("* EXCEPT (paymentdate)", f"DATE '{report_date}' AS paymentdate")

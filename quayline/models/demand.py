@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.operators.relational import summarize
@@ -12,6 +13,9 @@ from quayline.sources.views import dated_calls, paid_bookings
 # How much of its weight a year of history keeps with each further year of age.
 _MEMORY = 0.6
 
+# A yearly growth beyond these factors is taken for a one-off and not projected.
+_GROWTH_LIMITS = (0.8, 1.2)
+
 # The share of the seasonal swing that is believed: for the whole network, and for a port's own on top.
 _NETWORK_TRUST = 0.7
 _PORT_TRUST = 0.1
@@ -20,9 +24,10 @@ _PORT_TRUST = 0.1
 def forecast_port_demand(spark: SparkSession, source: Source, first_month: date = date(2023, 7, 1)) -> DataFrame:
     """Paid departing passengers per port for the twelve months from `first_month`, forecast and actual.
 
-    Only earlier months are used. A port's level is its exponentially smoothed yearly demand. It is
-    spread over the months by a blend of the network's seasons, the port's own and an even split,
-    because a single port's months are too lumpy to be taken at face value.
+    Only earlier months are used. A port's level is its exponentially smoothed demand, carried
+    forward at the network's rate of growth. It is spread over the months by a blend of the
+    network's seasons, the port's own and an even split, because a single port's months are too
+    lumpy to be taken at face value.
     """
     db = open_tables(spark, source)
     start = f"DATE '{first_month.replace(day=1)}'"
@@ -35,31 +40,40 @@ def forecast_port_demand(spark: SparkSession, source: Source, first_month: date
         )
     )
     history = demand.where("month < 0")
-    weight = f"pow({_MEMORY}, (-month - 1) div 12)"
-    # A month without a row had no demand, so every month since the first on record carries weight.
-    record = history.selectExpr("min(month) AS first").selectExpr("explode(sequence(first, -1)) AS month")
-    smoothed = summarize(history, ["portid", "pmod(month, 12) AS month"], own=f"sum(actual * {weight})")
-    seasons = summarize(record, ["pmod(month, 12) AS month"], exposure=f"sum({weight})").join(
-        summarize(smoothed, ["month"], network="sum(own)"), "month", "left"
-    )
-
-    def monthly_mean(total: str) -> str:
-        return f"sum({total}) OVER (PARTITION BY portid) / sum(exposure) OVER (PARTITION BY portid)"
+    # One row per calendar month.
+    growth, exposure, seasons = _fit_network(dict(summarize(history, ["month"], total="sum(actual)").collect()))
 
+    own = f"sum(actual * pow({_MEMORY * growth}D, -floor(month / 12)))"
+    smoothed = summarize(history, ["portid", "pmod(month, 12) AS month"], own=own)
+    levels = summarize(smoothed, ["portid"], level=f"sum(own) / {exposure.sum()}D")
+    calendar = ", ".join(f"{month}, {exposure[month]}D, {seasons[month]}D" for month in range(12))
     return (
-        smoothed.select("portid")
-        .distinct()
-        .selectExpr("portid", "explode(sequence(0, 11)) AS month")
+        levels.selectExpr("*", f"stack(12, {calendar}) AS (month, exposure, season)")
         .join(smoothed, ["portid", "month"], "left")
         .join(demand, ["portid", "month"], "left")
-        .join(seasons, "month", "left")
-        .fillna(0, ["own", "network", "actual"])
-        .selectExpr("*", f"{monthly_mean('own')} AS level", f"{monthly_mean('network')} AS network_level")
         .selectExpr(
             "portid",
             f"add_months({start}, month) AS month_start",
-            "actual",
-            f"""level + {_NETWORK_TRUST} * level * coalesce(network / exposure / network_level - 1, 0)
-                      + {_PORT_TRUST} * coalesce(own / exposure - level, 0) AS forecast""",
+            "coalesce(actual, 0) AS actual",
+            f"""level + {_NETWORK_TRUST} * level * (season - 1)
+                      + {_PORT_TRUST} * if(exposure > 0, coalesce(own, 0) / exposure - level, 0) AS forecast""",
         )
     )
+
+
+def _fit_network(totals: dict[int, int]) -> tuple[float, np.ndarray, np.ndarray]:
+    """The yearly growth and, per month of the year, the weight of its history and its seasonal factor.
+
+    `totals` is keyed by month, the last being -1. Any month since the first that it lacks had no demand.
+    """
+    months = np.arange(min(totals, default=-1), 0)
+    demand = np.array([totals.get(month, 0) for month in months], float)
+    age = -(months // 12)
+    weight = _MEMORY**age
+    a_year_before = weight[12:] @ demand[:-12]
+    growth = np.clip(weight[12:] @ demand[12:] / a_year_before, *_GROWTH_LIMITS) if a_year_before else 1.0
+
+    exposure = np.bincount(months % 12, weight, minlength=12)
+    observed = np.bincount(months % 12, demand * (_MEMORY * growth) ** age, minlength=12)
+    even = exposure * observed.sum() / exposure.sum()
+    return growth, exposure, np.divide(observed, even, out=np.ones(12), where=even > 0)

@@ -32,7 +32,8 @@ def recommend_destinations(spark: SparkSession, source: Source, suggestions: int
     )
 
     # Every list and window here has at most one entry per port, however many clients there are.
-    local = summarize(passengers.selectExpr("home", "explode(seen) AS portid"), ["home", "portid"], neighbours="count(*)")
+    seen = passengers.selectExpr("home", "explode(seen) AS portid")
+    local = summarize(seen, ["home", "portid"], neighbours="count(*)")
     local = materialize(local.selectExpr("*", "neighbours / max(neighbours) OVER (PARTITION BY home) AS score"))
     favourites = summarize(
         local.join(popular, "portid"),

@@ -19,8 +19,8 @@ _COORDINATES = ("log1p(tickets)", "log1p(manifests)", "log1p(greatest(spent, 0))
 def segment_clients(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
     """Paying clients sorted into segments by k-means on how much they travel, ship and spend.
 
-    The three measures are taken in logarithms and standardized, so that an agency does not get
-    every segment but one to itself.
+    The three measures are taken in logarithms and standardized, so that a few large agencies do
+    not take most of the segments for themselves.
     """
     db = open_tables(spark, source)
     totals = summarize(
@@ -50,5 +50,7 @@ def segment_clients(spark: SparkSession, source: Source, segments: int = 5) -> D
 
 def _standardized(clients: DataFrame) -> str:
     moments = clients.selectExpr(*(f"array(avg({axis}), stddev_pop({axis}))" for axis in _COORDINATES)).first()
-    axes = [f"({axis} - {mean}D) / {spread}D" if spread else "0D" for axis, (mean, spread) in zip(_COORDINATES, moments)]
+    axes = [
+        f"({axis} - {mean}D) / {spread}D" if spread else "0D" for axis, (mean, spread) in zip(_COORDINATES, moments)
+    ]
     return f"array({', '.join(axes)})"

@@ -13,47 +13,26 @@ beforehand, and a short rule is folded over the rest:
    fill up early, which makes a handful of passes the usual case.
 """
 
-import json
-from collections import namedtuple
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Sequence
+from math import ceil
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayline.operators.components import connected_components
+from quayline.operators.folding import Rule, fold_groups, fold_slice
 from quayline.operators.relational import lookup, summarize, union_all
 from quayline.operators.running import sum_before
-from quayline.operators.scratch import materialize, materialize_counted
-from quayline.operators.tasks import runs_on_executors
+from quayline.operators.scratch import materialize, materialize_counted, materialize_measured
 
 EVENTS_PER_TASK = 100_000
 
-_SLICE = ["_group", "_slice"]
-_TRACE = "_group bigint, _slice bigint, _cell string, _assumed string, _written string"
-
-
-@dataclass(frozen=True)
-class Rule:
-    """How one event is decided.
+# Fewer events than this are not worth a Python worker of their own.
+_SMALLEST_TASK = 10_000
 
-    `decide(state, event)` sees the `reads` columns as attributes. It returns a tuple of the
-    `returns` columns, or None for an event that only informs and needs no answer.
-
-    `state` holds what earlier events changed. It is read with `state.get(cell, default)` and
-    written with `state[cell] = value`, where a cell is a tuple of texts and integers and a value
-    is anything JSON can hold. It may be a wrong guess, so no mix of values may make `decide` fail.
-    `counters` says that all values are integers which events only add to; large groups then
-    settle in fewer passes.
-    """
-
-    decide: Callable[[dict, tuple], tuple | None]
-    reads: Sequence[str]
-    returns: str
-    counters: bool = False
+_SLICE = ["_group", "_slice"]
+_TRACE = "_cell string, _assumed string, _written string, _group bigint, _slice bigint"
 
 
 def decide_in_order(events: DataFrame, order: str, rule: Rule, keep: Sequence[str]) -> DataFrame:
@@ -68,16 +47,20 @@ def decide_in_order(events: DataFrame, order: str, rule: Rule, keep: Sequence[st
     events, total = materialize_counted(events.selectExpr(*needed, "touches[0] AS _subject"))
     schema = StructType([*events.select(*keep).schema, *StructType.fromDDL(rule.returns)])
     components = _linked_subjects(events)
+    # Folding costs time per event, which adaptive execution, going by bytes, would underestimate.
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(total / EVENTS_PER_TASK), min(cores, 1 + total // _SMALLEST_TASK))
     if total <= EVENTS_PER_TASK:
-        return _fold_groups(_with_groups(events, components), order, rule, schema)
+        return _fold_whole(_with_groups(events, components), order, rule, schema, tasks)
 
     grouped = _with_groups(events, materialize(components))
     sizes = summarize(grouped, ["_group"], events="count(*)")
-    large, any_large = materialize_counted(sizes.where(f"events > {EVENTS_PER_TASK}"))
-    if not any_large:
-        return _fold_groups(grouped, order, rule, schema)
-    whole = _fold_groups(grouped.join(large, "_group", "left_anti"), order, rule, schema)
-    return whole.unionByName(_fold_slices(grouped.join(large, "_group", "left_semi"), order, rule, schema))
+    large, large_events = materialize_measured(sizes.where(f"events > {EVENTS_PER_TASK}"), "sum(events)")
+    if not large_events:
+        return _fold_whole(grouped, order, rule, schema, tasks)
+    sliced = materialize(_with_slices(grouped.join(large, "_group", "left_semi"), order, rule))
+    settled = _fold_until_settled(sliced, order, rule, schema, max(cores, ceil(large_events / EVENTS_PER_TASK)))
+    return settled.unionByName(_fold_whole(grouped.join(large, "_group", "left_anti"), order, rule, schema, tasks))
 
 
 def _linked_subjects(events: DataFrame) -> DataFrame:
@@ -92,120 +75,45 @@ def _with_groups(events: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.selectExpr("* EXCEPT (touches, _subject, _component)", "coalesce(_component, _subject) AS _group")
 
 
-def _fold_groups(events: DataFrame, order: str, rule: Rule, schema: StructType) -> DataFrame:
-    arrow_schema = to_arrow_schema(schema)
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, state = None, {}
-        for batch in batches:
-            results = []
-            for group, event in zip(_values(batch["_group"]), _events(batch, rule.reads)):
-                if group != current:
-                    current, state = group, {}
-                results.append(rule.decide(state, event))
-            yield from _with_results(batch, results, arrow_schema).to_batches()
-
-    return events.repartition("_group").sortWithinPartitions("_group", order).mapInArrow(fold, schema)
-
-
-def _fold_slices(events: DataFrame, order: str, rule: Rule, schema: StructType) -> DataFrame:
+def _with_slices(events: DataFrame, order: str, rule: Rule) -> DataFrame:
+    """Add `_slice`, which rises with the order and is negative for the events that have none."""
     events = events.selectExpr("*", f"{order} IS NULL AS _opening")
     position = f"coalesce({order}, hash({', '.join(rule.reads)}))"
     numbered = sum_before(events, "1", position, "_place", keys=["_group", "_opening"])
     number = f"if(_opening, -1, 1) * (1 + _place div {EVENTS_PER_TASK})"
-    sliced = materialize(numbered.selectExpr("* EXCEPT (_opening, _place)", f"{number} AS _slice"))
-    carry = "string(nullif(sum(bigint(_written)) {}, 0))" if rule.counters else "last(_written, true) {}"
-    # A cell has one row per slice here, however many events used it.
+    return numbered.selectExpr("* EXCEPT (_opening, _place)", f"{number} AS _slice")
+
+
+def _fold_whole(events: DataFrame, order: str, rule: Rule, schema: StructType, tasks: int) -> DataFrame:
+    result = to_arrow_schema(schema)
+    in_order = events.repartition(tasks, "_group").sortWithinPartitions("_group", order)
+    return in_order.mapInArrow(lambda batches: fold_groups(rule, result, batches), schema)
+
+
+def _fold_until_settled(sliced: DataFrame, order: str, rule: Rule, schema: StructType, tasks: int) -> DataFrame:
+    result = to_arrow_schema(schema)
+
+    def fold(events: DataFrame, guesses: DataFrame) -> DataFrame:
+        left, right = (side.repartition(tasks, *_SLICE).groupBy(*_SLICE) for side in (events, guesses))
+        return left.cogroup(right).applyInArrow(
+            lambda rows, guessed: fold_slice(rule, result, rows.sort_by(order), guessed),
+            StructType([*schema, *StructType.fromDDL(_TRACE)]),
+        )
+
+    # A cell has one row per slice in this window, however many events used it.
     earlier = "OVER (PARTITION BY _group, _cell ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    added_up = f"string(nullif(sum(bigint(_written)) {earlier}, 0))"
+    actual = added_up if rule.counters else f"last(_written, true) {earlier}"
+    wrong = "_assumed IS DISTINCT FROM _actual"
 
-    no_guesses = events.sparkSession.range(0).selectExpr("id AS _group", "id AS _slice", "'' AS _cell", "'' AS _actual")
-    folded = materialize(_fold_from_guesses(sliced, no_guesses, order, rule, schema))
+    no_guesses = sliced.sparkSession.range(0).selectExpr("id AS _group", "id AS _slice", "'' AS _cell", "'' AS _actual")
+    folded = materialize(fold(sliced, no_guesses))
     while True:
-        traces = folded.where("_cell IS NOT NULL")
-        cells = traces.selectExpr(*_SLICE, "_cell", "_assumed", f"{carry.format(earlier)} AS _actual")
-        wrong = "_assumed IS DISTINCT FROM _actual"
+        cells = folded.where("_cell IS NOT NULL").selectExpr(*_SLICE, "_cell", "_assumed", f"{actual} AS _actual")
         cells, mistakes = materialize_counted(cells.where("coalesce(_assumed, _actual) IS NOT NULL"), wrong)
         if not mistakes:
             return folded.where("_cell IS NULL").select(*schema.names)
         stale = cells.where(wrong).select(*_SLICE).distinct()
         guesses = cells.where("_actual IS NOT NULL").join(stale, _SLICE, "left_semi")
-        again = _fold_from_guesses(sliced.join(stale, _SLICE, "left_semi"), guesses, order, rule, schema)
+        again = fold(sliced.join(stale, _SLICE, "left_semi"), guesses)
         folded = materialize(union_all([folded.join(stale, _SLICE, "left_anti"), again]))
-
-
-def _fold_from_guesses(events: DataFrame, guesses: DataFrame, order: str, rule: Rule, schema: StructType) -> DataFrame:
-    """Per slice, one row for each event's result and one trace row for each cell that was used."""
-    traced_schema = StructType([*schema, *StructType.fromDDL(_TRACE)])
-    result_schema, trace_schema = to_arrow_schema(schema), to_arrow_schema(StructType.fromDDL(_TRACE))
-
-    def fold(key: tuple, rows: pa.Table, guessed: pa.Table) -> pa.Table:
-        rows = rows.sort_by(order).combine_chunks().to_batches()[0]
-        state = _TracedState(dict(zip(guessed["_cell"].to_pylist(), guessed["_actual"].to_pylist())))
-        results = [rule.decide(state, event) for event in _events(rows, rule.reads)]
-        decided = _with_results(rows, results, result_schema)
-        for column, part in zip(_SLICE, key):
-            decided = decided.append_column(column, pa.repeat(part, len(decided)))
-        cells, assumed, written = state.trace(rule.counters)
-        keys = [pa.repeat(part, len(cells)) for part in key]
-        trace = pa.table([*keys, cells, assumed, written], schema=trace_schema)
-        return pa.concat_tables([decided, trace], promote_options="default")
-
-    return events.groupBy(*_SLICE).cogroup(guesses.groupBy(*_SLICE)).applyInArrow(fold, traced_schema)
-
-
-class _TracedState:
-    """State that starts from guessed cells, given as JSON, and remembers which cells were used."""
-
-    def __init__(self, guesses: dict[str, str]):
-        self._guesses = {tuple(json.loads(cell)): value for cell, value in guesses.items()}
-        self._values = {cell: json.loads(value) for cell, value in self._guesses.items()}
-        self._was_written = {}
-
-    def get(self, cell: tuple, default=None):
-        self._was_written.setdefault(cell, False)
-        return self._values.get(cell, default)
-
-    def __setitem__(self, cell: tuple, value) -> None:
-        self._was_written[cell] = True
-        self._values[cell] = value
-
-    def trace(self, counters: bool) -> tuple[list, list, list]:
-        """Each used cell, the value assumed for it, and its last value or what was added to it."""
-
-        def written(cell: tuple) -> str:
-            value = self._values[cell]
-            return json.dumps(value - int(self._guesses.get(cell, 0)) if counters else value)
-
-        return (
-            [json.dumps(cell) for cell in self._was_written],
-            [self._guesses.get(cell) for cell in self._was_written],
-            [written(cell) if changed else None for cell, changed in self._was_written.items()],
-        )
-
-
-@runs_on_executors
-def _events(rows: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
-    return map(namedtuple("Event", columns)._make, zip(*(_values(rows[column]) for column in columns)))
-
-
-def _values(column: pa.Array) -> list:
-    """`column.to_pylist()`, but many times faster for the integers, flags, texts and lists that rules read."""
-    if pa.types.is_list(column.type):
-        items = _values(column.values)
-        values = [items[start:end] for start, end in pairwise(column.offsets.to_numpy().tolist())]
-    elif pa.types.is_integer(column.type):
-        values = column.fill_null(0).to_numpy().tolist()
-    else:
-        return column.to_numpy(zero_copy_only=False).tolist()
-    for place in column.is_null().to_numpy(zero_copy_only=False).nonzero()[0].tolist():
-        values[place] = None
-    return values
-
-
-def _with_results(rows: pa.RecordBatch, results: list[tuple | None], schema: pa.Schema) -> pa.Table:
-    """The kept columns of the answered `rows`, which never become Python objects, and their results."""
-    computed = list(zip(*filter(None, results)))
-    if not computed:
-        return schema.empty_table()
-    kept = rows.select(schema.names[: -len(computed)]).filter([result is not None for result in results])
-    return pa.table([*kept.columns, *computed], schema=schema)

@@ -5,5 +5,7 @@ SELECT s.shipid, s.shipname,
        coalesce(m.n, t.n, 0) AS bookings,
        coalesce(m.takings, t.takings, 0)::DECIMAL(18,2) AS revenue
 FROM ship s
-LEFT JOIN (SELECT shipid, count(*) AS n, sum(DISTINCT totalcost) AS takings FROM shipmanifest GROUP BY 1) m USING (shipid)
-LEFT JOIN (SELECT shipid, count(*) AS n, sum(DISTINCT ticketcost) AS takings FROM ticket GROUP BY 1) t USING (shipid)
+LEFT JOIN (SELECT shipid, count(*) AS n, sum(DISTINCT totalcost) AS takings
+           FROM shipmanifest GROUP BY 1) m USING (shipid)
+LEFT JOIN (SELECT shipid, count(*) AS n, sum(DISTINCT ticketcost) AS takings
+           FROM ticket GROUP BY 1) t USING (shipid)

@@ -17,6 +17,9 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Streams and iterations repeat a few hundred generated classes, more than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python stack trace for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -79,7 +79,9 @@ def harbour() -> Rows:
         "cargo": records("cargoid typeid typename costcoef", (1, 1, "bulk", 10), (2, 1, "bulk", 10), (3, 2, "oil", 0)),
         "ship": [
             *records(
-                "shipid shipname shiptype typeid tonnage transpcost costcoef", (1, "One", "carg", 1, 100, 2, 10), **vessel
+                "shipid shipname shiptype typeid tonnage transpcost costcoef",
+                (1, "One", "carg", 1, 100, 2, 10),
+                **vessel,
             ),
             *records("shipid shipname shiptype cabins", (2, "Two", "pass", cabins), **vessel),
             *records(

@@ -8,7 +8,8 @@ import pytest
 from quayline import Tables, reports
 from quayline.operators import ordered
 from quayline.operators.components import connected_components
-from quayline.operators.ordered import Rule, decide_in_order
+from quayline.operators.folding import Rule
+from quayline.operators.ordered import decide_in_order
 from quayline.operators.relational import lookup, summarize
 from quayline.operators.routes import RouteIndex, per_leg
 from quayline.operators.running import max_before, previous, sum_before
@@ -34,7 +35,8 @@ def eager_skew_handling(spark):
 
 def test_running_aggregates_cross_every_block_boundary(spark):
     values = random.Random(1).choices(range(-9, 10), k=len(EDGE_IDS))
-    rows = spark.createDataFrame([(key, *row) for key in "ab" for row in zip(EDGE_IDS, values)], "key string, n long, v long")
+    keyed = [(key, n, value) for key in "ab" for n, value in zip(EDGE_IDS, values)]
+    rows = spark.createDataFrame(keyed, "key string, n long, v long")
     assert_same_rows(
         sum_before(rows.where("key = 'a'"), "v", "n", "total").select("n", "total"),
         [(n, sum(values[:i])) for i, n in enumerate(EDGE_IDS)],
@@ -90,9 +92,11 @@ def test_a_chain_in_which_every_outcome_hangs_on_the_one_before(spark, monkeypat
 
 
 def test_lookup_lets_spark_split_a_hot_key(eager_skew_handling):
-    rows = eager_skew_handling.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS ballast")
+    ids = eager_skew_handling.range(0, 90_000, 1, 8)
+    rows = ids.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS ballast")
     sizes = summarize(rows, ["key"], size="count(*)")
-    plain, splittable = (joined.selectExpr("max(ballast ^ size)") for joined in (rows.join(sizes, "key"), lookup(rows, sizes, ["key"])))
+    plain = rows.join(sizes, "key").selectExpr("max(ballast ^ size)")
+    splittable = lookup(rows, sizes, ["key"]).selectExpr("max(ballast ^ size)")
     assert plain.collect() == splittable.collect()
     assert "skew=true" not in physical_plan(plain)
     assert "skew=true" in physical_plan(splittable)
