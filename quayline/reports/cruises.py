@@ -67,6 +67,7 @@ def cruise_margin(spark: SparkSession, source: Source) -> DataFrame:
 def cruise_itineraries(spark: SparkSession, source: Source) -> DataFrame:
     """The route of every cruise as text, such as 'Riga > Kiel > Riga'; an unknown port is '?'."""
     db = open_tables(spark, source)
+    # The result holds a cruise's whole route in one value, so this list is no larger than its row.
     routes = summarize(
         db.portincruise.join(db.seaport, "portid", "left"),
         ["cruiseid"],

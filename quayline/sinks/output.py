@@ -1,8 +1,8 @@
 """Publishing several Parquet tables together, or not at all.
 
-    <output>/00000002-9f1c04ab/ticket/               a whole table
-    <output>/00000003-52d7e6c0/refused.added/        rows to append
-    <output>/00000003-52d7e6c0/ship.by.shipid/       rows to upsert by key
+    <output>/00000002-9f1c04ab/ticket.parquet           a whole table
+    <output>/00000003-52d7e6c0/refused.added.parquet    rows to append
+    <output>/00000003-52d7e6c0/ship.by.shipid.parquet   rows to upsert by key
     <output>/00000003-52d7e6c0/_COMMITTED
 
 A commit writes into a folder of its own and then sets the marker. Readers ignore folders without
@@ -30,11 +30,37 @@ _MARKER = "_COMMITTED"
 
 @dataclass(frozen=True)
 class Changes:
-    """Rows to append to a table or, given a `key`, to upsert into it."""
+    """Rows to append to a table or, given a `key` that none of them repeats, to upsert into it."""
 
     rows: DataFrame
     key: Sequence[str] = ()
 
+    def applied_to(self, table: DataFrame | None) -> DataFrame:
+        """The table after these changes; None stands for one that does not exist yet."""
+        if table is None:
+            return without_removed(self.rows)
+        return upsert(table, self.rows, self.key) if self.key else table.unionByName(self.rows)
+
+
+@dataclass(frozen=True)
+class _Part:
+    """What one commit holds of one table. `key` is None for a whole table."""
+
+    commit: str
+    table: str
+    key: Sequence[str] | None
+
+    @classmethod
+    def parse(cls, path: str) -> "_Part":
+        commit, name = path.split("/")
+        table, *kind = name.removesuffix(".parquet").split(".")
+        return cls(commit, table, kind[1:] if kind else None)
+
+    @property
+    def name(self) -> str:
+        kind = [] if self.key is None else ["by", *self.key] if self.key else ["added"]
+        return ".".join([self.table, *kind, "parquet"])
+
 
 class OutputFolder:
     """The tables that a job publishes. Without a path, a new folder under `spark.checkpoint.dir`."""
@@ -42,69 +68,66 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str | os.PathLike | None = None):
         self.spark = spark
         self.folder = fresh_folder(spark, "output") if path is None else Folder(spark, str(path))
+        # Remembering what was written spares a job to infer the schema when it is read back.
         self._schemas = {}
 
+    def commit(self, **tables: DataFrame | Changes) -> None:
+        """Publish whole tables and changes to tables in one step."""
+        commit = f"{self.next_number():08d}-{uuid4().hex[:8]}"
+        in_parallel(self.spark, lambda table: self._write(commit, table, tables[table]), tables)
+        (self.folder / f"{commit}/{_MARKER}").touch()
+
     def commits(self) -> list[str]:
         """The folder names of the finished commits, oldest first."""
         return [marker.partition("/")[0] for marker in self.folder.glob(f"*/{_MARKER}")]
 
-    def commit(self, **tables: DataFrame | Changes) -> None:
-        """Publish whole tables and changes to tables in one step."""
-        folder = self.folder / f"{self.next_number():08d}-{uuid4().hex[:8]}"
-        parts = dict(self._part(name, content) for name, content in tables.items())
-        in_parallel(self.spark, lambda part: parts[part].write.parquet(f"{folder.path}/{part}"), parts)
-        (folder / _MARKER).touch()
-        self._schemas |= {part: rows.schema for part, rows in parts.items()}
-
     def next_number(self) -> int:
         """The number that the next commit gets, counted from 0."""
         commits = self.commits()
         return int(commits[-1].partition("-")[0]) + 1 if commits else 0
 
-    def has(self, name: str) -> bool:
+    def superseded(self) -> list[str]:
+        """The finished commits that no table is read from any more, which a retention policy may expire."""
+        tables = {_Part.parse(path).table for path in self.folder.glob("*/*.parquet")}
+        live = {part.commit for table in tables for part in self._live_parts(table)}
+        return [commit for commit in self.commits()[:-1] if commit not in live]
+
+    def has(self, table: str) -> bool:
         """Whether any finished commit holds the table."""
-        return bool(self._live_parts(name))
+        return bool(self._live_parts(table))
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
         """The table as of the last finished commit."""
-        parts = self._live_parts(name)
+        parts = self._live_parts(table)
+        if not parts:
+            raise FileNotFoundError(f"no table {table} is published in {self.folder.path}")
+        whole = self._load([parts.pop(0)]) if parts[0].key is None else None
         if not parts:
-            raise FileNotFoundError(f"no table {name} is published in {self.folder.path}")
-        whole = self._load(parts[:1]) if "." not in parts[0] else None
-        partial = [part for part in parts if "." in part]
-        if not partial:
             return whole
-        key = partial[0].split(".")[2:]
-        rows = self._load(partial)
-        if key:
+        rows, key = self._load(parts), parts[0].key
+        if key and len(parts) > 1:
             # Paths differ first in the commit number, so they sort by age.
             rows = latest(rows.selectExpr("*", "_metadata.file_path AS _file"), key, "_file").drop("_file")
-        return _apply(whole, Changes(rows, key))
+        return Changes(rows, key).applied_to(whole)
 
-    def _part(self, name: str, content: DataFrame | Changes) -> tuple[str, DataFrame]:
-        if not isinstance(content, Changes):
-            return name, content
-        if len(self._live_parts(name)) > COMPACT_AFTER:
-            return name, _apply(self.read(name), content)
-        return ".".join([name, "by", *content.key] if content.key else [name, "added"]), content.rows
+    def _write(self, commit: str, table: str, content: DataFrame | Changes) -> None:
+        if isinstance(content, Changes) and len(self._live_parts(table)) > COMPACT_AFTER:
+            content = content.applied_to(self.read(table))
+        rows, key = (content.rows, content.key) if isinstance(content, Changes) else (content, None)
+        name = _Part(commit, table, key).name
+        rows.write.parquet(f"{self.folder.path}/{commit}/{name}")
+        self._schemas[name] = (commit, rows.schema)
 
-    def _live_parts(self, name: str) -> list[str]:
+    def _live_parts(self, table: str) -> list[_Part]:
         """The table's last whole version, if any, and the changes committed since."""
         parts = []
         for commit in reversed(self.commits()):
-            for part in self.folder.glob(f"{commit}/{{{name},{name}.*}}"):
-                parts.insert(0, part)
-                if "." not in part:
-                    return parts
+            parts[:0] = map(_Part.parse, self.folder.glob(f"{commit}/{table}.*"))
+            if parts and parts[0].key is None:
+                break
         return parts
 
-    def _load(self, parts: Sequence[str]) -> DataFrame:
-        schema = self._schemas.get(parts[0].partition("/")[2])
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(f"{self.folder.path}/{part}" for part in parts))
-
-
-def _apply(table: DataFrame | None, changes: Changes) -> DataFrame:
-    if table is None:
-        return without_removed(changes.rows)
-    return upsert(table, changes.rows, changes.key) if changes.key else table.unionByName(changes.rows)
+    def _load(self, parts: Sequence[_Part]) -> DataFrame:
+        commit, schema = self._schemas.get(parts[-1].name, (None, None))
+        reader = self.spark.read.schema(schema) if commit == parts[-1].commit else self.spark.read
+        return reader.parquet(*(f"{self.folder.path}/{part.commit}/{part.name}" for part in parts))

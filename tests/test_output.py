@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from quayline import OutputFolder
+from quayline import OutputFolder, Tables
 from quayline.operators.relational import REMOVED
 from quayline.operators.scratch import fresh_folder, materialize, scratch_scope
 from quayline.sinks import output
@@ -23,6 +23,12 @@ def test_a_failed_commit_publishes_none_of_its_tables(spark, tmp_path):
         out.read("head")
 
 
+def test_a_commit_can_be_the_source_of_the_next_job(spark, sample, tmp_path):
+    out, cruises = OutputFolder(spark, tmp_path), Tables(spark, sample).cruise
+    out.commit(cruise=cruises)
+    assert_same_rows(Tables(spark, tmp_path / out.commits()[-1]).cruise, cruises)
+
+
 def test_changes_add_up_across_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(output, "COMPACT_AFTER", 2)
     out, table = OutputFolder(spark, tmp_path), {0: -1, 1: -1, 2: -1}
@@ -33,7 +39,7 @@ def test_changes_add_up_across_compaction(spark, tmp_path, monkeypatch):
         table = {other: price for other, price in table.items() if other != key} | ({} if removed else {key: step})
         assert_same_rows(OutputFolder(spark, tmp_path).read("prices"), table.items())
     assert_same_rows(out.read("log"), [(step,) for step in range(6)])
-    assert len(list(tmp_path.glob("*/prices"))) > 1
+    assert out.superseded() == out.commits()[:4]
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_only_it_is_cleared(spark, tmp_path):
