@@ -45,11 +45,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple:
+def materialize_measured(rows: DataFrame, *aggregates: str, spark: SparkSession | None = None) -> tuple:
     """`materialize`, followed by the values of some SQL aggregates that are taken in the same pass."""
     observation = Observation()
     measures = [F.expr(f"{sql} AS measure_{place}") for place, sql in enumerate(aggregates)]
-    stored = materialize(rows.observe(observation, *measures))
+    stored = materialize(rows.observe(observation, *measures), spark)
     return stored, *(observation.get[f"measure_{place}"] for place in range(len(aggregates)))
 
 

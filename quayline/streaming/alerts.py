@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayline.operators.relational import lookup, summarize, union_all
+from quayline.operators.relational import lookup, summarize
 from quayline.operators.routes import RouteIndex, per_leg
 from quayline.operators.running import sum_before
 from quayline.operators.scratch import materialize
@@ -28,12 +28,12 @@ def overbooking_alerts(db: Tables, out: OutputFolder, tickets: DataFrame) -> Dat
         routes = RouteIndex(db.portincruise, batch)
         legs = per_leg(routes.locate(batch)).select("ticketid", *_BERTH)
         sold = materialize(summarize(legs, _BERTH, sold="count(*)"))
-        tallies = union_all(
-            [sold.selectExpr("*", "sold AS fresh"), *([out.read("seats_sold")] if out.has("seats_sold") else [])]
-        )
-        totals = summarize(tallies, _BERTH, after="sum(sold)", before="sum(sold) - sum(fresh)")
+        totals = sold.selectExpr("*", "0 AS before")
+        if out.has("seats_sold"):
+            earlier = summarize(out.read("seats_sold").join(sold, _BERTH, "left_semi"), _BERTH, before="sum(sold)")
+            totals = sold.join(earlier, _BERTH, "left").fillna({"before": 0})
         # Only on the few legs that end up oversold does it matter which ticket came first.
-        oversold = totals.where("before IS NOT NULL").join(cabins(db), ["shipid", "cabinid"]).where("after > seats")
+        oversold = totals.join(cabins(db), ["shipid", "cabinid"]).where("before + sold > seats")
         contested = lookup(legs, oversold.selectExpr(*_BERTH, "seats - before AS free"), _BERTH, "inner")
         queued = sum_before(materialize(contested), "1", "ticketid", "ahead", keys=_BERTH).where("ahead >= free")
         alerts = summarize(queued, ["ticketid", "shipid", "cabinid"], oversold_legs="count(*)", stop="min(stop)")

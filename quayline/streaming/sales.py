@@ -5,7 +5,8 @@ have committed. Seats, loads and used ids therefore carry over without a second
 state, and the result does not depend on where batches are cut. Copies are ignored whenever they come.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayline.booking.manifests import (
@@ -16,22 +17,26 @@ from quayline.booking.manifests import (
     refused_manifests,
 )
 from quayline.booking.tickets import decide_tickets, refused_tickets, sold_tickets, ticket_outcomes
+from quayline.operators.scratch import materialize
 from quayline.sinks.output import Changes, OutputFolder
 from quayline.sources.tables import Source, Tables
 from quayline.streaming.batches import commit_batches, unseen, with_added
 from quayline.streaming.replay import replay
 
+# Once the stored bookings outnumber a batch this many times, sifting them first saves more than it costs.
+SIFT_RATIO = 100
+
 
 def ticket_sales(db: Tables, out: OutputFolder, requests: DataFrame) -> DataStreamWriter:
     """Appends to `new_tickets`, `refused_requests` and `outcomes` with each batch."""
+    stored = db.ticket.count()
 
     def step(batch: DataFrame) -> dict[str, Changes]:
-        decisions = decide_tickets(
-            db.replace(
-                booking_request=unseen(batch, out, "outcomes", "request_seq"),
-                ticket=with_added(db.ticket, out, "new_tickets"),
-            )
-        )
+        batch = unseen(batch, out, "outcomes", "request_seq")
+        current = db.replace(booking_request=batch, ticket=with_added(db.ticket, out, "new_tickets"))
+        if batch.count() * SIFT_RATIO < stored:
+            current = _sifted(current, ticket=_named_in(batch, "shipid") | _named_in(batch, "ticketid"))
+        decisions = decide_tickets(current)
         return {
             "new_tickets": Changes(sold_tickets(decisions)),
             "refused_requests": Changes(refused_tickets(decisions)),
@@ -43,14 +48,16 @@ def ticket_sales(db: Tables, out: OutputFolder, requests: DataFrame) -> DataStre
 
 def cargo_sales(db: Tables, out: OutputFolder, requests: DataFrame) -> DataStreamWriter:
     """Appends to `new_manifests`, `skipped_lines`, `refused_requests` and `outcomes` with each batch."""
+    stored = db.shipmanifest.count()
 
     def step(batch: DataFrame) -> dict[str, Changes]:
-        decisions = decide_manifests(
-            db.replace(
-                booking_request=unseen(batch, out, "outcomes", "request_seq"),
-                shipmanifest=with_added(db.shipmanifest, out, "new_manifests"),
-            )
-        )
+        batch = unseen(batch, out, "outcomes", "request_seq")
+        current = db.replace(booking_request=batch, shipmanifest=with_added(db.shipmanifest, out, "new_manifests"))
+        if batch.count() * SIFT_RATIO < stored:
+            # The last manifest stays in, because the new ids continue from it.
+            is_last = F.col("manifestid") == current.shipmanifest.agg(F.max("manifestid")).scalar()
+            current = _sifted(current, shipmanifest=_named_in(batch, "shipid") | is_last)
+        decisions = decide_manifests(current)
         return {
             "new_manifests": Changes(new_manifests(decisions)),
             "skipped_lines": Changes(loading_list(decisions).where("outcome != 'LOADED'")),
@@ -69,3 +76,17 @@ def stream_book_tickets(spark: SparkSession, source: Source, output: str | None
 def stream_book_manifests(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replay the request feed through `cargo_sales`; returns the same outcomes as `book_manifests`."""
     return replay(spark, source, output, cargo_sales, ["booking_request"]).read("outcomes")
+
+
+def _sifted(db: Tables, **relevant: Column) -> Tables:
+    """Only the bookings, ships and clients that a small batch can meet; the rest is scanned but not shuffled."""
+    batch = db.booking_request
+    return db.replace(
+        ship=db.ship.where(_named_in(batch, "shipid")),
+        shipclient=db.shipclient.where(_named_in(batch, "clientid")),
+        **{table: materialize(db[table].where(condition)) for table, condition in relevant.items()},
+    )
+
+
+def _named_in(batch: DataFrame, column: str) -> Column:
+    return F.col(column).isin(batch.select(column))

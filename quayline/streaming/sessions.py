@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayline.operators.relational import REMOVED, summarize, union_all
-from quayline.operators.scratch import materialize
+from quayline.operators.scratch import materialize, materialize_measured
 from quayline.sinks.output import Changes, OutputFolder
 from quayline.sources.tables import Source, Tables
 from quayline.streaming.batches import commit_batches, unseen, with_added
@@ -77,7 +77,9 @@ def _with_session_start(pieces: DataFrame) -> DataFrame:
 
 
 def _with_ticket_ids(sessions: DataFrame, requests: DataFrame) -> DataFrame:
+    sessions, first_day = materialize_measured(sessions, "coalesce(min(unix_date(date(started_at))), 0)")
     slots = sessions.selectExpr(*_SESSION, f"explode(sequence({_slot('started_at')}, {_slot('ended_at')})) AS slot")
-    asked = requests.where("ticketid IS NOT NULL").selectExpr("clientid", f"{_slot('sent_at')} AS slot", "ticketid")
+    recent = requests.where(f"ticketid IS NOT NULL AND sent_at >= date_from_unix_date({first_day})")
+    asked = recent.selectExpr("clientid", f"{_slot('sent_at')} AS slot", "ticketid")
     counted = summarize(asked.join(slots, ["clientid", "slot"]), _SESSION, ticket_ids="count(DISTINCT ticketid)")
     return sessions.join(counted, _SESSION, "left").fillna({"ticket_ids": 0})

@@ -4,7 +4,6 @@ There is no watermark: a row counts however late it is, and a copy is recognized
 A batch is summed per port call before it meets the calls, so a popular call skews no join.
 """
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -77,12 +76,12 @@ def stream_cruise_revenue(
     return replay(spark, source, output, job, ["ticket", "shipmanifest"]).read("revenue")
 
 
-def _added(out: OutputFolder, table: str, key: Sequence[str], per_call: DataFrame, calls: DataFrame) -> Changes:
+def _added(out: OutputFolder, table: str, key: list[str], per_call: DataFrame, calls: DataFrame) -> Changes:
     """The rows of a table of totals that change when a batch's totals per fromport are added."""
     starts = calls.selectExpr("numberincruise AS fromport", "cruiseid")
     rows = materialize(per_call, out.spark).join(starts, "fromport").drop("fromport")
     sums = {name: f"CAST(sum({name}) AS {kind})" for name, kind in rows.dtypes if name not in key}
-    rows = rows.selectExpr("*", "true AS fresh")
+    rows = summarize(rows, key, **sums)
     if out.has(table):
-        rows = rows.unionByName(out.read(table).selectExpr("*", "false AS fresh"))
-    return Changes(summarize(rows, key, **sums, fresh="bool_or(fresh)").where("fresh").drop("fresh"), key)
+        rows = summarize(rows.unionByName(out.read(table).join(rows, key, "left_semi")), key, **sums)
+    return Changes(rows, key)
