@@ -34,26 +34,20 @@ def is_named(field: Field) -> str:
     return f"map_contains_key(sent, '{field.name}')"
 
 
-def sent_text(field: Field) -> str:
-    """The field's value as sent."""
-    return f"sent['{field.name}']"
-
-
-def defaulted_text(field: Field) -> str:
-    """The value as sent, or the declared default where an insert omits the field."""
-    if field.default is None:
-        return sent_text(field)
-    return f"if(op = 'insert' AND NOT {is_named(field)}, '{field.default}', {sent_text(field)})"
-
-
 def typed_value(field: Field) -> str:
-    """The value to store, rounded to the field's scale. It means nothing where `misfit` is set."""
-    return f"try_cast({defaulted_text(field)} AS {field.type})"
+    """The value to store, rounded to the field's scale. It means nothing where `misfit` is set.
+
+    An insert that omits the field gets its declared default.
+    """
+    text = f"sent['{field.name}']"
+    if field.default is not None:
+        text = f"if(op = 'insert' AND NOT {is_named(field)}, '{field.default}', {text})"
+    return f"try_cast({text} AS {field.type})"
 
 
 def misfit(field: Field, text: str | None = None) -> str:
     """Why the sent value, or `text`, does not fit the field: TOO_LONG, BAD_FORMAT or NUMERIC_OVERFLOW."""
-    text = text or sent_text(field)
+    text = text or f"sent['{field.name}']"
     if field.type == "string":
         return f"if(length({text}) > {field.limit}, 'TOO_LONG', NULL)"
     form = _WRITTEN_FORMS[field.type.partition("(")[0]]

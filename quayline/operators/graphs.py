@@ -13,12 +13,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from quayline.operators.relational import lookup, summarize, union_all
-from quayline.operators.scratch import materialize_counted
+from quayline.operators.scratch import materialize_counted, materialize_measured
 from quayline.operators.tasks import runs_on_executors
 
 EDGES_PER_PART = 500_000
 
+# The relative change below which scores count as settled: within a part, and between parts.
 _TOLERANCE = 1e-12
+_PARTS_TOLERANCE = 1e-10
 
 
 def best_paths(
@@ -65,20 +67,25 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """
     outflow = summarize(links, ["src"], total="sum(weight)")
     edges, parts = _cut(lookup(links, outflow, ["src"]).selectExpr("src", "dst", "weight / total AS share"), "dst")
-    scores = nodes.selectExpr("node", "1D AS score")
+    scores = nodes.join(outflow.toDF("node", "total"), "node", "left").selectExpr("node", "total", "1D AS score")
 
     def settle(part: pd.DataFrame) -> pd.DataFrame:
         return _settle(part, damping)
 
     while True:
-        incoming = edges.join(scores.toDF("src", "score"), "src")
+        incoming = edges.join(scores.selectExpr("node AS src", "score"), "src")
         solved = incoming.groupBy("part").applyInPandas(settle, "node bigint, solved double")
-        updated, moving = materialize_counted(
-            scores.join(solved, "node", "left"), f"abs(solved - score) > {_TOLERANCE} * 100 * solved"
+        updated, movement, mass, leak = materialize_measured(
+            scores.join(solved, "node", "left").fillna({"solved": 1}),
+            "max(abs(score / solved - 1))",
+            "sum(solved)",
+            f"avg(solved * if(total IS NULL, 1, {1 - damping}D))",
         )
-        scores = updated.selectExpr("node", "coalesce(solved, score) AS score")
-        if parts == 1 or not moving:
-            return scores.withColumn("score", scores.score / scores.selectExpr("sum(score)").scalar())
+        if parts == 1 or movement < _PARTS_TOLERANCE:
+            return updated.select("node", (updated.solved / mass).alias("score"))
+        # At the fixed point, what is not passed on equals the 1 that each node is given. Scaling to
+        # that removes the slowest part of the error.
+        scores = updated.selectExpr("node", "total", f"solved / {leak}D AS score")
 
 
 def _cut(edges: DataFrame, together: str) -> tuple[DataFrame, int]:

@@ -13,7 +13,7 @@ beforehand, and a short rule is folded over the rest:
    fill up early, which makes a handful of passes the usual case.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,7 @@ from quayline.operators.folding import Rule, fold_groups, fold_slice
 from quayline.operators.relational import lookup, summarize, union_all
 from quayline.operators.running import sum_before
 from quayline.operators.scratch import materialize, materialize_counted, materialize_measured
+from quayline.operators.tasks import in_parallel
 
 EVENTS_PER_TASK = 100_000
 
@@ -35,16 +36,26 @@ _SLICE = ["_group", "_slice"]
 _TRACE = "_cell string, _assumed string, _written string, _group bigint, _slice bigint"
 
 
-def decide_in_order(events: DataFrame, order: str, rule: Rule, keep: Sequence[str]) -> DataFrame:
+def decide_in_order(
+    events: DataFrame, order: str, rule: Rule, keep: Sequence[str], opening: Callable[[], DataFrame] | None = None
+) -> DataFrame:
     """The `keep` columns and the rule's result for each event, as if decided one by one in `order`.
 
-    `order` is a unique integer. Events without one come first and must not depend on each other.
-    The column `touches` lists hashes of all that an event may read or write, its main subject
-    first; colliding hashes only make groups larger. The result is lazy, so materialize it before
-    using it more than once.
+    `order` is a unique integer. The column `touches` lists hashes of all that an event may read or
+    write, its main subject first; colliding hashes only make groups larger. `opening` builds events
+    that set up the state: they have no order, come first, and must not depend on each other.
+
+    The result is lazy, so materialize it before using it more than once.
     """
-    needed = dict.fromkeys([order, "touches", *rule.reads, *keep])
-    events, total = materialize_counted(events.selectExpr(*needed, "touches[0] AS _subject"))
+    needed = {order, "touches", *rule.reads, *keep}
+
+    def store(build: Callable[[], DataFrame]) -> tuple[DataFrame, int]:
+        rows = build()
+        columns = [column for column in rows.columns if column in needed]
+        return materialize_counted(rows.selectExpr(*columns, "touches[0] AS _subject"))
+
+    parts, counts = zip(*in_parallel(events.sparkSession, store, filter(None, [lambda: events, opening])).values())
+    events, total = union_all(parts), sum(counts)
     schema = StructType([*events.select(*keep).schema, *StructType.fromDDL(rule.returns)])
     components = _linked_subjects(events)
     # Folding costs time per event, which adaptive execution, going by bytes, would underestimate.

@@ -11,6 +11,7 @@ from quayline.quality.arriving import (
 from quayline.quality.audits import (
     audit_booking_routes,
     audit_manifest_prices,
+    audit_repeated_manifests,
     audit_retired_ships,
     audit_ticket_prices,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "assign_ids",
     "audit_booking_routes",
     "audit_manifest_prices",
+    "audit_repeated_manifests",
     "audit_retired_ships",
     "audit_ticket_prices",
     "captain_conflicts",

@@ -34,6 +34,22 @@ def audit_manifest_prices(spark: SparkSession, source: Source) -> DataFrame:
     return _mispriced(repriced, "totalcost")
 
 
+def audit_repeated_manifests(spark: SparkSession, source: Source) -> DataFrame:
+    """Manifests that equal an earlier one in everything but their id, and so take room and money twice.
+
+    Tickets are left out, since a party books its seats as equal tickets.
+    """
+    manifests = open_tables(spark, source).shipmanifest
+    # Lines are heavy, so only the few manifests that share a fingerprint are compared in full.
+    content = f"struct({', '.join(manifests.drop('manifestid').columns)})"
+    marked = manifests.selectExpr("manifestid", f"{content} AS content", f"xxhash64({content}) AS fingerprint")
+    shared = summarize(marked, ["fingerprint"], copies="count(*)").where("copies > 1")
+    suspects = materialize(marked.join(materialize(shared), "fingerprint", "left_semi"))
+    originals = materialize(summarize(suspects, ["content"], original_id="min(manifestid)"))
+    repeats = suspects.join(originals, "content").where("manifestid != original_id")
+    return repeats.select("manifestid", "original_id", "content.clientid", "content.totalcost", "content.paymentdate")
+
+
 def audit_booking_routes(spark: SparkSession, source: Source) -> DataFrame:
     """Stored bookings that cannot be sailed as booked, one row per problem.
 

@@ -1,0 +1,7 @@
+-- Manifests that equal an earlier one in everything but their id.
+SELECT manifestid,
+       min(manifestid) OVER (
+           PARTITION BY shipid, clientid, fromport, toport, totalcost, paymentdate, cargolines) AS original_id,
+       clientid, totalcost, paymentdate
+FROM shipmanifest
+QUALIFY manifestid != original_id

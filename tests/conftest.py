@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from quayline import build_session
+from quayline.catalog import jobs
 from quayline.operators import components, graphs, ordered
 from tests.snapshots import Storm, write_snapshot
 
@@ -50,6 +52,19 @@ def snapshot(spark, tmp_path_factory):
     return lambda tables: write_snapshot(tables, tmp_path_factory.mktemp("snapshot"))
 
 
+@pytest.fixture(scope="module")
+def start_jobs(spark, request):
+    """Starts the jobs that a module's selected tests name, side by side; each future gives (frame, rows)."""
+    names = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+
+    def run(name, folder):
+        result = jobs()[name](spark, folder)
+        return result, result.toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield lambda folder: {name: pool.submit(run, name, folder) for name in names}
+
+
 @pytest.fixture
 def small_tasks(monkeypatch):
     """Makes test-sized input too large for one task, so that the paths for hot groups and big graphs run."""

@@ -139,7 +139,7 @@ class Storm:
 
     def tables(self) -> Rows:
         posts, liner_service = list(self.posts), [(cruiseid, 1, 0) for cruiseid in self.cruises[4:12]]
-        return {
+        tables = {
             "seaport": [self.seaport(portid) for portid in self.ports],
             "cruise": [self.cruise(cruiseid) for cruiseid in self.cruises],
             "portincruise": [self.call(place) for place in range(len(self.calls))],
@@ -160,6 +160,8 @@ class Storm:
             "booking_request": self.feed("request_seq", self.request, 900),
             "row_change": self.feed("change_seq", self.change, 2000),
         }
+        stored_again = [tables["shipmanifest"][place % 4] | {"manifestid": 200 + place} for place in range(6)]
+        return tables | {"shipmanifest": tables["shipmanifest"] + stored_again}
 
     def often(self, usual, *odd, rate: float = 0.1):
         return self.random.choice(odd) if self.random.random() < rate else usual
