@@ -24,7 +24,8 @@ def _bit(call: str) -> str:
 
 
 def _stop(call: str) -> str:
-    return f"_calls_before + bit_count(_bitmap & ~shiftleft(-1L, int({call} & 63)))"
+    unknown = f"if({call} IS NULL, NULL, raise_error('this route was not among those the index was built for'))"
+    return f"coalesce(_calls_before, {unknown}) + bit_count(_bitmap & ~shiftleft(-1L, int({call} & 63)))"
 
 
 class RouteIndex:

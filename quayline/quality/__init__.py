@@ -11,7 +11,7 @@ from quayline.quality.arriving import (
 from quayline.quality.audits import (
     audit_booking_routes,
     audit_manifest_prices,
-    audit_repeated_manifests,
+    audit_repeated_bookings,
     audit_retired_ships,
     audit_ticket_prices,
 )
@@ -29,7 +29,7 @@ __all__ = [
     "assign_ids",
     "audit_booking_routes",
     "audit_manifest_prices",
-    "audit_repeated_manifests",
+    "audit_repeated_bookings",
     "audit_retired_ships",
     "audit_ticket_prices",
     "captain_conflicts",

@@ -34,20 +34,25 @@ def audit_manifest_prices(spark: SparkSession, source: Source) -> DataFrame:
     return _mispriced(repriced, "totalcost")
 
 
-def audit_repeated_manifests(spark: SparkSession, source: Source) -> DataFrame:
-    """Manifests that equal an earlier one in everything but their id, and so take room and money twice.
+def audit_repeated_bookings(spark: SparkSession, source: Source) -> DataFrame:
+    """Bookings that equal an earlier one in everything but their id, and so take room and money twice.
 
-    Tickets are left out, since a party books its seats as equal tickets.
+    They are candidates for a refund, not proof of a fault: a client may have wanted two equal seats.
     """
-    manifests = open_tables(spark, source).shipmanifest
-    # Lines are heavy, so only the few manifests that share a fingerprint are compared in full.
-    content = f"struct({', '.join(manifests.drop('manifestid').columns)})"
-    marked = manifests.selectExpr("manifestid", f"{content} AS content", f"xxhash64({content}) AS fingerprint")
-    shared = summarize(marked, ["fingerprint"], copies="count(*)").where("copies > 1")
-    suspects = materialize(marked.join(materialize(shared), "fingerprint", "left_semi"))
-    originals = materialize(summarize(suspects, ["content"], original_id="min(manifestid)"))
-    repeats = suspects.join(originals, "content").where("manifestid != original_id")
-    return repeats.select("manifestid", "original_id", "content.clientid", "content.totalcost", "content.paymentdate")
+    db = open_tables(spark, source)
+
+    def repeats(kind: str, rows: DataFrame) -> DataFrame:
+        key, *others = rows.columns
+        content = f"struct({', '.join(others)})"
+        marked = rows.selectExpr(f"{key} AS booking_id", f"{content} AS content", f"xxhash64({content}) AS fingerprint")
+        # Only the few bookings that share a fingerprint are shuffled and compared in full.
+        shared = summarize(marked, ["fingerprint"], copies="count(*)").where("copies > 1")
+        suspects = materialize(marked.join(materialize(shared), "fingerprint", "left_semi"))
+        originals = summarize(suspects, ["content"], original_id="min(booking_id)")
+        repeated = lookup(suspects, originals, ["content"]).where("booking_id != original_id")
+        return repeated.selectExpr(f"'{kind}' AS kind", "booking_id", "original_id", "content.clientid")
+
+    return repeats("ticket", db.ticket).unionByName(repeats("manifest", db.shipmanifest))
 
 
 def audit_booking_routes(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reports on the stored tables. Each takes (spark, source) and returns a DataFrame."""
 
-from quayline.reports.captains import busiest_captains, busiest_passenger_captains, captain_workload
+from quayline.reports.captains import available_captains, busiest_captains, busiest_passenger_captains, captain_workload
 from quayline.reports.clients import client_activity, client_activity_exact
 from quayline.reports.cruises import cruise_itineraries, cruise_margin, cruise_revenue, sailing_load_factors
 from quayline.reports.estimates import (
@@ -18,6 +18,7 @@ __all__ = [
     "approx_heavy_clients",
     "approx_port_clients",
     "approx_price_quantiles",
+    "available_captains",
     "busiest_captains",
     "busiest_passenger_captains",
     "captain_workload",

@@ -1,12 +1,18 @@
-"""Reports on captains: who sails most, and how much rest they get."""
+"""Reports on captains: who sails most, how much rest they get, and who is free."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayline.operators.relational import lookup, summarize, top_with_ties
+from quayline.operators.intervals import period, periods
+from quayline.operators.relational import lookup, summarize, top_with_ties, union_all
+from quayline.sources.schemas import REPORT_DATE
 from quayline.sources.tables import Source, Tables, open_tables
 from quayline.sources.views import dated_assignments, port_calls
 
 _CAPTAIN = ("captainid", "lname", "fname", "patr")
+_BY_DATE = "PARTITION BY captainid ORDER BY depdate"
 
 
 def busiest_captains(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,18 +65,9 @@ def busiest_passenger_captains(spark: SparkSession, source: Source) -> DataFrame
 def captain_workload(spark: SparkSession, source: Source) -> DataFrame:
     """Days at sea, longest unbroken spell and shortest rest of every captain; overlaps count once."""
     db = open_tables(spark, source)
-    # One row per day of departure, so the calendar bounds the windows however busy a captain is.
-    departures = summarize(
-        dated_assignments(db).where("ardate >= depdate"),
-        ["captainid", "depdate"],
-        ardate="max(ardate)",
-        cruises="count(DISTINCT cruiseid)",
-    )
-    by_date = "PARTITION BY captainid ORDER BY depdate"
-    last_at_sea = f"max(ardate) OVER ({by_date} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    rested = departures.selectExpr("*", f"datediff(depdate, {last_at_sea}) - 1 AS rest")
+    rested = _departures(db).selectExpr("*", "datediff(depdate, last_at_sea) - 1 AS rest")
     spells = summarize(
-        rested.selectExpr("*", f"count_if(rest > 0) OVER ({by_date}) AS spell"),
+        rested.selectExpr("*", f"count_if(rest > 0) OVER ({_BY_DATE}) AS spell"),
         ["captainid", "spell"],
         cruises="sum(cruises)",
         days="datediff(max(ardate), min(depdate)) + 1",
@@ -88,6 +85,57 @@ def captain_workload(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def available_captains(spark: SparkSession, source: Source, report_date: date = REPORT_DATE) -> DataFrame:
+    """For each coming cruise, how many captains with a permit are ashore on all its days, and the most senior.
+
+    Ties in seniority go to the lowest captainid. Cruises with reversed dates play no part.
+    """
+    db = open_tables(spark, source)
+    coming = db.cruise.where(f"depdate > DATE '{report_date}' AND ardate >= depdate")
+    departures = _departures(db)
+    final_return = summarize(departures, ["captainid"], last_at_sea="max(ardate)")
+    ashore = union_all(
+        [
+            departures.selectExpr("captainid", "last_at_sea", "depdate AS next_at_sea"),
+            db.captain.select("captainid").join(final_return, "captainid", "left"),
+        ]
+    )
+    # Cruises never meet captains. Their distinct dates meet distinct stays ashore, in calendar buckets.
+    stays = summarize(
+        ashore.join(db.captain.where("permiss"), "captainid"),
+        [f"greatest(last_at_sea, DATE '{report_date}') AS last_at_sea", "next_at_sea"],
+        captains="count(*)",
+        best="min(struct(-bigint(seniority), captainid))",
+    ).where("next_at_sea IS NULL OR next_at_sea > last_at_sea")
+    stays = stays.withColumn("horizon", F.least("next_at_sea", coming.agg(F.max("depdate")).scalar()))
+    dates = coming.selectExpr("depdate", "ardate", f"{period('depdate')} AS period").distinct()
+    covering = dates.join(stays.selectExpr("*", f"explode({periods('last_at_sea', 'horizon')}) AS period"), "period")
+    free = summarize(
+        covering.where("last_at_sea < depdate AND (next_at_sea IS NULL OR ardate < next_at_sea)"),
+        ["depdate", "ardate"],
+        captains="sum(captains)",
+        best="min(best)",
+    )
+    return lookup(coming, free, ["depdate", "ardate"]).selectExpr(
+        "cruiseid", "coalesce(captains, 0) AS free_captains", "best.captainid AS most_senior"
+    )
+
+
+def _departures(db: Tables) -> DataFrame:
+    """Per captain and day of departure: the cruises, their latest ardate, and the last day at sea of earlier ones.
+
+    With one row per day, the calendar bounds the windows however busy a captain is.
+    """
+    departures = summarize(
+        dated_assignments(db).where("ardate >= depdate"),
+        ["captainid", "depdate"],
+        ardate="max(ardate)",
+        cruises="count(DISTINCT cruiseid)",
+    )
+    earlier = f"{_BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return departures.selectExpr("*", f"max(ardate) OVER ({earlier}) AS last_at_sea")
+
+
 def _calls_by_country(db: Tables) -> DataFrame:
     """Calls of stored cruises at stored ports, counted first so that assignments never meet single calls."""
     calls = port_calls(db).join(db.cruise, "cruiseid", "left_semi")

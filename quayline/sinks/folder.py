@@ -25,6 +25,10 @@ class Folder:
         matches = self.file_system.globStatus((self / pattern).hadoop_path) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def create(self) -> None:
+        """Make this folder and any missing parents."""
+        self.file_system.mkdirs(self.hadoop_path)
+
     def touch(self) -> None:
         """Create an empty file at this path."""
         self.file_system.create(self.hadoop_path, False).close()

@@ -160,8 +160,9 @@ class Storm:
             "booking_request": self.feed("request_seq", self.request, 900),
             "row_change": self.feed("change_seq", self.change, 2000),
         }
-        stored_again = [tables["shipmanifest"][place % 4] | {"manifestid": 200 + place} for place in range(6)]
-        return tables | {"shipmanifest": tables["shipmanifest"] + stored_again}
+        for table, key in (("ticket", "ticketid"), ("shipmanifest", "manifestid")):
+            tables[table] += [tables[table][place % 4] | {key: 500 + place} for place in range(6)]
+        return tables
 
     def often(self, usual, *odd, rate: float = 0.1):
         return self.random.choice(odd) if self.random.random() < rate else usual

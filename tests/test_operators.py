@@ -4,6 +4,7 @@ import random
 from itertools import pairwise, product
 
 import pytest
+from pyspark.errors import PySparkException
 
 from quayline import Tables, reports
 from quayline.operators import ordered
@@ -67,6 +68,12 @@ def test_routes_cover_exactly_the_calls_between_their_ends(spark, ids):
     )
 
 
+def test_a_route_that_the_index_does_not_know_is_an_error(spark):
+    index = RouteIndex(spark.range(3).toDF("numberincruise"))
+    with pytest.raises(PySparkException, match="not among those the index was built for"):
+        index.locate(spark.sql("SELECT 1L AS fromport, 5000L AS toport")).collect()
+
+
 def test_components_of_a_long_chain_and_a_star(spark, small_tasks):
     edges = [*pairwise(range(500)), *((1000, leaf) for leaf in range(1001, 1300)), (-1, -2), (-2, -1), (7, 7)]
     members = {}
