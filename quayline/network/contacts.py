@@ -24,7 +24,8 @@ def cabin_contact_groups(spark: SparkSession, source: Source) -> DataFrame:
     shared = summarize(aboard, _BERTH, b="min(a)", highest="max(a)").where("b != highest")
     components = connected_components(lookup(aboard, shared, _BERTH, "inner")).toDF("clientid", "component")
 
-    passengers = tickets.select("clientid").distinct().join(components, "clientid", "left")
-    members = materialize(passengers.selectExpr("clientid", "coalesce(component, clientid) AS component"))
+    passengers = paid.select("clientid").distinct().join(db.shipclient, "clientid", "left_semi")
+    labelled = passengers.join(components, "clientid", "left")
+    members = materialize(labelled.selectExpr("clientid", "coalesce(component, clientid) AS component"))
     groups = summarize(members, ["component"], group_id="min(clientid)", group_size="count(*)")
     return lookup(members, groups, ["component"]).drop("component")

@@ -39,7 +39,7 @@ def port_sea_distances(spark: SparkSession, source: Source) -> DataFrame:
             f"2 * {EARTH_RADIUS_MILES}D * asin(sqrt(least(1, greatest(0, {haversine})))) AS miles",
         )
     )
-    start = _busiest_port(port_calls(db)).selectExpr("portid AS origin", "portid AS node", "0 AS label")
+    start = _busiest_port(port_calls(db), "count(*)").selectExpr("portid AS origin", "portid AS node", "0 AS label")
     paths = best_paths(edges, start, lambda miles, legs: miles + legs["miles"])
     return paths.selectExpr("node AS portid", "label AS miles")
 
@@ -51,18 +51,19 @@ def earliest_arrivals(spark: SparkSession, source: Source, start_date: date = da
     its ardate.
     """
     db = open_tables(spark, source)
-    calls = port_calls(db).join(db.cruise.where("ardate > depdate"), "cruiseid")
     # It is enough to board at a port's first call and to leave at its last, so the number of ports
     # bounds the window however long a cruise is.
     visits = summarize(
-        calls.where(f"depdate >= DATE '{start_date}'"),
-        ["cruiseid", "unix_date(depdate) AS leaves", "unix_date(ardate) AS arrives", "portid"],
-        calls="array_distinct(array(min(numberincruise), max(numberincruise)))",
-    ).selectExpr("*", "explode(calls) AS call")
-    steps = visits.selectExpr(
+        port_calls(db),
+        ["cruiseid", "portid"],
+        calls="count(*)",
+        first_and_last="array_distinct(array(min(numberincruise), max(numberincruise)))",
+    ).join(db.cruise.where("ardate > depdate"), "cruiseid")
+    usable = visits.where(f"depdate >= DATE '{start_date}'").selectExpr("*", "explode(first_and_last) AS call")
+    steps = usable.selectExpr(
         "cruiseid AS region",
-        "leaves",
-        "arrives",
+        "unix_date(depdate) AS leaves",
+        "unix_date(ardate) AS arrives",
         "string(portid) AS ashore",
         "'call ' || call AS aboard",
         "'call ' || lag(call) OVER (PARTITION BY cruiseid ORDER BY call) AS aboard_before",
@@ -74,7 +75,7 @@ def earliest_arrivals(spark: SparkSession, source: Source, start_date: date = da
         """stack(3, ashore, aboard, leaves, aboard_before, aboard, arrives, aboard_before, ashore, arrives)
            AS (src, dst, deadline)""",
     ).where("src IS NOT NULL")
-    start = _busiest_port(calls).selectExpr(
+    start = _busiest_port(visits, "sum(calls)").selectExpr(
         "portid AS origin", "string(portid) AS node", f"unix_date(DATE '{start_date}') AS label"
     )
     paths = best_paths(edges, start, lambda day, step: np.where(day <= step["deadline"], step["arrives"], np.inf))
@@ -103,6 +104,6 @@ def _links(db: Tables) -> DataFrame:
     return links.join(ports.toDF("src"), "src", "left_semi").join(ports.toDF("dst"), "dst", "left_semi")
 
 
-def _busiest_port(calls: DataFrame) -> DataFrame:
-    counted = summarize(calls, ["portid"], calls="count(*)")
+def _busiest_port(rows: DataFrame, calls: str) -> DataFrame:
+    counted = summarize(rows, ["portid"], calls=calls)
     return counted.orderBy(counted.calls.desc(), "portid").limit(1)

@@ -91,10 +91,11 @@ def audit_booking_routes(spark: SparkSession, source: Source) -> DataFrame:
 def audit_retired_ships(spark: SparkSession, source: Source) -> DataFrame:
     """Ships whose status disagrees with their decommission act, or that sail after being written off."""
     db = open_tables(spark, source)
+    departures = summarize(dated_assignments(db), ["shipid", "depdate"], cruises="count(*)")
     later = summarize(
-        dated_assignments(db).join(db.ship, "shipid").where("depdate > decommissiondate"),
+        departures.join(db.ship, "shipid").where("depdate > decommissiondate"),
         ["shipid"],
-        later_cruises="count(*)",
+        later_cruises="sum(cruises)",
         last_departure="max(depdate)",
     )
     ships = db.ship.join(later, "shipid", "left").selectExpr(

@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from quayline.functions.payload import is_named, misfit, typed_value, with_sent
 from quayline.operators.intervals import count_overlaps, overlap_join
 from quayline.sources.rules import FIELDS
-from quayline.sources.tables import Source, Tables, open_tables
-from quayline.sources.views import changes, dated_assignments
+from quayline.sources.tables import Source, open_tables
+from quayline.sources.views import changes, commands, dated_assignments
 
 
 def captain_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Each pair of one captain's cruises that clash, with the days they share."""
-    commands = _commands(open_tables(spark, source))
+    sailed = commands(open_tables(spark, source))
     return (
-        overlap_join(commands, _as_other(commands), ["captainid"])
+        overlap_join(sailed, _as_other(sailed), ["captainid"])
         .where("cruiseid < other_cruiseid")
         .selectExpr(
             "captainid",
@@ -33,21 +33,22 @@ def reschedule_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_tables(spark, source)
     dates = [field for field in FIELDS["cruise"] if field.type == "date"]
-    stored = db.cruise.selectExpr("cruiseid", "depdate AS old_depdate", "ardate AS old_ardate")
-    moves = with_sent(changes(db, ["cruise"], ["update"])).join(stored, "cruiseid").selectExpr(
+    moves = with_sent(changes(db, ["cruise"], ["update"])).selectExpr(
         "change_seq",
-        *stored.columns,
-        *(
-            f"""CASE WHEN NOT {is_named(field)} THEN old_{field.name}
-                     WHEN {misfit(field)} IS NULL THEN {typed_value(field)} END AS {field.name}"""
-            for field in dates
-        ),
+        "cruiseid",
+        *(f"{is_named(field)} AS sets_{field.name}" for field in dates),
+        *(f"if({misfit(field)} IS NULL, {typed_value(field)}, NULL) AS new_{field.name}" for field in dates),
+    )
+    sailed = commands(db)
+    moved = (
+        moves.where("coalesce(new_depdate, new_ardate) IS NOT NULL")
+        .join(sailed.toDF("captainid", "cruiseid", "old_depdate", "old_ardate"), "cruiseid")
+        .selectExpr("*", *(f"if(sets_{day}, new_{day}, old_{day}) AS {day}" for day in ("depdate", "ardate")))
+        # Dates within the old ones cannot meet a cruise that the old ones did not.
+        .where("ardate > depdate AND (depdate < old_depdate OR ardate > old_ardate)")
     )
-    moves = moves.where("ardate > depdate AND (depdate < old_depdate OR ardate > old_ardate)")
-    commands = _commands(db)
-    moved = moves.join(commands.select("cruiseid", "captainid"), "cruiseid")
     return (
-        overlap_join(moved, _as_other(commands), ["captainid"])
+        overlap_join(moved, _as_other(sailed), ["captainid"])
         .where("other_cruiseid != cruiseid AND NOT (old_depdate <= other_ardate AND other_depdate <= old_ardate)")
         .select("change_seq", "captainid", "other_cruiseid", "cruiseid")
     )
@@ -59,10 +60,5 @@ def ship_schedule_overlaps(spark: SparkSession, source: Source) -> DataFrame:
     return count_overlaps(sailings, "shipid", "clashes").where("clashes > 0").select("shipid", "cruiseid", "clashes")
 
 
-def _commands(db: Tables) -> DataFrame:
-    """Each captain's stored cruises, once even if the captain has two ships on one."""
-    return dated_assignments(db).select("captainid", "cruiseid", "depdate", "ardate").distinct()
-
-
-def _as_other(commands: DataFrame) -> DataFrame:
-    return commands.toDF("captainid", "other_cruiseid", "other_depdate", "other_ardate")
+def _as_other(sailed: DataFrame) -> DataFrame:
+    return sailed.toDF("captainid", "other_cruiseid", "other_depdate", "other_ardate")

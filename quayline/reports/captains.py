@@ -9,7 +9,7 @@ from quayline.operators.intervals import period, periods
 from quayline.operators.relational import lookup, summarize, top_with_ties, union_all
 from quayline.sources.schemas import REPORT_DATE
 from quayline.sources.tables import Source, Tables, open_tables
-from quayline.sources.views import dated_assignments, port_calls
+from quayline.sources.views import commands, port_calls
 
 _CAPTAIN = ("captainid", "lname", "fname", "patr")
 _BY_DATE = "PARTITION BY captainid ORDER BY depdate"
@@ -43,8 +43,9 @@ def busiest_passenger_captains(spark: SparkSession, source: Source) -> DataFrame
     """
     db = open_tables(spark, source)
     calls = _calls_by_country(db)
-    routed = lookup(db.shipincruise, calls.select("cruiseid").distinct(), ["cruiseid"], "left_semi")
-    scored = summarize(routed, ["captainid"], cruises="count(DISTINCT cruiseid)").join(db.captain, "captainid")
+    pairs = db.shipincruise.select("captainid", "cruiseid").distinct()
+    routed = pairs.join(calls, "cruiseid", "left_semi")
+    scored = summarize(routed, ["captainid"], cruises="count(*)").join(db.captain, "captainid")
     sailed = lookup(db.shipincruise, top_with_ties(scored, "cruises"), ["captainid"], "inner")
     leaders = summarize(
         lookup(sailed.join(db.ship.select("shipid", "shiptype"), "shipid", "left"), calls, ["cruiseid"]),
@@ -126,17 +127,13 @@ def _departures(db: Tables) -> DataFrame:
 
     With one row per day, the calendar bounds the windows however busy a captain is.
     """
-    departures = summarize(
-        dated_assignments(db).where("ardate >= depdate"),
-        ["captainid", "depdate"],
-        ardate="max(ardate)",
-        cruises="count(DISTINCT cruiseid)",
-    )
+    sailed = commands(db).where("ardate >= depdate")
+    departures = summarize(sailed, ["captainid", "depdate"], ardate="max(ardate)", cruises="count(*)")
     earlier = f"{_BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return departures.selectExpr("*", f"max(ardate) OVER ({earlier}) AS last_at_sea")
 
 
 def _calls_by_country(db: Tables) -> DataFrame:
     """Calls of stored cruises at stored ports, counted first so that assignments never meet single calls."""
-    calls = port_calls(db).join(db.cruise, "cruiseid", "left_semi")
-    return summarize(calls, ["cruiseid", "countrycode"], calls="count(*)")
+    calls = summarize(port_calls(db), ["cruiseid", "countrycode"], calls="count(*)")
+    return calls.join(db.cruise, "cruiseid", "left_semi")

@@ -75,6 +75,12 @@ def dated_assignments(db: Tables) -> DataFrame:
     return db.shipincruise.join(db.cruise.select("cruiseid", "depdate", "ardate"), "cruiseid")
 
 
+def commands(db: Tables) -> DataFrame:
+    """Each captain's stored cruises with their dates, once even if the captain has two ships on one."""
+    pairs = db.shipincruise.select("captainid", "cruiseid").distinct()
+    return pairs.join(db.cruise, "cruiseid").select("captainid", "cruiseid", "depdate", "ardate")
+
+
 def requests(db: Tables, *kinds: str) -> DataFrame:
     """The booking requests of some kinds, each once however often it was delivered."""
     return db.booking_request.where(F.col("kind").isin(*kinds)).dropDuplicates(["request_seq"])
