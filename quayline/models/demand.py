@@ -13,9 +13,6 @@ from quayline.sources.views import dated_calls, paid_bookings
 # How much of its weight a year of history keeps with each further year of age.
 _MEMORY = 0.6
 
-# A yearly growth beyond these factors is taken for a one-off and not projected.
-_GROWTH_LIMITS = (0.8, 1.2)
-
 # The share of the seasonal swing that is believed: for the whole network, and for a port's own on top.
 _NETWORK_TRUST = 0.7
 _PORT_TRUST = 0.1
@@ -25,9 +22,9 @@ def forecast_port_demand(spark: SparkSession, source: Source, first_month: date
     """Paid departing passengers per port for the twelve months from `first_month`, forecast and actual.
 
     Only earlier months are used. A port's level is its exponentially smoothed demand, carried
-    forward at the network's rate of growth. It is spread over the months by a blend of the
-    network's seasons, the port's own and an even split, because a single port's months are too
-    lumpy to be taken at face value.
+    forward at the network's rate of growth, which is damped as far as the months disagree on it.
+    It is spread over the months by a blend of the network's seasons, the port's own and an even
+    split, because a single port's months are too lumpy to be taken at face value.
     """
     db = open_tables(spark, source)
     start = f"DATE '{first_month.replace(day=1)}'"
@@ -70,10 +67,19 @@ def _fit_network(totals: dict[int, int]) -> tuple[float, np.ndarray, np.ndarray]
     demand = np.array([totals.get(month, 0) for month in months], float)
     age = -(months // 12)
     weight = _MEMORY**age
-    a_year_before = weight[12:] @ demand[:-12]
-    growth = np.clip(weight[12:] @ demand[12:] / a_year_before, *_GROWTH_LIMITS) if a_year_before else 1.0
+    growth = _fit_growth(demand[:-12], demand[12:], weight[12:])
 
     exposure = np.bincount(months % 12, weight, minlength=12)
     observed = np.bincount(months % 12, demand * (_MEMORY * growth) ** age, minlength=12)
     even = exposure * observed.sum() / exposure.sum()
     return growth, exposure, np.divide(observed, even, out=np.ones(12), where=even > 0)
+
+
+def _fit_growth(before: np.ndarray, after: np.ndarray, weight: np.ndarray) -> float:
+    """The ratio of months to the same months a year before, shrunk towards 1 by the share of it that is noise."""
+    base = weight @ before
+    change = weight @ after / base - 1 if base else 0.0
+    if not change:
+        return 1.0
+    variance = np.sum((weight * (after - (1 + change) * before) / base) ** 2)
+    return 1 + change**3 / (change**2 + variance)

@@ -1,7 +1,6 @@
 """Kinds of clients."""
 
-from itertools import count
-
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +37,35 @@ def segment_clients(spark: SparkSession, source: Source, segments: int = 5) -> D
     if wanted < 2:
         return clients.withColumn("segment", F.lit(0))
 
-    features = array_to_vector("point")
-    for seed in count():
-        # A start can leave a segment empty. Distinct random points as the next start rarely do.
-        start = "random" if seed else "k-means||"
-        learner = KMeans(k=wanted, weightCol="clients", predictionCol="segment", initMode=start, seed=seed, maxIter=200)
-        model = learner.fit(points.withColumn("features", features))
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            return model.transform(placed.withColumn("features", features)).select(*clients.columns, "segment")
+    learner = KMeans(k=wanted, weightCol="clients", seed=0, maxIter=200)
+    centres = learner.fit(points.withColumn("features", array_to_vector("point"))).clusterCenters()
+    centres = fill_segments(points, [centre.tolist() for centre in centres], wanted)
+    return placed.selectExpr(*clients.columns, f"{_nearest(centres)}.segment AS segment")
+
+
+def fill_segments(points: DataFrame, centres: list[list[float]], wanted: int) -> list[list[float]]:
+    """Continue k-means until `wanted` centres all have points; an empty one restarts at the farthest point.
+
+    Every step lowers the squared error, so this ends, and at once if the centres were sound.
+    """
+    mean = ", ".join(f"sum(point[{axis}] * clients) / sum(clients)" for axis in range(len(centres[0])))
+    while True:
+        assigned = points.selectExpr("*", f"inline(array({_nearest(centres)}))")
+        found = summarize(assigned, ["segment"], mean=f"array({mean})", farthest="max(struct(distance, point))")
+        found = sorted(found.collect())
+        means = [segment.mean for segment in found]
+        if len(means) < wanted:
+            means.append(max(segment.farthest for segment in found).point)
+        elif np.allclose(means, centres, atol=1e-3):
+            return centres
+        centres = means
+
+
+def _nearest(centres: list[list[float]]) -> str:
+    """SQL for the squared `distance` from `point` to the nearest centre, and that centre's `segment`."""
+    distances = (" + ".join(f"pow(point[{axis}] - ({at}D), 2)" for axis, at in enumerate(centre)) for centre in centres)
+    options = (f"struct({distance} AS distance, {segment} AS segment)" for segment, distance in enumerate(distances))
+    return f"array_min(array({', '.join(options)}))"
 
 
 def _standardized(clients: DataFrame) -> str:

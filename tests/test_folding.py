@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from quayline.operators.folding import Rule, fold_groups, fold_slice
 
-QUIET = settings(deadline=None, database=None, derandomize=True)
+QUIET = settings(deadline=None, derandomize=True)
 
 INTEGERS = st.none() | st.integers(-(2**63), 2**63 - 1)
 ROWS = st.fixed_dictionaries(
