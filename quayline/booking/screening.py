@@ -43,7 +43,6 @@ def late_requests(spark: SparkSession, source: Source, tolerance_seconds: int =
     feed = open_tables(spark, source).booking_request.select("request_seq", "sent_at", "kind", "clientid")
     return (
         max_before(feed.distinct(), "sent_at", "request_seq", "newest")
-        .selectExpr("*", "timestampdiff(MICROSECOND, sent_at, newest) AS behind")
-        .where(f"behind > {tolerance_seconds * 1_000_000}")
-        .selectExpr("request_seq", "kind", "clientid", "behind div 1000000 AS behind_seconds")
+        .where(f"newest - sent_at > INTERVAL {tolerance_seconds} SECONDS")
+        .selectExpr("request_seq", "kind", "clientid", "bigint(newest - sent_at) AS behind_seconds")
     )
