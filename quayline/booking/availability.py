@@ -3,68 +3,76 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.booking.capacity import REQUESTED_SPACE, SPACE, leg_use
-from quayline.booking.requests import HAS_NULL_LINES, cargo_lines, with_cargo_ship, with_early, with_wrong_type_lines
-from quayline.functions.amounts import kilograms, tonnes
+from quayline.booking.requests import HAS_NULL_LINES, cargo_lines, with_cargo_ship, with_early, with_sorted_lines
+from quayline.functions.amounts import kilograms, tonnes, total
 from quayline.operators.relational import lookup, summarize
-from quayline.operators.routes import RouteIndex, per_leg
+from quayline.operators.routes import RouteIndex, per_span, with_spans
+from quayline.operators.scratch import materialize_measured
 from quayline.sources.tables import Source, Tables, open_tables
 from quayline.sources.views import bookings, cabins, requests
 
-# Lines go aboard in list order. One that does not fit is skipped and a lighter one may follow,
-# so this is a fold and not a running sum. Loading a weight of zero or less spoils the plan.
-_LOADING_PLAN = f"""aggregate(
-    transform(cargolines, (line, place) -> struct(place + 1 AS number, {kilograms("line.weight")} AS load)),
-    struct(CAST(array() AS array<int>) AS lines, 0L AS load, true AS sound),
-    (plan, line) -> if(
-        plan.load + line.load <= room AND NOT array_contains(wrong_type, line.number),
-        struct(
-            array_append(plan.lines, line.number) AS lines,
-            plan.load + line.load AS load,
-            plan.sound AND line.load > 0 AS sound),
-        plan),
-    plan -> if(plan.sound, plan, NULL))"""
+# Lines go aboard in list order. One that does not fit is skipped and a lighter one may follow, so unless
+# all fit this is a fold and not a running sum. Loading a weight of zero or less spoils the plan.
+_LOADING_PLAN = f"""if(
+    array_min(loads) > 0 AND {total("loads")} <= room,
+    struct(right_type AS lines, {total("loads")} AS load, true AS sound),
+    aggregate(
+        zip_with(right_type, loads, (number, load) -> struct(number AS number, load AS load)),
+        struct(CAST(array() AS array<int>) AS lines, 0L AS load, true AS sound),
+        (plan, line) -> if(
+            plan.load + line.load <= room,
+            struct(
+                array_append(plan.lines, line.number) AS lines,
+                plan.load + line.load AS load,
+                plan.sound AND line.load > 0 AS sound),
+            plan),
+        plan -> if(plan.sound, plan, NULL)))"""
 
 
 def blocking_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """For each request, the stored bookings that share a leg of its cabin or ship and count against it."""
     db = open_tables(spark, source)
-    stored = bookings(db)
-    routes = RouteIndex(db.portincruise, stored, db.booking_request)
-    # Only early requests look for holds, so the join meets no pair that the hold rule would drop.
-    asked = per_leg(with_early(db, routes.locate(requests(db, "ticket", "manifest")))).selectExpr(
+    routes, asked, longest_asked = _prepare(db, ["ticket", "manifest"])
+    # Only early requests look for holds, so the joins meet no pair that the hold rule would drop.
+    asked = asked.selectExpr(
         "* EXCEPT (cabinid)",
         f"{REQUESTED_SPACE} AS cabinid",
         "explode(if(early, array(false, true), array(false))) AS is_hold",
+    ).where("legs > 0")
+    booked = routes.locate(bookings(db)).where("legs > 0")
+    booked, longest_booked = materialize_measured(
+        booked.selectExpr(*SPACE, "paymentdate IS NULL AS is_hold", "booking_id", "first_stop", "legs"), "max(legs)"
     )
-    booked = per_leg(routes.locate(stored)).selectExpr(
-        *SPACE, "stop", "paymentdate IS NULL AS is_hold", "booking_id", "first_stop AS booked_from"
-    )
-    # A pair is kept on the first leg it shares, which spares a second shuffle to remove repeats.
-    pairs = asked.join(booked, [*SPACE, "stop", "is_hold"]).where("stop = greatest(first_stop, booked_from)")
-    return pairs.select("request_seq", "booking_id", "kind", "is_hold")
+
+    def starting_on(routes: DataFrame, longest: int, others: DataFrame) -> DataFrame:
+        pairs = per_span(routes).join(with_spans(others, "first_stop", longest), [*SPACE, "is_hold", "span"])
+        return pairs.select("request_seq", "booking_id", "kind", "is_hold")
+
+    # Either the booking starts on the request's route, or the request starts on a later leg of the booking.
+    later_legs = booked.selectExpr("* EXCEPT (first_stop, legs)", "first_stop + 1 AS first_stop", "legs - 1 AS legs")
+    return starting_on(asked, longest_asked, booked).union(starting_on(later_legs, longest_booked, asked))
 
 
 def alternative_cabins(spark: SparkSession, source: Source) -> DataFrame:
     """For each ticket request whose cabin is full, the cheapest cabin of that ship which is free all the way."""
     db = open_tables(spark, source)
-    routes = RouteIndex(db.portincruise, db.ticket, db.booking_request)
+    routes, asked, longest = _prepare(db, ["ticket"])
     occupancy = leg_use(routes.locate(bookings(db, ["ticket"]))).join(cabins(db), ["shipid", "cabinid"])
     # These sets can be no longer than the ship's own list of cabins.
     full = summarize(
-        occupancy.where("paid + held >= seats"),
-        ["shipid", "stop"],
+        with_spans(occupancy.where("paid + held >= seats"), "stop", longest),
+        ["shipid", "span"],
         with_holds="collect_set(cabinid)",
         sold_out="collect_set(if(paid >= seats, cabinid, NULL))",
     )
     closed = summarize(
-        lookup(_requested_legs(db, routes, "ticket"), full, ["shipid", "stop"], "inner"),
+        lookup(per_span(asked), full, ["shipid", "span"], "inner"),
         ["request_seq"],
         closed="array_distinct(flatten(collect_set(if(early, with_holds, sold_out))))",
     )
     is_free = "(legs = 0 OR cabin.seats > 0) AND array_contains(closed, cabin.cabinid) IS NOT TRUE"
     return (
-        routes.locate(requests(db, "ticket"))
-        .join(closed, "request_seq", "left")
+        asked.join(closed, "request_seq", "left")
         .join(cabins(db), ["shipid", "cabinid"])
         .where("array_contains(closed, cabinid) OR (legs > 0 AND seats <= 0)")
         .join(db.ship.select("shipid", "cabins"), "shipid")
@@ -81,7 +89,9 @@ def alternative_cabins(spark: SparkSession, source: Source) -> DataFrame:
 
 def route_peak_load(spark: SparkSession, source: Source) -> DataFrame:
     """The heaviest leg on the route of each cargo request, and the tonnage that it leaves."""
-    return _with_peak(open_tables(spark, source)).selectExpr(
+    db = open_tables(spark, source)
+    routes, asked, longest = _prepare(db, ["manifest"])
+    return _with_peak(with_cargo_ship(db, asked), _peaks(db, routes, asked, longest)).selectExpr(
         "request_seq",
         "legs",
         f"{tonnes('peak')} AS peak",
@@ -93,7 +103,7 @@ def route_peak_load(spark: SparkSession, source: Source) -> DataFrame:
 def cargo_compatibility(spark: SparkSession, source: Source) -> DataFrame:
     """Every requested cargo line, marked by whether the chosen ship carries its cargo type."""
     db = open_tables(spark, source)
-    return cargo_lines(db, requests(db, "manifest"))
+    return cargo_lines(db, with_cargo_ship(db, requests(db, "manifest")))
 
 
 def load_cargo(spark: SparkSession, source: Source) -> DataFrame:
@@ -108,7 +118,9 @@ def load_cargo(spark: SparkSession, source: Source) -> DataFrame:
 
 def loading_plans(db: Tables) -> DataFrame:
     """Each cargo request with its legs, its ship's terms, `loaded_lines` and `loaded_weight`."""
-    asked = with_wrong_type_lines(db, _with_peak(db)).selectExpr("*", f"{kilograms('tonnage')} - peak AS room")
+    routes, asked, longest = _prepare(db, ["manifest"])
+    asked = _with_peak(with_sorted_lines(db, with_cargo_ship(db, asked)), _peaks(db, routes, asked, longest))
+    asked = asked.selectExpr("*", f"{kilograms('tonnage')} - peak AS room")
     planned = asked.selectExpr("*", f"if({HAS_NULL_LINES}, NULL, {_LOADING_PLAN}) AS plan")
     return planned.selectExpr(
         "* EXCEPT (plan)",
@@ -117,17 +129,20 @@ def loading_plans(db: Tables) -> DataFrame:
     )
 
 
-def _with_peak(db: Tables) -> DataFrame:
-    """Each cargo request with its ship's terms and `peak`, its heaviest leg in kilograms."""
-    routes = RouteIndex(db.portincruise, db.shipmanifest, db.booking_request)
-    use = leg_use(routes.locate(bookings(db, ["manifest"]))).select("shipid", "stop", "paid", "held")
-    loads = lookup(_requested_legs(db, routes, "manifest"), use, ["shipid", "stop"], "inner")
-    peaks = summarize(loads, ["request_seq"], heaviest="max(paid + if(early, held, 0))")
-    asked = with_cargo_ship(db, routes.locate(requests(db, "manifest").join(peaks, "request_seq", "left")))
-    return asked.selectExpr("* EXCEPT (heaviest)", "greatest(heaviest, 0) AS peak")
+def _prepare(db: Tables, kinds: list[str]) -> tuple[RouteIndex, DataFrame, int | None]:
+    """An index of all routes, the requests located on it and with `early`, and the most legs that one has."""
+    routes = RouteIndex(db.portincruise, bookings(db, kinds), db.booking_request)
+    asked = with_early(db, routes.locate(requests(db, *kinds))).drop("sent_at", "ticketid", "clientid")
+    return routes, *materialize_measured(asked, "max(legs)")
+
+
+def _peaks(db: Tables, routes: RouteIndex, asked: DataFrame, longest: int | None) -> DataFrame:
+    """The `heaviest` leg, in kilograms, of each cargo request that meets any stored cargo."""
+    use = with_spans(leg_use(routes.locate(bookings(db, ["manifest"]))), "stop", longest)
+    loads = summarize(use, ["shipid", "span"], paid="max(paid)", with_holds="max(paid + held)")
+    met = lookup(per_span(asked), loads, ["shipid", "span"], "inner")
+    return summarize(met, ["request_seq"], heaviest="max(if(early, with_holds, paid))")
 
 
-def _requested_legs(db: Tables, routes: RouteIndex, kind: str) -> DataFrame:
-    """The legs of every delivery. Copies stay in, since they change neither a maximum nor a set."""
-    delivered = routes.locate(db.booking_request.where(f"kind = '{kind}'"))
-    return per_leg(with_early(db, delivered)).select("request_seq", "shipid", "stop", "early")
+def _with_peak(asked: DataFrame, peaks: DataFrame) -> DataFrame:
+    return asked.join(peaks, "request_seq", "left").selectExpr("* EXCEPT (heaviest)", "greatest(heaviest, 0) AS peak")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from quayline.functions.amounts import kilograms
 from quayline.functions.tariff import IS_EARLY
 from quayline.operators.relational import summarize
 from quayline.sources.tables import Tables
@@ -29,8 +30,9 @@ def with_cabin(db: Tables, rows: DataFrame) -> DataFrame:
 
 
 def with_cargo_ship(db: Tables, rows: DataFrame) -> DataFrame:
-    """Add the ship's `tonnage`, its rate `transpcost` and its surcharge `costcoef`."""
-    return rows.join(db.ship.select("shipid", "tonnage", "transpcost", "costcoef"), "shipid", "left")
+    """Add the ship's `tonnage`, its rate `transpcost`, its surcharge `costcoef` and the cargo type `carried`."""
+    terms = db.ship.selectExpr("shipid", "tonnage", "transpcost", "costcoef", "typeid AS carried")
+    return rows.join(terms, "shipid", "left")
 
 
 def with_port_fees(db: Tables, rows: DataFrame) -> DataFrame:
@@ -41,19 +43,24 @@ def with_port_fees(db: Tables, rows: DataFrame) -> DataFrame:
 
 
 def cargo_lines(db: Tables, requests: DataFrame) -> DataFrame:
-    """One row per requested line, numbered from 1, with whether the ship carries its cargo type."""
+    """One row per requested line, numbered from 1, with whether its cargo type is the request's `carried`."""
     return (
-        requests.join(db.ship.selectExpr("shipid", "typeid AS carried"), "shipid", "left")
-        .selectExpr("request_seq", "carried", "posexplode(cargolines) AS (place, line)")
+        requests.selectExpr("request_seq", "carried", "posexplode(cargolines) AS (place, line)")
         .selectExpr("request_seq", "place + 1 AS line_no", "line.cargoid", "line.weight", "carried")
         .join(db.cargo.select("cargoid", "typeid"), "cargoid", "left")
         .selectExpr("request_seq", "line_no", "cargoid", "weight", "coalesce(typeid = carried, false) AS type_matches")
     )
 
 
-def with_wrong_type_lines(db: Tables, rows: DataFrame) -> DataFrame:
-    """Add `wrong_type`, the numbers of the request's lines that its ship cannot carry."""
-    # A set is the same with or without copies, so the feed needs no deduplication here.
-    lines = cargo_lines(db, db.booking_request.where("kind = 'manifest'")).where("NOT type_matches")
+def with_sorted_lines(db: Tables, rows: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
+    """Add the numbers of the lines of the `wrong_type` and `right_type`, and the latter's `loads` in kilograms.
+
+    `rows` is read twice, unless the same requests are also given as `deliveries`, where copies do no harm.
+    """
+    lines = cargo_lines(db, rows if deliveries is None else deliveries).where("NOT type_matches")
     joined = rows.join(summarize(lines, ["request_seq"], numbers="collect_set(line_no)"), "request_seq", "left")
-    return joined.selectExpr("* EXCEPT (numbers)", "coalesce(numbers, array()) AS wrong_type")
+    return joined.selectExpr(
+        "* EXCEPT (numbers)",
+        "coalesce(numbers, array()) AS wrong_type",
+        "array_except(transform(cargolines, (line, place) -> place + 1), wrong_type) AS right_type",
+    ).selectExpr("*", f"transform(right_type, number -> {kilograms('cargolines[number - 1].weight')}) AS loads")

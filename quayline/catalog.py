@@ -17,4 +17,5 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def plain_sql() -> dict[str, str]:
     """By job, a DuckDB statement that says what it returns in the plainest way, with no regard for scale."""
-    return {path.stem: path.read_text() for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+    paths = (path for package in PACKAGES for path in Path(package.__file__).parent.glob("sql/*.sql"))
+    return {path.stem: path.read_text() for path in sorted(paths)}

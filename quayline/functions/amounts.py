@@ -17,6 +17,11 @@ def kilograms(weight: str) -> str:
     return f"bigint({weight} * 1000)"
 
 
+def total(loads: str) -> str:
+    """The sum of a list of whole kilograms."""
+    return f"aggregate({loads}, 0L, (so_far, one) -> so_far + one)"
+
+
 def tonnes(load: str) -> str:
     """Whole kilograms as tonnes; a sum without terms is 0."""
     return f"CAST(coalesce({load}, 0) * 0.001 AS decimal(18,3))"

@@ -13,7 +13,7 @@ beforehand, and a short rule is folded over the rest:
    fill up early, which makes a handful of passes the usual case.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -32,31 +32,28 @@ EVENTS_PER_TASK = 100_000
 # Fewer events than this are not worth a Python worker of their own.
 _SMALLEST_TASK = 10_000
 
-_SLICE = ["_group", "_slice"]
+GROUP = "_group"
+
+_SLICE = [GROUP, "_slice"]
+_RESULT = [*_SLICE, "_pass"]
 _TRACE = "_cell string, _assumed string, _written string, _group bigint, _slice bigint"
 
 
-def decide_in_order(
-    events: DataFrame, order: str, rule: Rule, keep: Sequence[str], opening: Callable[[], DataFrame] | None = None
-) -> DataFrame:
+def decide_in_order(events: DataFrame, order: str, rule: Rule, keep: Sequence[str]) -> DataFrame:
     """The `keep` columns and the rule's result for each event, as if decided one by one in `order`.
 
     `order` is a unique integer. The column `touches` lists hashes of all that an event may read or
-    write, its main subject first; colliding hashes only make groups larger. `opening` builds events
-    that set up the state: they have no order, come first, and must not depend on each other.
+    write, its main subject first; colliding hashes only make groups larger. `keep` may name GROUP,
+    a label that events share if they can affect each other.
 
     The result is lazy, so materialize it before using it more than once.
     """
-    needed = {order, "touches", *rule.reads, *keep}
-
-    def store(build: Callable[[], DataFrame]) -> tuple[DataFrame, int]:
-        rows = build()
-        columns = [column for column in rows.columns if column in needed]
-        return materialize_counted(rows.selectExpr(*columns, "touches[0] AS _subject"))
-
-    parts, counts = zip(*in_parallel(events.sparkSession, store, filter(None, [lambda: events, opening])).values())
-    events, total = union_all(parts), sum(counts)
-    schema = StructType([*events.select(*keep).schema, *StructType.fromDDL(rule.returns)])
+    needed = [column for column in events.columns if column in {order, "touches", *rule.reads, *keep}]
+    events, total = materialize_counted(events.selectExpr(*needed, "touches[0] AS _subject"))
+    kept = events.withColumnRenamed("_subject", GROUP).select(*keep)
+    schema = StructType([*kept.schema, *StructType.fromDDL(rule.returns)])
+    if not total:
+        return events.sparkSession.createDataFrame([], schema).limit(0)
     components = _linked_subjects(events)
     # Folding costs time per event, which adaptive execution, going by bytes, would underestimate.
     cores = events.sparkSession.sparkContext.defaultParallelism
@@ -69,7 +66,7 @@ def decide_in_order(
     large, large_events = materialize_measured(sizes.where(f"events > {EVENTS_PER_TASK}"), "sum(events)")
     if not large_events:
         return _fold_whole(grouped, order, rule, schema, tasks)
-    sliced = materialize(_with_slices(grouped.join(large, "_group", "left_semi"), order, rule))
+    sliced = materialize(_with_slices(grouped.join(large, "_group", "left_semi"), order))
     settled = _fold_until_settled(sliced, order, rule, schema, max(cores, ceil(large_events / EVENTS_PER_TASK)))
     return settled.unionByName(_fold_whole(grouped.join(large, "_group", "left_anti"), order, rule, schema, tasks))
 
@@ -86,13 +83,10 @@ def _with_groups(events: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.selectExpr("* EXCEPT (touches, _subject, _component)", "coalesce(_component, _subject) AS _group")
 
 
-def _with_slices(events: DataFrame, order: str, rule: Rule) -> DataFrame:
-    """Add `_slice`, which rises with the order and is negative for the events that have none."""
-    events = events.selectExpr("*", f"{order} IS NULL AS _opening")
-    position = f"coalesce({order}, hash({', '.join(rule.reads)}))"
-    numbered = sum_before(events, "1", position, "_place", keys=["_group", "_opening"])
-    number = f"if(_opening, -1, 1) * (1 + _place div {EVENTS_PER_TASK})"
-    return numbered.selectExpr("* EXCEPT (_opening, _place)", f"{number} AS _slice")
+def _with_slices(events: DataFrame, order: str) -> DataFrame:
+    """Add `_slice`, which rises with the order."""
+    numbered = sum_before(events, "1", order, "_place", keys=["_group"])
+    return numbered.selectExpr("* EXCEPT (_place)", f"_place div {EVENTS_PER_TASK} AS _slice")
 
 
 def _fold_whole(events: DataFrame, order: str, rule: Rule, schema: StructType, tasks: int) -> DataFrame:
@@ -118,13 +112,19 @@ def _fold_until_settled(sliced: DataFrame, order: str, rule: Rule, schema: Struc
     wrong = "_assumed IS DISTINCT FROM _actual"
 
     no_guesses = sliced.sparkSession.range(0).selectExpr("id AS _group", "id AS _slice", "'' AS _cell", "'' AS _actual")
-    folded = materialize(fold(sliced, no_guesses))
+    # Each pass writes only the slices that it folds; `outdated` lists the results that a later one replaces.
+    passes = [materialize(fold(sliced, no_guesses)).selectExpr("*", "0 AS _pass")]
+    outdated = passes[0].select(*_RESULT).limit(0)
+    folded = unsettled = passes[0]
     while True:
-        cells = folded.where("_cell IS NOT NULL").selectExpr(*_SLICE, "_cell", "_assumed", f"{actual} AS _actual")
+        cells = unsettled.where("_cell IS NOT NULL").selectExpr(*_RESULT, "_cell", "_assumed", f"{actual} AS _actual")
         cells, mistakes = materialize_counted(cells.where("coalesce(_assumed, _actual) IS NOT NULL"), wrong)
         if not mistakes:
             return folded.where("_cell IS NULL").select(*schema.names)
-        stale = cells.where(wrong).select(*_SLICE).distinct()
+        stale = cells.where(wrong).select(*_RESULT).distinct()
         guesses = cells.where("_actual IS NOT NULL").join(stale, _SLICE, "left_semi")
-        again = fold(sliced.join(stale, _SLICE, "left_semi"), guesses)
-        folded = materialize(union_all([folded.join(stale, _SLICE, "left_anti"), again]))
+        again = materialize(fold(sliced.join(stale, _SLICE, "left_semi"), guesses))
+        passes.append(again.selectExpr("*", f"{len(passes)} AS _pass"))
+        outdated = materialize(outdated.union(stale))
+        folded = union_all(passes).join(outdated, _RESULT, "left_anti")
+        unsettled = folded.join(stale, "_group", "left_semi")

@@ -6,14 +6,21 @@ with a lower id. Stops have no gaps. Counting legs is then a subtraction, listin
 sequence, and every later join is an equi-join.
 
 The index that translates holds one bitmap per 64 ids, so it is far smaller than the calls.
+
+A mistyped end can make a route cover most calls, so requests are not listed leg by leg but tiled
+with *spans*: aligned runs of 1, 16, 256, ... stops, of which any route needs at most 30 per size.
 """
 
+from copy import copy
+
 from pyspark.sql import DataFrame
 
 from quayline.operators.relational import summarize, union_all
-from quayline.operators.running import BLOCK_SIZE, sum_before
+from quayline.operators.running import BLOCK_SIZE, previous, sum_before
 from quayline.operators.scratch import materialize, materialize_measured
 
+_LEGS_PER_LIST = 2**16
+
 
 def _word(call: str) -> str:
     return f"shiftright({call}, 6)"
@@ -71,6 +78,65 @@ class RouteIndex:
         )
 
 
+class StandingIndex:
+    """An index of `calls` that is built once and then serves routes with any ends, as a stream needs.
+
+    Each bitmap also stands for the empty ids before it, and is filed under the one or two aligned
+    cells of a size that suits that gap.
+    """
+
+    def __init__(self, calls: DataFrame):
+        self.whole = RouteIndex(calls, calls.sparkSession.sql(f"SELECT {2**63 - 1} AS fromport, NULL AS toport"))
+        gaps = previous(self.whole._words, "_word", "_word", "_previous").selectExpr(
+            "*",
+            f"coalesce(_previous + 1, {-(2**57)}) AS _first",
+            "if(_first = _word, 0, 4 * length(hex(_word - _first))) AS _bits",
+        )
+        cells = "explode(sequence(shiftright(_first, _bits), shiftright(_word, _bits))) AS _cell"
+        self._gaps, sizes = materialize_measured(gaps.selectExpr("*", cells), "bit_or(shiftleft(1L, _bits))")
+        self._sizes = ", ".join(str(bits) for bits in range(64) if sizes >> bits & 1)
+
+    def covering(self, *routed: DataFrame) -> RouteIndex:
+        """An index that can `locate` the `routed` frames, and is no larger than they are."""
+        ends = f"explode(array({_word('fromport')}, {_word('toport')})) AS _asked"
+        asked = materialize(union_all(frame.selectExpr(ends) for frame in routed).distinct())
+        cells = asked.selectExpr("*", f"explode(array({self._sizes})) AS _bits")
+        found = cells.selectExpr("*", "shiftright(_asked, _bits) AS _cell").join(self._gaps, ["_bits", "_cell"])
+        words = found.where("_asked BETWEEN _first AND _word").selectExpr(
+            "if(_asked = _word, _bitmap, 0) AS _bitmap", "_asked AS _word", "_calls_before"
+        )
+        index = copy(self.whole)
+        index._words = materialize(words)
+        return index
+
+
 def per_leg(located: DataFrame) -> DataFrame:
-    """One row per located route and leg, with the leg's `stop`."""
-    return located.selectExpr("*", "explode(if(legs > 0, sequence(first_stop, first_stop + legs - 1), NULL)) AS stop")
+    """One row per located route and leg, with the leg's `stop`. A very long route is listed in parts."""
+    last = "first_stop + legs - 1"
+    parts = f"explode(if(legs > 0, sequence(first_stop, {last}, {_LEGS_PER_LIST}), NULL)) AS _part"
+    stops = f"explode(sequence(_part, least(_part + {_LEGS_PER_LIST - 1}, {last}))) AS stop"
+    return located.selectExpr("*", parts).selectExpr("* EXCEPT (_part)", stops)
+
+
+def per_span(located: DataFrame) -> DataFrame:
+    """One row per located route and `span` of its tiling. Each of its stops lies in exactly one of them."""
+
+    def spans(first: str, end: str) -> str:
+        return f"if({first} < {end}, sequence(16 * {first} + _tier, 16 * {end} - 16 + _tier, 16), array())"
+
+    tiers = located.selectExpr("*", "explode(if(legs > 0, sequence(0, length(hex(legs)) - 1), NULL)) AS _tier")
+    # The route holds a tier's cells [_low, _high), and those in [_up, _down) make up cells of the next tier.
+    bounds = tiers.selectExpr(
+        "*",
+        "-shiftright(-first_stop, 4 * _tier) AS _low",
+        "shiftright(first_stop + legs, 4 * _tier) AS _high",
+        "least((_low + 15) & -16, _high) AS _up",
+        "greatest(_high & -16, _up) AS _down",
+    )
+    return bounds.selectExpr(*located.columns, f"explode({spans('_low', '_up')} || {spans('_down', '_high')}) AS span")
+
+
+def with_spans(rows: DataFrame, stop: str, longest: int | None) -> DataFrame:
+    """One row per row and `span` that holds its `stop`, for routes of up to `longest` legs to meet."""
+    spans = (f"16 * shiftright({stop}, {4 * tier}) + {tier}" for tier in range(len(f"{longest or 0:x}")))
+    return rows.selectExpr("*", f"explode(array({', '.join(spans)})) AS span")

@@ -16,9 +16,16 @@ from quayline.plans.change_runs import (
     ingest_ports,
     ingest_ships,
     merge_duplicate_clients,
+    replay_operations,
     update_manifests,
 )
-from quayline.plans.publishing import load_declared_tables, publish_reports, refresh_cruise_revenue
+from quayline.plans.maintenance import renumber_port_calls, write_off_ships
+from quayline.plans.publishing import (
+    load_declared_tables,
+    publish_reports,
+    refresh_cruise_revenue,
+    validated_bulk_load,
+)
 
 __all__ = [
     "apply_change_log",
@@ -37,5 +44,9 @@ __all__ = [
     "merge_duplicate_clients",
     "publish_reports",
     "refresh_cruise_revenue",
+    "renumber_port_calls",
+    "replay_operations",
     "update_manifests",
+    "validated_bulk_load",
+    "write_off_ships",
 ]

@@ -20,7 +20,7 @@ from quayline.operators.relational import summarize, union_all
 from quayline.operators.scratch import materialize
 from quayline.operators.tasks import in_parallel
 from quayline.reports.cruises import call_revenue
-from quayline.sinks.output import OutputFolder
+from quayline.sinks.publishing import publish
 from quayline.sources.tables import Source, open_tables
 
 
@@ -32,7 +32,9 @@ def intake_booking_requests(spark: SparkSession, source: Source, output: str | N
     """
     screened = materialize(screen_requests(open_tables(spark, source)))
     good = screened.where("failed = ''").drop("deliveries", "failed")
-    OutputFolder(spark, output).commit(
+    publish(
+        spark,
+        output,
         ticket_requests=good.where("kind = 'ticket'"),
         manifest_requests=good.where("kind = 'manifest'"),
         quarantine=screened.where("failed != ''"),
@@ -47,9 +49,8 @@ def book_tickets(spark: SparkSession, source: Source, output: str | None = None)
     """
     db = open_tables(spark, source)
     decisions = decide_tickets(db)
-    OutputFolder(spark, output).commit(
-        ticket=db.ticket.unionByName(sold_tickets(decisions)), refused_requests=refused_tickets(decisions)
-    )
+    tickets = db.ticket.unionByName(sold_tickets(decisions))
+    publish(spark, output, ticket=tickets, refused_requests=refused_tickets(decisions))
     return ticket_outcomes(decisions)
 
 
@@ -61,7 +62,9 @@ def book_manifests(spark: SparkSession, source: Source, output: str | None = Non
     """
     db = open_tables(spark, source)
     decisions = decide_manifests(db)
-    OutputFolder(spark, output).commit(
+    publish(
+        spark,
+        output,
         shipmanifest=db.shipmanifest.unionByName(new_manifests(decisions)),
         skipped_lines=loading_list(decisions).where("outcome != 'LOADED'"),
         refused_requests=refused_manifests(decisions),
@@ -75,7 +78,7 @@ def book_manifest_lines(spark: SparkSession, source: Source, output: str | None
     Publishes `loaded_lines`, each with its manifest's new id.
     """
     lines = loading_list(decide_manifests(open_tables(spark, source)))
-    OutputFolder(spark, output).commit(loaded_lines=lines.where("outcome = 'LOADED'").drop("outcome"))
+    publish(spark, output, loaded_lines=lines.where("outcome = 'LOADED'").drop("outcome"))
     return lines.drop("manifestid")
 
 
@@ -86,7 +89,9 @@ def close_booking_run(spark: SparkSession, source: Source, output: str | None =
     """
     db = open_tables(spark, source)
     tickets, manifests = in_parallel(spark, lambda decide: decide(db), [decide_tickets, decide_manifests]).values()
-    OutputFolder(spark, output).commit(
+    publish(
+        spark,
+        output,
         ticket=db.ticket.unionByName(sold_tickets(tickets)),
         shipmanifest=db.shipmanifest.unionByName(new_manifests(manifests)),
         skipped_lines=loading_list(manifests).where("outcome != 'LOADED'"),

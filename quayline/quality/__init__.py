@@ -18,6 +18,7 @@ from quayline.quality.audits import (
 from quayline.quality.schedules import captain_conflicts, reschedule_conflicts, ship_schedule_overlaps
 from quayline.quality.stored import (
     check_foreign_keys,
+    check_lookup_tables,
     check_row_rules,
     check_ship_subtype,
     check_unique_keys,
@@ -34,6 +35,7 @@ __all__ = [
     "audit_ticket_prices",
     "captain_conflicts",
     "check_foreign_keys",
+    "check_lookup_tables",
     "check_primary_keys",
     "check_required_values",
     "check_row_rules",

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.functions.amounts import money, tonnes, years_before
 from quayline.operators.relational import lookup, summarize, union_all
@@ -18,17 +19,18 @@ def cruise_revenue(spark: SparkSession, source: Source, report_date: date = REPO
     A booking earns for the cruise on which it starts. The convoy includes the escorting warships.
     """
     db = open_tables(spark, source)
+    recent = recent_cruises(db, report_date, years)
+    calls, crews = (rows.join(recent, "cruiseid", "left_semi") for rows in (db.portincruise, db.shipincruise))
     earned = summarize(
-        call_revenue(db),
+        call_revenue(db, calls),
         ["cruiseid"],
         port_calls="count(*)",
         passengers="sum(passenger_revenue)",
         cargo="sum(cargo_revenue)",
     )
     return (
-        recent_cruises(db, report_date, years)
-        .join(earned, "cruiseid", "left")
-        .join(summarize(db.shipincruise, ["cruiseid"], ships="count(*)"), "cruiseid", "left")
+        recent.join(earned, "cruiseid", "left")
+        .join(summarize(crews, ["cruiseid"], ships="count(*)"), "cruiseid", "left")
         .selectExpr(
             "cruiseid",
             "depdate",
@@ -130,12 +132,18 @@ def recent_cruises(db: Tables, report_date: date = REPORT_DATE, years: int = 1)
     return db.cruise.where(f"depdate > {years_before(report_date, years)}")
 
 
-def call_revenue(db: Tables) -> DataFrame:
-    """Every port call with the paid revenue of the bookings that start there, summed before the join."""
+def call_revenue(db: Tables, calls: DataFrame | None = None) -> DataFrame:
+    """All port calls, or some, with the paid revenue of the bookings that start there, summed before the join."""
+    paid = paid_bookings(db)
+    if calls is None:
+        calls = db.portincruise
+    else:
+        # One sequence numbers the calls as they are planned, so this drops older bookings in the scan.
+        paid = paid.where(F.col("fromport") >= calls.agg(F.min("numberincruise")).scalar())
     boarded = summarize(
-        paid_bookings(db),
+        paid,
         ["fromport AS numberincruise"],
         passenger_revenue="sum(if(kind = 'ticket', price, NULL))",
         cargo_revenue="sum(if(kind = 'manifest', price, NULL))",
     )
-    return db.portincruise.join(boarded, "numberincruise", "left").fillna(0, ["passenger_revenue", "cargo_revenue"])
+    return calls.join(boarded, "numberincruise", "left").fillna(0, ["passenger_revenue", "cargo_revenue"])

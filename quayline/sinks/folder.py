@@ -33,6 +33,14 @@ class Folder:
         """Create an empty file at this path."""
         self.file_system.create(self.hadoop_path, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Make `text` the content of the file at this path."""
+        stream = self.file_system.create(self.hadoop_path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to a path that is not yet taken."""
         self.file_system.mkdirs(target.hadoop_path.getParent())

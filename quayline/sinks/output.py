@@ -22,7 +22,7 @@ from quayline.operators.scratch import fresh_folder
 from quayline.operators.tasks import in_parallel
 from quayline.sinks.folder import Folder
 
-# After this many partial commits a table is written whole, which bounds the work of reading it.
+# After this many upserts a table is written whole, which bounds the work of reading it. Logs never are.
 COMPACT_AFTER = 32
 
 _MARKER = "_COMMITTED"
@@ -62,6 +62,10 @@ class _Part:
         return ".".join([self.table, *kind, "parquet"])
 
 
+def _number(commit: str) -> int:
+    return int(commit.partition("-")[0])
+
+
 class OutputFolder:
     """The tables that a job publishes. Without a path, a new folder under `spark.checkpoint.dir`."""
 
@@ -70,21 +74,28 @@ class OutputFolder:
         self.folder = fresh_folder(spark, "output") if path is None else Folder(spark, str(path))
         # Remembering what was written spares a job to infer the schema when it is read back.
         self._schemas = {}
+        self._parts: dict[str, list[_Part]] = {}
 
     def commit(self, **tables: DataFrame | Changes) -> None:
         """Publish whole tables and changes to tables in one step."""
         commit = f"{self.next_number():08d}-{uuid4().hex[:8]}"
         in_parallel(self.spark, lambda table: self._write(commit, table, tables[table]), tables)
         (self.folder / f"{commit}/{_MARKER}").touch()
+        self._parts[commit] = self._list(commit)
 
     def commits(self) -> list[str]:
         """The folder names of the finished commits, oldest first."""
-        return [marker.partition("/")[0] for marker in self.folder.glob(f"*/{_MARKER}")]
+        # A finished commit never changes, so the folder is listed again only if someone else has added one.
+        last = max(self._parts, default=None)
+        if not last or not (self.folder / last).exists() or self.folder.glob(f"{_number(last) + 1:08d}-*/{_MARKER}"):
+            found = (marker.partition("/")[0] for marker in self.folder.glob(f"*/{_MARKER}"))
+            self._parts = {commit: self._parts.get(commit) or self._list(commit) for commit in found}
+        return list(self._parts)
 
     def next_number(self) -> int:
         """The number that the next commit gets, counted from 0."""
         commits = self.commits()
-        return int(commits[-1].partition("-")[0]) + 1 if commits else 0
+        return _number(commits[-1]) + 1 if commits else 0
 
     def superseded(self) -> list[str]:
         """The finished commits that no table is read from any more, which a retention policy may expire."""
@@ -111,18 +122,21 @@ class OutputFolder:
         return Changes(rows, key).applied_to(whole)
 
     def _write(self, commit: str, table: str, content: DataFrame | Changes) -> None:
-        if isinstance(content, Changes) and len(self._live_parts(table)) > COMPACT_AFTER:
+        if isinstance(content, Changes) and content.key and len(self._live_parts(table)) > COMPACT_AFTER:
             content = content.applied_to(self.read(table))
         rows, key = (content.rows, content.key) if isinstance(content, Changes) else (content, None)
         name = _Part(commit, table, key).name
         rows.write.parquet(f"{self.folder.path}/{commit}/{name}")
         self._schemas[name] = (commit, rows.schema)
 
+    def _list(self, commit: str) -> list[_Part]:
+        return [_Part.parse(path) for path in self.folder.glob(f"{commit}/*.parquet")]
+
     def _live_parts(self, table: str) -> list[_Part]:
         """The table's last whole version, if any, and the changes committed since."""
         parts = []
         for commit in reversed(self.commits()):
-            parts[:0] = map(_Part.parse, self.folder.glob(f"{commit}/{table}.*"))
+            parts[:0] = (part for part in self._parts[commit] if part.table == table)
             if parts and parts[0].key is None:
                 break
         return parts

@@ -153,6 +153,13 @@ CHECKS = {
     "shipmanifest": {"totalcost": "totalcost > 0", "weight": "array_min(cargolines.weight) > 0"},
 }
 
+# A cargo ship has all three cargo attributes, and a passenger ship none.
+FITS_SHIP_TYPE = """CASE shiptype
+    WHEN 'carg' THEN typeid IS NOT NULL AND tonnage IS NOT NULL AND transpcost IS NOT NULL
+    WHEN 'pass' THEN typeid IS NULL AND tonnage IS NULL AND transpcost IS NULL
+    ELSE false
+END"""
+
 
 def key_text(columns: Sequence[str]) -> str:
     """SQL for a key as text, its parts joined by ':'; null if any part is."""

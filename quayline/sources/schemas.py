@@ -1,4 +1,4 @@
-"""Declared schemas of the stored tables and of the two feeds. Nothing is inferred."""
+"""Declared schemas of the stored tables and of the three feeds. Nothing is inferred."""
 
 from datetime import date
 
@@ -42,6 +42,7 @@ FEED_SCHEMAS = {
         change_seq bigint, sent_at timestamp_ntz, tablename string, op string, portid bigint,
         cruiseid bigint, captainid bigint, shipid bigint, clientid bigint, manifestid bigint,
         payload string""",
+    "post_release": "change_seq bigint, sent_at timestamp_ntz, cruiseid bigint, shipid bigint",
 }
 
 SCHEMAS = STORED_SCHEMAS | FEED_SCHEMAS

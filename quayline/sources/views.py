@@ -43,23 +43,49 @@ def cabins(db: Tables) -> DataFrame:
     return db.ship.selectExpr("shipid", "inline(cabins)")
 
 
-def countries(db: Tables) -> DataFrame:
-    """The countries that the ports lie in."""
-    return unfold_lookup(db.seaport, "countrycode", "countryname")
-
-
-def cargo_types(db: Tables) -> DataFrame:
-    """The types that the cargo items have."""
-    return unfold_lookup(db.cargo, "typeid", "typename", "costcoef")
+def folded_lookups(db: Tables) -> dict[str, DataFrame]:
+    """The four lookups as stored rows repeat them: the id, the name, and any other attributes."""
+    return {
+        "country": db.seaport.select("countrycode", "countryname"),
+        "cargotype": db.cargo.select("typeid", "typename", "costcoef"),
+        "cabintype": cabins(db).select("typeid", "typename", "seats", "fare"),
+        "decommissionreason": db.ship.select("reasonid", "reasonname"),
+    }
 
 
-def unfold_lookup(rows: DataFrame, key: str, *attributes: str) -> DataFrame:
-    """One row per id of a lookup that is repeated on `rows`; if they disagree, the most frequent version."""
-    versions = summarize(rows.where(f"{key} IS NOT NULL"), [key, *attributes], uses="count(*)")
+def unfold_lookup(rows: DataFrame) -> DataFrame:
+    """One row per id of a folded lookup; if its rows disagree, the most frequent version that has a name."""
+    key, *attributes = rows.columns
+    versions = summarize(rows.where(f"{key} IS NOT NULL"), rows.columns, uses=f"count({attributes[0]})")
     chosen = summarize(versions, [key], version=f"max(struct(uses, {', '.join(attributes)}))")
     return chosen.select(key, "version.*").drop("uses")
 
 
+def countries(db: Tables) -> DataFrame:
+    """The countries that the ports lie in."""
+    return unfold_lookup(db.seaport.select("countrycode", "countryname"))
+
+
+def declared_relations(db: Tables) -> dict[str, DataFrame]:
+    """The snapshot as 17 normalized relations: lookups, cabins, acts and cargo lines are tables of their own."""
+    return {
+        "ticket": db.ticket,
+        "shipmanifest": db.shipmanifest.drop("cargolines"),
+        "shipmanifestrow": db.shipmanifest.selectExpr("manifestid", "inline(cargolines)"),
+        "client": db.shipclient,
+        "cargo": db.cargo.select("cargoid", "typeid"),
+        "cruise": db.cruise,
+        "portincruise": db.portincruise,
+        "shipincruise": db.shipincruise,
+        "captain": db.captain,
+        "ship": db.ship.drop("costcoef", "actid", "decommissiondate", "reasonid", "reasonname", "cabins"),
+        "cabin": cabins(db).select("shipid", "cabinid", "typeid"),
+        "actofdecommission": db.ship.dropna(subset="actid").select("actid", "shipid", "decommissiondate", "reasonid"),
+        "port": db.seaport.drop("countryname"),
+        **{name: unfold_lookup(rows) for name, rows in folded_lookups(db).items()},
+    }
+
+
 def dated_calls(db: Tables) -> DataFrame:
     """The port calls of stored cruises with their cruise's depdate; calls have no dates of their own."""
     return db.portincruise.join(db.cruise.select("cruiseid", "depdate"), "cruiseid")

@@ -1,44 +1,49 @@
 """Alerts for paid tickets that oversell their cabin."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayline.operators.relational import lookup, summarize
-from quayline.operators.routes import RouteIndex, per_leg
+from quayline.operators.relational import lookup, summarize, union_all
+from quayline.operators.routes import StandingIndex, per_leg
 from quayline.operators.running import sum_before
-from quayline.operators.scratch import materialize
+from quayline.operators.scratch import materialize, materialize_measured
 from quayline.sinks.output import Changes, OutputFolder
 from quayline.sources.tables import Source, Tables
 from quayline.sources.views import cabins
-from quayline.streaming.batches import commit_batches
+from quayline.streaming.batches import commit_batches, narrowed, with_added
 from quayline.streaming.replay import replay
 
-_BERTH = ["shipid", "cabinid", "stop"]
+_CABIN = ["shipid", "cabinid"]
+_BERTH = [*_CABIN, "stop"]
 
 
 def overbooking_alerts(db: Tables, out: OutputFolder, tickets: DataFrame) -> DataStreamWriter:
     """Appends to `alerts` each ticket that finds its cabin full on some leg. Tickets must come in ticketid order.
 
-    The seats that each batch takes per cabin and leg are appended to `seats_sold`. Legs are counted
-    by their place among the port calls, so calls may be added only at the end while the stream lives.
+    The seats that each batch takes are appended to `seats_sold` by cabin and by the call ids of their route.
+    So calls may be added anywhere between two runs, and earlier tickets then count on the new legs too.
     """
+    calls = StandingIndex(db.portincruise)
+    call_ids = materialize(calls.whole.stops().selectExpr("stop", "leg AS first_leg"))
 
     def step(batch: DataFrame) -> dict[str, Changes]:
-        batch = materialize(batch, out.spark)
-        routes = RouteIndex(db.portincruise, batch)
+        batch, low, high = materialize_measured(batch, "min(fromport)", "max(toport)", spark=out.spark)
+        sold = summarize(batch, [*_CABIN, "fromport", "toport"], sold="count(*)")
+        earlier = with_added(sold.limit(0), out, "seats_sold").withColumnRenamed("sold", "before")
+        nearby = (F.col("fromport") < high) & (F.col("toport") > low)
+        earlier = materialize(earlier.where(nearby).join(batch, _CABIN, "left_semi"))
+        routes = calls.covering(batch, earlier)
+        taken = per_leg(routes.locate(union_all([sold, earlier])))
+        totals = summarize(taken, _BERTH, sold="sum(sold)", before="coalesce(sum(before), 0)")
         legs = per_leg(routes.locate(batch)).select("ticketid", *_BERTH)
-        sold = materialize(summarize(legs, _BERTH, sold="count(*)"))
-        totals = sold.selectExpr("*", "0 AS before")
-        if out.has("seats_sold"):
-            earlier = summarize(out.read("seats_sold").join(sold, _BERTH, "left_semi"), _BERTH, before="sum(sold)")
-            totals = sold.join(earlier, _BERTH, "left").fillna({"before": 0})
+        berths = cabins(narrowed(db, ship=db.ship.join(batch, "shipid", "left_semi")))
         # Only on the few legs that end up oversold does it matter which ticket came first.
-        oversold = totals.join(cabins(db), ["shipid", "cabinid"]).where("before + sold > seats")
+        oversold = totals.join(berths, _CABIN).where("before + sold > seats")
         contested = lookup(legs, oversold.selectExpr(*_BERTH, "seats - before AS free"), _BERTH, "inner")
         queued = sum_before(materialize(contested), "1", "ticketid", "ahead", keys=_BERTH).where("ahead >= free")
-        alerts = summarize(queued, ["ticketid", "shipid", "cabinid"], oversold_legs="count(*)", stop="min(stop)")
-        alerts = alerts.join(routes.stops().selectExpr("stop", "leg AS first_leg"), "stop").drop("stop")
-        return {"alerts": Changes(alerts), "seats_sold": Changes(sold)}
+        alerts = materialize(summarize(queued, ["ticketid", *_CABIN], oversold_legs="count(*)", stop="min(stop)"))
+        return {"alerts": Changes(alerts.join(call_ids, "stop").drop("stop")), "seats_sold": Changes(sold)}
 
     paid = tickets.where("paymentdate IS NOT NULL").select("ticketid", "shipid", "cabinid", "fromport", "toport")
     return commit_batches(paid, out, step)

@@ -3,10 +3,10 @@
 Each batch is decided by the batch code, against the stored bookings plus those that earlier batches
 have committed. Seats, loads and used ids therefore carry over without a second copy as stream
 state, and the result does not depend on where batches are cut. Copies are ignored whenever they come.
+The port calls are indexed once, and every table is first narrowed to the rows that the batch can meet.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayline.booking.manifests import (
@@ -17,26 +17,26 @@ from quayline.booking.manifests import (
     refused_manifests,
 )
 from quayline.booking.tickets import decide_tickets, refused_tickets, sold_tickets, ticket_outcomes
+from quayline.operators.relational import summarize, union_all
+from quayline.operators.routes import StandingIndex
 from quayline.operators.scratch import materialize
 from quayline.sinks.output import Changes, OutputFolder
 from quayline.sources.tables import Source, Tables
-from quayline.streaming.batches import commit_batches, unseen, with_added
+from quayline.streaming.batches import commit_batches, narrowed, unseen, with_added
 from quayline.streaming.replay import replay
 
-# Once the stored bookings outnumber a batch this many times, sifting them first saves more than it costs.
-SIFT_RATIO = 100
-
 
 def ticket_sales(db: Tables, out: OutputFolder, requests: DataFrame) -> DataStreamWriter:
     """Appends to `new_tickets`, `refused_requests` and `outcomes` with each batch."""
-    stored = db.ticket.count()
+    calls = StandingIndex(db.portincruise)
 
     def step(batch: DataFrame) -> dict[str, Changes]:
         batch = unseen(batch, out, "outcomes", "request_seq")
-        current = db.replace(booking_request=batch, ticket=with_added(db.ticket, out, "new_tickets"))
-        if batch.count() * SIFT_RATIO < stored:
-            current = _sifted(current, ticket=_named_in(batch, "shipid") | _named_in(batch, "ticketid"))
-        decisions = decide_tickets(current)
+        tickets = with_added(db.ticket, out, "new_tickets")
+        namesakes = tickets.join(batch, "ticketid", "left_semi")
+        rivals = union_all([namesakes, _bookings_in_reach(tickets, batch, ["shipid", "cabinid"])])
+        near = narrowed(db, **_lookups_in_reach(db, batch), ticket=rivals.dropDuplicates(["ticketid"]))
+        decisions = decide_tickets(near.replace(booking_request=batch), calls.covering(batch, near.ticket))
         return {
             "new_tickets": Changes(sold_tickets(decisions)),
             "refused_requests": Changes(refused_tickets(decisions)),
@@ -48,24 +48,30 @@ def ticket_sales(db: Tables, out: OutputFolder, requests: DataFrame) -> DataStre
 
 def cargo_sales(db: Tables, out: OutputFolder, requests: DataFrame) -> DataStreamWriter:
     """Appends to `new_manifests`, `skipped_lines`, `refused_requests` and `outcomes` with each batch."""
-    stored = db.shipmanifest.count()
+    calls = StandingIndex(db.portincruise)
 
-    def step(batch: DataFrame) -> dict[str, Changes]:
+    def last_id(*numbered: DataFrame) -> DataFrame:
+        return union_all(rows.select("manifestid") for rows in numbered).selectExpr("max(manifestid) AS manifestid")
+
+    def step(batch: DataFrame) -> dict[str, Changes | DataFrame]:
         batch = unseen(batch, out, "outcomes", "request_seq")
-        current = db.replace(booking_request=batch, shipmanifest=with_added(db.shipmanifest, out, "new_manifests"))
-        if batch.count() * SIFT_RATIO < stored:
-            # The last manifest stays in, because the new ids continue from it.
-            is_last = F.col("manifestid") == current.shipmanifest.agg(F.max("manifestid")).scalar()
-            current = _sifted(current, shipmanifest=_named_in(batch, "shipid") | is_last)
-        decisions = decide_manifests(current)
+        near = narrowed(
+            db,
+            **_lookups_in_reach(db, batch),
+            shipmanifest=_bookings_in_reach(with_added(db.shipmanifest, out, "new_manifests"), batch, ["shipid"]),
+            cargo=db.cargo.join(batch.selectExpr("explode(cargolines.cargoid) AS cargoid"), "cargoid", "left_semi"),
+        )
+        routes = calls.covering(batch, near.shipmanifest)
+        decisions = decide_manifests(near.replace(booking_request=batch), routes, out.read("last_id"))
         return {
+            "last_id": last_id(out.read("last_id"), decisions),
             "new_manifests": Changes(new_manifests(decisions)),
             "skipped_lines": Changes(loading_list(decisions).where("outcome != 'LOADED'")),
             "refused_requests": Changes(refused_manifests(decisions)),
             "outcomes": Changes(manifest_outcomes(decisions)),
         }
 
-    return commit_batches(requests.where("kind = 'manifest'"), out, step)
+    return commit_batches(requests.where("kind = 'manifest'"), out, step, last_id=last_id(db.shipmanifest))
 
 
 def stream_book_tickets(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -78,15 +84,19 @@ def stream_book_manifests(spark: SparkSession, source: Source, output: str | Non
     return replay(spark, source, output, cargo_sales, ["booking_request"]).read("outcomes")
 
 
-def _sifted(db: Tables, **relevant: Column) -> Tables:
-    """Only the bookings, ships and clients that a small batch can meet; the rest is scanned but not shuffled."""
-    batch = db.booking_request
-    return db.replace(
-        ship=db.ship.where(_named_in(batch, "shipid")),
-        shipclient=db.shipclient.where(_named_in(batch, "clientid")),
-        **{table: materialize(db[table].where(condition)) for table, condition in relevant.items()},
-    )
+def _lookups_in_reach(db: Tables, batch: DataFrame) -> dict[str, DataFrame]:
+    """The calls, cruises, ships and clients that a batch names."""
+    ends = batch.selectExpr("explode(array(fromport, toport)) AS numberincruise")
+    calls = materialize(db.portincruise.join(ends, "numberincruise", "left_semi"))
+    return {
+        "portincruise": calls,
+        "cruise": db.cruise.join(calls, "cruiseid", "left_semi"),
+        "ship": db.ship.join(batch, "shipid", "left_semi"),
+        "shipclient": db.shipclient.join(batch, "clientid", "left_semi"),
+    }
 
 
-def _named_in(batch: DataFrame, column: str) -> Column:
-    return F.col(column).isin(batch.select(column))
+def _bookings_in_reach(booked: DataFrame, batch: DataFrame, space: list[str]) -> DataFrame:
+    """The bookings that lie between the first and the last call which a batch asks for in their space."""
+    reach = materialize(summarize(batch, space, lowest="min(fromport)", highest="max(toport)"))
+    return booked.join(reach, space).where("fromport < highest AND toport > lowest")

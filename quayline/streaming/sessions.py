@@ -2,7 +2,8 @@
 
 Spark's session windows would drop late requests and put all of an agency's requests in one task.
 Here requests are first reduced to time slots as long as the longest pause. A slot cannot be split
-between sessions, and a client has no more slots than the calendar, however many requests it sends.
+between sessions, so however many requests a client sends, a batch sorts only the slots that it
+brings and the sessions next to them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ def booking_sessions(db: Tables, out: OutputFolder, feed: DataFrame) -> DataStre
         )
         pieces = [slots.selectExpr("* EXCEPT (slot)", "true AS fresh")]
         if out.has("sessions"):
-            known = out.read("sessions").join(slots, "clientid", "left_semi")
+            known = _within_a_pause(out.read("sessions"), slots)
             pieces.append(known.selectExpr("* EXCEPT (ticket_ids)", "false AS fresh"))
         pieces = materialize(_with_session_start(union_all(pieces)))
 
@@ -67,6 +68,18 @@ def _slot(moment: str) -> str:
     return f"floor(({minutes}) / {PAUSE_MINUTES})"
 
 
+def _per_slot(sessions: DataFrame) -> DataFrame:
+    return sessions.selectExpr("*", f"explode(sequence({_slot('started_at')}, {_slot('ended_at')})) AS slot")
+
+
+def _within_a_pause(sessions: DataFrame, slots: DataFrame) -> DataFrame:
+    """The sessions that reach into one of the slots or into a slot next to one; no others can change."""
+    nearby = slots.selectExpr("clientid", "explode(sequence(slot - 1, slot + 1)) AS slot")
+    nearby, first_day = materialize_measured(nearby, f"coalesce(floor(min(slot) * {PAUSE_MINUTES} / 1440), 0)")
+    recent = sessions.where(f"ended_at >= date_from_unix_date({first_day})")
+    return _per_slot(recent).join(nearby, ["clientid", "slot"], "left_semi").drop("slot").distinct()
+
+
 def _with_session_start(pieces: DataFrame) -> DataFrame:
     by_time = "PARTITION BY clientid ORDER BY started_at"
     last_seen = f"max(ended_at) OVER ({by_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -78,7 +91,7 @@ def _with_session_start(pieces: DataFrame) -> DataFrame:
 
 def _with_ticket_ids(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     sessions, first_day = materialize_measured(sessions, "coalesce(min(unix_date(date(started_at))), 0)")
-    slots = sessions.selectExpr(*_SESSION, f"explode(sequence({_slot('started_at')}, {_slot('ended_at')})) AS slot")
+    slots = _per_slot(sessions).select(*_SESSION, "slot")
     recent = requests.where(f"ticketid IS NOT NULL AND sent_at >= date_from_unix_date({first_day})")
     asked = recent.selectExpr("clientid", f"{_slot('sent_at')} AS slot", "ticketid")
     counted = summarize(asked.join(slots, ["clientid", "slot"]), _SESSION, ticket_ids="count(DISTINCT ticketid)")

@@ -7,50 +7,76 @@ batch's refusals to `quarantine` and all its verdicts to `outcomes`, by which co
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayline.ingest.assignments import POST, changed_posts, decide_assignments, refused_assignments
 from quayline.ingest.manifest_updates import apply_updates, judge_updates, refused_updates, tracked
-from quayline.ingest.master_data import changed_rows, decide_rows, refused_rows, row_outcomes
+from quayline.ingest.master_data import changed_rows, decide_rows, refused_rows, row_outcomes, rows_in_reach
+from quayline.operators.relational import REMOVED, summarize, union_all
+from quayline.operators.running import sum_before
 from quayline.operators.scratch import materialize
 from quayline.sinks.output import Changes, OutputFolder
 from quayline.sources.rules import MASTER_KEYS
 from quayline.sources.tables import Source, Tables
-from quayline.streaming.batches import commit_batches, unseen
+from quayline.streaming.batches import commit_batches, narrowed, unseen
 from quayline.streaming.replay import replay
 
-# A stream cannot know which ids senders will choose later, so it gives its own from far above them.
-FIRST_STREAM_ID = 2**62
-
 
 def master_register(db: Tables, out: OutputFolder, changes: DataFrame, table: str) -> DataStreamWriter:
-    """Keeps a table of master data current under all its rules. Changes must first arrive in change_seq order."""
-
-    def step(batch: DataFrame) -> dict[str, Changes]:
-        current = db.replace(**{table: out.read(table)}, row_change=unseen(batch, out, "outcomes", "change_seq"))
-        taken_ids = db.spark.sql(f"SELECT {FIRST_STREAM_ID - 1} AS row_id")
-        if out.has("outcomes"):
-            taken_ids = taken_ids.unionByName(out.read("outcomes").select("row_id"))
-        decisions = decide_rows(current, table, taken_ids)
+    """Keeps a table of master data current under all its rules. Changes must first arrive in change_seq order.
+
+    A stream cannot know which ids senders will choose later. So it lists the ids that it gives itself in
+    `generated_ids`, and when a sender names one, that row moves to a fresh id, as recorded in `moved_ids`.
+    """
+    key = MASTER_KEYS[table]
+    if table == "ship":
+        db = db.replace(cargo=materialize(summarize(db.cargo, ["typeid"], costcoef="max(costcoef)")))
+
+    def last_id(*numbered: DataFrame) -> DataFrame:
+        return union_all(rows.select(key) for rows in numbered).selectExpr(f"coalesce(max({key}), 0) AS {key}")
+
+    def step(batch: DataFrame) -> dict[str, Changes | DataFrame]:
+        batch = unseen(batch, out, "outcomes", "change_seq")
+        current = db.replace(**{table: out.read(table)}, row_change=batch)
+        claimed = sum_before(out.read("generated_ids").join(batch, key, "left_semi"), "1", key, "place")
+        fresh_id = last_id(out.read("last_id"), batch).scalar() + F.col("place") + 1
+        moves = materialize(claimed.select(key, fresh_id.alias("new_id")))
+        near = rows_in_reach(current, table).join(moves, key, "left").withColumn(key, F.coalesce("new_id", key))
+        current, moved_to = narrowed(current, **{table: near}), moves.selectExpr(f"new_id AS {key}")
+
+        decisions = decide_rows(current, table, last_id(out.read("last_id"), moved_to))
+        changed = materialize(changed_rows(current, table, decisions))
+        generated = decisions.where(f"outcome = 'ACCEPTED' AND {key} IS NULL").selectExpr(f"row_id AS {key}")
+        vacated = moves.selectExpr(key, f"true AS {REMOVED}")
+        rows = [changed, current[table].join(moved_to, key, "left_semi"), vacated.join(changed, key, "left_anti")]
         return {
-            table: Changes(changed_rows(current, table, decisions), key=[MASTER_KEYS[table]]),
+            table: Changes(union_all(rows).fillna({REMOVED: False}), [key]),
+            "generated_ids": Changes(union_all([vacated, moved_to, generated]).fillna({REMOVED: False}), [key]),
+            "moved_ids": Changes(moves),
+            "last_id": last_id(out.read("last_id"), batch, moved_to, generated),
             "quarantine": Changes(refused_rows(table, decisions)),
-            "outcomes": Changes(decisions.drop("payload")),
+            "outcomes": Changes(row_outcomes(table, decisions)),
         }
 
-    return commit_batches(changes.where(f"tablename = '{table}'"), out, step, **{table: db[table]})
+    initial = {table: db[table], "generated_ids": db[table].select(key).limit(0), "last_id": last_id(db[table])}
+    return commit_batches(changes.where(f"tablename = '{table}'"), out, step, **initial)
 
 
 def crew_plan(db: Tables, out: OutputFolder, changes: DataFrame) -> DataStreamWriter:
     """Keeps `shipincruise` current under the rules of `assign_captains`. Changes must first arrive in order."""
 
     def step(batch: DataFrame) -> dict[str, Changes]:
-        decisions = decide_assignments(
-            db.replace(
-                shipincruise=out.read("shipincruise").drop("last_change_seq"),
-                row_change=unseen(batch, out, "outcomes", "change_seq"),
-            )
+        batch, plan = unseen(batch, out, "outcomes", "change_seq"), out.read("shipincruise")
+        posts = materialize(union_all(plan.join(batch, on, "left_semi") for on in (POST, "captainid")).distinct())
+        near = narrowed(
+            db,
+            shipincruise=posts,
+            cruise=db.cruise.join(union_all([batch, posts]), "cruiseid", "left_semi"),
+            ship=db.ship.join(batch, "shipid", "left_semi"),
+            captain=db.captain.join(batch, "captainid", "left_semi"),
         )
+        decisions = decide_assignments(near.replace(row_change=batch))
         return {
             "shipincruise": Changes(changed_posts(decisions).withColumnRenamed("change_seq", "last_change_seq"), POST),
             "quarantine": Changes(refused_assignments(decisions)),
@@ -77,8 +103,7 @@ def manifest_ledger(db: Tables, out: OutputFolder, changes: DataFrame) -> DataSt
 
 def stream_ingest_ships(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replay the ship changes through `master_register`; returns the same outcomes as `ingest_ships`."""
-    out = replay(spark, source, output, partial(master_register, table="ship"), ["row_change"])
-    return row_outcomes("ship", out.read("outcomes"))
+    return replay(spark, source, output, partial(master_register, table="ship"), ["row_change"]).read("outcomes")
 
 
 def stream_assign_captains(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

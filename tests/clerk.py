@@ -7,6 +7,7 @@ import json
 import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal
+from itertools import accumulate
 
 from tests.snapshots import Rows
 
@@ -50,7 +51,7 @@ class Clerk:
         self.cargo_types = {row["cargoid"]: row["typeid"] for row in tables["cargo"]}
         self.posts = {(row["cruiseid"], row["shipid"]): row["captainid"] for row in tables["shipincruise"]}
         self.ticket_ids = {row["ticketid"] for row in tables["ticket"]}
-        self.aboard = {}
+        self.aboard, self.sold = {}, []
         for row in tables["ticket"]:
             self._take((row["shipid"], row["cabinid"]), row, 1)
         for row in tables["shipmanifest"]:
@@ -73,6 +74,43 @@ class Clerk:
                 results.append((change, verdict, None) if isinstance(verdict, str) else (change, "ACCEPTED", verdict))
         return results
 
+    def replay(self) -> list[tuple]:
+        """(feed, seq, outcome, price) for all three feeds, taken as one history."""
+        releases = [row | {"tablename": "shipincruise", "op": "delete"} for row in self.stored["post_release"]]
+        changes = [("row_change", row) for row in in_order(self.stored["row_change"], "change_seq")]
+        changes += [("post_release", row | {"captainid": None}) for row in in_order(releases, "change_seq")]
+        changes.sort(key=lambda entry: entry[1]["change_seq"])
+        requests = [("booking_request", row) for row in in_order(self.stored["booking_request"], "request_seq")]
+        timed = [
+            (time, feed, row)
+            for queue in (changes, requests)
+            for time, (feed, row) in zip(accumulate((row["sent_at"] for _, row in queue), max), queue)
+        ]
+        return [
+            (feed, row["request_seq"], *self._book(row)) if "kind" in row else (feed, *self._change(row), None)
+            for _, feed, row in sorted(timed, key=lambda entry: entry[0])
+        ]
+
+    def _book(self, request: dict) -> tuple:
+        if request["kind"] not in ("ticket", "manifest"):
+            return "UNSUPPORTED", None
+        outcome, price = self._sell(request) if request["kind"] == "ticket" else self._ship(request)[::2]
+        if outcome == "ACCEPTED":
+            self.sold.append(request if request["kind"] == "manifest" else {"clientid": request["clientid"]})
+        return outcome, price
+
+    def _change(self, change: dict) -> tuple:
+        verdict = self._assign(change) if change["tablename"] == "shipincruise" else self._edit(change)
+        if isinstance(verdict, str):
+            return change["change_seq"], verdict
+        if change["tablename"] == "shipmanifest":
+            aboard = self.aboard[verdict["shipid"]]
+            aboard[:] = [(verdict if row.get("manifestid") == change["manifestid"] else row, n) for row, n in aboard]
+        if change["tablename"] == "ship" and change["op"] != "delete" and "typeid" in _as_object(change["payload"]):
+            surcharges = [item["costcoef"] for item in self.stored["cargo"] if item["typeid"] == verdict["typeid"]]
+            verdict["costcoef"] = max(surcharges, default=None)
+        return change["change_seq"], "ACCEPTED"
+
     def _requests(self, kind: str) -> list[dict]:
         return [row for row in in_order(self.stored["booking_request"], "request_seq") if row["kind"] == kind]
 
@@ -216,7 +254,7 @@ class Clerk:
 
     def _has_children(self, table: str, key: int) -> bool:
         posts = [{"cruiseid": c, "shipid": s, "captainid": captain} for (c, s), captain in self.posts.items()]
-        children = posts + self.stored["portincruise"] + self.stored["shipmanifest"]
+        children = posts + self.stored["portincruise"] + self.stored["shipmanifest"] + self.sold
         children += self.stored["ticket"] if table == "shipclient" else []
         row = self.rows[table][key]
         folded_in = row.get("cabins") or row.get("actid") is not None
@@ -263,3 +301,86 @@ def _in_range(name: str, row: dict) -> bool:
     if name == "ardate":
         return value > row["depdate"]
     return value > 0 if name.endswith("cost") or name in ("distance", "tonnage") else True
+
+
+def bulk_load(tables: Rows) -> tuple[dict[str, dict], list[tuple]]:
+    """The loaded rows by relation and key, and (relation, row_key, reason) for the refused ones."""
+    loaded, refused = {}, []
+
+    def offer(relation, rows, key, checked="", parents=(), table=None, first=lambda row: None, last=lambda row: None):
+        own = loaded[relation] = {}
+        limits = {name: limit for name, limit in COLUMNS.get(table, {}).items() if isinstance(limit, int)}
+        unique = [["cruiseid", "captainid"]] if relation == "shipincruise" else _UNIQUE.get(table, [])
+        for row in sorted(rows, key=lambda row: _values(row, key)):
+            named = [(loaded[parent], _values(row, columns)) for parent, columns in parents]
+            faults = {
+                "TOO_LONG": any(len(row[name]) > limit for name, limit in limits.items()),
+                "CHECK": any(row[name] is not None and not _allowed(name, row) for name in checked.split()),
+                "DUPLICATE_KEY": any(all(row[n] == other[n] for n in names) for names in unique for other in own.values()),
+                "FOREIGN_KEY": any(None not in values and values not in known for known, values in named),
+            }
+            if reason := first(row) or next(filter(faults.get, faults), None) or last(row):
+                refused.append((relation, ":".join(map(str, _values(row, key))), reason))
+            else:
+                own[_values(row, key)] = row
+
+    def offer_lookup(relation, rows, key, name, checked=""):
+        versions = {_values(row, f"{key} {name} {checked}") for row in rows if None not in (row[key], row[name])}
+        chosen = {row[key]: row for row in sorted(rows, key=lambda row: row[name] is not None) if row[key] is not None}
+
+        def clash(row):
+            return sum(version[0] == row[key] or version[1] == row[name] for version in versions) != 1 and "LOOKUP"
+
+        offer(relation, chosen.values(), key, checked, first=clash)
+
+    def misfit(ship):
+        return [ship[name] is None for name in _CARGO_TERMS] != [ship["shiptype"] == "pass"] * 3 and "SHIP_SUBTYPE"
+
+    def incomplete(act):
+        return None in (act["decommissiondate"], act["reasonid"]) and "NOT_NULL"
+
+    def busy(post):
+        held = [other for other in loaded["shipincruise"].values() if other["captainid"] == post["captainid"]]
+        wanted, *others = (loaded["cruise"][row["cruiseid"],] for row in [post, *held])
+        clashes = (other["depdate"] <= wanted["ardate"] and wanted["depdate"] <= other["ardate"] for other in others)
+        return any(clashes) and "CAPTAIN_BUSY"
+
+    ships, manifests = tables["ship"], tables["shipmanifest"]
+    cabins = [cabin | {"shipid": ship["shipid"]} for ship in ships for cabin in ship["cabins"]]
+    acts = [ship for ship in ships if ship["actid"] is not None]
+    lines = [row | line | {"place": place} for row in manifests for place, line in enumerate(row["cargolines"], 1)]
+    ship, cruise, cargo_type = ("ship", "shipid"), ("cruise", "cruiseid"), ("cargotype", "typeid")
+    ends = [("client", "clientid"), ("portincruise", "fromport"), ("portincruise", "toport")]
+
+    offer_lookup("country", tables["seaport"], "countrycode", "countryname")
+    offer_lookup("cargotype", tables["cargo"], "typeid", "typename", "costcoef")
+    offer_lookup("cabintype", cabins, "typeid", "typename", "seats fare")
+    offer_lookup("decommissionreason", ships, "reasonid", "reasonname")
+    port_checks = "latitude longitude staycost unloadcost"
+    offer("port", tables["seaport"], "portid", port_checks, [("country", "countrycode")], "seaport")
+    offer("cruise", tables["cruise"], "cruiseid", "ardate distance warships")
+    offer("captain", tables["captain"], "captainid", "passeries pasnumber seniority", table="captain")
+    offer("client", tables["shipclient"], "clientid", "passeries pasnumber", table="shipclient")
+    offer("cargo", tables["cargo"], "cargoid", parents=[cargo_type])
+    ship_checks = "shiptype status shiprank servcost tonnage transpcost"
+    offer("ship", ships, "shipid", ship_checks, [cargo_type], "ship", last=misfit)
+    offer("cabin", cabins, "shipid cabinid", "cabinid", [ship, ("cabintype", "typeid")])
+    offer("actofdecommission", acts, "shipid", parents=[ship, ("decommissionreason", "reasonid")], first=incomplete)
+    offer("portincruise", tables["portincruise"], "numberincruise", parents=[cruise, ("port", "portid")])
+    crew = [cruise, ship, ("captain", "captainid")]
+    offer("shipincruise", tables["shipincruise"], "cruiseid shipid", parents=crew, last=busy)
+    offer("ticket", tables["ticket"], "ticketid", "ticketcost", [*ends, ("cabin", "shipid cabinid")])
+    offer("shipmanifest", manifests, "manifestid", "totalcost", [*ends, ship])
+    line_parents = [("shipmanifest", "manifestid"), ("cargo", "cargoid")]
+    offer("shipmanifestrow", lines, "manifestid place", "weight", line_parents)
+    return loaded, refused
+
+
+def _values(row: dict, columns: str) -> tuple:
+    return tuple(row[column] for column in columns.split())
+
+
+def _allowed(name: str, row: dict) -> bool:
+    if name in ("cabinid", "fare", "weight", "seats"):
+        return row[name] > 0 and (name != "seats" or row[name] <= 4)
+    return row[name] >= 0 if name == "costcoef" else _in_range(name, row)

@@ -1,5 +1,6 @@
 """Comparing results as bags of rows."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import redirect_stdout
@@ -38,6 +39,12 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """No join that compares all pairs or cannot be split, and no Python function called row by row."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.findall("CartesianProduct|NestedLoopJoin|ExistenceJoin|BatchEvalPython", plan), plan
+
+
 def _frozen(value):
     if isinstance(value, dict):
         value = list(value.values())

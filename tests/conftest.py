@@ -2,10 +2,12 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quayline import build_session
 from quayline.catalog import jobs
 from quayline.operators import components, graphs, ordered
+from tests.compare import assert_scalable
 from tests.snapshots import Storm, write_snapshot
 
 
@@ -20,15 +22,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample():
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample snapshots", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample(samples):
     """The smallest of the sample snapshots."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(samples, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def larger_sample():
+def larger_sample(samples):
     """A sample with enough history to measure the accuracy of estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -65,6 +74,20 @@ def start_jobs(spark, request):
         yield lambda folder: {name: pool.submit(run, name, folder) for name in names}
 
 
+@pytest.fixture(scope="session", autouse=True)
+def only_scalable_writes():
+    """Checks the plan of every table that any test writes, intermediate ones included."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *args, **options):
+        assert_scalable(writer._df)
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
 @pytest.fixture
 def small_tasks(monkeypatch):
     """Makes test-sized input too large for one task, so that the paths for hot groups and big graphs run."""

@@ -44,6 +44,11 @@ def lines(*pairs: tuple) -> list[dict]:
     return records("cargoid weight", *pairs)
 
 
+def feed(table: str, columns: str, *changes: tuple) -> list[dict]:
+    rows = records(columns, *changes, tablename=table, sent_at=SENT_AT)
+    return [row | {"change_seq": seq, "payload": json.dumps(row.get("payload"))} for seq, row in enumerate(rows)]
+
+
 def harbour() -> Rows:
     """A carrier small enough to work out by hand: cargo ship 1, passenger ship 2 and six retired ships."""
     person = {"passeries": 1234, "lname": "Last", "fname": "First", "patr": ""}
@@ -112,6 +117,7 @@ def harbour() -> Rows:
         ),
         "booking_request": [],
         "row_change": [],
+        "post_release": [],
     }
 
 
@@ -162,8 +168,18 @@ class Storm:
         }
         for table, key in (("ticket", "ticketid"), ("shipmanifest", "manifestid")):
             tables[table] += [tables[table][place % 4] | {key: 500 + place} for place in range(6)]
+        tables["post_release"] = self.releases(tables["row_change"])
         return tables
 
+    def releases(self, changes: list[dict]) -> list[dict]:
+        """Numbered and timed on or next to some of the changes."""
+        rows = {}
+        for change in self.random.sample(changes, 80):
+            cruiseid, shipid = self.often(self.any(*self.posts), (None, 1), (99, None))
+            number, delay = change["change_seq"] + self.any(0, 0, 1), timedelta(minutes=self.any(-30, 0, 0, 45))
+            rows[number] = (number, change["sent_at"] + delay, cruiseid, shipid)
+        return records("change_seq sent_at cruiseid shipid", *rows.values(), *list(rows.values())[:8])
+
     def often(self, usual, *odd, rate: float = 0.1):
         return self.random.choice(odd) if self.random.random() < rate else usual
 

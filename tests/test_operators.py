@@ -1,20 +1,22 @@
 """The building blocks, on the inputs that would break a simpler design."""
 
 import random
+import re
 from itertools import pairwise, product
 
 import pytest
 from pyspark.errors import PySparkException
 
-from quayline import Tables, reports
+from quayline import Tables, quality, reports
 from quayline.operators import ordered
 from quayline.operators.components import connected_components
 from quayline.operators.folding import Rule
 from quayline.operators.ordered import decide_in_order
 from quayline.operators.relational import lookup, summarize
-from quayline.operators.routes import RouteIndex, per_leg
+from quayline.operators.routes import RouteIndex, StandingIndex, per_leg, per_span, with_spans
 from quayline.operators.running import max_before, previous, sum_before
 from quayline.operators.tasks import runs_on_executors
+from quayline.quality import stored as stored_checks
 from tests.compare import assert_same_rows, physical_plan
 
 # Ids on both sides of every block boundary, out to the ends of the 64-bit range.
@@ -56,7 +58,9 @@ def test_running_aggregates_cross_every_block_boundary(spark):
 def test_routes_cover_exactly_the_calls_between_their_ends(spark, ids):
     calls, ends = ids[1::2], list(product([None, *ids], repeat=2))
     routes = spark.createDataFrame(ends, "fromport long, toport long")
-    index = RouteIndex(spark.createDataFrame([(call,) for call in calls], "numberincruise long"), routes)
+    stored = spark.createDataFrame([(call,) for call in calls], "numberincruise long")
+    index = RouteIndex(stored, routes)
+    assert_same_rows(StandingIndex(stored).covering(routes).locate(routes), index.locate(routes))
     legs = {(a, b): [call for call in calls if None not in (a, b) and a <= call < b] for a, b in ends}
     assert_same_rows(
         index.locate(routes).select("fromport", "toport", "legs", "ends_known"),
@@ -68,6 +72,20 @@ def test_routes_cover_exactly_the_calls_between_their_ends(spark, ids):
     )
 
 
+def test_spans_tile_a_route_exactly_and_are_few(spark):
+    shapes = list(product([0, 1, 15, 16, 17, 255, 256, 300], [0, 1, 15, 16, 17, 31, 256, 500, 4100]))
+    routes = spark.createDataFrame(shapes, "first_stop long, legs long")
+    covered = per_span(routes).join(with_spans(spark.range(4500), "id", 4100), "span")
+    assert_same_rows(covered.drop("span"), per_leg(routes))
+    huge = spark.sql("SELECT 12345L AS first_stop, 987654321012L AS legs")
+    assert per_span(huge).count() < 300
+
+
+def test_a_route_longer_than_one_list(spark):
+    legs = per_leg(spark.sql("SELECT 5L AS first_stop, 200000L AS legs"))
+    assert tuple(legs.selectExpr("count(*)", "count(DISTINCT stop)", "max(stop)").first()) == (200000, 200000, 200004)
+
+
 def test_a_route_that_the_index_does_not_know_is_an_error(spark):
     index = RouteIndex(spark.range(3).toDF("numberincruise"))
     with pytest.raises(PySparkException, match="not among those the index was built for"):
@@ -116,6 +134,18 @@ def test_filters_and_columns_reach_the_scans(spark, sample):
     assert "cargolines:array<struct<weight:decimal(9,3)>>" in physical_plan(reports.country_flows(spark, sample))
 
 
+def test_revenue_is_summed_for_recent_cruises_only(spark, sample):
+    plan = reports.cruise_revenue(spark, sample)._jdf.queryExecution().optimizedPlan().toString()
+    below_the_sum = plan.partition("sum(passenger_revenue")[2]
+    assert "Join LeftSemi" in below_the_sum and ">= scalar-subquery" in below_the_sum
+
+
+def test_foreign_keys_take_two_scans_of_each_booking_table(spark, sample, monkeypatch):
+    monkeypatch.setattr(stored_checks, "materialize", lambda rows: rows)
+    scans = re.findall(r"Location: .*/(\w+)\.parquet", physical_plan(quality.check_foreign_keys(spark, sample)))
+    assert (scans.count("ticket"), scans.count("shipmanifest")) == (2, 2)
+
+
 def test_tables_explain_what_is_missing(spark):
     with pytest.raises(ValueError, match="unknown tables: boats"):
         Tables(spark, boats=spark.range(1))

@@ -8,6 +8,7 @@ from quayline.operators.relational import REMOVED
 from quayline.operators.scratch import fresh_folder, materialize, scratch_scope
 from quayline.sinks import output
 from quayline.sinks.output import Changes
+from quayline.sinks.publishing import publish
 from tests.compare import assert_same_rows
 
 
@@ -34,12 +35,26 @@ def test_changes_add_up_across_compaction(spark, tmp_path, monkeypatch):
     out, table = OutputFolder(spark, tmp_path), {0: -1, 1: -1, 2: -1}
     out.commit(prices=spark.range(3).selectExpr("id", "-1 AS price"))
     for step, (key, removed) in enumerate([(0, False), (1, True), (7, False), (1, False), (1, False), (7, True)]):
-        change = spark.sql(f"SELECT {key}L AS id, {step} AS price, {removed} AS {REMOVED}")
+        change = spark.range(key, key + 1).selectExpr("id", f"{step} AS price", f"{removed} AS {REMOVED}")
         out.commit(prices=Changes(change, key=["id"]), log=Changes(change.select("price")))
         table = {other: price for other, price in table.items() if other != key} | ({} if removed else {key: step})
         assert_same_rows(OutputFolder(spark, tmp_path).read("prices"), table.items())
     assert_same_rows(out.read("log"), [(step,) for step in range(6)])
-    assert out.superseded() == out.commits()[:4]
+    assert len(list(tmp_path.glob("*/prices.parquet"))) == 3
+    assert len(list(tmp_path.glob("*/log.added.parquet"))) == 6
+    assert out.superseded() == out.commits()[:1]
+
+
+def test_an_equal_rerun_writes_no_data_and_plain_spark_finds_the_tables(spark, tmp_path):
+    def run(rows):
+        publish(spark, tmp_path, first=spark.range(2), second=spark.createDataFrame(rows, "a int, b int"))
+        current = spark.read.text(f"{tmp_path}/CURRENT").first()[0]
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{current}/second.parquet"), rows)
+        return set(tmp_path.rglob("*"))
+
+    files = run([(1, None), (2, 2)])
+    assert run([(2, 2), (1, None)]) == files
+    assert run([(2, 2), (None, 1)]) > files
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_only_it_is_cleared(spark, tmp_path):
