@@ -57,10 +57,14 @@ def mix_documents(
     length_bias: float = 0.5,
     seed: int = 0,
 ) -> DataFrame:
-    """The mix itself: every row of `docs`, unchanged, as many times as `plan_mix` takes it."""
+    """The mix itself: every row of `docs`, unchanged, as many times as `plan_mix` takes it.
+
+    Each partition comes in a random order, so that packing does not put a document's copies side by side.
+    """
     taken = _plan(docs, weights, share, max_repeats, length_bias, seed).where("copies > 0").select("identity", "copies")
     rows = docs.select(F.expr(_IDENTITY).alias("identity"), F.struct("*").alias("row")).join(taken, "identity")
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return copies.sortWithinPartitions(F.xxhash64(F.lit(seed), "copy", "identity")).select("row.*")
 
 
 def _plan(docs: DataFrame, weights: Weights, share: float, max_repeats: int, bias: float, seed: int) -> DataFrame:
