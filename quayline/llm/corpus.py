@@ -1,17 +1,18 @@
 """DataFrame steps that the corpus operators share. Documents have at least `doc_id` and `text`."""
 
+import math
 from collections.abc import Callable
+from contextlib import ExitStack
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.operators.scratch import materialize
+from quayline.operators.scratch import materialize, scratch_scope
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<folder>/<name>.parquet`."""
@@ -23,18 +24,34 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, codec: str = "snappy") -> DataFrame:
     """Write `rows` to the shared checkpoint folder, read them back, and free the shuffles that made them.
 
     Spark would keep those files until its next garbage collection, and each can be as large as the corpus.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    meanwhile = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.parquet.compression.codec": codec,
+    }
+    with ExitStack() as restore:
+        for name, value in meanwhile.items():
+            restore.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Settle the result of `build`, and remove the tables that it settled on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(settle, build())
+
+
+def parts_needed(docs: DataFrame, part_bytes: int) -> int:
+    """Into how many parts of about `part_bytes` the texts divide; at least one for each core."""
+    size = docs.selectExpr("coalesce(sum(coalesce(octet_length(text), 0) + 16), 0)").first()[0]
+    return max(math.ceil(size / part_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.llm.arrays import Ragged, Words, bounds_of, differs_from_previous, slices, utf8
-from quayline.llm.corpus import settle
+from quayline.llm.corpus import parts_needed, settle
 from quayline.llm.ppm import MAX_ORDER, code_lengths, grams_of
 from quayline.operators.relational import summarize
 
@@ -46,8 +46,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 4) -> DataFr
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), held_out)
-    size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
-    n_blocks = max(math.ceil(size / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    n_blocks = parts_needed(rows, BLOCK_BYTES)
     blocks = rows.selectExpr("*", f"int(pmod(xxhash64(doc_id, text), {n_blocks})) AS block").groupBy("block")
 
     tallies = settle(blocks.applyInArrow(lambda block: _tally(block, order), "block int, key bigint, n int"))

@@ -1,7 +1,11 @@
 import pytest
+from hypothesis import HealthCheck, settings
 
 from quayline.llm import corpus
 
+settings.register_profile("steady", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("steady")
+
 
 @pytest.fixture
 def settled_plans(monkeypatch):

@@ -27,7 +27,7 @@ def test_hostile_turns_read_back_exactly(spark, template):
     def noise(most):
         return "".join(draw.choices(parts, k=draw.randint(0, most)))
 
-    rows = [(conv, turn, draw.choice(["user", "assistant", noise(3)]), noise(7)) for conv in range(300) for turn in (0, 1, 2)]
+    rows = [(*divmod(row, 3), draw.choice(["user", "assistant", noise(3)]), noise(7)) for row in range(900)]
     result = read_back(spark.createDataFrame(draw.sample(rows, len(rows)), SCHEMA), template)
     for conv in range(300):
         turns = [{"role": role, "text": text} for _, _, role, text in rows[3 * conv : 3 * conv + 3]]
@@ -53,8 +53,9 @@ def test_parser_marks_what_breaks_the_grammar(spark):
 
 def test_odd_rows(spark):
     long = "</turn> é" * 50_000
-    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
-    turns = spark.createDataFrame([*rows, (None, 0, "assistant", long)], SCHEMA).selectExpr("*", "1 head", "2 formatted")
+    rows = [(1, None, "user", "last"), (1, 0, None, None), (None, 0, "assistant", long)]
+    tied = [(1, 1, "user", text) for text in "baa"]
+    turns = spark.createDataFrame(rows + tied, SCHEMA).selectExpr("*", "1 AS head", "2 AS formatted")
     result = read_back(turns)
     assert result[1]["formatted"] == "### : </turn>" + "".join(f"### user: {t}</turn>" for t in ("a", "a", "b", "last"))
     assert (result[1]["learned"], result[None]["learned"]) == ("", long)

@@ -49,7 +49,7 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, percent, slice_weig
 def test_members_that_no_leader_connects_are_linked_to_each_other(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SLICE_WEIGHT", 9000)
     rows = families()
-    stars = spark.createDataFrame([(-999, doc_id) for doc_id, text in rows[:120] if text], "leader bigint, doc_id bigint")
+    stars = spark.createDataFrame([(-999, doc_id) for doc_id, text in rows[:120] if text], "leader long, doc_id long")
     hasher = MinHasher(3, 0.85)
     sets = hasher.sets(pa.array([text for _, text in rows]))
     sketches = odd_sketches(hasher.sample(sets)).view(np.int64).tolist()

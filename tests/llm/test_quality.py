@@ -68,6 +68,6 @@ def test_without_usable_labels_every_score_is_a_half(spark):
 
 def test_learns_from_odd_rows(spark):
     docs = frame(spark, odd_rows())
-    labels = spark.createDataFrame([(9001, 0), (9005, 0), (9004, 1), (9006, 1), (9006, 1)], "doc_id bigint, quality int")
+    labels = spark.createDataFrame([(9001, 0), (9005, 0), (9004, 1), (9006, 1), (9006, 1)], "doc_id long, quality int")
     scores = by_id(score_quality(docs, fit_quality_model(docs, labels, sample_chunks=4)))
     assert [scores[doc_id]["predicted"] for doc_id in (9001, 9005, 9004, 9006)] == [0, 0, 1, 1]

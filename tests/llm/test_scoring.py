@@ -52,9 +52,9 @@ def test_both_models_equal_their_textbook_versions(spark, monkeypatch, order):
     for doc_id, text in rows:
         seen = [counts[token] for token in [*WORD.findall(lower(text)), None]]
         base = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in seen)
-        expected.append((str(doc_id), len(seen), sum(map(bool, seen)), counts.total(), base, model.score(text)))
+        expected.append((doc_id or 0, len(seen), sum(map(bool, seen)), counts.total(), base, model.score(text)))
     columns = "n_tokens", "n_known", "train_tokens", "base_score", "score"
-    actual = sorted((str(row["doc_id"]), *(row[name] for name in columns)) for row in result)
+    actual = sorted((row["doc_id"] or 0, *(row[name] for name in columns)) for row in result)
     assert actual == [pytest.approx(row, rel=1e-9) for row in sorted(expected)]
 
 
