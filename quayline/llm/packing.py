@@ -5,6 +5,7 @@ the partition totals turns these into offsets within the whole corpus, and the s
 every multiple of the sequence length. No text or token is shuffled, and only the last sequence is short.
 """
 
+import os
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -21,9 +22,6 @@ from quayline.llm.tokens import ID_TYPE, Encoder
 
 _TOKENIZED = "doc_id bigint, part int, local_offset bigint, doc_tokens bigint, ids binary"
 
-# Large enough that most words of a slice repeat within it.
-_SLICE_BYTES = 2 << 20
-
 
 def pack(docs: DataFrame, tokenizer_file: str, sequence_length: int = 1024, end_id: int = 0) -> DataFrame:
     """One boundary record per piece of a document that lies in one sequence.
@@ -37,9 +35,9 @@ def pack(docs: DataFrame, tokenizer_file: str, sequence_length: int = 1024, end_
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    tokenizer = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     # Once written, the local offsets hold even if a lost task would have met its rows in another order.
-    tokenized = settle(texts_of(docs).mapInArrow(partial(_tokenize, definition, end_id), _TOKENIZED))
+    tokenized = settle(texts_of(docs).mapInArrow(partial(_tokenize, tokenizer, end_id), _TOKENIZED), codec="zstd")
 
     # One row per partition, whatever the number of documents.
     totals = tokenized.groupBy("part").agg(F.sum("doc_tokens").alias("total")).toArrow().sort_by("part")
@@ -75,11 +73,15 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: i
     return gathered.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-def _tokenize(definition: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder, offset = None, 0
-    for rows in (rows for batch in batches for rows in slices(batch, "text", size=_SLICE_BYTES)):
-        encoder = encoder or Encoder(definition.value)
-        encoded = encoder.encode(utf8(rows["text"]))
+def _tokenize(tokenizer: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Spark runs a task per core already, so the tokenizer's own threads would only get in each other's way.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    # A Python worker keeps a broadcast value from task to task, and with it the words that its encoder knows.
+    shared, offset = tokenizer.value, 0
+    for rows in (rows for batch in batches for rows in slices(batch, "text")):
+        if "encoder" not in shared:
+            shared["encoder"] = Encoder(shared["definition"])
+        encoded = shared["encoder"].encode(utf8(rows["text"]))
         ids, bounds = np.insert(encoded.values, encoded.bounds[1:], end_id), bounds_of(encoded.sizes + 1)
         buffers = [None, pa.py_buffer(bounds * ID_TYPE.itemsize), pa.py_buffer(ids)]
         yield pa.record_batch(

@@ -1,18 +1,23 @@
 """Tokenizing many texts inside a task, with each distinct word going through the tokenizer once."""
 
 import json
+from array import array
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from quayline.llm.arrays import Ragged, bounds_of, utf8
+from quayline.llm.arrays import Ragged, bounds_of, hash_ranges, ranges, utf8
 
 ID_TYPE = np.dtype("<u4")
 
-# About 100 MB.
-_REMEMBERED_SEGMENTS = 500_000
-_LONGEST_REMEMBERED = 64
+# Together 84 MB, enough for some two million different words.
+SLOTS = 1 << 22
+REMEMBERED_IDS = 1 << 23
+
+_WORDS_PER_CALL = 32
 
 
 def _byte_class(members: bytes | range) -> np.ndarray:
@@ -43,48 +48,74 @@ def _segment_bounds(texts: Ragged) -> np.ndarray:
 
 
 def _splits_at_segments(definition: dict) -> bool:
-    """Whether this tokenizer encodes a text as the concatenation of its segments."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    """Whether this tokenizer encodes a text as its segments one after another, with a character per byte."""
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     framed = utf8(pa.array([f"a{token['content']}a" for token in added], pa.string()))
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition["normalizer"]
+        and not (splitter["add_prefix_space"] or definition["normalizer"])
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix") or model.get("dropout"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and all(token["content"].isascii() for token in added)
         and len(_segment_bounds(framed)) == len(framed.bounds)
     )
 
 
 class Encoder:
-    """Gives exactly the ids of a `tokenizers` definition, without added special tokens, truncation or padding."""
+    """Gives the ids of a `tokenizers` definition, without added special tokens, truncation or padding.
+
+    Segments are remembered by a 64-bit hash, each in the one slot that its hash points to.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._segmented = _splits_at_segments(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        self._hashes, self._starts, self._sizes = (np.zeros(SLOTS, kind) for kind in (np.uint64, np.int32, np.uint8))
+        self._ids, self._used = np.zeros(REMEMBERED_IDS, ID_TYPE), 0
 
     def encode(self, texts: Ragged) -> Ragged:
         """The token ids of each UTF-8 text."""
-        cuts = _segment_bounds(texts) if self._segmented else np.unique(texts.bounds)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.values)]
-        segments = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = self._encode_distinct(segments.dictionary.to_pylist()).take(segments.indices.to_numpy())
-        return Ragged(encoded.values, encoded.bounds[np.searchsorted(cuts, texts.bounds)])
-
-    def _encode_distinct(self, segments: list[str]) -> Ragged:
-        if len(self._known) > _REMEMBERED_SEGMENTS:
-            self._known.clear()
-        encoded = list(map(self._known.get, segments))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), 1024):
-            places = missing[start : start + 1024]
-            found = self._tokenizer.encode_batch_fast([segments[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, found):
-                encoded[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(segments[place]) <= _LONGEST_REMEMBERED:
-                    self._known[segments[place]] = encoded[place]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        return Ragged(np.frombuffer(b"".join(encoded), ID_TYPE), bounds_of(sizes))
+        if not self._segmented:
+            return self._encode_each(texts)
+        segments = Ragged(texts.values, _segment_bounds(texts))
+        hashes = hash_ranges(texts.values, segments.bounds[:-1], segments.bounds[1:])
+        slots = (hashes % len(self._hashes)).view(np.int64)
+        if self._used + len(texts.values) > len(self._ids):
+            self._hashes[:], self._used = 0, 0
+            self._ids = np.zeros(max(REMEMBERED_IDS, len(texts.values)), ID_TYPE)
+        starts, sizes = self._starts[slots].astype(np.int64), self._sizes[slots].astype(np.int64)
+
+        unknown = np.flatnonzero(self._hashes[slots] != hashes)
+        _, firsts, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        learnt = self._encode_segments(segments.take(unknown[firsts]))
+        starts[unknown], sizes[unknown] = self._used + learnt.bounds[which], learnt.sizes[which]
+        self._ids[self._used : self._used + len(learnt.values)] = learnt.values
+        self._used += len(learnt.values)
+
+        kept = unknown[firsts][learnt.sizes < 256]
+        free, once = np.unique(slots[kept], return_index=True)
+        self._hashes[free], self._starts[free], self._sizes[free] = (own[kept[once]] for own in (hashes, starts, sizes))
+        bounds = bounds_of(sizes)[np.searchsorted(segments.bounds, texts.bounds)]
+        return Ragged(self._ids[ranges(starts, sizes)], bounds)
+
+    def _encode_segments(self, segments: Ragged) -> Ragged:
+        """Words that a space leads go to the tokenizer in rows, and are told apart again by their lengths."""
+        data, starts = segments.values, segments.bounds[:-1]
+        leads = (data[starts] == 0x20) & (segments.sizes > 1) & _STARTS_VISIBLE[data.take(starts + 1, mode="clip")]
+        leads[::_WORDS_PER_CALL] = False
+        ids = self._encode_each(Ragged(data, np.append(starts[~leads], len(data)))).values
+        return Ragged(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), segments.bounds))
+
+    def _encode_each(self, texts: Ragged) -> Ragged:
+        content, ids, bounds = texts.values.tobytes(), array("I"), [0]
+        for start, end in pairwise(texts.bounds.tolist()):
+            [encoding] = self._tokenizer.encode_batch_fast([content[start:end].decode()], add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            bounds.append(len(ids))
+        return Ragged(np.array(ids, ID_TYPE), np.array(bounds))

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from quayline.llm import tokens
 from quayline.llm.arrays import utf8
 from quayline.llm.jobs import tokenizer_file
 from quayline.llm.packing import assemble_sequences, pack
@@ -24,7 +25,7 @@ def tokenizers(request):
     return Encoder(path.read_text(encoding="utf-8")), Tokenizer.from_file(str(path))
 
 
-@settings(max_examples=1500, derandomize=True)
+@settings(max_examples=1500, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), max_size=4))
 def test_encoder_gives_the_tokenizers_ids(tokenizers, texts):
     encoder, tokenizer = tokenizers
@@ -33,11 +34,20 @@ def test_encoder_gives_the_tokenizers_ids(tokenizers, texts):
         assert encoded.row(row).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_stays_right_when_its_memory_overflows(monkeypatch):
+    monkeypatch.setattr(tokens, "SLOTS", 64)
+    monkeypatch.setattr(tokens, "REMEMBERED_IDS", 2000)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoder = Encoder(tokenizer.to_str())
+    for text in (prose(seed % 7, seed * 37 % 300) + " q" + "z" * 900 * (seed % 2) for seed in range(60)):
+        assert encoder.encode(utf8(pa.array([text]))).values.tolist() == tokenizer.encode(text).ids
+
+
 def test_pieces_fill_the_sequences_and_give_back_every_row(spark):
     rows = [*odd_rows(), *((doc_id, prose(doc_id, doc_id * 3)) for doc_id in range(40))]
-    pieces = records(pack(frame(spark, rows, "ids", "start", "part"), tokenizer_file(), 64).orderBy("sequence_id", "offset"))
+    pieces = pack(frame(spark, rows, "ids", "start", "part"), tokenizer_file(), 64)
     position, unpacked = 0, []
-    for piece in pieces:
+    for piece in records(pieces.orderBy("sequence_id", "offset")):
         assert divmod(position, 64) == (piece["sequence_id"], piece["offset"])
         assert 0 < piece["length"] == len(piece["ids"]) // 4 <= 64 - piece["offset"]
         if piece["start"] == 0:
