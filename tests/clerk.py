@@ -316,7 +316,7 @@ def bulk_load(tables: Rows) -> tuple[dict[str, dict], list[tuple]]:
             faults = {
                 "TOO_LONG": any(len(row[name]) > limit for name, limit in limits.items()),
                 "CHECK": any(row[name] is not None and not _allowed(name, row) for name in checked.split()),
-                "DUPLICATE_KEY": any(all(row[n] == other[n] for n in names) for names in unique for other in own.values()),
+                "DUPLICATE_KEY": any(all(row[n] == old[n] for n in names) for names in unique for old in own.values()),
                 "FOREIGN_KEY": any(None not in values and values not in known for known, values in named),
             }
             if reason := first(row) or next(filter(faults.get, faults), None) or last(row):

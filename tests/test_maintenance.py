@@ -70,7 +70,7 @@ def test_lookup_clashes_by_hand(spark, snapshot):
         "cargo": records("typeid typename costcoef", *items),
         "ship": records("reasonid reasonname", (1, ""), (1, None), (None, "age"), cabins=[]),
     }
-    types = [(1, "bulk", 3, 2, 1, True), (2, "oil", 1, 1, 2, True), (3, "oil", 1, 1, 2, True), (4, "Oil", 1, 1, 1, False)]
+    types = [(1, "bulk", 3, 2, 1, True), *((key, "oil", 1, 1, 2, True) for key in (2, 3)), (4, "Oil", 1, 1, 1, False)]
     assert_same_rows(
         quality.check_lookup_tables(spark, snapshot(tables)),
         [*(("cargotype", *row) for row in types), ("decommissionreason", 1, "", 1, 1, 1, False)],

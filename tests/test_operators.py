@@ -15,6 +15,7 @@ from quayline.operators.ordered import decide_in_order
 from quayline.operators.relational import lookup, summarize
 from quayline.operators.routes import RouteIndex, StandingIndex, per_leg, per_span, with_spans
 from quayline.operators.running import max_before, previous, sum_before
+from quayline.operators.scratch import materialize
 from quayline.operators.tasks import runs_on_executors
 from quayline.quality import stored as stored_checks
 from tests.compare import assert_same_rows, physical_plan
@@ -141,8 +142,10 @@ def test_revenue_is_summed_for_recent_cruises_only(spark, sample):
 
 
 def test_foreign_keys_take_two_scans_of_each_booking_table(spark, sample, monkeypatch):
-    monkeypatch.setattr(stored_checks, "materialize", lambda rows: rows)
-    scans = re.findall(r"Location: .*/(\w+)\.parquet", physical_plan(quality.check_foreign_keys(spark, sample)))
+    steps = []
+    monkeypatch.setattr(stored_checks, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    steps.append(quality.check_foreign_keys(spark, sample))
+    scans = re.findall(r"Location: .*/(\w+)\.parquet", "".join(map(physical_plan, steps)))
     assert (scans.count("ticket"), scans.count("shipmanifest")) == (2, 2)
 
 
