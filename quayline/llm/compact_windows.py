@@ -29,11 +29,7 @@ def cartesian_nodes(hashes: Ragged, width: int) -> Nodes:
     """The nodes that span at least `width` tokens. Hashes compare by their upper half; the leftmost wins a tie."""
     keys = hashes.values & ~_POSITION | np.arange(len(hashes.values), dtype=np.uint64)
     # A node is that wide exactly if it is the minimum of some `width` consecutive tokens.
-    lowest, covered = keys, 1
-    while covered < width:
-        step = min(covered, width - covered)
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    lowest = lowest[ranges(hashes.bounds[:-1], np.maximum(hashes.sizes - width + 1, 0))]
+    lowest = sliding_minima(Ragged(keys, hashes.bounds), width)
     lowest = lowest[differs_from_previous(lowest)]
     centres = (lowest & _POSITION).astype(np.int64)
 
@@ -45,6 +41,15 @@ def cartesian_nodes(hashes: Ragged, width: int) -> Nodes:
     return Nodes(text, np.maximum(before + 1, first) - first, centres - first, np.minimum(after, end) - 1 - first)
 
 
+def sliding_minima(rows: Ragged, width: int) -> np.ndarray:
+    """The minimum of every `width` consecutive values within a row, in order."""
+    lowest, covered = rows.values, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    return lowest[ranges(rows.bounds[:-1], np.maximum(rows.sizes - width + 1, 0))]
+
+
 def _next_lower(keys: np.ndarray) -> np.ndarray:
     """For each key, the index of the first lower one to its right, or the number of keys."""
     minima = [np.append(keys, np.uint64(0))]

@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.llm.arrays import Ragged, Words, differs_from_previous, mix, seeds, slices, utf8
-from quayline.llm.compact_windows import cartesian_nodes, similar_stretches
-from quayline.llm.corpus import attach, bind, one_row_per_id, settle, texts_of
+from quayline.llm.compact_windows import cartesian_nodes, similar_stretches, sliding_minima
+from quayline.llm.corpus import attach, bind, distil, one_row_per_id, settle, texts_of
+from quayline.llm.window_links import WINDOW, link_windows
 from quayline.operators.relational import lookup, summarize
 
-_WINDOWS = "signature bigint, doc_id bigint, start int, stop int, end int"
-_RUNS = "run bigint, doc_id bigint, start int, end int"
+_RUNS = "anchor bigint, doc_id bigint, run array<bigint>, start array<int>, end array<int>"
 _PASSAGES = "doc_id bigint, start int, end int, source_id bigint, similarity double"
 
 
@@ -80,12 +80,15 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Every repeat found, overlaps and all: doc_id, start, end, source_id and similarity. Ids must be unique."""
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    windows = texts.mapInArrow(partial(_windows, rule), _WINDOWS)
-    holders = summarize(windows, ["signature"], source="min(struct(doc_id, start, end))", last="max(doc_id)")
-    links = lookup(windows, holders.where("last > source.doc_id"), ["signature"], "inner")
-    candidates = settle(_agreements(settle(links.drop("signature", "last")), rule))
+    candidates = distil(docs.sparkSession, lambda: _agreements(link_windows(texts, partial(_windows, rule)), rule))
+    return distil(docs.sparkSession, lambda: _confirm(texts, candidates, rule))
 
-    involved = settle(texts.join(candidates, "doc_id", "left_semi").selectExpr("doc_id", "binary(text) AS content"))
+
+def _confirm(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
+    """The candidates that hold on the texts, and the exact repeats among what they leave unexplained."""
+    # Candidates grow with the corpus, so they are never broadcast.
+    involved = texts.join(candidates.hint("merge"), "doc_id", "left_semi")
+    involved = settle(involved.selectExpr("doc_id", "binary(text) AS content"))
     excerpts = candidates.join(involved, "doc_id")
     excerpts = settle(excerpts.selectExpr("* EXCEPT (content)", "substr(content, start + 1, end - start) AS text"))
     pairs = excerpts.join(involved.withColumnRenamed("doc_id", "source_id"), "source_id").selectExpr(
@@ -94,10 +97,17 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     verified = settle(pairs.mapInArrow(partial(_verify, rule), _PASSAGES))
 
     recurring = attach(excerpts.where("source_id IS NULL").select("doc_id", "start", "text"), _by_document(verified))
-    runs = settle(recurring.mapInArrow(partial(_unexplained_runs, rule), _RUNS))
-    firsts = summarize(runs, ["run"], source_id="min(doc_id)", last="max(doc_id)").where("last > source_id")
-    exact = lookup(runs, firsts, ["run"], "inner").where("doc_id > source_id")
-    return verified.union(settle(exact.selectExpr("doc_id", "start", "end", "source_id", "1D AS similarity")))
+    # Once its verified copies are out of the way, most of an original no longer shares even its min-hashes.
+    anchored = _shared(settle(recurring.mapInArrow(partial(_unexplained_runs, rule), _RUNS)), "anchor")
+    runs = settle(anchored.selectExpr("doc_id", "inline(arrays_zip(run, start, end))"))
+    exact = _shared(runs, "run").where("doc_id > source_id")
+    return verified.union(exact.selectExpr("doc_id", "start", "end", "source_id", "1D AS similarity"))
+
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` several documents have, with the first of those as `source_id`."""
+    firsts = summarize(rows, [key], source_id="min(doc_id)", last="max(doc_id)").where("last > source_id")
+    return lookup(rows, firsts, [key], "inner")
 
 
 def _agreements(links: DataFrame, rule: PassageRule) -> DataFrame:
@@ -143,28 +153,20 @@ def _by_document(passages: DataFrame) -> DataFrame:
     return summarize(merged, ["doc_id"], passages="sort_array(collect_list(struct(start, end, source_id, similarity)))")
 
 
-def _windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _windows(rule: PassageRule, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
     """Compact windows: the shortest passages that begin in [start, stop) share a min-hash, and reach up to `end`."""
-    for rows in (rows for batch in batches for rows in slices(batch, "text")):
-        words = Words(utf8(rows["text"], lower=True))
-        tokens = words.shingles(rule.shingle_words)
-        for seed in seeds(rule.hashes):
-            hashes = Ragged(mix(tokens.values ^ seed), tokens.bounds)
-            text, left, centre, right = cartesian_nodes(hashes, rule.width)
-            signature = hashes.values[hashes.bounds[text] + centre]
-            first, last = np.maximum(left, centre - rule.width + 1), np.minimum(centre, right - rule.width + 1)
-            # A token that is said over and over gives a chain of nodes, which one window can stand for.
-            opens = differs_from_previous(signature) | differs_from_previous(text)
-            text, first, last = text[opens], first[opens], last[np.roll(opens, -1)]
-            yield pa.record_batch(
-                {
-                    "signature": signature[opens].view(np.int64),
-                    "doc_id": rows["doc_id"].take(text),
-                    "start": words.start(text, first),
-                    "stop": words.start(text, last + 1),
-                    "end": words.end(text, last + rule.min_words - 1),
-                }
-            )
+    words = Words(utf8(rows["text"], lower=True))
+    tokens = words.shingles(rule.shingle_words)
+    for seed in seeds(rule.hashes):
+        hashes = Ragged(mix(tokens.values ^ seed), tokens.bounds)
+        text, left, centre, right = cartesian_nodes(hashes, rule.width)
+        signature = hashes.values[hashes.bounds[text] + centre].view(np.int64)
+        first, last = np.maximum(left, centre - rule.width + 1), np.minimum(centre, right - rule.width + 1)
+        # A token that is said over and over gives a chain of nodes, which one window can stand for.
+        opens = differs_from_previous(signature) | differs_from_previous(text)
+        text, first, last = text[opens], first[opens], last[np.roll(opens, -1)]
+        offsets = words.start(text, first), words.start(text, last + 1), words.end(text, last + rule.min_words - 1)
+        yield np.rec.fromarrays([signature[opens], rows["doc_id"].to_numpy()[text], *offsets], dtype=WINDOW)
 
 
 def _verify(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +194,7 @@ def _verify(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _unexplained_runs(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash and range of every run of `min_words` words that no verified passage holds entirely."""
+    """The hash and range of every run of `min_words` words that no verified passage holds, listed by min-hash."""
     for rows in (rows for batch in batches for rows in slices(batch, "text")):
         words = Words(utf8(rows["text"], lower=True))
         runs = words.shingles(rule.min_words)
@@ -204,5 +206,10 @@ def _unexplained_runs(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> I
         known, known_row = rows["passages"].flatten(), rows["passages"].value_parent_indices().to_numpy() << 32
         known_start, known_end = (np.append(-1, known_row + known.field(name).to_numpy()) for name in ("start", "end"))
         covered_to = known_end[np.searchsorted(known_start, (row << 32) + start, side="right") - 1]
-        found = {"run": runs.values.view(np.int64), "doc_id": rows["doc_id"].take(row), "start": start, "end": end}
-        yield pa.record_batch(found).filter(covered_to < (row << 32) + end)
+        left = np.flatnonzero(covered_to < (row << 32) + end)
+        anchor = sliding_minima(words.shingles(rule.shingle_words), rule.width).view(np.int64)[left]
+        opens = np.flatnonzero(differs_from_previous(anchor) | differs_from_previous(row[left]))
+        bounds = np.append(opens, len(left)).astype(np.int32)
+        found = {"run": runs.values.view(np.int64), "start": start, "end": end}
+        lists = {name: pa.ListArray.from_arrays(bounds, values[left]) for name, values in found.items()}
+        yield pa.record_batch({"anchor": anchor[opens], "doc_id": rows["doc_id"].take(row[left[opens]]), **lists})

@@ -23,8 +23,8 @@ def recursive_tree(values, left, right, width):
 def test_nodes_are_those_of_the_recursive_cartesian_tree(texts, width):
     hashes = np.array([value for text in texts for value in text], np.uint64) << 32
     nodes = cartesian_nodes(Ragged(hashes, bounds_of([len(text) for text in texts])), width)
-    expected = [(row, *node) for row, text in enumerate(texts) for node in recursive_tree(text, 0, len(text) - 1, width)]
-    assert list(zip(*nodes)) == expected
+    trees = [recursive_tree(text, 0, len(text) - 1, width) for text in texts]
+    assert list(zip(*nodes)) == [(row, *node) for row, tree in enumerate(trees) for node in tree]
 
 
 def test_exact_and_near_repeats_go_and_the_rest_stays(spark):
@@ -42,7 +42,8 @@ def test_exact_and_near_repeats_go_and_the_rest_stays(spark):
         passage, [found] = " ".join(middles[doc_id]), result[doc_id]["passages"]
         assert rows[doc_id].encode()[found["start"] : found["end"]].decode() == passage
         assert (found["source_id"], found["similarity"] == 1) == (1, doc_id != 3)
-        assert (result[doc_id]["text"], result[doc_id]["removed_chars"]) == (rows[doc_id].replace(passage, ""), len(passage))
+        assert result[doc_id]["text"] == rows[doc_id].replace(passage, "")
+        assert result[doc_id]["removed_chars"] == len(passage)
 
 
 def test_a_repeat_is_found_although_all_its_shingles_appeared_elsewhere_first(spark):
@@ -53,6 +54,14 @@ def test_a_repeat_is_found_although_all_its_shingles_appeared_elsewhere_first(sp
     assert (result[100]["removed_chars"], result[101]["text"]) == (0, "before  after")
 
 
+def test_a_passage_in_every_document_stays_only_in_the_first(spark):
+    rows = [(doc_id, f"in{doc_id} {prose('everywhere', 60)} out{doc_id}") for doc_id in range(-5, 600)]
+    result = by_id(remove_repeated_passages(frame(spark, rows)))
+    assert result.pop(-5)["passages"] == []
+    assert all(row["text"] == f"in{doc_id}  out{doc_id}" for doc_id, row in result.items())
+    assert {passage["source_id"] for row in result.values() for passage in row["passages"]} == {-5}
+
+
 def test_exact_repeats_equal_brute_force(spark):
     draw = random.Random(2)
     blocks = [[f"{block}.{at}" for at in range(draw.randint(3, 9))] for block in range(25)]
