@@ -4,20 +4,21 @@ A fingerprint is an invertible Bloom lookup table of a text's distinct paragraph
 a line without the white space around it. One of more than 256 bytes is hashed sentence by sentence, so
 that a small edit to a text without line breaks still leaves most of it recognized.
 
-These are column functions: they read nothing but their arguments and need no shuffle. A null text is
-empty, equal texts have equal fingerprints, and the order and repetition of paragraphs play no part.
+Nothing here needs a shuffle. A null text is empty, equal texts have equal fingerprints, and the order
+and repetition of paragraphs play no part.
 """
 
 import base64
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quayline.llm import iblt
-from quayline.llm.arrays import Ragged, Words, hash_ranges, slices, utf8
+from quayline.llm.arrays import SLICE_BYTES, Ragged, Words, hash_ranges, slices, utf8
+from quayline.llm.iblt import CELLS_PER_KEY, Differences, reconcile, sketch, subtract
 
 CELLS = 24
 
@@ -32,16 +33,11 @@ def paragraph_digests(text: Column) -> Column:
 
 def fingerprint(text: Column, cells: int = CELLS) -> Column:
     """A text's table of `cells` cells, a multiple of 3, in base 64: 32 characters per cell."""
-
-    def encode(texts: pa.Array) -> pa.Array:
-        tables = iblt.sketch(_digests(texts), cells).swapaxes(0, 1).astype("<u8")
-        return pa.array([base64.b64encode(table.tobytes()) for table in tables], pa.string())
-
-    return _by_slices(encode, "string", text)
+    return _by_slices(lambda texts: _encode(_digests(texts), cells), "string", text)
 
 
 def subtract_fingerprints(old: Column, new: Column, cells: int = CELLS) -> Column:
-    """What `compare_versions` gives, from two stored fingerprints of `cells` cells alone.
+    """The difference that `compare_versions` gives, from two stored fingerprints of `cells` cells alone.
 
     Null where one is null or they differ too much for their size; take larger ones then.
     """
@@ -50,27 +46,45 @@ def subtract_fingerprints(old: Column, new: Column, cells: int = CELLS) -> Colum
         raw = b"".join(base64.b64decode(text) if text else bytes(3 * 8 * cells) for text in fingerprints.to_pylist())
         return np.frombuffer(raw, "<u8").reshape(len(fingerprints), 3, cells).swapaxes(0, 1)
 
-    def subtract(*versions: pa.Array) -> pa.Array:
+    def peel(*versions: pa.Array) -> pa.Array:
         first, second = map(decode, versions)
-        paragraphs = first[0].sum(axis=1).astype(np.int64) // iblt.CELLS_PER_KEY
-        return _describe(iblt.subtract(first, second), paragraphs, np.full(len(paragraphs), cells, np.int32))
+        paragraphs = first[0].sum(axis=1).astype(np.int64) // CELLS_PER_KEY
+        differences = subtract(first, second)
+        fields = _describe(differences, paragraphs, np.full(len(paragraphs), cells, np.int32))
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(~differences.complete))
 
-    return F.when(old.isNotNull() & new.isNotNull(), _by_slices(subtract, _DIFFERENCE, old, new))
+    return F.when(old.isNotNull() & new.isNotNull(), _by_slices(peel, _DIFFERENCE, old, new))
 
 
-def compare_versions(old: Column, new: Column, cells: int = CELLS) -> Column:
-    """Subtract the fingerprints of two texts, retrying with larger ones until the difference peels.
+def compare_versions(docs: DataFrame, versions: Sequence[str], cells: int = CELLS) -> DataFrame:
+    """Subtract the fingerprint of each of the text columns `versions` from that of `text`.
 
-    A struct of `removed` and `added` paragraph digests, the `cells` it took, and `likeness`: the share
-    of all their paragraphs that both have, 1 if neither has any.
+    Where a difference does not peel, larger fingerprints are tried until it does. `text` is replaced by its
+    `fingerprint`, and each version by a struct: its own `fingerprint`, the `removed` and `added` paragraph
+    digests, the `cells` it took, and `likeness`, the share of all their paragraphs that both texts have,
+    1 if neither has any. Every row gets its own result, and other columns pass through.
     """
+    others = [column for column in docs.columns if column not in ("text", "fingerprint", *versions)]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (rows for batch in batches for rows in slices(batch, "text", *versions, size=3 * SLICE_BYTES)):
+            old = _digests(rows["text"])
+            result = rows.select(others).append_column("fingerprint", _encode(old, cells))
+            for version in versions:
+                new = _digests(rows[version])
+                differences, needed = reconcile(old, new, cells)
+                fields = {"fingerprint": _encode(new, cells), **_describe(differences, old.sizes, needed)}
+                result = result.append_column(version, pa.record_batch(fields).to_struct_array())
+            yield result
+
+    compared = (f"`{version}` struct<fingerprint string, {_DIFFERENCE}>" for version in versions)
+    added = StructType.fromDDL(", ".join(["fingerprint string", *compared]))
+    return docs.mapInArrow(compare, StructType([*(docs.schema[name] for name in others), *added]))
 
-    def compare(*versions: pa.Array) -> pa.Array:
-        first, second = map(_digests, versions)
-        differences, needed = iblt.reconcile(first, second, cells)
-        return _describe(differences, first.sizes, needed)
 
-    return _by_slices(compare, _DIFFERENCE, old, new)
+def _encode(digests: Ragged, cells: int) -> pa.Array:
+    tables = sketch(digests, cells).swapaxes(0, 1).astype("<u8")
+    return pa.array([base64.b64encode(table.tobytes()) for table in tables], pa.string())
 
 
 def _by_slices(function: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
@@ -102,8 +116,7 @@ def _digests(column: pa.Array) -> Ragged:
     return Ragged(hash_ranges(texts.values, starts, ends), np.searchsorted(cuts, words.bounds)).distinct()
 
 
-def _describe(differences: iblt.Differences, old_paragraphs: np.ndarray, cells: np.ndarray) -> pa.StructArray:
-    removed, added, complete = differences
+def _describe(differences: Differences, old_paragraphs: np.ndarray, cells: np.ndarray) -> dict:
+    removed, added, _ = differences
     likeness = 1 - (removed.sizes + added.sizes) / np.maximum(old_paragraphs + added.sizes, 1)
-    fields = {"likeness": likeness, "removed": removed.to_arrow(), "added": added.to_arrow(), "cells": cells}
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(~complete))
+    return {"likeness": likeness, "removed": removed.to_arrow(), "added": added.to_arrow(), "cells": cells}

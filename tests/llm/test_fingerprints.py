@@ -14,23 +14,24 @@ KEYS = st.sets(st.integers(0, 80) | st.integers(0, 2**64 - 1), max_size=60)
 
 @given(st.lists(st.tuples(KEYS, KEYS), max_size=5))
 def test_reconciling_gives_the_exact_differences(pairs):
-    sides = [[pair[side] for pair in pairs] for side in (0, 1)]
-    sets = [Ragged(np.array([k for keys in side for k in keys], np.uint64), bounds_of([*map(len, side)])) for side in sides]
-    (removed, added, _), _ = iblt.reconcile(*sets, cells=3)
+    def side(which):
+        sets = [pair[which] for pair in pairs]
+        return Ragged(np.array([key for keys in sets for key in keys], np.uint64), bounds_of([*map(len, sets)]))
+
+    (removed, added, _), _ = iblt.reconcile(side(0), side(1), cells=3)
     for row, (old, new) in enumerate(pairs):
         assert (removed.row(row).tolist(), added.row(row).tolist()) == (sorted(old - new), sorted(new - old))
 
 
 def compare(spark, pairs):
-    old, new = F.col("old"), F.col("new")
-    return records(
-        spark.createDataFrame(pairs, "old string, new string").select(
-            compare_versions(old, new).alias("compared"),
-            subtract_fingerprints(fingerprint(old), fingerprint(new)).alias("subtracted"),
-            paragraph_digests(old).alias("old"),
-            paragraph_digests(new).alias("new"),
-        )
-    )
+    old, new = F.col("text"), F.col("compared")
+    columns = {
+        "subtracted": subtract_fingerprints(fingerprint(old), fingerprint(new)),
+        "old": paragraph_digests(old),
+        "new": paragraph_digests(new),
+    }
+    docs = spark.createDataFrame(pairs, "text string, compared string").withColumns(columns)
+    return records(compare_versions(docs, ["compared"]).withColumn("compared", new.dropFields("fingerprint")))
 
 
 def test_small_edits_peel_from_stored_fingerprints_and_large_ones_retry(spark):
@@ -56,13 +57,10 @@ def test_what_counts_as_a_paragraph(spark):
 
 
 def test_odd_rows(spark):
-    text = F.col("text")
-    columns = {
-        "fingerprint": fingerprint(text),
-        "likeness": compare_versions(text, text)["likeness"],
-        "from_null": subtract_fingerprints(fingerprint(text), F.lit(None)),
-    }
-    result = records(frame(spark, odd_rows(), "fingerprint", "text_0").withColumns(columns))
-    assert {(len(row["fingerprint"]), row["likeness"], row["from_null"]) for row in result} == {(768, 1, None)}
+    alone = fingerprint(F.col("text"))
+    columns = {"same": F.col("text"), "alone": alone, "unknown": subtract_fingerprints(alone, F.lit(None))}
+    result = records(compare_versions(frame(spark, odd_rows(), "fingerprint", "text_0").withColumns(columns), ["same"]))
+    assert {(len(row["alone"]), row["same"]["likeness"], row["unknown"]) for row in result} == {(768, 1, None)}
+    assert all(row["fingerprint"] == row["alone"] == row["same"]["fingerprint"] for row in result)
     assert len({row["fingerprint"] for row in result}) == len({(text or "").strip() for _, text in odd_rows()})
-    assert records(frame(spark, []).withColumns(columns)) == []
+    assert records(compare_versions(frame(spark, []).withColumns(columns), ["same"])) == []
