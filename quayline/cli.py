@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from quayline.catalog import jobs
@@ -11,10 +11,11 @@ from quayline.session import build_session
 _PARSERS = {date: date.fromisoformat, int: int, float: float}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, then write its result to --result or show its first rows."""
-    options = vars(_parser().parse_args(argv))
-    job, source, result = jobs()[options.pop("job")], options.pop("input"), options.pop("result")
+def main(argv: Sequence[str] | None = None, catalog: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the carrier's jobs, or of `catalog`, then write its result to --result or show its first rows."""
+    catalog = catalog or jobs()
+    options = vars(_parser(catalog).parse_args(argv))
+    job, source, result = catalog[options.pop("job")], options.pop("input"), options.pop("result")
     rows = job(build_session(), source, **options)
     if result:
         rows.write.parquet(result)
@@ -22,12 +23,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         rows.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(catalog: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quayline")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in catalog.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("input", help="folder that holds <table>.parquet")
         command.add_argument("--result", help="new folder for the returned rows, as Parquet")
         for option in list(inspect.signature(job).parameters.values())[2:]:
