@@ -5,8 +5,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.llm.chat import format_conversations
 from quayline.llm.convnet import ConvNet
 from quayline.llm.corpus import read_table
+from quayline.llm.fingerprints import fingerprint
 from quayline.llm.lines import remove_repeated_lines
 from quayline.llm.minhash import MinHasher
 from quayline.llm.mixing import plan_mix
@@ -37,6 +39,16 @@ def quality_model(spark: SparkSession, folder: str) -> ConvNet:
     return fit_quality_model(read_table(spark, folder, "documents"), labels)
 
 
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as one training text, with the spans that a model should learn."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, to subtract from those of its later versions."""
+    return read_table(spark, folder, "documents").select("doc_id", fingerprint(F.col("text")).alias("fingerprint"))
+
+
 def dedup_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without its passages of 50 or more words that an earlier one has, exactly or nearly."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))

@@ -4,7 +4,8 @@ A source's target is first met with whole copies of all its documents. What rema
 words. Every document gets a probability of being in it; those whose probability reaches 1 are certain,
 and the others are ranked by random odds divided by their inclusion odds and taken until the quota is
 full. The sample's size is thus fixed in words, not in documents, whose lengths vary too much to hit a
-target. Everything here is a DataFrame expression, and no step sorts a whole source.
+target. Everything here is a DataFrame expression. No step sorts a whole source; the only windows
+that span all sources hold one row for each.
 """
 
 from collections.abc import Mapping, Sequence
