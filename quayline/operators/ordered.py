@@ -25,7 +25,6 @@ from quayline.operators.folding import Rule, fold_groups, fold_slice
 from quayline.operators.relational import lookup, summarize, union_all
 from quayline.operators.running import sum_before
 from quayline.operators.scratch import materialize, materialize_counted, materialize_measured
-from quayline.operators.tasks import in_parallel
 
 EVENTS_PER_TASK = 100_000
 
