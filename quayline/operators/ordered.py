@@ -95,13 +95,15 @@ def _fold_whole(events: DataFrame, order: str, rule: Rule, schema: StructType, t
 
 
 def _fold_until_settled(sliced: DataFrame, order: str, rule: Rule, schema: StructType, tasks: int) -> DataFrame:
-    result = to_arrow_schema(schema)
+    # Every row of a folded slice carries its group anyway.
+    decided = StructType([field for field in schema if field.name != GROUP])
+    result = to_arrow_schema(decided)
 
     def fold(events: DataFrame, guesses: DataFrame) -> DataFrame:
         left, right = (side.repartition(tasks, *_SLICE).groupBy(*_SLICE) for side in (events, guesses))
         return left.cogroup(right).applyInArrow(
             lambda rows, guessed: fold_slice(rule, result, rows.sort_by(order), guessed),
-            StructType([*schema, *StructType.fromDDL(_TRACE)]),
+            StructType([*decided, *StructType.fromDDL(_TRACE)]),
         )
 
     # A cell has one row per slice in this window, however many events used it.
