@@ -6,6 +6,8 @@
    sketch, then on the full sets. That connects most groups with one test per member.
 3. Two members of a star may still be linked only to each other. So wherever a star spans several
    groups, those outside its largest are tested against all the others, in tiles of bounded size.
+4. Shared boilerplate can crowd a star with documents that are alike but not linked. Before such a star
+   is tiled, a count of the shingles that no other group has rules out those pairs, and loses no link.
 """
 
 from collections.abc import Iterator
@@ -26,6 +28,9 @@ from quayline.operators.relational import lookup, summarize
 SLICE_WEIGHT = 1_000_000
 _DOCUMENT_WEIGHT = 1000
 
+# A set is copied once for each slice of outsiders. Beyond this many, counting its shingles costs less.
+_CROWDED_SLICES = 4
+
 _SKETCHED = "doc_id bigint, n_shingles bigint, digest array<bigint>, bands array<bigint>, sketch array<bigint>"
 _PROFILES = "doc_id bigint, sketch array<bigint>, set array<bigint>"
 
@@ -98,26 +103,60 @@ def _member_links(stars: DataFrame, groups: DataFrame, profiles: DataFrame, hash
             "leader", "doc_id", "coalesce(group, doc_id) AS group", f"size(set) + {_DOCUMENT_WEIGHT} AS weight"
         )
     )
-    layouts = summarize(
-        summarize(members, ["leader", "group"], weight="sum(weight)"),
+    tiles = _seats(_screen_crowds(members, profiles, hasher), profiles).groupBy("leader", "low", "high")
+    return settle(tiles.applyInArrow(lambda tile: _link_tile(hasher, tile), "a bigint, b bigint"))
+
+
+def _screen_crowds(members: DataFrame, profiles: DataFrame, hasher: MinHasher) -> DataFrame:
+    """The members that may still have a link to another group. No two that are marked `remote` have one.
+
+    Only a set's `common` shingles, those that some other group has too, can lie in such an intersection.
+    A set goes if even a partner made of just these would be too far. It is remote if a partner with the
+    same share of shingles of its own would be, for it then uses up over half of the distance allowed.
+    """
+    unscreened = members.withColumn("remote", F.lit(False))
+    crowded = _layouts(unscreened).where(f"outer_slices > {_CROWDED_SLICES}").select("leader")
+    if crowded.isEmpty():
+        return unscreened
+    crowds = settle(lookup(members, crowded, ["leader"], "left_semi"))
+    sets = crowds.select("doc_id", "group").distinct().join(profiles, "doc_id")
+    shingles = sets.selectExpr("doc_id", "group", "explode(set) AS shingle")
+    common = summarize(shingles, ["shingle"], common="min(group) < max(group)").where("common")
+    counts = summarize(lookup(shingles, common, ["shingle"]), ["doc_id"], size="count(*)", common="count(common)")
+    size, shared = F.col("size"), F.col("common")
+    in_reach = counts.where(hasher.links(shared, size, shared))
+    screened = crowds.join(in_reach.select("doc_id", (~hasher.links(shared, size, size)).alias("remote")), "doc_id")
+    return settle(screened.unionByName(lookup(unscreened, crowded, ["leader"], "left_anti")))
+
+
+def _layouts(members: DataFrame) -> DataFrame:
+    """Per star, its heaviest bloc as `main`, and how many slices its members and the outsiders fill.
+
+    The members of a bloc need not meet each other. Every group is one, and the remote members form the null bloc.
+    """
+    blocs = members.selectExpr("leader", "weight", "explode(if(remote, array(group, NULL), array(group))) AS bloc")
+    return summarize(
+        summarize(blocs, ["leader", "bloc"], weight="sum(weight)"),
         ["leader"],
-        main="max_by(group, struct(weight, group))",
+        main="max_by(bloc, struct(weight, bloc))",
         inner_slices=f"ceil(max(weight) / {SLICE_WEIGHT})",
-        outer_slices=f"ceil((sum(weight) - max(weight)) / {SLICE_WEIGHT})",
+        outer_slices=f"ceil((sum(if(bloc IS NULL, 0, weight)) - max(weight)) / {SLICE_WEIGHT})",
     )
-    # Slices of outsiders come first and meet every slice. Those of the main group need not meet each other.
-    dealt = lookup(members, layouts.where("outer_slices > 0"), ["leader"], "inner").selectExpr(
+
+
+def _seats(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each member's profile, once for every tile (leader, low, high) in which its slice meets another."""
+    # Slices of outsiders come first and meet every slice. Those of the main bloc need not meet each other.
+    dealt = lookup(members, _layouts(members).where("outer_slices > 0"), ["leader"], "inner").selectExpr(
         "*",
-        "group != main AS outside",
+        "coalesce(group != main, NOT remote) AS outside",
         "if(outside, 0, outer_slices) + pmod(xxhash64(doc_id), if(outside, outer_slices, inner_slices)) AS slice",
         "outer_slices + if(outside, inner_slices, 0) AS partners",
     )
     meetings = "transform(sequence(0, partners - 1), p -> struct(least(slice, p) AS low, greatest(slice, p) AS high))"
-    seated = dealt.join(profiles, "doc_id").selectExpr(
+    return dealt.join(profiles, "doc_id").selectExpr(
         "leader", "group", "outside", "slice", "sketch", "set", f"inline({meetings})"
     )
-    tiles = seated.groupBy("leader", "low", "high")
-    return settle(tiles.applyInArrow(lambda tile: _link_tile(hasher, tile), "a bigint, b bigint"))
 
 
 def _sketch(hasher: MinHasher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

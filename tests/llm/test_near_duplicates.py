@@ -63,6 +63,38 @@ def test_members_that_no_leader_connects_are_linked_to_each_other(spark, monkeyp
     assert group == {doc_id: own for doc_id, (_, own, _) in brute_force(rows[:120], 3, 85).items()}
 
 
+def form_letters(own_words):
+    """Texts that begin with the same 100 shingles and end in the given numbers of words of their own."""
+    form = [f"form{at}" for at in range(102)]
+    endings = ([f"{doc_id}.{at}" for at in range(count)] for doc_id, count in enumerate(own_words))
+    return list(enumerate(" ".join(form + ending) for ending in endings))
+
+
+def two_editions(copies):
+    """Two large groups of near copies that are alike, but not enough to be linked."""
+    return [(doc_id, f"{prose('both', 100)} {prose(doc_id % 2, 14)} {doc_id}") for doc_id in range(2 * copies)]
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [form_letters([9, 12, 17, 18, 25] * 80), form_letters([9, 17, 18] * 130 + [8, 0]), two_editions(200)],
+    ids=["unlinked", "linked through late members", "two groups"],
+)
+def test_a_crowded_star_loses_no_link_and_is_not_tiled_in_full(spark, monkeypatch, rows):
+    seats, seat = [], near_duplicates._seats
+
+    def recording(*tables):
+        seats.append(seat(*tables))
+        return seats[-1]
+
+    # Ten documents fill a slice, so a star that was tiled in full would seat each member in dozens of tiles.
+    monkeypatch.setattr(near_duplicates, "SLICE_WEIGHT", 11_000)
+    monkeypatch.setattr(near_duplicates, "_seats", recording)
+    result = group_near_duplicates(frame(spark, rows), MinHasher(3, 0.85)).collect()
+    assert {row[0]: tuple(row[1:]) for row in result} == brute_force(rows, 3, 85)
+    assert seats[0].where(f"low >= {near_duplicates._CROWDED_SLICES}").isEmpty()
+
+
 def test_the_threshold_itself_links(spark):
     first, second = invented_words("first", 22), invented_words("second", 22)
     rows = list(enumerate(map(" ".join, [first, first[:19], second, second[:18]])))
