@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quayline.llm.arrays import Ragged, Words, bounds_of, differs_from_previous, slices, utf8
@@ -47,8 +47,12 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 4) -> DataFr
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), held_out)
     n_blocks = parts_needed(rows, BLOCK_BYTES)
-    blocks = rows.selectExpr("*", f"int(pmod(xxhash64(doc_id, text), {n_blocks})) AS block").groupBy("block")
 
+    def by_block(table: DataFrame) -> GroupedData:
+        """One task for each block; hashing the block numbers would give some tasks several and others none."""
+        return table.repartitionById(n_blocks, "block").groupBy("block")
+
+    blocks = by_block(rows.selectExpr("*", f"int(pmod(xxhash64(doc_id, text), {n_blocks})) AS block"))
     tallies = settle(blocks.applyInArrow(lambda block: _tally(block, order), "block int, key bigint, n int"))
     counts = settle(summarize(tallies, ["key"], n="sum(n)"))
     words = counts.where("key < 0")
@@ -57,7 +61,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 4) -> DataFr
     needed = settle(tallies.join(values, "key").select("block", "key", "value"))
 
     train_tokens, vocabulary = words.selectExpr("coalesce(sum(n), 0)", "count_if(n > 0)").first()
-    scores = blocks.cogroup(needed.groupBy("block")).applyInArrow(lambda block, own: _score(block, own, order), _SCORES)
+    scores = blocks.cogroup(by_block(needed)).applyInArrow(lambda block, own: _score(block, own, order), _SCORES)
     return scores.select(
         "doc_id",
         "held_out",

@@ -58,6 +58,12 @@ def test_both_models_equal_their_textbook_versions(spark, monkeypatch, order):
     assert actual == [pytest.approx(row, rel=1e-9) for row in sorted(expected)]
 
 
+def test_each_block_is_shuffled_once_into_a_task_of_its_own(spark):
+    scores = scoring.score_documents(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text"), F.lit(False))
+    plan = scores._jdf.queryExecution().executedPlan().toString().lower()
+    assert plan.count("exchange ") == plan.count("exchange shufflepartitionidpassthrough") == 2
+
+
 def test_the_bytes_after_a_context_share_a_probability_of_one(spark):
     counts = {context + bytes([byte]): 0 for context in (b"ab", b"zb", b"zz") for byte in range(256)}
     counts |= {b"abc": 3, b"abd": 1, b"bbe": 2, b"ccf": 5}
