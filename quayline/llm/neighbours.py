@@ -72,9 +72,9 @@ class PermutationIndex:
         search = partial(_search_shard, len(self.pivots), k, rerank_share, min_rerank)
         tiles = stored.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
         found = tiles.applyInArrow(lambda shard, block: search(shard, block), from_arrow_schema(_FOUND))
-        nearest = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        # Spark applies the limit before the shuffle too, so a task sends k rows per query however many shards it saw.
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return nearest.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -137,4 +137,7 @@ def _search_shard(pivots: int, k: int, share: float, least: int, shard: pa.Table
         order = np.lexsort((ids[rows], distances))
         best = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:k]]
         found.append((np.full(len(best), query_id), ids[rows[best]], distances[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
+    # Shards and blocks go by id, so all rows of a repeated query meet all rows of a stored id in this one tile.
+    pairs = pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
+    nearest = pairs.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "min")])
+    return nearest.rename_columns({"score_min": "score"}).select(_FOUND.names)
