@@ -22,13 +22,14 @@ class Rule:
     written with `state[cell] = value`, where a cell is a tuple of texts and integers and a value
     is anything JSON can hold. It may be a wrong guess, so no mix of values may make `decide` fail.
     `counters` says that all values are integers which events only add to; large groups then
-    settle in fewer passes.
+    settle in fewer passes. `alone` is SQL over `reads` for what `decide` returns from an empty state.
     """
 
     decide: Callable[[dict, tuple], tuple | None]
     reads: Sequence[str]
     returns: str
     counters: bool = False
+    alone: Sequence[str] = ()
 
 
 @runs_on_executors
@@ -93,8 +94,11 @@ def _events(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
 
 
 def _values(column: pa.Array) -> list:
-    """`column.to_pylist()`, but many times faster for the integers, flags, texts and lists that rules read."""
-    if pa.types.is_list(column.type):
+    """`column.to_pylist()` with maps as dicts, but many times faster for the types that rules read."""
+    if pa.types.is_map(column.type):
+        entries = list(zip(_values(column.keys), _values(column.items)))
+        values = [dict(entries[start:end]) for start, end in pairwise(column.offsets.to_numpy().tolist())]
+    elif pa.types.is_list(column.type):
         items = _values(column.values)
         values = [items[start:end] for start, end in pairwise(column.offsets.to_numpy().tolist())]
     elif pa.types.is_integer(column.type):

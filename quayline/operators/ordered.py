@@ -6,6 +6,7 @@ beforehand, and a short rule is folded over the rest:
 
 1. Events that can never touch the same thing are independent. They are sorted into groups, the
    connected components of "may touch the same thing", and the groups are folded in parallel.
+   An event that is alone in its group stays in Spark, if the rule has SQL for that case.
 2. A group too large for one task is cut into consecutive slices, which are folded in parallel
    too, each from a guess of the state it starts in. A slice that read a cell which the slices
    before it left different is folded again. The first slice is right at once and every pass
@@ -31,6 +32,9 @@ EVENTS_PER_TASK = 100_000
 # Fewer events than this are not worth a Python worker of their own.
 _SMALLEST_TASK = 10_000
 
+# Up to this many events, as in a micro-batch or a correction, are folded faster than their groups are found.
+UNGROUPED_EVENTS = 10_000
+
 GROUP = "_group"
 
 _SLICE = [GROUP, "_slice"]
@@ -53,14 +57,28 @@ def decide_in_order(events: DataFrame, order: str, rule: Rule, keep: Sequence[st
     schema = StructType([*kept.schema, *StructType.fromDDL(rule.returns)])
     if not total:
         return events.sparkSession.createDataFrame([], schema).limit(0)
-    components = _linked_subjects(events)
+    if total <= UNGROUPED_EVENTS:
+        return _fold_whole(events.selectExpr("* EXCEPT (touches, _subject)", "0L AS _group"), order, rule, schema, 1)
+    linked = _linked_subjects(events)
+    if not rule.alone:
+        linked = materialize(linked) if total > EVENTS_PER_TASK else linked
+        return _fold(_with_groups(events, linked, "left"), total, order, rule, schema)
+
+    repeated = summarize(events, ["_subject"], events="count(*)").where("events > 1").select("_subject")
+    contested = materialize(linked.join(repeated, "_subject", "full"))
+    lone = events.join(contested, "_subject", "left_anti").withColumnRenamed("_subject", GROUP)
+    folded = _fold(_with_groups(events, contested, "inner"), total, order, rule, schema)
+    return folded.unionByName(lone.selectExpr(*keep, *rule.alone))
+
+
+def _fold(grouped: DataFrame, total: int, order: str, rule: Rule, schema: StructType) -> DataFrame:
+    """Fold at most `total` events, slicing the groups that are too large for a task."""
     # Folding costs time per event, which adaptive execution, going by bytes, would underestimate.
-    cores = events.sparkSession.sparkContext.defaultParallelism
+    cores = grouped.sparkSession.sparkContext.defaultParallelism
     tasks = max(ceil(total / EVENTS_PER_TASK), min(cores, 1 + total // _SMALLEST_TASK))
     if total <= EVENTS_PER_TASK:
-        return _fold_whole(_with_groups(events, components), order, rule, schema, tasks)
+        return _fold_whole(grouped, order, rule, schema, tasks)
 
-    grouped = _with_groups(events, materialize(components))
     sizes = summarize(grouped, ["_group"], events="count(*)")
     large, large_events = materialize_measured(sizes.where(f"events > {EVENTS_PER_TASK}"), "sum(events)")
     if not large_events:
@@ -77,8 +95,8 @@ def _linked_subjects(events: DataFrame) -> DataFrame:
     return connected_components(lookup(touched, shared, ["thing"], "inner")).toDF("_subject", "_component")
 
 
-def _with_groups(events: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = events.join(components, "_subject", "left")
+def _with_groups(events: DataFrame, components: DataFrame, how: str) -> DataFrame:
+    labelled = events.join(components, "_subject", how)
     return labelled.selectExpr("* EXCEPT (touches, _subject, _component)", "coalesce(_component, _subject) AS _group")
 
 

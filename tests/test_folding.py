@@ -17,9 +17,16 @@ ROWS = st.fixed_dictionaries(
         "flag": st.none() | st.booleans(),
         "text": st.none() | st.text("aя🚢 ", max_size=3),
         "numbers": st.none() | st.lists(INTEGERS, max_size=3),
+        "cells": st.none() | st.dictionaries(st.text("ab", max_size=2), st.lists(INTEGERS, max_size=2), max_size=3),
     }
 )
-COLUMNS = {"number": pa.int64(), "flag": pa.bool_(), "text": pa.string(), "numbers": pa.list_(pa.int64())}
+COLUMNS = {
+    "number": pa.int64(),
+    "flag": pa.bool_(),
+    "text": pa.string(),
+    "numbers": pa.list_(pa.int64()),
+    "cells": pa.map_(pa.string(), pa.list_(pa.int64())),
+}
 
 
 def take_if_it_fits(state, event):
