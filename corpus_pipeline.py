@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayline.llm import jobs
 from quayline.llm.corpus import WORD, read_table, settle
-from quayline.llm.lines import remove_repeated_lines
+from quayline.llm.lines import deduplicate_lines
 from quayline.llm.mixing import mix_documents
 from quayline.llm.near_duplicates import drop_near_duplicates
 from quayline.llm.packing import pack
@@ -25,8 +25,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines and recount n_chars. A document goes if that takes its last word."""
-    cleaned = remove_repeated_lines(docs.select(COLUMNS))
+    """Delete every later copy of a line and recount n_chars. A document goes if that takes its last word."""
+    cleaned = deduplicate_lines(docs.select(COLUMNS))
     kept = cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(WORD))
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(COLUMNS)
 

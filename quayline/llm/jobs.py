@@ -9,7 +9,7 @@ from quayline.llm.chat import format_conversations
 from quayline.llm.convnet import ConvNet
 from quayline.llm.corpus import read_table
 from quayline.llm.fingerprints import fingerprint
-from quayline.llm.lines import remove_repeated_lines
+from quayline.llm.lines import deduplicate_lines
 from quayline.llm.minhash import MinHasher
 from quayline.llm.mixing import plan_mix
 from quayline.llm.near_duplicates import group_near_duplicates
@@ -56,8 +56,8 @@ def dedup_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without its runs of three or more lines that the corpus has shown before."""
-    cleaned = remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    """Every document without the lines, alone or in runs, that the corpus has shown before."""
+    cleaned = deduplicate_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "removed_lines", "text")
 
 

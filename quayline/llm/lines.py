@@ -3,8 +3,8 @@
 Every window of `min_lines` lines selects its lowest line hash as a fingerprint, so two equal runs of
 that length are certain to share one (Schleimer, Wilkerson and Aiken, 2003). Positions that share a
 fingerprint are extended both ways. They are grouped by what each extension reads rather than compared
-in pairs, so a run that a third of all documents hold costs one row per copy. Everything here is a
-DataFrame expression.
+in pairs, so a run that a third of all documents hold costs one row per copy. Repeats too short for a
+window are found by grouping all lines by their hash. Everything here is a DataFrame expression.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,18 @@ from quayline.operators.relational import lookup, summarize
 _BLANK = " \t\x0b\x0c\r"
 
 
+def deduplicate_lines(docs: DataFrame, window: int = 3) -> DataFrame:
+    """`docs` with only the first copy of every non-blank line; adds `removed_lines`.
+
+    A repeated run of `window` or more lines goes whole, with the blank lines inside it. Shorter repeats go
+    line by line. Lines are compared, and odd rows treated, as in `remove_repeated_lines`.
+    """
+    if window < 1:
+        raise ValueError("window must be at least 1")
+    docs = one_row_per_id(docs)
+    return _without(docs, repeated_runs(docs, window).unionByName(later_lines(docs)))
+
+
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """`docs` without the later copies of every run of `min_lines` or more lines; adds `removed_lines`.
 
@@ -29,8 +41,13 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     docs = one_row_per_id(docs)
+    return _without(docs, repeated_runs(docs, min_lines))
+
+
+def _without(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """`docs` without the lines from `first_line` to `last_line` of each of `runs`, which may overlap."""
     doomed = summarize(
-        repeated_runs(docs, min_lines),
+        runs,
         ["doc_id"],
         removed_lines="array_distinct(flatten(collect_list(sequence(first_line, last_line))))",
     )
@@ -66,16 +83,20 @@ def repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
     return later.selectExpr("doc_id", "first_line", "last_line", "source.doc_id AS source_id")
 
 
+def later_lines(docs: DataFrame) -> DataFrame:
+    """Every non-blank line but its first copy, as a run of one line in the columns of `repeated_runs`."""
+    lines = settle(texts_of(docs).where("doc_id IS NOT NULL").select("doc_id", F.inline(_filled_lines())))
+    firsts = summarize(lines, ["hash"], source="min(struct(doc_id, number))", copies="count(*)")
+    later = lookup(lines, firsts.where("copies > 1"), ["hash"], "inner").where("struct(doc_id, number) > source")
+    return later.selectExpr("doc_id", "number AS first_line", "number AS last_line", "source.doc_id AS source_id")
+
+
 def winnow(docs: DataFrame, window: int) -> DataFrame:
     """One row per selected line: doc_id, its `fingerprint`, and the `hashes` and `numbers` of the lines in reach.
 
     Those are the non-blank lines that share a window with it. Ties select the leftmost line.
     """
 
-    def describe(line: Column, number: Column) -> Column:
-        bare = F.btrim(line, F.lit(_BLANK))
-        return F.when(bare != "", F.struct(F.xxhash64(bare).alias("hash"), number.alias("number")))
-
     def select(lines: Column) -> Column:
         def lowest(start: Column) -> Column:
             hashes = F.slice(lines, start, window)["hash"]
@@ -90,5 +111,14 @@ def winnow(docs: DataFrame, window: int) -> DataFrame:
         places = F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(lines) - window + 1), lowest))
         return F.when(F.size(lines) >= window, F.transform(places, surroundings))
 
-    lines = F.array_compact(F.transform(F.split("text", "\n"), describe))
-    return texts_of(docs).where("doc_id IS NOT NULL").select("doc_id", F.inline(bind(lines, select)))
+    return texts_of(docs).where("doc_id IS NOT NULL").select("doc_id", F.inline(bind(_filled_lines(), select)))
+
+
+def _filled_lines() -> Column:
+    """The `hash` and `number` of each non-blank line of `text`."""
+
+    def describe(line: Column, number: Column) -> Column:
+        bare = F.btrim(line, F.lit(_BLANK))
+        return F.when(bare != "", F.struct(F.xxhash64(bare).alias("hash"), number.alias("number")))
+
+    return F.array_compact(F.transform(F.split("text", "\n"), describe))
