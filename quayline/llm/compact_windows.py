@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from quayline.llm.arrays import Ragged, differs_from_previous, ranges
+from quayline.llm.arrays import Ragged, differs_from_previous, mix, ranges
 
 _POSITION = np.uint64(0xFFFFFFFF)
 
@@ -88,6 +88,54 @@ def similar_stretches(
             pending += [(low, cut), (cut + 1, high)]
 
 
+def telling_tokens(
+    tokens: np.ndarray, holders: np.ndarray, unexplained: np.ndarray, width: int, threshold: float
+) -> np.ndarray:
+    """Marks tokens of which a source must hold one, if it resembles a stretch with an `unexplained` token.
+
+    `holders` counts the texts that have each token, and is 0 where no earlier one does. A stretch with too
+    many of those resembles nothing. Any other starts and ends on shared tokens, so its rarer end is marked.
+    """
+    slack = _slack(tokens, holders > 0, threshold)
+    levels, marked = np.frexp(holders)[1], np.zeros(len(tokens), bool)
+    if _can_start(slack, levels > 0, unexplained, width)[levels > 0].any():
+        for level in np.unique(levels[levels > 0]):
+            starts = _can_start(slack, levels >= level, unexplained, width)
+            ends = _can_start(slack[::-1], levels[::-1] > level, unexplained[::-1], width)[::-1]
+            marked |= (levels == level) & (starts | ends)
+    return marked
+
+
+def may_resemble(tokens: Ragged, sources: Ragged, unexplained: np.ndarray, width: int, threshold: float) -> np.ndarray:
+    """The rows that share enough of some stretch with their source, where that holds an `unexplained` token."""
+    own, other = (rows.values ^ mix(rows.owners.astype(np.uint64)) for rows in (tokens, sources))
+    other.sort()
+    shared = other[np.searchsorted(other, own) % len(other)] == own
+    # A gap that no stretch can afford keeps the rows apart.
+    gaps = tokens.bounds[1:]
+    slack = np.insert(_slack(own, shared, threshold), gaps, -3 * tokens.sizes.max())
+    shared, unexplained, row = (np.insert(values, gaps, 0) for values in (shared, unexplained, tokens.owners))
+    return np.unique(row[shared & _can_start(slack, shared, unexplained, width)])
+
+
+def _slack(tokens: np.ndarray, shared: np.ndarray, threshold: float) -> np.ndarray:
+    """Weights that add up to 0 or more over any stretch that could reach `threshold`."""
+    firsts = np.unique(tokens, return_index=True)[1]
+    # The margin keeps rounding from losing a stretch that is just at the threshold.
+    slack = np.full(len(tokens), 1 - threshold + 1e-6)
+    slack[firsts[~shared[firsts]]] -= 1
+    return slack
+
+
+def _can_start(slack: np.ndarray, ends: np.ndarray, unexplained: np.ndarray, width: int) -> np.ndarray:
+    """Where `width` or more tokens start that include an unexplained one, stop on one of `ends` and have slack left."""
+    count, totals = len(slack), np.append(0, np.cumsum(slack))
+    at = np.arange(count)
+    best = np.append(np.maximum.accumulate(np.where(ends, totals[1:], -np.inf)[::-1])[::-1], -np.inf)
+    next_unexplained = np.minimum.accumulate(np.where(unexplained, at, count)[::-1])[::-1]
+    return best[np.minimum(np.maximum(at + width - 1, next_unexplained), count)] >= totals[:-1]
+
+
 def _align(tokens: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of shared tokens in both texts, pairing a token's n-th occurrence with its n-th in `source`."""
     order, source_order = np.argsort(tokens, kind="stable"), np.argsort(source, kind="stable")

@@ -5,8 +5,10 @@
    costs one link per copy.
 3. An interval join finds the subsequences on which enough hashes point to the same earlier document,
    and these candidates are verified on the texts.
-4. The earliest holder of a signature need not be the one that shares the passage. So the subsequences
-   whose signatures all recur, and which are still unexplained, are matched exactly as well.
+4. The earliest holder of a signature need not be the one that shares the passage. So the windows that are
+   still unexplained, and all other holders of their signatures, are cut out as regions and matched exactly.
+5. What is left of a region is verified against every earlier region that could resemble it, judging by
+   the shingles that they hold.
 
 Offsets count UTF-8 bytes from 0, and ranges are half-open.
 """
@@ -20,14 +22,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.llm.arrays import Ragged, Words, differs_from_previous, mix, seeds, slices, utf8
-from quayline.llm.compact_windows import cartesian_nodes, similar_stretches, sliding_minima
+from quayline.llm.arrays import Ragged, Words, bounds_of, differs_from_previous, mix, seeds, slices, utf8
+from quayline.llm.compact_windows import (
+    cartesian_nodes,
+    may_resemble,
+    similar_stretches,
+    sliding_minima,
+    telling_tokens,
+)
 from quayline.llm.corpus import attach, bind, distil, one_row_per_id, settle, texts_of
 from quayline.llm.window_links import WINDOW, link_windows
 from quayline.operators.relational import lookup, summarize
 
 _RUNS = "anchor bigint, doc_id bigint, run array<bigint>, start array<int>, end array<int>"
 _PASSAGES = "doc_id bigint, start int, end int, source_id bigint, similarity double"
+_SHINGLES = "doc_id bigint, start int, shingles array<bigint>, needed int"
+_PROBES = "doc_id bigint, start int, shingle bigint, holders bigint"
+_REGION = ["doc_id", "start"]
+
+# Each pass over the holders of a shingle reaches this many times as far as the one before.
+_WIDENING = 16
 
 
 @dataclass(frozen=True)
@@ -80,28 +94,58 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Every repeat found, overlaps and all: doc_id, start, end, source_id and similarity. Ids must be unique."""
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    candidates = distil(docs.sparkSession, lambda: _agreements(link_windows(texts, partial(_windows, rule)), rule))
-    return distil(docs.sparkSession, lambda: _confirm(texts, candidates, rule))
+    return distil(docs.sparkSession, lambda: _search(texts, rule))
+
+
+def _search(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    spark = texts.sparkSession
+    links = distil(spark, lambda: link_windows(texts, partial(_windows, rule)))
+    verified = distil(spark, lambda: _confirm(texts, settle(_agreements(links, rule)), rule))
+    regions = settle(_open_regions(texts, links, verified, rule))
+    exact = distil(spark, lambda: _exact_repeats(regions, verified, rule))
+    return _add_near_repeats(regions, verified.union(exact), rule)
 
 
 def _confirm(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
-    """The candidates that hold on the texts, and the exact repeats among what they leave unexplained."""
+    """The candidates that hold on the texts."""
     # Candidates grow with the corpus, so they are never broadcast.
-    involved = texts.join(candidates.hint("merge"), "doc_id", "left_semi")
+    named = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct()
+    involved = texts.join(named.hint("merge"), "doc_id", "left_semi")
     involved = settle(involved.selectExpr("doc_id", "binary(text) AS content"))
     excerpts = candidates.join(involved, "doc_id")
     excerpts = settle(excerpts.selectExpr("* EXCEPT (content)", "substr(content, start + 1, end - start) AS text"))
     pairs = excerpts.join(involved.withColumnRenamed("doc_id", "source_id"), "source_id").selectExpr(
         "doc_id", "start", "source_id", "text", "substr(content, source_start + 1, source_end - source_start) AS source"
     )
-    verified = settle(pairs.mapInArrow(partial(_verify, rule), _PASSAGES))
+    return pairs.mapInArrow(partial(_verify, rule), _PASSAGES)
+
+
+def _open_regions(texts: DataFrame, links: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
+    """The unexplained windows and all holders of their signatures, merged: doc_id, start, `windows` and `text`."""
+    later = attach(links.where("doc_id > source.doc_id"), _by_document(verified))
+    unexplained = later.where("passages IS NULL OR NOT exists(passages, cut -> cut.start <= start AND end <= cut.end)")
+    wanted = summarize(unexplained, ["signature"], last="max(doc_id)")
+    holders = lookup(links, wanted, ["signature"], "inner").where("doc_id <= last")
+    regions = summarize(
+        _number_islands(holders, "PARTITION BY doc_id ORDER BY start, end", "start"),
+        ["doc_id", "island"],
+        start="min(start)",
+        end="max(end)",
+        windows="count(*)",
+    )
+    regions = settle(regions.where(f"windows >= {rule.votes}"))
+    return texts.join(regions.hint("merge"), "doc_id").selectExpr(
+        *_REGION, "windows", "substr(binary(text), start + 1, end - start) AS text"
+    )
 
-    recurring = attach(excerpts.where("source_id IS NULL").select("doc_id", "start", "text"), _by_document(verified))
-    # Once its verified copies are out of the way, most of an original no longer shares even its min-hashes.
-    anchored = _shared(settle(recurring.mapInArrow(partial(_unexplained_runs, rule), _RUNS)), "anchor")
+
+def _exact_repeats(regions: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
+    """The runs of `min_words` words that no verified passage holds and an earlier document has."""
+    recurring = attach(regions.where(f"windows >= {rule.hashes}"), _by_document(verified))
+    anchored = _shared(settle(recurring.mapInArrow(partial(_runs, rule), _RUNS)), "anchor")
     runs = settle(anchored.selectExpr("doc_id", "inline(arrays_zip(run, start, end))"))
     exact = _shared(runs, "run").where("doc_id > source_id")
-    return verified.union(exact.selectExpr("doc_id", "start", "end", "source_id", "1D AS similarity"))
+    return exact.selectExpr("doc_id", "start", "end", "source_id", "1D AS similarity")
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
@@ -110,19 +154,66 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
     return lookup(rows, firsts, [key], "inner")
 
 
+def _add_near_repeats(regions: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
+    """`found`, and the stretches that it leaves unexplained although they resemble an earlier region.
+
+    The holders of a shingle are tried in widening passes until none is left. A region drops out once it is
+    explained, so a crowd of near copies is not compared in pairs.
+    """
+    regions = settle(_first_copies(regions))
+    held = distil(regions.sparkSession, lambda: _shared_shingles(regions, rule))
+    seen = summarize(held.where("later"), _REGION, seen="collect_list(struct(shingle, holders))", needed="min(needed)")
+    pending = regions.join(seen.where("size(seen) >= needed"), _REGION)
+    sources = regions.selectExpr("doc_id AS source_id", "start AS source_start", "text AS source")
+    # A hash spreads the holders over their turns, where ranking them would take one task per shingle.
+    turn = "pmod(xxhash64(doc_id), 1073741824) / 1073741824 * holders AS turn"
+    queue = held.selectExpr("shingle", "doc_id AS source_id", "start AS source_start", turn)
+    tried, reach = 0, _WIDENING
+    while True:
+        pending = settle(attach(pending, _by_document(found)))
+        probes = settle(pending.mapInArrow(partial(_probes, rule), _PROBES).where(f"holders > {tried}"))
+        if probes.isEmpty():
+            return found
+        pairs = probes.join(queue.where(f"turn >= {tried} AND turn < {reach}"), "shingle").where("doc_id > source_id")
+        pairs = settle(pairs.select(*_REGION, "source_id", "source_start").distinct())
+        pairs = pairs.join(pending.drop("seen", "needed"), _REGION).join(sources, ["source_id", "source_start"])
+        found = found.union(settle(pairs.mapInArrow(lambda rows: _verify(rule, _promising(rule, rows)), _PASSAGES)))
+        unfinished = probes.where(f"holders > {reach}")
+        if unfinished.isEmpty():
+            return found
+        pending, tried, reach = pending.join(unfinished, _REGION, "left_semi"), reach, reach * _WIDENING
+
+
+def _first_copies(regions: DataFrame) -> DataFrame:
+    """The regions whose text no earlier document has as a region. The others are exact repeats."""
+    digested = regions.selectExpr(*_REGION, "text", "xxhash64(text) AS digest")
+    firsts = summarize(digested, ["digest"], first="min(doc_id)")
+    return lookup(digested, firsts, ["digest"], "inner").where("doc_id = first").select(*_REGION, "text")
+
+
+def _shared_shingles(regions: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each region's shingles that other documents have too, with their `holders` and whether it is a `later` one.
+
+    `needed` is the fewest different shingles that a passage of the region must share with its source.
+    """
+    listed = settle(regions.mapInArrow(partial(_shingles, rule), _SHINGLES))
+    held = listed.selectExpr(*_REGION, "needed", "explode(shingles) AS shingle")
+    shared = summarize(held, ["shingle"], first="min(doc_id)", last="max(doc_id)", holders="count(*)")
+    shared = settle(shared.where("last > first").drop("last"))
+    return held.join(shared, "shingle").selectExpr("* EXCEPT (first)", "doc_id > first AS later")
+
+
 def _agreements(links: DataFrame, rule: PassageRule) -> DataFrame:
-    """The interval join: ranges where enough hashes point to one source_id or, where that is null, all recur.
+    """The interval join: ranges where enough hashes point to one source_id.
 
     The windows of one hash cover disjoint ranges of subsequence starts, so the depth of a sweep over
     their ends is the number of hashes that agree.
     """
-    ballots = links.selectExpr(
-        "*", "explode(if(doc_id > source.doc_id, array(NULL, source.doc_id), array(NULL))) AS source_id"
-    )
+    ballots = links.where("doc_id > source.doc_id").selectExpr("* EXCEPT (signature)", "source.doc_id AS source_id")
     sweep = "PARTITION BY doc_id, source_id ORDER BY at, step, end, source"
     events = ballots.repartition("doc_id", "source_id").selectExpr("*", "stack(2, start, 1, stop, -1) AS (at, step)")
     depths = events.selectExpr("*", f"sum(step) OVER ({sweep} ROWS UNBOUNDED PRECEDING) - least(step, 0) AS depth")
-    agreed = depths.where(f"depth >= if(source_id IS NULL, {rule.hashes}, {rule.votes})")
+    agreed = depths.where(f"depth >= {rule.votes}")
     return summarize(
         _number_islands(agreed, sweep, "at"),
         ["doc_id", "source_id", "island"],
@@ -193,7 +284,61 @@ def _verify(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             )
 
 
-def _unexplained_runs(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingles(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in (rows for batch in batches for rows in slices(batch, "text")):
+        tokens = Words(utf8(rows["text"], lower=True)).shingles(rule.shingle_words)
+        distinct = tokens.distinct()
+        needed = (rule.threshold * (rule.width - tokens.sizes + distinct.sizes)).astype(np.int32)
+        yield rows.select(_REGION).append_column("shingles", distinct.to_arrow()).append_column("needed", needed)
+
+
+def _probes(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles by which to look up all possible sources of each region's unexplained words."""
+    for rows in (rows for batch in batches for rows in slices(batch, "text")):
+        tokens, unexplained = _open_tokens(rule, rows)
+        seen, bounds = rows["seen"].flatten(), bounds_of(rows["seen"].value_lengths().to_numpy())
+        shingles, counts = (Ragged(seen.field(name).to_numpy(), bounds) for name in ("shingle", "holders"))
+        found = []
+        for at in range(len(rows)):
+            own, known = tokens.row(at).view(np.int64), shingles.row(at)
+            order = np.argsort(known)
+            place = order[np.searchsorted(known, own, sorter=order) % len(known)]
+            holders = np.where(known[place] == own, counts.row(at)[place], 0)
+            telling = telling_tokens(own, holders, unexplained.row(at), rule.width, rule.threshold)
+            found.append(bounds[at] + np.unique(place[telling]))
+        chosen = np.concatenate(found)
+        columns = [*rows.select(_REGION).take(shingles.owners[chosen]).columns, *seen.take(chosen).flatten()]
+        yield pa.record_batch(columns, [*_REGION, "shingle", "holders"])
+
+
+def _promising(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose source could explain more of the text than its `passages` do."""
+    for rows in (rows for batch in batches for rows in slices(batch, "text", "source")):
+        tokens, unexplained = _open_tokens(rule, rows)
+        sources = Words(utf8(rows["source"], lower=True)).shingles(rule.shingle_words)
+        yield rows.take(may_resemble(tokens, sources, unexplained.values, rule.width, rule.threshold))
+
+
+def _open_tokens(rule: PassageRule, rows: pa.RecordBatch) -> tuple[Ragged, Ragged]:
+    """The shingles of each region, and which of them have a word outside its `passages`."""
+    words = Words(utf8(rows["text"], lower=True))
+    all_words = Ragged(words.starts, words.bounds)
+    row, word = all_words.owners, all_words.places
+    origin = rows["start"].to_numpy()[row]
+    covered = _covered(rows, row, origin + words.start(row, word), origin + words.end(row, word))
+    tokens = words.shingles(rule.shingle_words)
+    return tokens, Ragged(~sliding_minima(Ragged(covered, words.bounds), rule.shingle_words), tokens.bounds)
+
+
+def _covered(rows: pa.RecordBatch, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether each range lies within one of the `passages` of its row."""
+    # With the row in the upper bits, the passages of all rows form one ordered list.
+    known, known_row = rows["passages"].flatten(), rows["passages"].value_parent_indices().to_numpy() << 32
+    known_start, known_end = (np.append(-1, known_row + known.field(name).to_numpy()) for name in ("start", "end"))
+    return known_end[np.searchsorted(known_start, (row << 32) + start, side="right") - 1] >= (row << 32) + end
+
+
+def _runs(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash and range of every run of `min_words` words that no verified passage holds, listed by min-hash."""
     for rows in (rows for batch in batches for rows in slices(batch, "text")):
         words = Words(utf8(rows["text"], lower=True))
@@ -202,11 +347,7 @@ def _unexplained_runs(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> I
         origin = rows["start"].to_numpy()[row]
         start, end = origin + words.start(row, first), origin + words.end(row, first + rule.min_words - 1)
 
-        # With the row in the upper bits, the passages of all rows form one ordered list.
-        known, known_row = rows["passages"].flatten(), rows["passages"].value_parent_indices().to_numpy() << 32
-        known_start, known_end = (np.append(-1, known_row + known.field(name).to_numpy()) for name in ("start", "end"))
-        covered_to = known_end[np.searchsorted(known_start, (row << 32) + start, side="right") - 1]
-        left = np.flatnonzero(covered_to < (row << 32) + end)
+        left = np.flatnonzero(~_covered(rows, row, start, end))
         anchor = sliding_minima(words.shingles(rule.shingle_words), rule.width).view(np.int64)[left]
         opens = np.flatnonzero(differs_from_previous(anchor) | differs_from_previous(row[left]))
         bounds = np.append(opens, len(left)).astype(np.int32)

@@ -41,7 +41,7 @@ def link_windows(texts: DataFrame, windows_of: Windows) -> DataFrame:
     packed = dealt.where("bucket IS NOT NULL").select("bucket", "windows", "leads_crowd")
     links = settle(packed.groupBy("bucket").applyInArrow(_link_bucket, from_arrow_schema(_LINKS)))
     crowds = dealt.select(*WINDOW.names).join(links.where("answers_crowd").select("signature", "source"), "signature")
-    return links.drop("answers_crowd").unionByName(crowds).drop("signature")
+    return links.drop("answers_crowd").unionByName(crowds)
 
 
 def _deal(windows_of: Windows, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

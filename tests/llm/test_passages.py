@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from quayline.llm.arrays import Ragged, bounds_of
-from quayline.llm.compact_windows import cartesian_nodes
+from quayline.llm.compact_windows import cartesian_nodes, telling_tokens
 from quayline.llm.passages import PassageRule, remove_repeated_passages
 from tests.llm.corpora import by_id, frame, invented_words, odd_rows, prose, records
 
@@ -54,6 +54,44 @@ def test_a_repeat_is_found_although_all_its_shingles_appeared_elsewhere_first(sp
     assert (result[100]["removed_chars"], result[101]["text"]) == (0, "before  after")
 
 
+def changed(words, *places):
+    return [f"{word}-changed" if at in places else word for at, word in enumerate(words)]
+
+
+def assert_near_copies_equal_brute_force(spark, texts, copies):
+    shingles = [set(zip(*(words[at:] for at in range(5)))) for words in texts]
+    near = {n for n, own in enumerate(shingles) if any(len(own & old) >= 0.8 * len(own | old) for old in shingles[:n])}
+    result = by_id(remove_repeated_passages(frame(spark, list(enumerate(map(" ".join, texts))))))
+    assert len(near) == copies
+    assert {n: row["text"] for n, row in result.items() if row["passages"]} == dict.fromkeys(near, "")
+
+
+def test_a_near_copy_is_found_although_many_others_had_its_shingles_first(spark):
+    passage = invented_words("passage", 55)
+    decoys = [passage[at % 51 : at % 51 + 5] + [f"filler{at}"] * 60 for at in range(51 * 20)]
+    assert_near_copies_equal_brute_force(spark, [*decoys, passage, changed(passage, 27)], copies=1)
+
+
+def test_near_copies_of_variants_are_found(spark):
+    originals = [invented_words(f"original {n}", 60) for n in range(30)]
+    texts = [changed(words, *places) for words in originals for places in ([], [15, 45], [15, 30, 45])]
+    assert_near_copies_equal_brute_force(spark, texts, copies=30)
+
+
+@given(st.lists(st.tuples(st.sampled_from([0, 2, 3, 9, 500]), st.booleans()), min_size=1, max_size=30))
+def test_every_possible_stretch_has_a_telling_end(marks):
+    holders, unexplained = map(np.array, zip(*marks))
+    telling = telling_tokens(np.arange(len(marks)), holders, unexplained, 5, 0.8)
+    ends = set()
+    for first in np.flatnonzero(holders):
+        for last in np.flatnonzero(holders):
+            seen = holders[first : last + 1] > 0
+            if len(seen) >= 5 and seen.mean() >= 0.8 and unexplained[first : last + 1].any():
+                assert telling[first] or telling[last]
+                ends |= {first, last}
+    assert set(np.flatnonzero(telling)) <= ends
+
+
 def test_a_passage_in_every_document_stays_only_in_the_first(spark):
     rows = [(doc_id, f"in{doc_id} {prose('everywhere', 60)} out{doc_id}") for doc_id in range(-5, 600)]
     result = by_id(remove_repeated_passages(frame(spark, rows)))
