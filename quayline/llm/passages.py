@@ -34,7 +34,7 @@ from quayline.llm.corpus import attach, bind, distil, one_row_per_id, settle, te
 from quayline.llm.window_links import WINDOW, link_windows
 from quayline.operators.relational import lookup, summarize
 
-_RUNS = "anchor bigint, doc_id bigint, run array<bigint>, start array<int>, end array<int>"
+_RUNS = "anchor bigint, doc_id bigint, covered boolean, run array<bigint>, start array<int>, end array<int>"
 _PASSAGES = "doc_id bigint, start int, end int, source_id bigint, similarity double"
 _SHINGLES = "doc_id bigint, start int, shingles array<bigint>, needed int"
 _PROBES = "doc_id bigint, start int, shingle bigint, holders bigint"
@@ -140,18 +140,18 @@ def _open_regions(texts: DataFrame, links: DataFrame, verified: DataFrame, rule:
 
 
 def _exact_repeats(regions: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
-    """The runs of `min_words` words that no verified passage holds and an earlier document has."""
+    """The runs of `min_words` words that no verified passage holds and an earlier document has, cut or not."""
     recurring = attach(regions.where(f"windows >= {rule.hashes}"), _by_document(verified))
     anchored = _shared(settle(recurring.mapInArrow(partial(_runs, rule), _RUNS)), "anchor")
-    runs = settle(anchored.selectExpr("doc_id", "inline(arrays_zip(run, start, end))"))
-    exact = _shared(runs, "run").where("doc_id > source_id")
+    runs = settle(anchored.selectExpr("doc_id", "covered", "inline(arrays_zip(run, start, end))"))
+    exact = _shared(runs, "run").where("doc_id > source_id AND NOT covered")
     return exact.selectExpr("doc_id", "start", "end", "source_id", "1D AS similarity")
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` several documents have, with the first of those as `source_id`."""
-    firsts = summarize(rows, [key], source_id="min(doc_id)", last="max(doc_id)").where("last > source_id")
-    return lookup(rows, firsts, [key], "inner")
+    """The rows that repeat `key` without being `covered`, and its earlier holders; the first is the `source_id`."""
+    firsts = summarize(rows, [key], source_id="min(doc_id)", last="max(doc_id) FILTER (WHERE NOT covered)")
+    return lookup(rows, firsts.where("last > source_id"), [key], "inner").where("doc_id <= last")
 
 
 def _add_near_repeats(regions: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
@@ -339,7 +339,7 @@ def _covered(rows: pa.RecordBatch, row: np.ndarray, start: np.ndarray, end: np.n
 
 
 def _runs(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash and range of every run of `min_words` words that no verified passage holds, listed by min-hash."""
+    """The hash and range of every run of `min_words` words, listed by min-hash and by whether it is `covered`."""
     for rows in (rows for batch in batches for rows in slices(batch, "text")):
         words = Words(utf8(rows["text"], lower=True))
         runs = words.shingles(rule.min_words)
@@ -347,10 +347,11 @@ def _runs(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         origin = rows["start"].to_numpy()[row]
         start, end = origin + words.start(row, first), origin + words.end(row, first + rule.min_words - 1)
 
-        left = np.flatnonzero(~_covered(rows, row, start, end))
-        anchor = sliding_minima(words.shingles(rule.shingle_words), rule.width).view(np.int64)[left]
-        opens = np.flatnonzero(differs_from_previous(anchor) | differs_from_previous(row[left]))
-        bounds = np.append(opens, len(left)).astype(np.int32)
+        covered = _covered(rows, row, start, end)
+        anchor = sliding_minima(words.shingles(rule.shingle_words), rule.width).view(np.int64)
+        opens = differs_from_previous(anchor) | differs_from_previous(row) | differs_from_previous(covered)
+        bounds = np.append(np.flatnonzero(opens), len(row)).astype(np.int32)
         found = {"run": runs.values.view(np.int64), "start": start, "end": end}
-        lists = {name: pa.ListArray.from_arrays(bounds, values[left]) for name, values in found.items()}
-        yield pa.record_batch({"anchor": anchor[opens], "doc_id": rows["doc_id"].take(row[left[opens]]), **lists})
+        lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in found.items()}
+        heads = {"anchor": anchor[opens], "doc_id": rows["doc_id"].take(row[opens]), "covered": covered[opens]}
+        yield pa.record_batch(heads | lists)

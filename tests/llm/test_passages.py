@@ -92,6 +92,17 @@ def test_every_possible_stretch_has_a_telling_end(marks):
     assert set(np.flatnonzero(telling)) <= ends
 
 
+def test_an_exact_quote_of_a_near_copy_names_that_copy(spark):
+    texts = []
+    for original in (invented_words(f"quoted {n}", 400) for n in range(30)):
+        copy = changed(original, *range(175, 230, 10))
+        texts += [original, copy, copy[170:230], copy[170:230]]
+    result = by_id(remove_repeated_passages(frame(spark, list(enumerate(map(" ".join, texts))))))
+    for doc_id in (n for n in result if n % 4 >= 2):
+        [found] = result[doc_id]["passages"]
+        assert (result[doc_id]["text"], found["source_id"], found["similarity"]) == ("", doc_id // 4 * 4 + 1, 1)
+
+
 def test_a_passage_in_every_document_stays_only_in_the_first(spark):
     rows = [(doc_id, f"in{doc_id} {prose('everywhere', 60)} out{doc_id}") for doc_id in range(-5, 600)]
     result = by_id(remove_repeated_passages(frame(spark, rows)))
