@@ -32,9 +32,6 @@ EVENTS_PER_TASK = 100_000
 # Fewer events than this are not worth a Python worker of their own.
 _SMALLEST_TASK = 10_000
 
-# Up to this many events, as in a micro-batch or a correction, are folded faster than their groups are found.
-UNGROUPED_EVENTS = 10_000
-
 GROUP = "_group"
 
 _SLICE = [GROUP, "_slice"]
@@ -57,8 +54,6 @@ def decide_in_order(events: DataFrame, order: str, rule: Rule, keep: Sequence[st
     schema = StructType([*kept.schema, *StructType.fromDDL(rule.returns)])
     if not total:
         return events.sparkSession.createDataFrame([], schema).limit(0)
-    if total <= UNGROUPED_EVENTS:
-        return _fold_whole(events.selectExpr("* EXCEPT (touches, _subject)", "0L AS _group"), order, rule, schema, 1)
     linked = _linked_subjects(events)
     if not rule.alone:
         linked = materialize(linked) if total > EVENTS_PER_TASK else linked

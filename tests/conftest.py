@@ -88,21 +88,6 @@ def only_scalable_writes():
         yield
 
 
-@pytest.fixture(scope="session", autouse=True)
-def always_grouped():
-    """Has test-sized feeds sorted into groups like large ones, so that a missed dependency shows."""
-    with pytest.MonkeyPatch.context() as patch:
-        usual = ordered.UNGROUPED_EVENTS
-        patch.setattr(ordered, "UNGROUPED_EVENTS", 0)
-        yield usual
-
-
-@pytest.fixture
-def ungrouped(always_grouped, monkeypatch):
-    """Lets a few events be folded as one group, as they are outside the tests."""
-    monkeypatch.setattr(ordered, "UNGROUPED_EVENTS", always_grouped)
-
-
 @pytest.fixture
 def small_tasks(monkeypatch):
     """Makes test-sized input too large for one task, so that the paths for hot groups and big graphs run."""
