@@ -16,6 +16,9 @@ CATALOG = {
         jobs.chat_texts,
         jobs.nearest_neighbours,
         jobs.document_fingerprints,
+        jobs.token_alignments,
+        jobs.best_fit_pieces,
+        jobs.source_divergence,
     )
 }
 

@@ -68,6 +68,12 @@ class Ragged(NamedTuple):
         """The rows of a list column that holds no nulls."""
         return Ragged(pc.list_flatten(column).to_numpy(), bounds_of(pc.list_value_length(column).to_numpy()))
 
+    @staticmethod
+    def from_binary(column: pa.Array | pa.ChunkedArray, kind: np.dtype) -> "Ragged":
+        """The rows that `to_binary` has packed, as values of type `kind`."""
+        content = utf8(column)
+        return Ragged(content.values.view(kind), content.bounds // np.dtype(kind).itemsize)
+
     @staticmethod
     def from_matrix(matrix: np.ndarray) -> "Ragged":
         """The rows of a matrix."""
@@ -117,6 +123,11 @@ class Ragged(NamedTuple):
         """Rows of 64-bit hashes as a column of type array<bigint>."""
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values.view(np.int64))
 
+    def to_binary(self) -> pa.BinaryArray:
+        """The bytes of each row's values, which Spark moves much faster than a list."""
+        buffers = [None, pa.py_buffer(self.bounds * self.values.itemsize), pa.py_buffer(self.values.view(np.uint8))]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.sizes), buffers).cast(pa.binary())
+
 
 def utf8(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Ragged:
     """The bytes of each text, none for null. `lower` turns A-Z into a-z."""

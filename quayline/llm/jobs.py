@@ -5,9 +5,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.llm.alignment import align_tokens, summarize_alignments
+from quayline.llm.best_fit import pack_best_fit
 from quayline.llm.chat import format_conversations
 from quayline.llm.convnet import ConvNet
 from quayline.llm.corpus import read_table
+from quayline.llm.divergence import audit_sources
 from quayline.llm.fingerprints import fingerprint
 from quayline.llm.lines import deduplicate_lines
 from quayline.llm.minhash import MinHasher
@@ -28,9 +31,9 @@ def held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 2, F.lit(False))
 
 
-def tokenizer_file(tokenizer_dir: str | None = None) -> str:
-    """The byte-level vocabulary in `tokenizer_dir`, or else in the folder that TOKENIZER_DIR names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in `tokenizer_dir`, or else in the folder that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_model(spark: SparkSession, folder: str) -> ConvNet:
@@ -94,3 +97,22 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every embedding whose id is divisible by 100."""
     vectors = read_table(spark, folder, "embeddings")
     return PermutationIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"))
+
+
+def token_alignments(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its sentence pieces, and how usual those links are."""
+    first, second = tokenizer_file(tokenizer_dir), tokenizer_file(tokenizer_dir, "piece_bpe_32k.model")
+    return summarize_alignments(align_tokens(read_table(spark, folder, "documents"), first, second))
+
+
+def best_fit_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document lies in sequences of at most 4096 tokens, uncut if it fits, with a checksum of its ids."""
+    pieces = pack_best_fit(read_table(spark, folder, "documents"), tokenizer_file(tokenizer_dir, "word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words lie from those of the others in its language, and the 50 that it overuses most."""
+    return audit_sources(read_table(spark, folder, "documents"))

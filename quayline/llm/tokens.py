@@ -2,10 +2,12 @@
 
 import json
 from array import array
-from itertools import pairwise
+from collections.abc import Callable, Iterable
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -19,6 +21,16 @@ REMEMBERED_IDS = 1 << 23
 
 _WORDS_PER_CALL = 32
 
+# The split pattern and the normalizers of tokenizers that read a text word by word and drop its white space.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+
+_SPACE_MARK = "\u2581"
+
 
 def _byte_class(members: bytes | range) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
@@ -47,75 +59,156 @@ def _segment_bounds(texts: Ragged) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def _splits_at_segments(definition: dict) -> bool:
-    """Whether this tokenizer encodes a text as its segments one after another, with a character per byte."""
-    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
-    framed = utf8(pa.array([f"a{token['content']}a" for token in added], pa.string()))
+def _splits_bytes(definition: dict) -> bool:
+    """Whether this tokenizer splits by the byte-level pattern, with a character per byte."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or definition["normalizer"])
-        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix") or model.get("dropout"))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and model["vocab"].keys() >= set(ByteLevel.alphabet())
+    )
+
+
+def _splits_words(definition: dict) -> bool:
+    """Whether this tokenizer keeps only the matches of the word pattern, none of which spans two segments."""
+    split = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+    splitters = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return splitters[:1] == [split] and (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+
+
+def _ignores_context(definition: dict) -> bool:
+    """Whether no added token reaches across a segment's ends, and equal segments always get equal ids."""
+    added = definition["added_tokens"]
+    framed = utf8(pa.array([f"a{token['content']}a" for token in added], pa.string()))
+    return (
+        not definition["model"].get("dropout")
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and all(token["content"].isascii() for token in added)
         and len(_segment_bounds(framed)) == len(framed.bounds)
     )
 
 
-class Encoder:
-    """Gives the ids of a `tokenizers` definition, without added special tokens, truncation or padding.
+def _strings(texts: Ragged) -> list[str]:
+    content = texts.values.tobytes()
+    return [content[start:end].decode() for start, end in pairwise(texts.bounds.tolist())]
 
-    Segments are remembered by a 64-bit hash, each in the one slot that its hash points to.
-    """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._segmented = _splits_at_segments(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+def _gathered(rows: Iterable[list[int]]) -> Ragged:
+    ids, bounds = array("I"), [0]
+    for row in rows:
+        ids.fromlist(row)
+        bounds.append(len(ids))
+    return Ragged(np.array(ids, ID_TYPE), np.array(bounds))
+
+
+class _SegmentMemory:
+    """The ids of segments met before, each remembered by a 64-bit hash in the one slot that it points to."""
+
+    def __init__(self):
         self._hashes, self._starts, self._sizes = (np.zeros(SLOTS, kind) for kind in (np.uint64, np.int32, np.uint8))
         self._ids, self._used = np.zeros(REMEMBERED_IDS, ID_TYPE), 0
 
-    def encode(self, texts: Ragged) -> Ragged:
-        """The token ids of each UTF-8 text."""
-        if not self._segmented:
-            return self._encode_each(texts)
-        segments = Ragged(texts.values, _segment_bounds(texts))
-        hashes = hash_ranges(texts.values, segments.bounds[:-1], segments.bounds[1:])
+    def encode(self, texts: Ragged, cuts: np.ndarray, learn: Callable[[Ragged], Ragged]) -> Ragged:
+        """The ids of each text, whose segments lie between `cuts`. `learn` gives those of the unknown segments."""
+        segments = Ragged(texts.values, cuts)
+        hashes = hash_ranges(texts.values, cuts[:-1], cuts[1:])
         slots = (hashes % len(self._hashes)).view(np.int64)
         if self._used + len(texts.values) > len(self._ids):
             self._hashes[:], self._used = 0, 0
-            self._ids = np.zeros(max(REMEMBERED_IDS, len(texts.values)), ID_TYPE)
+            self._ids = np.zeros(REMEMBERED_IDS, ID_TYPE)
         starts, sizes = self._starts[slots].astype(np.int64), self._sizes[slots].astype(np.int64)
 
         unknown = np.flatnonzero(self._hashes[slots] != hashes)
         _, firsts, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
-        learnt = self._encode_segments(segments.take(unknown[firsts]))
+        learnt = learn(segments.take(unknown[firsts]))
         starts[unknown], sizes[unknown] = self._used + learnt.bounds[which], learnt.sizes[which]
+        if self._used + len(learnt.values) > len(self._ids):
+            self._ids = np.resize(self._ids, self._used + len(learnt.values))
         self._ids[self._used : self._used + len(learnt.values)] = learnt.values
         self._used += len(learnt.values)
 
         kept = unknown[firsts][learnt.sizes < 256]
         free, once = np.unique(slots[kept], return_index=True)
         self._hashes[free], self._starts[free], self._sizes[free] = (own[kept[once]] for own in (hashes, starts, sizes))
-        bounds = bounds_of(sizes)[np.searchsorted(segments.bounds, texts.bounds)]
-        return Ragged(self._ids[ranges(starts, sizes)], bounds)
+        return Ragged(self._ids[ranges(starts, sizes)], bounds_of(sizes)[np.searchsorted(cuts, texts.bounds)])
+
 
-    def _encode_segments(self, segments: Ragged) -> Ragged:
+class Encoder:
+    """Gives the ids of a `tokenizers` definition, without added special tokens, truncation or padding.
+
+    With `specials_as_text`, the string of a special token within a text is encoded like any other.
+    """
+
+    def __init__(self, definition: str, specials_as_text: bool = False):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = specials_as_text
+        vocabulary, parts = self._tokenizer.get_vocab(), json.loads(definition)
+        self._token_sizes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        learn = self._encode_in_rows if _splits_bytes(parts) else self._encode_each if _splits_words(parts) else None
+        self._learn = learn if _ignores_context(parts) else None
+        self._memory = _SegmentMemory()
+
+    def encode(self, texts: Ragged) -> Ragged:
+        """The token ids of each UTF-8 text."""
+        if self._learn is None:
+            return self._encode_each(texts)
+        return self._memory.encode(texts, _segment_bounds(texts), self._learn)
+
+    def token_bytes(self) -> Ragged:
+        """By id, the bytes that an entry of a byte-level vocabulary stands for."""
+        # A byte that is printable stands for itself, and the others take the characters from U+0100 on in turn.
+        alphabet = set(map(ord, ByteLevel.alphabet()))
+        stand_ins = dict(enumerate((byte for byte in range(256) if byte not in alphabet), start=256))
+        entries = (self._tokenizer.id_to_token(token) or "" for token in range(len(self._token_sizes)))
+        return utf8(pa.array([entry.translate(stand_ins).encode("latin-1", "replace") for entry in entries]))
+
+    def _encode_in_rows(self, segments: Ragged) -> Ragged:
         """Words that a space leads go to the tokenizer in rows, and are told apart again by their lengths."""
         data, starts = segments.values, segments.bounds[:-1]
         leads = (data[starts] == 0x20) & (segments.sizes > 1) & _STARTS_VISIBLE[data.take(starts + 1, mode="clip")]
         leads[::_WORDS_PER_CALL] = False
         ids = self._encode_each(Ragged(data, np.append(starts[~leads], len(data)))).values
-        return Ragged(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), segments.bounds))
+        return Ragged(ids, np.searchsorted(bounds_of(self._token_sizes[ids]), segments.bounds))
+
+    def _encode_each(self, texts: Ragged) -> Ragged:
+        calls = batched(_strings(texts), _WORDS_PER_CALL)
+        encoded = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
+        return _gathered(encoding.ids for encodings in encoded for encoding in encodings)
+
+
+class PieceEncoder:
+    """Gives the ids of a `sentencepiece` model. Texts come with the leading space that the model would add."""
+
+    def __init__(self, model: bytes):
+        self._processor = SentencePieceProcessor(model_proto=model)
+        self._pieces = self._processor.id_to_piece(list(range(len(self._processor))))
+        probe = " A  \uff21e\u0301\t "
+        keeps_text = self._processor.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK)
+        self._by_words = keeps_text and not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in self._pieces)
+        self._memory = _SegmentMemory()
+
+    def encode(self, texts: Ragged) -> Ragged:
+        """The token ids of each UTF-8 text."""
+        if not self._by_words:
+            return self._encode_each(texts)
+        data, cut = texts.values, np.zeros(len(texts.values) + 1, bool)
+        cut[texts.bounds] = True
+        spaces = np.flatnonzero((data == 0x20) & ~(cut[:-1] | cut[1:]))
+        # No piece has a space after anything but spaces, for which a text can also use the mark itself.
+        cut[spaces[(data[spaces - 1] != 0x20) & (data[spaces - 1] != _SPACE_MARK.encode()[-1])]] = True
+        return self._memory.encode(texts, np.flatnonzero(cut), self._encode_each)
+
+    def token_bytes(self) -> Ragged:
+        """By id, the bytes that a piece stands for."""
+        spelled = [
+            bytes.fromhex(piece[3:-1]) if self._processor.is_byte(token) else piece.replace(_SPACE_MARK, " ").encode()
+            for token, piece in enumerate(self._pieces)
+        ]
+        return utf8(pa.array(spelled))
 
     def _encode_each(self, texts: Ragged) -> Ragged:
-        content, ids, bounds = texts.values.tobytes(), array("I"), [0]
-        for start, end in pairwise(texts.bounds.tolist()):
-            [encoding] = self._tokenizer.encode_batch_fast([content[start:end].decode()], add_special_tokens=False)
-            ids.fromlist(encoding.ids)
-            bounds.append(len(ids))
-        return Ragged(np.array(ids, ID_TYPE), np.array(bounds))
+        return _gathered(self._processor.encode([text[1:] for text in _strings(texts)], num_threads=1))
