@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.booking.capacity import REQUESTED_SPACE, SPACE, leg_use
+from quayline.booking.capacity import REQUESTED_SPACE, SPACE, use_steps
 from quayline.booking.requests import HAS_NULL_LINES, cargo_lines, with_cargo_ship, with_early, with_sorted_lines
 from quayline.functions.amounts import kilograms, tonnes, total
-from quayline.operators.relational import lookup, summarize
-from quayline.operators.routes import RouteIndex, per_span, with_spans
+from quayline.operators.relational import lookup, summarize, union_all
+from quayline.operators.routes import RouteIndex, per_leg, per_span, with_spans
 from quayline.operators.scratch import materialize_measured
 from quayline.sources.tables import Source, Tables, open_tables
 from quayline.sources.views import bookings, cabins, requests
@@ -57,10 +57,10 @@ def alternative_cabins(spark: SparkSession, source: Source) -> DataFrame:
     """For each ticket request whose cabin is full, the cheapest cabin of that ship which is free all the way."""
     db = open_tables(spark, source)
     routes, asked, longest = _prepare(db, ["ticket"])
-    occupancy = leg_use(routes.locate(bookings(db, ["ticket"]))).join(cabins(db), ["shipid", "cabinid"])
+    occupancy = use_steps(routes.locate(bookings(db, ["ticket"]))).join(cabins(db), ["shipid", "cabinid"])
     # These sets can be no longer than the ship's own list of cabins.
     full = summarize(
-        with_spans(occupancy.where("paid + held >= seats"), "stop", longest),
+        with_spans(per_leg(occupancy.where("paid + held >= seats")), "stop", longest),
         ["shipid", "span"],
         with_holds="collect_set(cabinid)",
         sold_out="collect_set(if(paid >= seats, cabinid, NULL))",
@@ -137,8 +137,13 @@ def _prepare(db: Tables, kinds: list[str]) -> tuple[RouteIndex, DataFrame, int |
 
 
 def _peaks(db: Tables, routes: RouteIndex, asked: DataFrame, longest: int | None) -> DataFrame:
-    """The `heaviest` leg, in kilograms, of each cargo request that meets any stored cargo."""
-    use = with_spans(leg_use(routes.locate(bookings(db, ["manifest"]))), "stop", longest)
+    """The `heaviest` leg, in kilograms, of each cargo request that meets any stored cargo.
+
+    A run of equal load is made to start wherever a request does, so only the starts of runs need looking up.
+    """
+    boardings = asked.selectExpr("kind", "shipid", "0 AS cabinid", "first_stop", "least(legs, 1) AS legs", "0L AS amount")
+    steps = use_steps(union_all([routes.locate(bookings(db, ["manifest"])), boardings]))
+    use = with_spans(steps.where("paid != 0 OR held != 0"), "first_stop", longest)
     loads = summarize(use, ["shipid", "span"], paid="max(paid)", with_holds="max(paid + held)")
     met = lookup(per_span(asked), loads, ["shipid", "span"], "inner")
     return summarize(met, ["request_seq"], heaviest="max(if(early, with_holds, paid))")

@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from quayline.functions.amounts import kilograms, tonnes
 from quayline.operators.relational import lookup, summarize
 from quayline.operators.routes import RouteIndex, per_leg
+from quayline.operators.steps import step_function
 from quayline.sources.tables import Source, Tables, open_tables
 from quayline.sources.views import bookings, cabins
 
 # A space is a cabin (kind 'ticket') or a ship's cargo hold (kind 'manifest', cabinid 0).
-SPACE = ["kind", "shipid", "cabinid"]
+SPACE = ["shipid", "cabinid", "kind"]
 
 # The cabinid of the space that a request asks for.
 REQUESTED_SPACE = "if(kind = 'ticket', cabinid, 0)"
 
+_SHARES = {"paid": "if(paymentdate IS NULL, 0, amount)", "held": "if(paymentdate IS NULL, amount, 0)"}
+
 
 def route_legs(spark: SparkSession, source: Source) -> DataFrame:
     """Every stored booking expanded into the legs that it occupies and is billed for."""
@@ -60,9 +63,9 @@ def overbooked_sailings(spark: SparkSession, source: Source) -> DataFrame:
     db = open_tables(spark, source)
     stored = bookings(db)
     routes = RouteIndex(db.portincruise, stored)
-    over = leg_use(routes.locate(stored)).join(capacities(db), SPACE).where("greatest(paid, paid + held) > capacity")
+    over = use_steps(routes.locate(stored)).join(capacities(db), SPACE).where("greatest(paid, paid + held) > capacity")
     return summarize(
-        over.join(routes.stops(), "stop"),
+        per_leg(over).join(routes.stops(), "stop"),
         ["cruiseid", "shipid"],
         cabin_legs_over="count_if(kind = 'ticket' AND paid + held > capacity)",
         paid_cabin_legs_over="count_if(kind = 'ticket' AND paid > capacity)",
@@ -94,12 +97,17 @@ def capacities(db: Tables) -> DataFrame:
     return seats.unionByName(holds)
 
 
+def room_taken(db: Tables, kind: str) -> DataFrame:
+    """The bookings of one kind that take up any room: shipid, cabinid, fromport, toport, `paid` and `held`."""
+    shares = (f"{share} AS {name}" for name, share in _SHARES.items())
+    return bookings(db, [kind]).where("amount != 0").selectExpr("shipid", "cabinid", "fromport", "toport", *shares)
+
+
+def use_steps(located: DataFrame) -> DataFrame:
+    """The `paid` and `held` amounts of located bookings, per space and run of legs between their ends."""
+    return step_function(located.where("amount IS NOT NULL"), SPACE, **_SHARES)
+
+
 def leg_use(located: DataFrame) -> DataFrame:
-    """The `paid` and `held` amounts of located bookings, per space and `stop` where they take up any."""
-    use = summarize(
-        per_leg(located),
-        [*SPACE, "stop"],
-        paid="sum(if(paymentdate IS NULL, NULL, amount))",
-        held="sum(if(paymentdate IS NULL, amount, NULL))",
-    )
-    return use.where("coalesce(paid, held) IS NOT NULL").fillna(0, ["paid", "held"])
+    """`use_steps` with one row per leg, at its `stop`."""
+    return per_leg(use_steps(located)).select(*SPACE, "stop", *_SHARES)

@@ -35,12 +35,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, remaining = materialize_counted(_simple(edges))
 
     labels = edges.coalesce(1).mapInArrow(_label_nodes, "node bigint, component bigint")
+    labels = labels if remaining else labels.limit(0)
     for clusters in reversed(contractions):
         labelled = clusters.join(labels.withColumnRenamed("node", "cluster"), "cluster", "left")
         labels = labelled.selectExpr("node", "coalesce(component, cluster) AS component")
     return labels
 
 
+def linked_with(rows: DataFrame, node: str, edges: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The `rows` whose `node`, an SQL expression, the edges connect with that of a row which `chosen` names."""
+    labelled = rows.selectExpr("*", f"{node} AS node").join(connected_components(edges), "node", "left")
+    labelled = materialize(labelled.selectExpr(*rows.columns, "coalesce(component, node) AS _component"))
+    wanted = labelled.join(chosen, chosen.columns, "left_semi").select("_component")
+    return labelled.join(wanted, "_component", "left_semi").drop("_component")
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 
+from quayline.operators.sql_fold import SqlRule
 from quayline.operators.tasks import runs_on_executors
 
 
@@ -22,7 +23,8 @@ class Rule:
     written with `state[cell] = value`, where a cell is a tuple of texts and integers and a value
     is anything JSON can hold. It may be a wrong guess, so no mix of values may make `decide` fail.
     `counters` says that all values are integers which events only add to; large groups then
-    settle in fewer passes. `alone` is SQL over `reads` for what `decide` returns from an empty state.
+    settle in fewer passes. `alone` is SQL over `reads` for what `decide` returns from an empty state,
+    and `sql` the whole rule once more, for groups that are small enough to stay in the JVM.
     """
 
     decide: Callable[[dict, tuple], tuple | None]
@@ -30,6 +32,7 @@ class Rule:
     returns: str
     counters: bool = False
     alone: Sequence[str] = ()
+    sql: SqlRule | None = None
 
 
 @runs_on_executors

@@ -6,7 +6,7 @@ beforehand, and a short rule is folded over the rest:
 
 1. Events that can never touch the same thing are independent. They are sorted into groups, the
    connected components of "may touch the same thing", and the groups are folded in parallel.
-   An event that is alone in its group stays in Spark, if the rule has SQL for that case.
+   Lone events and small groups never leave the JVM, if the rule has SQL for them.
 2. A group too large for one task is cut into consecutive slices, which are folded in parallel
    too, each from a guess of the state it starts in. A slice that read a cell which the slices
    before it left different is folded again. The first slice is right at once and every pass
@@ -26,9 +26,13 @@ from quayline.operators.folding import Rule, fold_groups, fold_slice
 from quayline.operators.relational import lookup, summarize, union_all
 from quayline.operators.running import sum_before
 from quayline.operators.scratch import materialize, materialize_counted, materialize_measured
+from quayline.operators.sql_fold import fold_in_sql
 
 EVENTS_PER_TASK = 100_000
 
+# The largest group that is folded in SQL, where every step copies the state.
+EVENTS_PER_ROW = 256
+
 # Fewer events than this are not worth a Python worker of their own.
 _SMALLEST_TASK = 10_000
 
@@ -56,7 +60,7 @@ def decide_in_order(events: DataFrame, order: str, rule: Rule, keep: Sequence[st
         return events.sparkSession.createDataFrame([], schema).limit(0)
     linked = _linked_subjects(events)
     if not rule.alone:
-        linked = materialize(linked) if total > EVENTS_PER_TASK else linked
+        linked = materialize(linked) if total > (EVENTS_PER_ROW if rule.sql else EVENTS_PER_TASK) else linked
         return _fold(_with_groups(events, linked, "left"), total, order, rule, schema)
 
     repeated = summarize(events, ["_subject"], events="count(*)").where("events > 1").select("_subject")
@@ -67,15 +71,31 @@ def decide_in_order(events: DataFrame, order: str, rule: Rule, keep: Sequence[st
 
 
 def _fold(grouped: DataFrame, total: int, order: str, rule: Rule, schema: StructType) -> DataFrame:
+    """Fold at most `total` events. Python is started only if there is a group that SQL cannot take."""
+    if not rule.sql:
+        return _fold_in_python(grouped, total, order, rule, schema)
+    keep = schema.names[: -len(StructType.fromDDL(rule.returns))]
+    large, large_events = _groups_over(EVENTS_PER_ROW, grouped, total)
+    if not large_events:
+        return fold_in_sql(grouped, GROUP, order, rule.sql, keep, rule.returns)
+    small = fold_in_sql(grouped.join(large, GROUP, "left_anti"), GROUP, order, rule.sql, keep, rule.returns)
+    rest = grouped.join(large, GROUP, "left_semi")
+    return small.unionByName(_fold_in_python(rest, large_events, order, rule, schema))
+
+
+def _groups_over(size: int, grouped: DataFrame, total: int) -> tuple[DataFrame | None, int | None]:
+    """The groups of more than `size` events, and the number of their events if there are any."""
+    if total <= size:
+        return None, None
+    return materialize_measured(summarize(grouped, [GROUP], events="count(*)").where(f"events > {size}"), "sum(events)")
+
+
+def _fold_in_python(grouped: DataFrame, total: int, order: str, rule: Rule, schema: StructType) -> DataFrame:
     """Fold at most `total` events, slicing the groups that are too large for a task."""
     # Folding costs time per event, which adaptive execution, going by bytes, would underestimate.
     cores = grouped.sparkSession.sparkContext.defaultParallelism
     tasks = max(ceil(total / EVENTS_PER_TASK), min(cores, 1 + total // _SMALLEST_TASK))
-    if total <= EVENTS_PER_TASK:
-        return _fold_whole(grouped, order, rule, schema, tasks)
-
-    sizes = summarize(grouped, ["_group"], events="count(*)")
-    large, large_events = materialize_measured(sizes.where(f"events > {EVENTS_PER_TASK}"), "sum(events)")
+    large, large_events = _groups_over(EVENTS_PER_TASK, grouped, total)
     if not large_events:
         return _fold_whole(grouped, order, rule, schema, tasks)
     sliced = materialize(_with_slices(grouped.join(large, "_group", "left_semi"), order))

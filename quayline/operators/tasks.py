@@ -24,6 +24,11 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iter
     return {item: future.result() for item, future in running.items()}
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """The results of some steps that are run at once."""
+    return list(in_parallel(spark, lambda step: step(), steps).values())
+
+
 def runs_on_executors(function: Callable) -> Callable:
     """Let a helper travel with the task, so that executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrameWriter
 
 from quayline import build_session
 from quayline.catalog import jobs
-from quayline.operators import components, graphs, ordered
+from quayline.operators import components, graphs, ordered, steps
 from tests.compare import assert_scalable
 from tests.snapshots import Storm, write_snapshot
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
-    )
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -92,5 +95,7 @@ def only_scalable_writes():
 def small_tasks(monkeypatch):
     """Makes test-sized input too large for one task, so that the paths for hot groups and big graphs run."""
     monkeypatch.setattr(ordered, "EVENTS_PER_TASK", 60)
+    monkeypatch.setattr(ordered, "EVENTS_PER_ROW", 4)
+    monkeypatch.setattr(steps, "BLOCK_BITS", 3)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
     monkeypatch.setattr(graphs, "EDGES_PER_PART", 50)
