@@ -15,9 +15,9 @@ from quayline.quality.audits import (
     audit_retired_ships,
     audit_ticket_prices,
 )
+from quayline.quality.references import check_foreign_keys, guard_parent_keys
 from quayline.quality.schedules import captain_conflicts, reschedule_conflicts, ship_schedule_overlaps
 from quayline.quality.stored import (
-    check_foreign_keys,
     check_lookup_tables,
     check_row_rules,
     check_ship_subtype,
@@ -43,6 +43,7 @@ __all__ = [
     "check_type_limits",
     "check_unique_keys",
     "guard_deletes",
+    "guard_parent_keys",
     "reschedule_conflicts",
     "ship_schedule_overlaps",
     "snapshot_health",

@@ -77,6 +77,38 @@ REFERENCES = (
     Reference("shipmanifest", "toport", "portincruise", "numberincruise"),
 )
 
+# Of the 17 normalized relations, those that others refer to, with their keys.
+PARENT_KEYS = {
+    "country": ("countrycode",),
+    "port": ("portid",),
+    "cruise": ("cruiseid",),
+    "portincruise": ("numberincruise",),
+    "captain": ("captainid",),
+    "cargotype": ("typeid",),
+    "cargo": ("cargoid",),
+    "ship": ("shipid",),
+    "client": ("clientid",),
+    "shipmanifest": ("manifestid",),
+    "decommissionreason": ("reasonid",),
+    "cabintype": ("typeid",),
+    "cabin": ("shipid", "cabinid"),
+}
+
+# All 22 references between those relations: by child, the parent and the columns that hold its key.
+_ROUTE_ENDS = (("portincruise", "fromport"), ("portincruise", "toport"))
+DECLARED_REFERENCES = {
+    "port": [("country", "countrycode")],
+    "portincruise": [("cruise", "cruiseid"), ("port", "portid")],
+    "cargo": [("cargotype", "typeid")],
+    "ship": [("cargotype", "typeid")],
+    "shipincruise": [("captain", "captainid"), ("cruise", "cruiseid"), ("ship", "shipid")],
+    "shipmanifest": [("client", "clientid"), ("ship", "shipid"), *_ROUTE_ENDS],
+    "shipmanifestrow": [("cargo", "cargoid"), ("shipmanifest", "manifestid")],
+    "actofdecommission": [("decommissionreason", "reasonid"), ("ship", "shipid")],
+    "cabin": [("ship", "shipid"), ("cabintype", "typeid")],
+    "ticket": [("client", "clientid"), ("cabin", "shipid", "cabinid"), *_ROUTE_ENDS],
+}
+
 _PERSON_FIELDS = (
     Field("passeries", "int"),
     Field("pasnumber", "int"),
