@@ -2,6 +2,8 @@
 
 from quayline.session import build_session
 from quayline.sinks.output import OutputFolder
+from quayline.sinks.standing import StandingTables
 from quayline.sources.tables import Tables
+from quayline.sources.warehouse import Warehouse
 
-__all__ = ["OutputFolder", "Tables", "build_session"]
+__all__ = ["OutputFolder", "StandingTables", "Tables", "Warehouse", "build_session"]

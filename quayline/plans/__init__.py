@@ -9,18 +9,22 @@ from quayline.plans.booking_runs import (
 )
 from quayline.plans.change_runs import (
     apply_change_log,
+    apply_detail_changes,
     assign_captains,
     ingest_captains,
     ingest_clients,
     ingest_cruises,
     ingest_ports,
     ingest_ships,
+    master_data_history,
     merge_duplicate_clients,
     replay_operations,
     update_manifests,
 )
+from quayline.plans.ledger import post_booking_ledger
 from quayline.plans.maintenance import renumber_port_calls, write_off_ships
 from quayline.plans.publishing import (
+    build_warehouse,
     load_declared_tables,
     publish_reports,
     refresh_cruise_revenue,
@@ -29,10 +33,12 @@ from quayline.plans.publishing import (
 
 __all__ = [
     "apply_change_log",
+    "apply_detail_changes",
     "assign_captains",
     "book_manifest_lines",
     "book_manifests",
     "book_tickets",
+    "build_warehouse",
     "close_booking_run",
     "ingest_captains",
     "ingest_clients",
@@ -41,7 +47,9 @@ __all__ = [
     "ingest_ships",
     "intake_booking_requests",
     "load_declared_tables",
+    "master_data_history",
     "merge_duplicate_clients",
+    "post_booking_ledger",
     "publish_reports",
     "refresh_cruise_revenue",
     "renumber_port_calls",

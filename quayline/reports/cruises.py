@@ -134,14 +134,9 @@ def recent_cruises(db: Tables, report_date: date = REPORT_DATE, years: int = 1)
 
 def call_revenue(db: Tables, calls: DataFrame | None = None) -> DataFrame:
     """All port calls, or some, with the paid revenue of the bookings that start there, summed before the join."""
-    paid = paid_bookings(db)
-    if calls is None:
-        calls = db.portincruise
-    else:
-        # One sequence numbers the calls as they are planned, so this drops older bookings in the scan.
-        paid = paid.where(F.col("fromport") >= calls.agg(F.min("numberincruise")).scalar())
+    db, calls = (db, db.portincruise) if calls is None else (db.starting_at(calls), calls)
     boarded = summarize(
-        paid,
+        paid_bookings(db),
         ["fromport AS numberincruise"],
         passenger_revenue="sum(if(kind = 'ticket', price, NULL))",
         cargo_revenue="sum(if(kind = 'manifest', price, NULL))",

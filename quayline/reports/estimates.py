@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.operators.relational import summarize
-from quayline.sinks.output import OutputFolder
+from quayline.sinks.publishing import publish
 from quayline.sources.tables import Source, open_tables
 from quayline.sources.views import bookings, paid_bookings
 
@@ -33,8 +33,8 @@ def approx_active_clients(spark: SparkSession, source: Source, output: str | Non
     other span of months can be answered later without reading a booking.
     """
     paid = paid_bookings(open_tables(spark, source))
-    out = OutputFolder(spark, output)
-    out.commit(client_sketches=summarize(paid, ["trunc(paymentdate, 'month') AS paid_in"], sketch=_CLIENT_SKETCH))
+    monthly = summarize(paid, ["trunc(paymentdate, 'month') AS paid_in"], sketch=_CLIENT_SKETCH)
+    out = publish(spark, output, client_sketches=monthly)
     windows = summarize(
         out.read("client_sketches").selectExpr("*", "explode(sequence(0, 11)) AS age"),
         ["add_months(paid_in, age) AS month_start"],

@@ -19,7 +19,7 @@ def ship_activity(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_tables(spark, source)
     return (
-        db.ship.join(_takings(db), "shipid", "left")
+        _with_takings(db, db.ship)
         .join(_assignments(db), "shipid", "left")
         .selectExpr(
             "shipid",
@@ -36,7 +36,7 @@ def ship_activity(spark: SparkSession, source: Source) -> DataFrame:
 def ship_activity_exact(spark: SparkSession, source: Source) -> DataFrame:
     """Takings of every ship with each booking counted, and by how much `ship_activity` falls short."""
     db = open_tables(spark, source)
-    return db.ship.join(_takings(db), "shipid", "left").selectExpr(
+    return _with_takings(db, db.ship).selectExpr(
         "shipid",
         "coalesce(bookings, 0) AS bookings",
         f"{money('revenue')} AS revenue",
@@ -83,18 +83,21 @@ def _assignments(db: Tables) -> DataFrame:
     return summarize(db.shipincruise, ["shipid"], assignments="count(*)")
 
 
-def _takings(db: Tables) -> DataFrame:
-    """Per ship, the totals of its manifests or, if it has none, of its tickets."""
-    prices = summarize(bookings(db), ["shipid", "kind", "price"], sold="count(*)", paid="count(paymentdate)")
+def _with_takings(db: Tables, ships: DataFrame) -> DataFrame:
+    """Add to each ship the totals of its manifests or, if it has none, of its tickets.
 
-    def total(measure: str) -> str:
-        return f"coalesce(sum(if(kind = 'manifest', {measure}, NULL)), sum({measure}))"
-
-    return summarize(
-        prices,
-        ["shipid"],
-        bookings=total("sold"),
-        revenue=total(money("price * sold")),
-        paid_revenue=total(money("price * paid")),
-        distinct_revenue=total("price"),
-    )
+    Each table is added up on its own, so one that is bucketed by ship needs no shuffle.
+    """
+    measures = {
+        "bookings": "sum(sold)",
+        "revenue": f"sum({money('price * sold')})",
+        "paid_revenue": f"sum({money('price * paid')})",
+        "distinct_revenue": "sum(price)",
+    }
+
+    def totals(kind: str) -> DataFrame:
+        prices = summarize(bookings(db, [kind]), ["shipid", "price"], sold="count(*)", paid="count(paymentdate)")
+        return summarize(prices, ["shipid"], **{f"{kind}_{name}": sql for name, sql in measures.items()})
+
+    both = ships.join(totals("manifest"), "shipid", "left").join(totals("ticket"), "shipid", "left")
+    return both.selectExpr(*ships.columns, *(f"coalesce(manifest_{name}, ticket_{name}) AS {name}" for name in measures))

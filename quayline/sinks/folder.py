@@ -1,5 +1,10 @@
 """A path on any file system that the session can reach: local, HDFS or an object store."""
 
+import os
+from functools import cached_property
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +14,16 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = path.rstrip("/")
-        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def hadoop_path(self) -> JavaObject:
+        """This path in the JVM."""
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def file_system(self) -> JavaObject:
+        """The Hadoop file system that holds it."""
+        return self.hadoop_path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
@@ -34,12 +47,42 @@ class Folder:
         self.file_system.create(self.hadoop_path, False).close()
 
     def write_text(self, text: str) -> None:
-        """Make `text` the content of the file at this path."""
-        stream = self.file_system.create(self.hadoop_path, True)
+        """Make `text` the content of the file at this path, by a rename, so that no reader finds only part of it."""
+        draft = Folder(self._spark, f"{self.path}.{uuid4().hex}")
+        # A checksum file of its own could not be renamed in the same step.
+        local = self.file_system.getUri().getScheme() == "file"
+        stream = (self.file_system.getRawFileSystem() if local else self.file_system).create(draft.hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if local:
+            os.replace(draft.hadoop_path.toUri().getPath(), self.hadoop_path.toUri().getPath())
+            return
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self.file_system.getUri(), self.file_system.getConf())
+        context.rename(draft.hadoop_path, self.hadoop_path, options)
+
+    def read_line(self) -> str:
+        """The first line of the ASCII file at this path."""
+        stream = self.file_system.open(self.hadoop_path)
+        try:
+            return stream.readLine()
+        finally:
+            stream.close()
+
+    def date_by_name(self, pattern: str) -> int:
+        """Give the matching files modification times that rise with their names; returns their number."""
+        files = sorted(self.file_system.globStatus((self / pattern).hadoop_path), key=lambda file: str(file.getPath()))
+        earliest = min(file.getModificationTime() for file in files)
+        for place, file in enumerate(files):
+            self.file_system.setTimes(file.getPath(), earliest + 1000 * place, -1)
+        times = [self.file_system.getFileStatus(file.getPath()).getModificationTime() for file in files]
+        if times != sorted(set(times)):
+            raise OSError(f"the file system of {self.path} cannot set modification times")
+        return len(files)
 
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to a path that is not yet taken."""

@@ -1,69 +1,22 @@
-"""Publishing several Parquet tables together, or not at all.
+"""Publishing several whole Parquet tables together, or not at all.
 
-    <output>/00000002-9f1c04ab/ticket.parquet           a whole table
-    <output>/00000003-52d7e6c0/refused.added.parquet    rows to append
-    <output>/00000003-52d7e6c0/ship.by.shipid.parquet   rows to upsert by key
-    <output>/00000003-52d7e6c0/_COMMITTED
+    <output>/00000002-9f1c04ab/ticket.parquet
+    <output>/CURRENT                             holds "00000002-9f1c04ab"
 
-A commit writes into a folder of its own and then sets the marker. Readers ignore folders without
-one, so a stopped job publishes nothing, and a rerun replaces the earlier tables without any file
-being overwritten or deleted. An output folder has one writer at a time.
+Every version is written to a folder of its own, and then the pointer is replaced in one step. So a stopped
+job publishes nothing, and earlier versions stay as they are. An output folder has one writer at a time.
 """
 
 import os
-from collections.abc import Sequence
-from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.operators.relational import latest, upsert, without_removed
 from quayline.operators.scratch import fresh_folder
 from quayline.operators.tasks import in_parallel
 from quayline.sinks.folder import Folder
 
-# After this many upserts a table is written whole, which bounds the work of reading it. Logs never are.
-COMPACT_AFTER = 32
-
-_MARKER = "_COMMITTED"
-
-
-@dataclass(frozen=True)
-class Changes:
-    """Rows to append to a table or, given a `key` that none of them repeats, to upsert into it."""
-
-    rows: DataFrame
-    key: Sequence[str] = ()
-
-    def applied_to(self, table: DataFrame | None) -> DataFrame:
-        """The table after these changes; None stands for one that does not exist yet."""
-        if table is None:
-            return without_removed(self.rows)
-        return upsert(table, self.rows, self.key) if self.key else table.unionByName(self.rows)
-
-
-@dataclass(frozen=True)
-class _Part:
-    """What one commit holds of one table. `key` is None for a whole table."""
-
-    commit: str
-    table: str
-    key: Sequence[str] | None
-
-    @classmethod
-    def parse(cls, path: str) -> "_Part":
-        commit, name = path.split("/")
-        table, *kind = name.removesuffix(".parquet").split(".")
-        return cls(commit, table, kind[1:] if kind else None)
-
-    @property
-    def name(self) -> str:
-        kind = [] if self.key is None else ["by", *self.key] if self.key else ["added"]
-        return ".".join([self.table, *kind, "parquet"])
-
-
-def _number(commit: str) -> int:
-    return int(commit.partition("-")[0])
+POINTER = "CURRENT"
 
 
 class OutputFolder:
@@ -74,74 +27,38 @@ class OutputFolder:
         self.folder = fresh_folder(spark, "output") if path is None else Folder(spark, str(path))
         # Remembering what was written spares a job to infer the schema when it is read back.
         self._schemas = {}
-        self._parts: dict[str, list[_Part]] = {}
 
-    def commit(self, **tables: DataFrame | Changes) -> None:
-        """Publish whole tables and changes to tables in one step."""
-        commit = f"{self.next_number():08d}-{uuid4().hex[:8]}"
-        in_parallel(self.spark, lambda table: self._write(commit, table, tables[table]), tables)
-        (self.folder / f"{commit}/{_MARKER}").touch()
-        self._parts[commit] = self._list(commit)
+    def commit(self, **tables: DataFrame) -> None:
+        """Make these tables the current version."""
+        version = self.new_version()
+        files = {f"{version}/{table}.parquet": rows for table, rows in tables.items()}
+        in_parallel(self.spark, lambda name: files[name].write.parquet(f"{self.folder.path}/{name}"), files)
+        self._schemas = {name: rows.schema for name, rows in files.items()}
+        self.switch_to(version)
 
-    def commits(self) -> list[str]:
-        """The folder names of the finished commits, oldest first."""
-        # A finished commit never changes, so the folder is listed again only if someone else has added one.
-        last = max(self._parts, default=None)
-        if not last or not (self.folder / last).exists() or self.folder.glob(f"{_number(last) + 1:08d}-*/{_MARKER}"):
-            found = (marker.partition("/")[0] for marker in self.folder.glob(f"*/{_MARKER}"))
-            self._parts = {commit: self._parts.get(commit) or self._list(commit) for commit in found}
-        return list(self._parts)
+    def new_version(self) -> str:
+        """An unused folder name that sorts after the current one."""
+        current = self.current()
+        return f"{int(current.partition('-')[0]) + 1 if current else 0:08d}-{uuid4().hex[:8]}"
 
-    def next_number(self) -> int:
-        """The number that the next commit gets, counted from 0."""
-        commits = self.commits()
-        return _number(commits[-1]) + 1 if commits else 0
+    def switch_to(self, version: str) -> None:
+        """Point readers to a version that is completely written."""
+        (self.folder / POINTER).write_text(version)
 
-    def superseded(self) -> list[str]:
-        """The finished commits that no table is read from any more, which a retention policy may expire."""
-        tables = {_Part.parse(path).table for path in self.folder.glob("*/*.parquet")}
-        live = {part.commit for table in tables for part in self._live_parts(table)}
-        return [commit for commit in self.commits()[:-1] if commit not in live]
+    def current(self) -> str | None:
+        """The folder name of the current version, if anything has been published."""
+        pointer = self.folder / POINTER
+        return pointer.read_line() if pointer.exists() else None
 
     def has(self, table: str) -> bool:
-        """Whether any finished commit holds the table."""
-        return bool(self._live_parts(table))
+        """Whether the current version holds the table."""
+        current = self.current()
+        return current is not None and (self.folder / f"{current}/{table}.parquet").exists()
 
     def read(self, table: str) -> DataFrame:
-        """The table as of the last finished commit."""
-        parts = self._live_parts(table)
-        if not parts:
+        """A table of the current version."""
+        if not self.has(table):
             raise FileNotFoundError(f"no table {table} is published in {self.folder.path}")
-        whole = self._load([parts.pop(0)]) if parts[0].key is None else None
-        if not parts:
-            return whole
-        rows, key = self._load(parts), parts[0].key
-        if key and len(parts) > 1:
-            # Paths differ first in the commit number, so they sort by age.
-            rows = latest(rows.selectExpr("*", "_metadata.file_path AS _file"), key, "_file").drop("_file")
-        return Changes(rows, key).applied_to(whole)
-
-    def _write(self, commit: str, table: str, content: DataFrame | Changes) -> None:
-        if isinstance(content, Changes) and content.key and len(self._live_parts(table)) > COMPACT_AFTER:
-            content = content.applied_to(self.read(table))
-        rows, key = (content.rows, content.key) if isinstance(content, Changes) else (content, None)
-        name = _Part(commit, table, key).name
-        rows.write.parquet(f"{self.folder.path}/{commit}/{name}")
-        self._schemas[name] = (commit, rows.schema)
-
-    def _list(self, commit: str) -> list[_Part]:
-        return [_Part.parse(path) for path in self.folder.glob(f"{commit}/*.parquet")]
-
-    def _live_parts(self, table: str) -> list[_Part]:
-        """The table's last whole version, if any, and the changes committed since."""
-        parts = []
-        for commit in reversed(self.commits()):
-            parts[:0] = (part for part in self._parts[commit] if part.table == table)
-            if parts and parts[0].key is None:
-                break
-        return parts
-
-    def _load(self, parts: Sequence[_Part]) -> DataFrame:
-        commit, schema = self._schemas.get(parts[-1].name, (None, None))
-        reader = self.spark.read.schema(schema) if commit == parts[-1].commit else self.spark.read
-        return reader.parquet(*(f"{self.folder.path}/{part.commit}/{part.name}" for part in parts))
+        name = f"{self.current()}/{table}.parquet"
+        reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
+        return reader.parquet(f"{self.folder.path}/{name}")

@@ -10,21 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayline.sinks.output import OutputFolder
 
-POINTER = "CURRENT"
-
 
 def publish(spark: SparkSession, output: str | os.PathLike | None, **tables: DataFrame) -> OutputFolder:
     """Make `tables` the current content of `output`. No data is written if they already are."""
     out = OutputFolder(spark, output)
-    if not (out.commits() and all(_is_current(out, name, rows) for name, rows in tables.items())):
+    if not all(_is_current(out, name, rows) for name, rows in tables.items()):
         out.commit(**tables)
-    (out.folder / POINTER).write_text(out.commits()[-1])
     return out
 
 
 def _is_current(out: OutputFolder, name: str, rows: DataFrame) -> bool:
-    published = out.folder / f"{out.commits()[-1]}/{name}.parquet"
-    return published.exists() and _fingerprint(out.read(name)) == _fingerprint(rows)
+    return out.has(name) and _fingerprint(out.read(name)) == _fingerprint(rows)
 
 
 def _fingerprint(rows: DataFrame) -> tuple:

@@ -1,4 +1,4 @@
-"""Declared schemas of the stored tables and of the three feeds. Nothing is inferred."""
+"""Declared schemas of the stored tables and of the four feeds. Nothing is inferred."""
 
 from datetime import date
 
@@ -43,6 +43,10 @@ FEED_SCHEMAS = {
         cruiseid bigint, captainid bigint, shipid bigint, clientid bigint, manifestid bigint,
         payload string""",
     "post_release": "change_seq bigint, sent_at timestamp_ntz, cruiseid bigint, shipid bigint",
+    "detail_change": """
+        change_seq bigint, sent_at timestamp_ntz, tablename string, op string,
+        numberincruise bigint, cruiseid bigint, portid bigint, new_number bigint,
+        shipid bigint, cabinid int, typeid int, new_cabinid int, actid bigint, decommissiondate date, reasonid bigint""",
 }
 
 SCHEMAS = STORED_SCHEMAS | FEED_SCHEMAS

@@ -3,10 +3,13 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayline.sources.schemas import SCHEMAS
 
+BOOKING_TABLES = ("ticket", "shipmanifest")
+
 
 class SchemaMismatch(ValueError):
     """A table's files lack a declared column or store it with another type."""
@@ -26,10 +29,13 @@ class Tables:
         self._folder = folder
         self._given = frames
         self._opened = dict(frames)
+        self._first: Tables | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            declared = StructType.fromDDL(SCHEMAS[name])
+            # The columns by which a folder is partitioned are no part of the table.
+            self._opened[name] = self.spark.read.schema(declared).parquet(self._path(name)).selectExpr(*declared.names)
         return self._opened[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -40,9 +46,26 @@ class Tables:
     def replace(self, **frames: DataFrame) -> "Tables":
         """The same snapshot with some tables swapped for other DataFrames."""
         changed = Tables(self.spark, self._folder, **(self._given | frames))
-        changed._opened = self._opened | frames
+        changed._opened, changed._first = self._opened | frames, self._first
+        return changed
+
+    def later(self, **frames: DataFrame) -> "Tables":
+        """`replace` for tables that changes have led to. A lookup value outlives the last row that repeats it."""
+        changed = self.replace(**frames)
+        changed._first = self.first
         return changed
 
+    @property
+    def first(self) -> "Tables":
+        """The snapshot of which these are `later` tables, or else these."""
+        return self._first or self
+
+    def starting_at(self, calls: DataFrame) -> "Tables":
+        """These tables with all bookings that start at one of `calls`, and as few others as a scan can skip."""
+        # One sequence numbers the calls as they are planned, so this drops older bookings.
+        late_enough = F.col("fromport") >= calls.agg(F.min("numberincruise")).scalar()
+        return self.replace(**{name: self[name].where(late_enough) for name in BOOKING_TABLES})
+
     def verify(self, name: str) -> None:
         """Raise SchemaMismatch where a plain read would give nulls or fail deep inside a task."""
         stored = self._given[name] if name in self._given else self.spark.read.parquet(self._path(name))

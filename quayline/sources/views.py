@@ -63,7 +63,7 @@ def unfold_lookup(rows: DataFrame) -> DataFrame:
 
 def countries(db: Tables) -> DataFrame:
     """The countries that the ports lie in."""
-    return unfold_lookup(db.seaport.select("countrycode", "countryname"))
+    return unfold_lookup(db.first.seaport.select("countrycode", "countryname"))
 
 
 def declared_relations(db: Tables) -> dict[str, DataFrame]:

@@ -1,6 +1,7 @@
 """Structured Streaming jobs, each with a `stream_*` function that replays recorded data through it."""
 
 from quayline.streaming.alerts import stream_overbooking_alerts
+from quayline.streaming.operations import stream_operations
 from quayline.streaming.sales import stream_book_manifests, stream_book_tickets
 from quayline.streaming.sessions import stream_booking_sessions
 from quayline.streaming.totals import stream_cruise_revenue, stream_request_demand
@@ -13,6 +14,7 @@ __all__ = [
     "stream_booking_sessions",
     "stream_cruise_revenue",
     "stream_ingest_ships",
+    "stream_operations",
     "stream_overbooking_alerts",
     "stream_request_demand",
     "stream_update_manifests",

@@ -8,7 +8,7 @@ from quayline.operators.relational import lookup, summarize, union_all
 from quayline.operators.routes import StandingIndex, per_leg
 from quayline.operators.running import sum_before
 from quayline.operators.scratch import materialize, materialize_measured
-from quayline.sinks.output import Changes, OutputFolder
+from quayline.sinks.standing import Changes, StandingTables
 from quayline.sources.tables import Source, Tables
 from quayline.sources.views import cabins
 from quayline.streaming.batches import commit_batches, narrowed, with_added
@@ -18,7 +18,7 @@ _CABIN = ["shipid", "cabinid"]
 _BERTH = [*_CABIN, "stop"]
 
 
-def overbooking_alerts(db: Tables, out: OutputFolder, tickets: DataFrame) -> DataStreamWriter:
+def overbooking_alerts(db: Tables, out: StandingTables, tickets: DataFrame) -> DataStreamWriter:
     """Appends to `alerts` each ticket that finds its cabin full on some leg. Tickets must come in ticketid order.
 
     The seats that each batch takes are appended to `seats_sold` by cabin and by the call ids of their route.

@@ -1,14 +1,17 @@
 """Booking from a stream of requests that first arrive in request_seq order.
 
-Each batch is decided by the batch code, against the stored bookings plus those that earlier batches
-have committed. Seats, loads and used ids therefore carry over without a second copy as stream
-state, and the result does not depend on where batches are cut. Copies are ignored whenever they come.
-The port calls are indexed once, and every table is first narrowed to the rows that the batch can meet.
+Seats, loads and used ticket ids are keyed state (see `claims`), so the stored bookings are read once, when
+a stream first starts. Each batch is decided by the batch code against the claims that it meets, and so the
+result does not depend on where batches are cut. Copies are ignored whenever they come. The port calls are
+indexed at each start, and master data is narrowed to the rows that a batch names.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from quayline.booking.capacity import REQUESTED_SPACE, room_taken
 from quayline.booking.manifests import (
     decide_manifests,
     loading_list,
@@ -17,53 +20,57 @@ from quayline.booking.manifests import (
     refused_manifests,
 )
 from quayline.booking.tickets import decide_tickets, refused_tickets, sold_tickets, ticket_outcomes
-from quayline.operators.relational import summarize, union_all
-from quayline.operators.routes import StandingIndex
+from quayline.operators.relational import union_all
+from quayline.operators.routes import RouteIndex, StandingIndex
 from quayline.operators.scratch import materialize
-from quayline.sinks.output import Changes, OutputFolder
+from quayline.operators.tasks import side_by_side
+from quayline.sinks.standing import Changes, Content, StandingTables
 from quayline.sources.tables import Source, Tables
-from quayline.streaming.batches import commit_batches, narrowed, unseen, with_added
+from quayline.streaming.batches import begin, commit_batches, narrowed, unseen
+from quayline.streaming.claims import (
+    ClaimMemory,
+    claimed_routes,
+    claimed_ticket_ids,
+    logged,
+    route_claims,
+    ticket_id_claims,
+)
 from quayline.streaming.replay import replay
 
 
-def ticket_sales(db: Tables, out: OutputFolder, requests: DataFrame) -> DataStreamWriter:
+def ticket_sales(db: Tables, out: StandingTables, requests: DataFrame) -> DataStreamWriter:
     """Appends to `new_tickets`, `refused_requests` and `outcomes` with each batch."""
-    calls = StandingIndex(db.portincruise)
-
-    def step(batch: DataFrame) -> dict[str, Changes]:
-        batch = unseen(batch, out, "outcomes", "request_seq")
-        tickets = with_added(db.ticket, out, "new_tickets")
-        namesakes = tickets.join(batch, "ticketid", "left_semi")
-        rivals = union_all([namesakes, _bookings_in_reach(tickets, batch, ["shipid", "cabinid"])])
-        near = narrowed(db, **_lookups_in_reach(db, batch), ticket=rivals.dropDuplicates(["ticketid"]))
-        decisions = decide_tickets(near.replace(booking_request=batch), calls.covering(batch, near.ticket))
-        return {
+
+    def claims_of(tickets: DataFrame) -> dict[str, Changes]:
+        return logged(route_claims(room_taken(db.replace(ticket=tickets), "ticket")).union(ticket_id_claims(tickets)))
+
+    def sell(near: Tables, routes: RouteIndex, claims: DataFrame) -> dict[str, Content]:
+        decisions = decide_tickets(near.replace(ticket=claimed_ticket_ids(claims)), routes, claimed_routes(claims))
+        return claims_of(sold_tickets(decisions)) | {
             "new_tickets": Changes(sold_tickets(decisions)),
             "refused_requests": Changes(refused_tickets(decisions)),
             "outcomes": Changes(ticket_outcomes(decisions)),
         }
 
-    return commit_batches(requests.where("kind = 'ticket'"), out, step)
+    begin(out, **claims_of(db.ticket))
+    asked = requests.where("kind = 'ticket'")
+    return _sales(db, out, asked, _wanted_routes(asked).union(ticket_id_claims(asked)), sell)
 
 
-def cargo_sales(db: Tables, out: OutputFolder, requests: DataFrame) -> DataStreamWriter:
+def cargo_sales(db: Tables, out: StandingTables, requests: DataFrame) -> DataStreamWriter:
     """Appends to `new_manifests`, `skipped_lines`, `refused_requests` and `outcomes` with each batch."""
-    calls = StandingIndex(db.portincruise)
+
+    def claims_of(manifests: DataFrame) -> dict[str, Changes]:
+        return logged(route_claims(room_taken(db.replace(shipmanifest=manifests), "manifest")))
 
     def last_id(*numbered: DataFrame) -> DataFrame:
         return union_all(rows.select("manifestid") for rows in numbered).selectExpr("max(manifestid) AS manifestid")
 
-    def step(batch: DataFrame) -> dict[str, Changes | DataFrame]:
-        batch = unseen(batch, out, "outcomes", "request_seq")
-        near = narrowed(
-            db,
-            **_lookups_in_reach(db, batch),
-            shipmanifest=_bookings_in_reach(with_added(db.shipmanifest, out, "new_manifests"), batch, ["shipid"]),
-            cargo=db.cargo.join(batch.selectExpr("explode(cargolines.cargoid) AS cargoid"), "cargoid", "left_semi"),
-        )
-        routes = calls.covering(batch, near.shipmanifest)
-        decisions = decide_manifests(near.replace(booking_request=batch), routes, out.read("last_id"))
-        return {
+    def sell(near: Tables, routes: RouteIndex, claims: DataFrame) -> dict[str, Content]:
+        items = near.booking_request.selectExpr("explode(cargolines.cargoid) AS cargoid")
+        near = narrowed(near, cargo=db.cargo.join(items, "cargoid", "left_semi"))
+        decisions = decide_manifests(near, routes, claimed_routes(claims), out.read("last_id"))
+        return claims_of(new_manifests(decisions)) | {
             "last_id": last_id(out.read("last_id"), decisions),
             "new_manifests": Changes(new_manifests(decisions)),
             "skipped_lines": Changes(loading_list(decisions).where("outcome != 'LOADED'")),
@@ -71,17 +78,43 @@ def cargo_sales(db: Tables, out: OutputFolder, requests: DataFrame) -> DataStrea
             "outcomes": Changes(manifest_outcomes(decisions)),
         }
 
-    return commit_batches(requests.where("kind = 'manifest'"), out, step, last_id=last_id(db.shipmanifest))
+    begin(out, **claims_of(db.shipmanifest), last_id=last_id(db.shipmanifest))
+    asked = requests.where("kind = 'manifest'")
+    return _sales(db, out, asked, _wanted_routes(asked), sell)
 
 
 def stream_book_tickets(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replay the request feed through `ticket_sales`; returns the same outcomes as `book_tickets`."""
-    return replay(spark, source, output, ticket_sales, ["booking_request"]).read("outcomes")
+    return replay(spark, source, output, ticket_sales, ["booking_request"], reads_own_output=True).read("outcomes")
 
 
 def stream_book_manifests(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replay the request feed through `cargo_sales`; returns the same outcomes as `book_manifests`."""
-    return replay(spark, source, output, cargo_sales, ["booking_request"]).read("outcomes")
+    return replay(spark, source, output, cargo_sales, ["booking_request"], reads_own_output=True).read("outcomes")
+
+
+def _sales(db: Tables, out: StandingTables, asked: DataFrame, wanted: DataFrame, sell: Callable) -> DataStreamWriter:
+    """Commits `sell(tables, routes, claims)` for each batch, given all that its requests can meet."""
+    calls, memory = StandingIndex(db.portincruise), ClaimMemory(out)
+
+    def step(batch: DataFrame) -> dict[str, Content]:
+        requests, count, claims = memory.split(batch)
+        if not count and out.has("outcomes"):
+            return memory.progress()
+        requests = unseen(requests, out, "outcomes", "request_seq")
+        near, routes = side_by_side(
+            out.spark,
+            lambda: narrowed(db, **_lookups_in_reach(db, requests)),
+            lambda: calls.covering(requests, claimed_routes(claims)),
+        )
+        return sell(near.replace(booking_request=requests), routes, claims) | memory.progress()
+
+    return commit_batches(memory.beside(asked, wanted), out, step)
+
+
+def _wanted_routes(requests: DataFrame) -> DataFrame:
+    columns = ("shipid", f"{REQUESTED_SPACE} AS cabinid", "fromport", "toport", "0 AS paid", "0 AS held")
+    return route_claims(requests.selectExpr(*columns))
 
 
 def _lookups_in_reach(db: Tables, batch: DataFrame) -> dict[str, DataFrame]:
@@ -94,9 +127,3 @@ def _lookups_in_reach(db: Tables, batch: DataFrame) -> dict[str, DataFrame]:
         "ship": db.ship.join(batch, "shipid", "left_semi"),
         "shipclient": db.shipclient.join(batch, "clientid", "left_semi"),
     }
-
-
-def _bookings_in_reach(booked: DataFrame, batch: DataFrame, space: list[str]) -> DataFrame:
-    """The bookings that lie between the first and the last call which a batch asks for in their space."""
-    reach = materialize(summarize(batch, space, lowest="min(fromport)", highest="max(toport)"))
-    return booked.join(reach, space).where("fromport < highest AND toport > lowest")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quayline.operators.relational import REMOVED, summarize, union_all
 from quayline.operators.scratch import materialize, materialize_measured
-from quayline.sinks.output import Changes, OutputFolder
+from quayline.sinks.standing import Changes, StandingTables
 from quayline.sources.tables import Source, Tables
 from quayline.streaming.batches import commit_batches, unseen, with_added
 from quayline.streaming.replay import replay
@@ -21,7 +21,7 @@ PAUSE_MINUTES = 30
 _SESSION = ["clientid", "started_at"]
 
 
-def booking_sessions(db: Tables, out: OutputFolder, feed: DataFrame) -> DataStreamWriter:
+def booking_sessions(db: Tables, out: StandingTables, feed: DataFrame) -> DataStreamWriter:
     """Keeps `sessions` current from requests in any order; a late one can extend or join sessions.
 
     The requests are logged in `requests`, from which a changed session's ticket ids are recounted.

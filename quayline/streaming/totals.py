@@ -14,7 +14,7 @@ from quayline.functions.amounts import kilograms, money, tonnes
 from quayline.operators.relational import summarize
 from quayline.operators.scratch import materialize
 from quayline.reports.cruises import recent_cruises
-from quayline.sinks.output import Changes, OutputFolder
+from quayline.sinks.standing import Changes, StandingTables
 from quayline.sources.schemas import REPORT_DATE
 from quayline.sources.tables import Source, Tables
 from quayline.sources.views import paid_bookings, requests
@@ -22,7 +22,7 @@ from quayline.streaming.batches import commit_batches
 from quayline.streaming.replay import replay
 
 
-def request_demand(db: Tables, out: OutputFolder, feed: DataFrame) -> DataStreamWriter:
+def request_demand(db: Tables, out: StandingTables, feed: DataFrame) -> DataStreamWriter:
     """Keeps `demand` current: what was asked for per cruise and day of sending, before any decision."""
     load = f"aggregate(cargolines, 0L, (total, line) -> total + greatest({kilograms('line.weight')}, 0))"
     # On a stream, dropping the copies keeps every request_seq in Spark's state store.
@@ -44,7 +44,7 @@ def request_demand(db: Tables, out: OutputFolder, feed: DataFrame) -> DataStream
 
 
 def live_revenue(
-    db: Tables, out: OutputFolder, tickets: DataFrame, manifests: DataFrame, report_date: date = REPORT_DATE
+    db: Tables, out: StandingTables, tickets: DataFrame, manifests: DataFrame, report_date: date = REPORT_DATE
 ) -> DataStreamWriter:
     """Keeps `revenue` current: the paid revenue of the cruises that `cruise_revenue` covers."""
     calls = db.portincruise.join(recent_cruises(db, report_date), "cruiseid", "left_semi")
@@ -76,7 +76,7 @@ def stream_cruise_revenue(
     return replay(spark, source, output, job, ["ticket", "shipmanifest"]).read("revenue")
 
 
-def _added(out: OutputFolder, table: str, key: list[str], per_call: DataFrame, calls: DataFrame) -> Changes:
+def _added(out: StandingTables, table: str, key: list[str], per_call: DataFrame, calls: DataFrame) -> Changes:
     """The rows of a table of totals that change when a batch's totals per fromport are added."""
     starts = calls.selectExpr("numberincruise AS fromport", "cruiseid")
     rows = materialize(per_call, out.spark).join(starts, "fromport").drop("fromport")

@@ -16,14 +16,14 @@ from quayline.ingest.master_data import changed_rows, decide_rows, refused_rows,
 from quayline.operators.relational import REMOVED, summarize, union_all
 from quayline.operators.running import sum_before
 from quayline.operators.scratch import materialize
-from quayline.sinks.output import Changes, OutputFolder
+from quayline.sinks.standing import Changes, StandingTables
 from quayline.sources.rules import MASTER_KEYS
 from quayline.sources.tables import Source, Tables
 from quayline.streaming.batches import commit_batches, narrowed, unseen
 from quayline.streaming.replay import replay
 
 
-def master_register(db: Tables, out: OutputFolder, changes: DataFrame, table: str) -> DataStreamWriter:
+def master_register(db: Tables, out: StandingTables, changes: DataFrame, table: str) -> DataStreamWriter:
     """Keeps a table of master data current under all its rules. Changes must first arrive in change_seq order.
 
     A stream cannot know which ids senders will choose later. So it lists the ids that it gives itself in
@@ -59,11 +59,15 @@ def master_register(db: Tables, out: OutputFolder, changes: DataFrame, table: st
             "outcomes": Changes(row_outcomes(table, decisions)),
         }
 
-    initial = {table: db[table], "generated_ids": db[table].select(key).limit(0), "last_id": last_id(db[table])}
+    initial = {
+        table: Changes(db[table], [key]),
+        "generated_ids": Changes(db[table].select(key).limit(0), [key]),
+        "last_id": last_id(db[table]),
+    }
     return commit_batches(changes.where(f"tablename = '{table}'"), out, step, **initial)
 
 
-def crew_plan(db: Tables, out: OutputFolder, changes: DataFrame) -> DataStreamWriter:
+def crew_plan(db: Tables, out: StandingTables, changes: DataFrame) -> DataStreamWriter:
     """Keeps `shipincruise` current under the rules of `assign_captains`. Changes must first arrive in order."""
 
     def step(batch: DataFrame) -> dict[str, Changes]:
@@ -83,11 +87,11 @@ def crew_plan(db: Tables, out: OutputFolder, changes: DataFrame) -> DataStreamWr
             "outcomes": Changes(decisions.select("change_seq", "outcome")),
         }
 
-    stored = db.shipincruise.selectExpr("*", "bigint(NULL) AS last_change_seq")
+    stored = Changes(db.shipincruise.selectExpr("*", "bigint(NULL) AS last_change_seq"), POST)
     return commit_batches(changes.where("tablename = 'shipincruise'"), out, step, shipincruise=stored)
 
 
-def manifest_ledger(db: Tables, out: OutputFolder, changes: DataFrame) -> DataStreamWriter:
+def manifest_ledger(db: Tables, out: StandingTables, changes: DataFrame) -> DataStreamWriter:
     """Keeps `shipmanifest` current with payments and price corrections, which may arrive in any order."""
 
     def step(batch: DataFrame) -> dict[str, Changes]:
@@ -98,7 +102,8 @@ def manifest_ledger(db: Tables, out: OutputFolder, changes: DataFrame) -> DataSt
             "outcomes": Changes(judged.select("change_seq", "outcome")),
         }
 
-    return commit_batches(changes.where("tablename = 'shipmanifest'"), out, step, shipmanifest=tracked(db.shipmanifest))
+    stored = Changes(tracked(db.shipmanifest), ["manifestid"])
+    return commit_batches(changes.where("tablename = 'shipmanifest'"), out, step, shipmanifest=stored)
 
 
 def stream_ingest_ships(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -384,3 +384,57 @@ def _allowed(name: str, row: dict) -> bool:
     if name in ("cabinid", "fare", "weight", "seats"):
         return row[name] > 0 and (name != "seats" or row[name] <= 4)
     return row[name] >= 0 if name == "costcoef" else _in_range(name, row)
+
+
+DETAILS = {
+    "portincruise": ("numberincruise", "new_number", "cruiseid portid"),
+    "cabin": ("shipid cabinid", "new_cabinid", "typeid"),
+    "actofdecommission": ("shipid", None, "actid decommissiondate reasonid"),
+}
+
+
+def apply_details(tables: Rows) -> tuple[list[tuple], dict[str, dict]]:
+    """Each detail change with its outcome and the values that it left, and the final rows by kind and key."""
+    cabins = [cabin | {"shipid": ship["shipid"]} for ship in tables["ship"] for cabin in ship["cabins"]]
+    stored = [tables["portincruise"], cabins, [ship for ship in tables["ship"] if ship["actid"] is not None]]
+    rows = {kind: {_values(row, DETAILS[kind][0]): row for row in own} for kind, own in zip(DETAILS, stored)}
+    ends = {(row[end],) for row in tables["ticket"] + tables["shipmanifest"] for end in ("fromport", "toport")}
+    booked = {"portincruise": ends, "cabin": {_values(row, "shipid cabinid") for row in tables["ticket"]}}
+    lists = {"cruiseid": tables["cruise"], "portid": tables["seaport"], "typeid": cabins}
+    lists |= dict.fromkeys(["shipid", "reasonid"], tables["ship"])
+    since = {name: {row[name]: float("-inf") for row in listed} for name, listed in lists.items()}
+    for table in ("cruise", "ship"):
+        for change, outcome, _ in Clerk(tables).apply(table):
+            if outcome == "ACCEPTED":
+                since[KEYS[table]].setdefault(change[KEYS[table]], change["change_seq"])
+
+    def apply(change: dict) -> str | dict:
+        kind, op, number = _values(change, "tablename op change_seq")
+        if kind not in DETAILS or op not in ("insert", "update", "delete"):
+            return "UNSUPPORTED"
+        (key, new_key, values), own = DETAILS[kind], rows[kind]
+        columns, old_key = f"{key} {values}".split(), None if op == "insert" else _values(change, key)
+        if old_key and old_key not in own:
+            return "NOT_FOUND"
+        old = own.get(old_key, {"decommissiondate": change["sent_at"].date(), "numberincruise": ("new", number)})
+        row = {name: old.get(name) if change[name] is None else change[name] for name in columns}
+        if op == "update" and change.get(new_key) is not None:
+            row[key.split()[-1]] = change[new_key]
+        if op != "delete":
+            faults = {
+                "NOT_NULL": lambda: None in row.values(),
+                "CHECK": lambda: row.get("cabinid", 1) <= 0,
+                "DUPLICATE_KEY": lambda: _values(row, key) in own.keys() - {old_key},
+                "FOREIGN_KEY": lambda: any(since[n].get(row[n], float("inf")) > number for n in row if n in since),
+            }
+            if fault := next((name for name, found in faults.items() if found()), None):
+                return fault
+        if old_key in booked.get(kind, ()) and (op == "delete" or _values(row, key) != old_key):
+            return "FOREIGN_KEY"
+        own.pop(old_key, None)
+        return {} if op == "delete" else own.setdefault(_values(row, key), row)
+
+    shown = " ".join(values for *_, values in DETAILS.values()).split()
+    verdicts = [(change["change_seq"], apply(change)) for change in in_order(tables["detail_change"], "change_seq")]
+    results = [(n, verdict, {}) if isinstance(verdict, str) else (n, "ACCEPTED", verdict) for n, verdict in verdicts]
+    return [(number, outcome, *map(row.get, shown)) for number, outcome, row in results], rows

@@ -169,6 +169,9 @@ class Storm:
         for table, key in (("ticket", "ticketid"), ("shipmanifest", "manifestid")):
             tables[table] += [tables[table][place % 4] | {key: 500 + place} for place in range(6)]
         tables["post_release"] = self.releases(tables["row_change"])
+        numbers = sorted({change["change_seq"] for change in tables["row_change"]})[:900]
+        details = [self.detail() | {"change_seq": number, "sent_at": SENT_AT} for number in numbers]
+        tables["detail_change"] = details + details[::20]
         return tables
 
     def releases(self, changes: list[dict]) -> list[dict]:
@@ -331,6 +334,26 @@ class Storm:
             "payload": self.payload(table, share=0.98 if op == "insert" else 0.4),
         }
 
+    def detail(self) -> dict:
+        calls = [*self.calls[::9], 7, 8, 9]
+        values = {
+            "numberincruise": self.any(*calls),
+            "new_number": self.any(None, self.any(*calls)),
+            "cruiseid": self.any(1, 2, 30, 31, 99),
+            "portid": self.id(self.ports),
+            "shipid": self.any(1, 3, 7, 20, 21, 99),
+            "cabinid": self.any(-1, 0, 1, 2, 3),
+            "new_cabinid": self.any(None, None, None, 0, 1, 2, 3),
+            "typeid": self.id([0, 1]),
+            "actid": self.any(1, 50),
+            "decommissiondate": self.any(None, self.day()),
+            "reasonid": self.id([1, 2]),
+        }
+        return {name: self.often(value, None) for name, value in values.items()} | {
+            "tablename": self.often(self.any("portincruise", "cabin", "actofdecommission"), "ticket", rate=0.02),
+            "op": self.often(self.any("insert", "update", "update", "delete"), "merge", rate=0.02),
+        }
+
     def payload(self, table: str, share: float) -> str | None:
         if table == "shipincruise":
             return None

@@ -58,7 +58,7 @@ def test_bookings_follow_their_renumbered_calls(spark, snapshot, tmp_path):
     routes = {"ticket": [(1, 2), (4, 4)], "shipmanifest": [(4, 5)], "ticket_quarantine": [(2, 3)]}
     for table, expected in routes.items():
         assert_same_rows(out.read(table).select("fromport", "toport"), expected)
-    again = plans.renumber_port_calls(spark, tmp_path / out.commits()[-1])
+    again = plans.renumber_port_calls(spark, tmp_path / out.current())
     assert {row.outcome for row in again.collect()} == {"UNCHANGED"}
     with pytest.raises(BrokenReference, match="call 3"):
         check_booking_ends(Tables(spark, snapshot(tables)))

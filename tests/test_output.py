@@ -1,14 +1,14 @@
-"""Commits to an output folder, and scratch space."""
+"""Published versions, standing tables and scratch space."""
 
 import pytest
 from pyspark.errors import PySparkException
 
-from quayline import OutputFolder, Tables
+from quayline import OutputFolder, StandingTables, Tables
 from quayline.operators.relational import REMOVED
 from quayline.operators.scratch import fresh_folder, materialize, scratch_scope
-from quayline.sinks import output
-from quayline.sinks.output import Changes
+from quayline.sinks.folder import Folder
 from quayline.sinks.publishing import publish
+from quayline.sinks.standing import KEY_PARTITIONS, RANGE_BITS, Changes
 from tests.compare import assert_same_rows
 
 
@@ -18,7 +18,7 @@ def test_a_failed_commit_publishes_none_of_its_tables(spark, tmp_path):
     with pytest.raises(PySparkException):
         out.commit(header=spark.range(5), lines=spark.range(1).selectExpr("id div 0 AS id"))
     assert (out.read("header").count(), out.read("lines").count()) == (1, 2)
-    out.commit(header=spark.range(3))
+    out.commit(header=spark.range(3), lines=out.read("lines"))
     assert (out.read("header").count(), out.read("lines").count()) == (3, 2)
     with pytest.raises(FileNotFoundError):
         out.read("head")
@@ -27,22 +27,59 @@ def test_a_failed_commit_publishes_none_of_its_tables(spark, tmp_path):
 def test_a_commit_can_be_the_source_of_the_next_job(spark, sample, tmp_path):
     out, cruises = OutputFolder(spark, tmp_path), Tables(spark, sample).cruise
     out.commit(cruise=cruises)
-    assert_same_rows(Tables(spark, tmp_path / out.commits()[-1]).cruise, cruises)
-
-
-def test_changes_add_up_across_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(output, "COMPACT_AFTER", 2)
-    out, table = OutputFolder(spark, tmp_path), {0: -1, 1: -1, 2: -1}
-    out.commit(prices=spark.range(3).selectExpr("id", "-1 AS price"))
-    for step, (key, removed) in enumerate([(0, False), (1, True), (7, False), (1, False), (1, False), (7, True)]):
-        change = spark.range(key, key + 1).selectExpr("id", f"{step} AS price", f"{removed} AS {REMOVED}")
-        out.commit(prices=Changes(change, key=["id"]), log=Changes(change.select("price")))
-        table = {other: price for other, price in table.items() if other != key} | ({} if removed else {key: step})
-        assert_same_rows(OutputFolder(spark, tmp_path).read("prices"), table.items())
-    assert_same_rows(out.read("log"), [(step,) for step in range(6)])
-    assert len(list(tmp_path.glob("*/prices.parquet"))) == 3
-    assert len(list(tmp_path.glob("*/log.added.parquet"))) == 6
-    assert out.superseded() == out.commits()[:1]
+    assert_same_rows(Tables(spark, tmp_path / out.current()).cruise, cruises)
+
+
+def prices(spark, *rows):
+    values = ", ".join(f"({key}L, {price}, {price is None})" for key, price in rows).replace("None", "int(NULL)")
+    return Changes(spark.sql(f"SELECT * FROM VALUES {values} AS prices(id, price, {REMOVED})"), key=["id"])
+
+
+def test_changes_add_up_and_plain_spark_reads_the_current_rows(spark, tmp_path):
+    out, far = StandingTables(spark, tmp_path), 7 << RANGE_BITS
+    table = {0: -1, 1: -1, -1: -1}
+    out.apply(0, prices=prices(spark, *table.items()))
+    untouched = set(tmp_path.glob(f"prices.parquet/key_range={KEY_PARTITIONS - 1}/*"))
+    for step, (key, price) in enumerate([(0, 5), (1, None), (far, 6), (1, 7), (1, 8), (far, None)], start=1):
+        out.apply(step, prices=prices(spark, (key, price)), log=Changes(spark.range(step, step + 1)))
+        table = {other: old for other, old in table.items() if other != key} | ({} if price is None else {key: price})
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/prices.parquet").select("id", "price"), table.items())
+    assert untouched and all(path.exists() for path in untouched)
+    assert_same_rows(out.read("log"), [(step,) for step in range(1, 7)])
+    assert_same_rows(out.read("log", after_step=5), [(6,)])
+
+    files = set(tmp_path.rglob("*"))
+    StandingTables(spark, tmp_path).apply(6, prices=prices(spark, (0, 9)))
+    assert set(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.parametrize("moves", range(4))
+def test_a_step_that_is_stopped_between_any_two_moves_is_finished_by_the_next_run(spark, tmp_path, monkeypatch, moves):
+    move, allowed = Folder.move_to, iter(range(moves))
+
+    def failing(folder, target):
+        if next(allowed, None) is None:
+            raise RuntimeError("stopped by the test")
+        move(folder, target)
+
+    StandingTables(spark, tmp_path).apply(0, prices=prices(spark, (0, 1), (1, 1)))
+    before = {path.name for path in tmp_path.rglob("part-*")}
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(Folder, "move_to", failing)
+        StandingTables(spark, tmp_path).apply(1, prices=prices(spark, (1, 2), (-1, 2)), log=Changes(spark.range(1)))
+    out = StandingTables(spark, tmp_path)
+    assert out.resume() == 2 and out.read("log").count() == 1
+    assert_same_rows(out.read("prices"), [(0, 1), (1, 2), (-1, 2)])
+    assert before < {path.name for path in tmp_path.rglob("part-*")}
+
+
+def test_a_failed_step_changes_none_of_its_tables(spark, tmp_path):
+    out = StandingTables(spark, tmp_path)
+    out.apply(0, prices=prices(spark, (0, 1)))
+    with pytest.raises(PySparkException):
+        out.apply(1, prices=prices(spark, (0, 2)), log=Changes(spark.range(1).selectExpr("id div 0 AS id")))
+    assert (StandingTables(spark, tmp_path).resume(), out.has("log")) == (1, False)
+    assert_same_rows(out.read("prices"), [(0, 1)])
 
 
 def test_an_equal_rerun_writes_no_data_and_plain_spark_finds_the_tables(spark, tmp_path):
