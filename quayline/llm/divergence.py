@@ -14,15 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quayline.llm.arrays import Ragged, bounds_of, ranges, slices, utf8
-from quayline.llm.corpus import distil, settle
+from quayline.llm.arrays import Ragged, bounds_of, differs_from_previous, ranges, slices, utf8
+from quayline.llm.corpus import settle
 from quayline.operators.relational import summarize, union_all
 
 SCALE = 1_000_000_000
 
 _GROUP = ["lang", "source"]
-_TERM = ["lang", "term"]
-_USES = "lang string, source string, term string, count bigint, documents bigint"
+_TERM = ["term", "lang"]
+_USES = "term string, lang string, documents bigint, total bigint, sources array<string>, counts array<bigint>"
 
 # Terms are added up over this much text before they leave Python.
 _COUNTED_BYTES = 8 << 20
@@ -46,7 +46,7 @@ def audit_sources(docs: DataFrame, min_documents: int = 30, smoothing: int = 5,
     if smoothing < 1:
         raise ValueError("smoothing must be at least 1")
     docs = docs.selectExpr(*(f"coalesce(string({name}), '') AS {name}" for name in (*_GROUP, "text")))
-    counts = distil(docs.sparkSession, lambda: _kept_counts(docs, min_documents))
+    counts = settle(_kept_counts(docs, min_documents))
     groups = settle(_groups(docs, counts, smoothing))
     shares = counts.join(groups, _GROUP).selectExpr(
         *_GROUP,
@@ -73,10 +73,12 @@ def collapse_texts(docs: DataFrame) -> DataFrame:
 
 def _kept_counts(docs: DataFrame, min_documents: int) -> DataFrame:
     """Each kept term's `count` in the sources that use it, and its `lang_count` in all of them."""
-    uses = settle(collapse_texts(docs).mapInArrow(_weighted_terms, _USES), codec="zstd")
-    totals = summarize(uses, _TERM, lang_count="sum(count)", documents="sum(documents)")
-    kept = settle(totals.where(f"documents >= {min_documents}").drop("documents"))
-    return summarize(uses.join(kept, _TERM), [*_TERM, "lang_count", "source"], count="sum(count)")
+    uses = collapse_texts(docs).mapInArrow(_weighted_terms, _USES)
+    # However frequent a term is, its window holds one row per batch of texts.
+    by_term = "OVER (PARTITION BY term, lang)"
+    totals = uses.selectExpr("*", f"sum(documents) {by_term} AS frequency", f"sum(total) {by_term} AS lang_count")
+    kept = totals.where(f"frequency >= {min_documents}").selectExpr("*", "posexplode(sources) AS (place, source)")
+    return summarize(kept, [*_TERM, "lang_count", "source"], count="sum(counts[place])")
 
 
 def _groups(docs: DataFrame, counts: DataFrame, smoothing: int) -> DataFrame:
@@ -123,7 +125,7 @@ def _ranked(values: DataFrame, part: str) -> DataFrame:
 
 
 def _weighted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each term occurs per lang and source, and in how many documents, counting every copy."""
+    """Per term and lang: its `documents`, its `total` count and its `counts` by source, counting every copy."""
     for rows in (rows for batch in batches for rows in slices(batch, "text", size=_COUNTED_BYTES)):
         terms, owners = _terms(utf8(rows["text"], lower=True))
         numbered = terms.dictionary_encode()
@@ -134,16 +136,30 @@ def _weighted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         sources, copies = rows["holders"].flatten().flatten()
         langs, sources = rows["lang"].take(text).dictionary_encode(), sources.dictionary_encode()
         sizes = np.diff(bounds)[text]
-        entries, weights = ranges(bounds[text], sizes), np.repeat(copies.to_numpy(), sizes)
-        keys = {
-            "lang": np.repeat(langs.indices.to_numpy(), sizes),
-            "source": np.repeat(sources.indices.to_numpy(), sizes),
-            "term": bags[entries].astype(np.int32),
-        }
-        uses = pa.table(keys | {"count": occurrences[entries] * weights, "documents": weights})
-        sums = uses.group_by(list(keys), use_threads=False).aggregate([("count", "sum"), ("documents", "sum")])
-        names = {key: coded.dictionary.take(sums[key]) for key, coded in zip(keys, (langs, sources, numbered))}
-        yield from pa.table(names | {"count": sums["count_sum"], "documents": sums["documents_sum"]}).to_batches()
+        entry, holder = ranges(bounds[text], sizes), np.repeat(np.arange(len(text)), sizes)
+        keys = [bags[entry] & 0xFFFFFFFF, langs.indices.to_numpy()[holder], sources.indices.to_numpy()[holder]]
+        shape = [max(len(coded.dictionary), 1) for coded in (numbered, langs, sources)]
+        cells = np.ravel_multi_index(keys, shape)
+        order = np.argsort(cells)
+        by_cell, weights = _run_bounds(cells[order]), copies.to_numpy()[holder[order]]
+        documents, counts = (Ragged(values, by_cell).sums() for values in (weights, weights * occurrences[entry[order]]))
+
+        cells = cells[order[by_cell[:-1]]]
+        (term, lang, source), by_term = np.unravel_index(cells, shape), _run_bounds(cells // shape[-1])
+        yield pa.record_batch(
+            {
+                "term": numbered.dictionary.take(term[by_term[:-1]]),
+                "lang": langs.dictionary.take(lang[by_term[:-1]]),
+                "documents": Ragged(documents, by_term).sums(),
+                "total": Ragged(counts, by_term).sums(),
+                "sources": pa.ListArray.from_arrays(by_term, sources.dictionary.take(source)),
+                "counts": pa.ListArray.from_arrays(by_term, counts),
+            }
+        )
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(differs_from_previous(values)), len(values)).astype(np.int32)
 
 
 def _terms(texts: Ragged) -> tuple[pa.StringArray, np.ndarray]:
