@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quayline.llm.arrays import Ragged, bounds_of, differs_from_previous, ranges, slices, utf8
-from quayline.llm.corpus import settle
+from quayline.llm.corpus import distil, settle
 from quayline.operators.relational import summarize, union_all
 
 SCALE = 1_000_000_000
@@ -46,7 +46,7 @@ def audit_sources(docs: DataFrame, min_documents: int = 30, smoothing: int = 5,
     if smoothing < 1:
         raise ValueError("smoothing must be at least 1")
     docs = docs.selectExpr(*(f"coalesce(string({name}), '') AS {name}" for name in (*_GROUP, "text")))
-    counts = settle(_kept_counts(docs, min_documents))
+    counts = distil(docs.sparkSession, lambda: _kept_counts(docs, min_documents))
     groups = settle(_groups(docs, counts, smoothing))
     shares = counts.join(groups, _GROUP).selectExpr(
         *_GROUP,
@@ -73,7 +73,8 @@ def collapse_texts(docs: DataFrame) -> DataFrame:
 
 def _kept_counts(docs: DataFrame, min_documents: int) -> DataFrame:
     """Each kept term's `count` in the sources that use it, and its `lang_count` in all of them."""
-    uses = collapse_texts(docs).mapInArrow(_weighted_terms, _USES)
+    # Settling frees the shuffled texts before the terms are shuffled.
+    uses = settle(collapse_texts(docs).mapInArrow(_weighted_terms, _USES), codec="zstd")
     # However frequent a term is, its window holds one row per batch of texts.
     by_term = "OVER (PARTITION BY term, lang)"
     totals = uses.selectExpr("*", f"sum(documents) {by_term} AS frequency", f"sum(total) {by_term} AS lang_count")
