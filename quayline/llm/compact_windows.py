@@ -47,7 +47,7 @@ def sliding_minima(rows: Ragged, width: int) -> np.ndarray:
     while covered < width:
         step = min(covered, width - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    return lowest[ranges(rows.bounds[:-1], np.maximum(rows.sizes - width + 1, 0))]
+    return lowest.take(ranges(rows.bounds[:-1], np.maximum(rows.sizes - width + 1, 0)), axis=0)
 
 
 def _next_lower(keys: np.ndarray) -> np.ndarray:
@@ -88,24 +88,6 @@ def similar_stretches(
             pending += [(low, cut), (cut + 1, high)]
 
 
-def telling_tokens(
-    tokens: np.ndarray, holders: np.ndarray, unexplained: np.ndarray, width: int, threshold: float
-) -> np.ndarray:
-    """Marks tokens of which a source must hold one, if it resembles a stretch with an `unexplained` token.
-
-    `holders` counts the texts that have each token, and is 0 where no earlier one does. A stretch with too
-    many of those resembles nothing. Any other starts and ends on shared tokens, so its rarer end is marked.
-    """
-    slack = _slack(tokens, holders > 0, threshold)
-    levels, marked = np.frexp(holders)[1], np.zeros(len(tokens), bool)
-    if _can_start(slack, levels > 0, unexplained, width)[levels > 0].any():
-        for level in np.unique(levels[levels > 0]):
-            starts = _can_start(slack, levels >= level, unexplained, width)
-            ends = _can_start(slack[::-1], levels[::-1] > level, unexplained[::-1], width)[::-1]
-            marked |= (levels == level) & (starts | ends)
-    return marked
-
-
 def may_resemble(tokens: Ragged, sources: Ragged, unexplained: np.ndarray, width: int, threshold: float) -> np.ndarray:
     """The rows that share enough of some stretch with their source, where that holds an `unexplained` token."""
     own, other = (rows.values ^ mix(rows.owners.astype(np.uint64)) for rows in (tokens, sources))

@@ -7,8 +7,10 @@
    and these candidates are verified on the texts.
 4. The earliest holder of a signature need not be the one that shares the passage. So the windows that are
    still unexplained, and all other holders of their signatures, are cut out as regions and matched exactly.
-5. What is left of a region is verified against every earlier region that could resemble it, judging by
-   the shingles that they hold.
+5. The regions get compact windows under many more hashes, intersected two by two into *bands*. A band's
+   signature is held by texts that share much of a passage rather than one phrase, and tells the variants of a
+   passage apart. Each still unexplained region is verified against the earliest holder of each of its
+   signatures, once. So its number of tests depends on its length, and not on how many texts resemble it.
 
 Offsets count UTF-8 bytes from 0, and ranges are half-open.
 """
@@ -22,34 +24,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.llm.arrays import Ragged, Words, bounds_of, differs_from_previous, mix, seeds, slices, utf8
-from quayline.llm.compact_windows import (
-    cartesian_nodes,
-    may_resemble,
-    similar_stretches,
-    sliding_minima,
-    telling_tokens,
-)
+from quayline.llm.arrays import Ragged, Words, differs_from_previous, mix, ranges, seeds, slices, utf8
+from quayline.llm.compact_windows import cartesian_nodes, may_resemble, similar_stretches, sliding_minima
 from quayline.llm.corpus import attach, bind, distil, one_row_per_id, settle, texts_of
 from quayline.llm.window_links import WINDOW, link_windows
 from quayline.operators.relational import lookup, summarize
 
 _RUNS = "anchor bigint, doc_id bigint, covered boolean, run array<bigint>, start array<int>, end array<int>"
 _PASSAGES = "doc_id bigint, start int, end int, source_id bigint, similarity double"
-_SHINGLES = "doc_id bigint, start int, shingles array<bigint>, needed int"
-_PROBES = "doc_id bigint, start int, shingle bigint, holders bigint"
 _REGION = ["doc_id", "start"]
 
-# Each pass over the holders of a shingle reaches this many times as far as the one before.
-_WIDENING = 16
-
 
 @dataclass(frozen=True)
 class PassageRule:
     """A repeat is `min_words` or more words whose shingles have a Jaccard similarity of `threshold` to earlier ones.
 
     It becomes a candidate where `votes` of `hashes` min-hashes agree. For any one subsequence just at the
-    default threshold that happens 97% of the time, and for exact repeats always. A-Z are lower-cased.
+    default threshold that happens 97% of the time, and for exact repeats always. Where older texts hide
+    its source, each of the `bands` gives it a further chance. A-Z are lower-cased.
     """
 
     min_words: int = 50
@@ -57,6 +49,7 @@ class PassageRule:
     threshold: float = 0.8
     hashes: int = 4
     votes: int = 2
+    bands: int = 16
 
     def __post_init__(self):
         if not (1 <= self.shingle_words < self.min_words and 1 <= self.votes <= self.hashes):
@@ -74,7 +67,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     `passages` lists what was cut as (start, end, source_id, similarity), with overlaps merged. The copy in
     the lowest doc_id stays, and repeats within one document are left alone. Null texts and rows without a
     doc_id pass unchanged. Rows that share a doc_id are reduced to the one with the greatest text. Other
-    columns pass through, unless they are named like the added ones.
+    columns pass through, unless they are named like the added ones. A text of any length is searched whole.
     """
     docs = one_row_per_id(docs)
     passages = F.col("passages")
@@ -102,8 +95,8 @@ def _search(texts: DataFrame, rule: PassageRule) -> DataFrame:
     links = distil(spark, lambda: link_windows(texts, partial(_windows, rule)))
     verified = distil(spark, lambda: _confirm(texts, settle(_agreements(links, rule)), rule))
     regions = settle(_open_regions(texts, links, verified, rule))
-    exact = distil(spark, lambda: _exact_repeats(regions, verified, rule))
-    return _add_near_repeats(regions, verified.union(exact), rule)
+    found = verified.union(distil(spark, lambda: _exact_repeats(regions, verified, rule)))
+    return found.union(_near_repeats(regions, found, rule))
 
 
 def _confirm(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
@@ -154,53 +147,18 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
     return lookup(rows, firsts.where("last > source_id"), [key], "inner").where("doc_id <= last")
 
 
-def _add_near_repeats(regions: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
-    """`found`, and the stretches that it leaves unexplained although they resemble an earlier region.
+def _near_repeats(regions: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
+    """The stretches that `found` leaves unexplained although they resemble an earlier region."""
+    regions = settle(attach(regions, _by_document(found)), codec="zstd")
+
+    def candidates() -> DataFrame:
+        links = link_windows(regions, partial(_band_windows, rule), density=rule.bands * 2 / rule.hashes)
+        searching = links.where("doc_id > source.doc_id AND start < stop")
+        return searching.selectExpr(*_REGION, "source.doc_id AS source_id", "source.start AS source_start").distinct()
 
-    The holders of a shingle are tried in widening passes until none is left. A region drops out once it is
-    explained, so a crowd of near copies is not compared in pairs.
-    """
-    regions = settle(_first_copies(regions))
-    held = distil(regions.sparkSession, lambda: _shared_shingles(regions, rule))
-    seen = summarize(held.where("later"), _REGION, seen="collect_list(struct(shingle, holders))", needed="min(needed)")
-    pending = regions.join(seen.where("size(seen) >= needed"), _REGION)
     sources = regions.selectExpr("doc_id AS source_id", "start AS source_start", "text AS source")
-    # A hash spreads the holders over their turns, where ranking them would take one task per shingle.
-    turn = "pmod(xxhash64(doc_id), 1073741824) / 1073741824 * holders AS turn"
-    queue = held.selectExpr("shingle", "doc_id AS source_id", "start AS source_start", turn)
-    tried, reach = 0, _WIDENING
-    while True:
-        pending = settle(attach(pending, _by_document(found)))
-        probes = settle(pending.mapInArrow(partial(_probes, rule), _PROBES).where(f"holders > {tried}"))
-        if probes.isEmpty():
-            return found
-        pairs = probes.join(queue.where(f"turn >= {tried} AND turn < {reach}"), "shingle").where("doc_id > source_id")
-        pairs = settle(pairs.select(*_REGION, "source_id", "source_start").distinct())
-        pairs = pairs.join(pending.drop("seen", "needed"), _REGION).join(sources, ["source_id", "source_start"])
-        found = found.union(settle(pairs.mapInArrow(lambda rows: _verify(rule, _promising(rule, rows)), _PASSAGES)))
-        unfinished = probes.where(f"holders > {reach}")
-        if unfinished.isEmpty():
-            return found
-        pending, tried, reach = pending.join(unfinished, _REGION, "left_semi"), reach, reach * _WIDENING
-
-
-def _first_copies(regions: DataFrame) -> DataFrame:
-    """The regions whose text no earlier document has as a region. The others are exact repeats."""
-    digested = regions.selectExpr(*_REGION, "text", "xxhash64(text) AS digest")
-    firsts = summarize(digested, ["digest"], first="min(doc_id)")
-    return lookup(digested, firsts, ["digest"], "inner").where("doc_id = first").select(*_REGION, "text")
-
-
-def _shared_shingles(regions: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each region's shingles that other documents have too, with their `holders` and whether it is a `later` one.
-
-    `needed` is the fewest different shingles that a passage of the region must share with its source.
-    """
-    listed = settle(regions.mapInArrow(partial(_shingles, rule), _SHINGLES))
-    held = listed.selectExpr(*_REGION, "needed", "explode(shingles) AS shingle")
-    shared = summarize(held, ["shingle"], first="min(doc_id)", last="max(doc_id)", holders="count(*)")
-    shared = settle(shared.where("last > first").drop("last"))
-    return held.join(shared, "shingle").selectExpr("* EXCEPT (first)", "doc_id > first AS later")
+    pairs = distil(regions.sparkSession, candidates).join(regions, _REGION).join(sources, ["source_id", "source_start"])
+    return pairs.mapInArrow(lambda rows: _verify(rule, _promising(rule, rows)), _PASSAGES)
 
 
 def _agreements(links: DataFrame, rule: PassageRule) -> DataFrame:
@@ -284,31 +242,30 @@ def _verify(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             )
 
 
-def _shingles(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (rows for batch in batches for rows in slices(batch, "text")):
-        tokens = Words(utf8(rows["text"], lower=True)).shingles(rule.shingle_words)
-        distinct = tokens.distinct()
-        needed = (rule.threshold * (rule.width - tokens.sizes + distinct.sizes)).astype(np.int32)
-        yield rows.select(_REGION).append_column("shingles", distinct.to_arrow()).append_column("needed", needed)
-
+def _band_windows(rule: PassageRule, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """A record for each overlap of two hashes' compact windows, with the range of its whole region.
 
-def _probes(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles by which to look up all possible sources of each region's unexplained words."""
-    for rows in (rows for batch in batches for rows in slices(batch, "text")):
-        tokens, unexplained = _open_tokens(rule, rows)
-        seen, bounds = rows["seen"].flatten(), bounds_of(rows["seen"].value_lengths().to_numpy())
-        shingles, counts = (Ragged(seen.field(name).to_numpy(), bounds) for name in ("shingle", "holders"))
-        found = []
-        for at in range(len(rows)):
-            own, known = tokens.row(at).view(np.int64), shingles.row(at)
-            order = np.argsort(known)
-            place = order[np.searchsorted(known, own, sorter=order) % len(known)]
-            holders = np.where(known[place] == own, counts.row(at)[place], 0)
-            telling = telling_tokens(own, holders, unexplained.row(at), rule.width, rule.threshold)
-            found.append(bounds[at] + np.unique(place[telling]))
-        chosen = np.concatenate(found)
-        columns = [*rows.select(_REGION).take(shingles.owners[chosen]).columns, *seen.take(chosen).flatten()]
-        yield pa.record_batch(columns, [*_REGION, "shingle", "holders"])
+    Where the `passages` explain it, it looks for no source and has `stop` = `start`. Within an exact repeat it
+    is left out, because an earlier text holds the same signature.
+    """
+    words = Words(utf8(rows["text"], lower=True))
+    tokens = words.shingles(rule.shingle_words)
+    counts = np.maximum(tokens.sizes - rule.width + 1, 0)
+    row, first = np.repeat(np.arange(len(rows)), counts), ranges(np.zeros_like(counts), counts)
+    ids, origins = rows["doc_id"].to_numpy(), rows["start"].to_numpy()
+    start, end = origins[row] + words.start(row, first), origins[row] + words.end(row, first + rule.min_words - 1)
+    explained = _similarity_around(rows, row, start, end)
+    needed = np.flatnonzero(explained < 1)
+    row, searches = row[needed], explained[needed] == 0
+    breaks = differs_from_previous(row) | differs_from_previous(searches)
+    for seed in seeds(rule.hashes + rule.bands)[rule.hashes :]:
+        halves = Ragged(mix(tokens.values ^ seed).view(np.uint32).reshape(-1, 2), tokens.bounds)
+        signature = sliding_minima(halves, rule.width).view(np.int64).ravel()[needed]
+        opens = np.flatnonzero(breaks | differs_from_previous(signature))
+        own = row[opens]
+        origin, size = origins[own], words.texts.sizes[own]
+        columns = [signature[opens], ids[own], origin, origin + size * searches[opens], origin + size]
+        yield np.rec.fromarrays(columns, dtype=WINDOW)
 
 
 def _promising(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -325,17 +282,18 @@ def _open_tokens(rule: PassageRule, rows: pa.RecordBatch) -> tuple[Ragged, Ragge
     all_words = Ragged(words.starts, words.bounds)
     row, word = all_words.owners, all_words.places
     origin = rows["start"].to_numpy()[row]
-    covered = _covered(rows, row, origin + words.start(row, word), origin + words.end(row, word))
+    covered = _similarity_around(rows, row, origin + words.start(row, word), origin + words.end(row, word)) > 0
     tokens = words.shingles(rule.shingle_words)
     return tokens, Ragged(~sliding_minima(Ragged(covered, words.bounds), rule.shingle_words), tokens.bounds)
 
 
-def _covered(rows: pa.RecordBatch, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Whether each range lies within one of the `passages` of its row."""
+def _similarity_around(rows: pa.RecordBatch, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each range, the similarity of that one of its row's `passages` which it lies within, else 0."""
     # With the row in the upper bits, the passages of all rows form one ordered list.
     known, known_row = rows["passages"].flatten(), rows["passages"].value_parent_indices().to_numpy() << 32
     known_start, known_end = (np.append(-1, known_row + known.field(name).to_numpy()) for name in ("start", "end"))
-    return known_end[np.searchsorted(known_start, (row << 32) + start, side="right") - 1] >= (row << 32) + end
+    around = np.searchsorted(known_start, (row << 32) + start, side="right") - 1
+    return np.append(0, known.field("similarity").to_numpy())[around] * (known_end[around] >= (row << 32) + end)
 
 
 def _runs(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -347,7 +305,7 @@ def _runs(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         origin = rows["start"].to_numpy()[row]
         start, end = origin + words.start(row, first), origin + words.end(row, first + rule.min_words - 1)
 
-        covered = _covered(rows, row, start, end)
+        covered = _similarity_around(rows, row, start, end) > 0
         anchor = sliding_minima(words.shingles(rule.shingle_words), rule.width).view(np.int64)
         opens = differs_from_previous(anchor) | differs_from_previous(row) | differs_from_previous(covered)
         bounds = np.append(np.flatnonzero(opens), len(row)).astype(np.int32)

@@ -31,21 +31,22 @@ _LINKS = pa.schema(_COLUMNS | {"source": _SOURCE, "answers_crowd": pa.bool_()})
 Windows = Callable[[pa.RecordBatch], Iterator[np.ndarray]]
 
 
-def link_windows(texts: DataFrame, windows_of: Windows) -> DataFrame:
+def link_windows(texts: DataFrame, windows_of: Windows, density: float = 1) -> DataFrame:
     """The windows whose signature recurs, each with its `source`: the doc_id, start and end of the earliest.
 
-    `windows_of` turns rows of `texts` into arrays of WINDOW records.
+    `windows_of` turns rows of `texts` into arrays of WINDOW records, `density` times as many as usual.
     """
-    buckets = parts_needed(texts, TEXT_BYTES_PER_BUCKET)
-    dealt = settle(texts.mapInArrow(partial(_deal, windows_of, buckets), from_arrow_schema(_DEALT)))
+    size = int(TEXT_BYTES_PER_BUCKET / density)
+    deal = partial(_deal, windows_of, parts_needed(texts, size), size)
+    dealt = settle(texts.mapInArrow(deal, from_arrow_schema(_DEALT)))
     packed = dealt.where("bucket IS NOT NULL").select("bucket", "windows", "leads_crowd")
     links = settle(packed.groupBy("bucket").applyInArrow(_link_bucket, from_arrow_schema(_LINKS)))
     crowds = dealt.select(*WINDOW.names).join(links.where("answers_crowd").select("signature", "source"), "signature")
     return links.drop("answers_crowd").unionByName(crowds)
 
 
-def _deal(windows_of: Windows, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (rows for batch in batches for rows in slices(batch, "text", size=TEXT_BYTES_PER_BUCKET)):
+def _deal(windows_of: Windows, buckets: int, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in (rows for batch in batches for rows in slices(batch, "text", size=size)):
         windows = np.concatenate([found for part in slices(rows, "text") for found in windows_of(part)])
         earliest, holders = _earliest(windows)
         crowded = holders >= _CROWD

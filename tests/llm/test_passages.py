@@ -5,8 +5,10 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from quayline.llm import passages
 from quayline.llm.arrays import Ragged, bounds_of
-from quayline.llm.compact_windows import cartesian_nodes, telling_tokens
+from quayline.llm.compact_windows import cartesian_nodes
+from quayline.llm.corpus import distil
 from quayline.llm.passages import PassageRule, remove_repeated_passages
 from tests.llm.corpora import by_id, frame, invented_words, odd_rows, prose, records
 
@@ -78,18 +80,39 @@ def test_near_copies_of_variants_are_found(spark):
     assert_near_copies_equal_brute_force(spark, texts, copies=30)
 
 
-@given(st.lists(st.tuples(st.sampled_from([0, 2, 3, 9, 500]), st.booleans()), min_size=1, max_size=30))
-def test_every_possible_stretch_has_a_telling_end(marks):
-    holders, unexplained = map(np.array, zip(*marks))
-    telling = telling_tokens(np.arange(len(marks)), holders, unexplained, 5, 0.8)
-    ends = set()
-    for first in np.flatnonzero(holders):
-        for last in np.flatnonzero(holders):
-            seen = holders[first : last + 1] > 0
-            if len(seen) >= 5 and seen.mean() >= 0.8 and unexplained[first : last + 1].any():
-                assert telling[first] or telling[last]
-                ends |= {first, last}
-    assert set(np.flatnonzero(telling)) <= ends
+def test_near_passages_inside_longer_texts_are_recalled(spark):
+    draw, texts = random.Random(6), []
+    for family in range(25):
+        passage = invented_words(f"family {family}", draw.randint(55, 110))
+        for member in range(5):
+            passage = changed(passage, *draw.sample(range(5, len(passage) - 5), draw.choice([1, 1, 2, 9])))
+            texts.append(invented_words(f"{family} {member}", 40) + passage + invented_words(f"{member}/{family}", 40))
+    shingles = [list(zip(*(words[at:] for at in range(5)))) for words in texts]
+
+    def resembles(own, old):
+        stretches = ((own[at : at + 46], old[at : at + 46]) for at in range(len(own) - 45))
+        ends_shared = ((set(a), set(b)) for a, b in stretches if (a[0], a[-1]) == (b[0], b[-1]))
+        return any(len(a & b) >= 0.8 * len(a | b) for a, b in ends_shared)
+
+    near = {n for n, own in enumerate(shingles) if any(resembles(own, old) for old in shingles[n - n % 5 : n])}
+    result = by_id(remove_repeated_passages(frame(spark, list(enumerate(map(" ".join, texts))))))
+    cut = {n for n, row in result.items() if row["passages"]}
+    assert len(near) > 50 and len(near & cut) >= 0.95 * len(near) and not any(n % 5 == 0 for n in cut)
+
+
+def test_twice_as_many_form_letters_take_about_twice_as_many_tests(spark, monkeypatch):
+    draw, form, tests = random.Random(8), invented_words("form", 120), []
+
+    def counting(session, build):
+        rows = distil(session, build)
+        tests.extend([rows.count()] if "source_start" in rows.columns else [])
+        return rows
+
+    monkeypatch.setattr(passages, "distil", counting)
+    letters = [[f"slot{draw.random()}" if at % 9 == 8 else word for at, word in enumerate(form)] for _ in range(800)]
+    for size in (400, 800):
+        assert passages.repeated_passages(frame(spark, list(enumerate(map(" ".join, letters[:size]))))).isEmpty()
+    assert tests[1] < 2.4 * tests[0] and tests[1] < 30 * 800
 
 
 def test_an_exact_quote_of_a_near_copy_names_that_copy(spark):
