@@ -128,7 +128,7 @@ def train(
     means, squares = dict.fromkeys(net.weights, 0.0), dict.fromkeys(net.weights, 0.0)
     for step in range(1, steps + 1 if len(labels) else 0):
         batch = random.integers(len(labels), size=batch_size)
-        for name, gradient in net.gradients(_thinned(chunks.take(batch), random), labels[batch]).items():
+        for name, gradient in net.gradients(_thinned(chunks, batch, random), labels[batch]).items():
             means[name] = 0.9 * means[name] + 0.1 * gradient
             squares[name] = 0.99 * squares[name] + 0.01 * gradient**2
             move = means[name] / (1 - 0.9**step) / (np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-8)
@@ -136,8 +136,12 @@ def train(
     return net
 
 
-def _thinned(chunks: Ragged, random: np.random.Generator) -> Ragged:
-    """Dropout of whole chunks: a random half of each text's, so that no single chunk can be learnt by heart."""
-    counts = (chunks.sizes + 1) // 2
-    shuffled = np.argsort(chunks.owners + random.random(len(chunks.values)))
-    return Ragged(chunks.values[shuffled[ranges(chunks.bounds[:-1], counts)]], bounds_of(counts))
+def _thinned(chunks: Ragged, batch: np.ndarray, random: np.random.Generator) -> Ragged:
+    """Dropout of whole chunks, so that no single one can be learnt by heart.
+
+    Of a text's n chunks, about sqrt(3n) are drawn anew at every step, from anywhere in it.
+    """
+    first, beyond = chunks.bounds[batch], chunks.bounds[batch + 1]
+    counts = np.ceil(np.sqrt(3 * (beyond - first))).astype(np.int64)
+    drawn = random.integers(np.repeat(first, counts), np.repeat(beyond, counts))
+    return Ragged(chunks.values[drawn], bounds_of(counts))

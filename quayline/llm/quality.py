@@ -1,37 +1,28 @@
 """Judging the quality of documents from their bytes alone, with a network fitted to labelled ones."""
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.llm.arrays import Ragged, bounds_of, slices, utf8
-from quayline.llm.convnet import CHUNK_BYTES, ConvNet, cover, train
+from quayline.llm.arrays import slices, utf8
+from quayline.llm.convnet import ConvNet, cover, train
 from quayline.llm.corpus import texts_of
 
 
-def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, sample_documents: int = 8000, sample_chunks: int = 24, seed: int = 0
-) -> ConvNet:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_documents: int = 8000, seed: int = 0) -> ConvNet:
     """Learn `labels` (doc_id, quality 0 or 1) from the texts of `docs`.
 
     The network is fitted on a bounded sample: `sample_documents` labelled documents, drawn by a hash of
-    their ids, each as up to `sample_chunks` chunks spread evenly over its whole text. The defaults come to
-    at most 25 MB. Labels without an id, a value or a document are ignored, and an id that is labelled
-    twice gets the mean. With no label at all, the network scores every text 0.5.
+    their ids, each with its whole text, however long. Labels without an id, a value or a document are
+    ignored, and an id that is labelled twice gets the mean. With no label at all, every text scores 0.5.
     """
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.avg("quality").alias("label"))
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = known.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample_documents)
     labelled = texts_of(docs).join(F.broadcast(drawn), "doc_id")
-    examples = labelled.mapInArrow(partial(_examples, sample_chunks), "doc_id bigint, label double, chunks binary")
-    sample = examples.groupBy("doc_id", "label").agg(F.max("chunks").alias("chunks")).toArrow().sort_by("doc_id")
-    content = utf8(sample["chunks"])
-    chunks = Ragged(content.values.reshape(-1, CHUNK_BYTES), bounds_of(content.sizes // CHUNK_BYTES))
-    return train(chunks, sample["label"].to_numpy(), seed=seed)
+    sample = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text")).toArrow().sort_by("doc_id")
+    return train(cover(utf8(sample["text"])), sample["label"].to_numpy(), seed=seed)
 
 
 def score_quality(docs: DataFrame, model: ConvNet, threshold: float = 0.7) -> DataFrame:
@@ -49,13 +40,3 @@ def score_quality(docs: DataFrame, model: ConvNet, threshold: float = 0.7) -> Da
     # Otherwise a filter on the score would be pushed below it and run the network a second time.
     scored = docs.withColumn("score", probability.asNondeterministic()(F.col("text").cast("string")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-
-
-def _examples(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (rows for batch in batches for rows in slices(batch, "text")):
-        chunks = cover(utf8(rows["text"]))
-        spread = [
-            chunks.row(row)[np.linspace(0, count - 1, min(count, most)).round().astype(int)].tobytes()
-            for row, count in enumerate(chunks.sizes)
-        ]
-        yield pa.record_batch({"doc_id": rows["doc_id"], "label": rows["label"], "chunks": spread})

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quayline.llm import jobs
+from quayline.llm import jobs, quality
 from quayline.llm.arrays import utf8
 from quayline.llm.convnet import ConvNet, cover
 from quayline.llm.corpus import read_table
@@ -37,6 +37,30 @@ def test_gradients_match_finite_differences():
         assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
+def test_probabilities_equal_a_plain_forward_pass():
+    random = np.random.default_rng(1)
+    w = {name: old + random.normal(0, 0.1, old.shape) for name, old in ConvNet.untrained(random).weights.items()}
+
+    def probability(text: bytes) -> float:
+        text, judged = text.ljust(128, b"\xff"), []
+        for start in [*range(0, len(text) - 128, 120), len(text) - 128]:
+            patches = [w["embedding"][list(text[at : at + 4])].ravel() for at in range(start, start + 125)]
+            features = np.max([patch @ w["filters"] for patch in patches], axis=0) + w["filter_bias"]
+            judged.append(np.maximum(features @ w["hidden"] + w["hidden_bias"], 0))
+        logit = np.append(np.mean(judged, axis=0), np.max(judged, axis=0)) @ w["output"] + w["output_bias"][0]
+        return 1 / (1 + np.exp(-logit))
+
+    texts = [prose(1, 900).encode(), b"", prose(2, 9).encode(), b"x" * 248]
+    assert ConvNet(w).probabilities(cover(utf8(pa.array(texts)))) == pytest.approx(list(map(probability, texts)))
+
+
+def test_every_chunk_of_a_sampled_text_reaches_the_fit(spark, monkeypatch):
+    monkeypatch.setattr(quality, "train", lambda chunks, *_, **__: chunks)
+    text, labels = prose("long", 20_000), spark.sql("SELECT 1L AS doc_id, 1 AS quality")
+    chunks = fit_quality_model(frame(spark, [(1, text)]), labels)
+    assert np.array_equal(chunks.values, cover(utf8(pa.array([text]))).values)
+
+
 def test_accuracy_on_held_out_labels(spark, larger_sample, model):
     scored = score_quality(read_table(spark, larger_sample, "documents").where(jobs.held_out(4)), model)
     labelled = scored.join(read_table(spark, larger_sample, "labels"), "doc_id")
@@ -69,5 +93,5 @@ def test_without_usable_labels_every_score_is_a_half(spark):
 def test_learns_from_odd_rows(spark):
     docs = frame(spark, odd_rows())
     labels = spark.createDataFrame([(9001, 0), (9005, 0), (9004, 1), (9006, 1), (9006, 1)], "doc_id long, quality int")
-    scores = by_id(score_quality(docs, fit_quality_model(docs, labels, sample_chunks=4)))
+    scores = by_id(score_quality(docs, fit_quality_model(docs, labels)))
     assert [scores[doc_id]["predicted"] for doc_id in (9001, 9005, 9004, 9006)] == [0, 0, 1, 1]
