@@ -61,7 +61,7 @@ def dedup_passages(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines, alone or in runs, that the corpus has shown before."""
     cleaned = deduplicate_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "removed_lines", "text")
+    return cleaned.select("doc_id", "removed_lines", "runs", "text")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,40 +3,43 @@
 Every window of `min_lines` lines selects its lowest line hash as a fingerprint, so two equal runs of
 that length are certain to share one (Schleimer, Wilkerson and Aiken, 2003). Positions that share a
 fingerprint are extended both ways. They are grouped by what each extension reads rather than compared
-in pairs, so a run that a third of all documents hold costs one row per copy. Repeats too short for a
-window are found by grouping all lines by their hash. Everything here is a DataFrame expression.
+in pairs, so a run that a third of all documents hold costs one row per copy. Where one extension reaches
+the next, the match goes on, until it is a maximal run. Only the lines outside these runs are then grouped by
+their hash, to find repeats too short for a window. Everything here is a DataFrame expression.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.llm.corpus import attach, bind, one_row_per_id, settle, texts_of
-from quayline.operators.relational import lookup, summarize
+from quayline.operators.relational import lookup, summarize, union_all
 
 _BLANK = " \t\x0b\x0c\r"
 
 
 def deduplicate_lines(docs: DataFrame, window: int = 3) -> DataFrame:
-    """`docs` with only the first copy of every non-blank line; adds `removed_lines`.
+    """`docs` with only the first copy of every non-blank line; adds `removed_lines` and `runs`.
 
     A repeated run of `window` or more lines goes whole, with the blank lines inside it. Shorter repeats go
-    line by line. Lines are compared, and odd rows treated, as in `remove_repeated_lines`.
+    line by line and are not listed. Lines are compared, and odd rows treated, as in `remove_repeated_lines`.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     docs = one_row_per_id(docs)
-    return _without(docs, repeated_runs(docs, window).unionByName(later_lines(docs)))
+    runs = settle(repeated_runs(docs, window))
+    return _without(docs, union_all([runs, later_lines(docs, runs)]))
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """`docs` without the later copies of every run of `min_lines` or more lines; adds `removed_lines`.
+    """`docs` without the later copies of every run of `min_lines` or more lines; adds `removed_lines` and `runs`.
 
     The first copy, by doc_id and then by position, stays, even within one document. Lines are compared
     without the white space around them. Blank lines neither count nor break a run, and go if they lie
-    inside one. A document that loses all its lines stays, with a blank text.
+    inside one. A document that loses all its lines stays, with a blank text. `runs` lists what
+    `repeated_runs` finds in the document, and a text of any length is searched whole.
 
     Null texts and rows without a doc_id pass unchanged. Rows that share a doc_id are reduced to the one
-    with the greatest text. Other columns pass through, unless they are named like the added one.
+    with the greatest text. Other columns pass through, unless they are named like the added ones.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
@@ -45,11 +48,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
 
 
 def _without(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """`docs` without the lines from `first_line` to `last_line` of each of `runs`, which may overlap."""
+    """`docs` without the lines from `first_line` to `last_line` of `runs`; lists those with a source_id."""
     doomed = summarize(
         runs,
         ["doc_id"],
-        removed_lines="array_distinct(flatten(collect_list(sequence(first_line, last_line))))",
+        removed_lines="flatten(collect_list(sequence(first_line, last_line)))",
+        runs="sort_array(collect_list(if(source_id IS NULL, NULL, struct(first_line, last_line, source_id))))",
     )
     removed = F.col("removed_lines")
 
@@ -59,13 +63,15 @@ def _without(docs: DataFrame, runs: DataFrame) -> DataFrame:
 
     text = F.when(removed.isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), remaining))
     count = F.coalesce(F.array_size(removed), F.lit(0))
-    return attach(docs, doomed).withColumns({"text": text, "removed_lines": count})
+    listed = F.coalesce("runs", F.array())
+    return attach(docs, doomed).withColumns({"text": text, "removed_lines": count, "runs": listed})
 
 
 def repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
-    """Later copies of runs of `min_lines` lines: doc_id, first_line, last_line (from 0) and source_id.
+    """The maximal repeated runs: doc_id, first_line, last_line (from 0) and the lowest source_id.
 
-    A longer run appears as all the overlapping runs of this length that it holds. Ids must be unique.
+    A run is a longest chain of overlapping windows of `min_lines` lines that have each occurred before.
+    Ids must be unique.
     """
     positions = settle(winnow(docs, min_lines))
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
@@ -80,15 +86,25 @@ def repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
     firsts = summarize(extended, ["run"], source="min(struct(doc_id, last_line))", copies="count(*)")
     matches = lookup(extended, firsts.where("copies > 1"), ["run"], "inner")
     later = matches.where("doc_id > source.doc_id OR first_line > source.last_line")
-    return later.selectExpr("doc_id", "first_line", "last_line", "source.doc_id AS source_id")
-
-
-def later_lines(docs: DataFrame) -> DataFrame:
-    """Every non-blank line but its first copy, as a run of one line in the columns of `repeated_runs`."""
-    lines = settle(texts_of(docs).where("doc_id IS NOT NULL").select("doc_id", F.inline(_filled_lines())))
+    in_order = "OVER (PARTITION BY doc_id ORDER BY first_line)"
+    chained = later.selectExpr("*", f"first_line > lag(last_line) {in_order} AS apart")
+    return summarize(
+        chained.selectExpr("*", f"count_if(apart) {in_order} AS chain"),
+        ["doc_id", "chain"],
+        first_line="min(first_line)",
+        last_line="max(last_line)",
+        source_id="min(source.doc_id)",
+    ).drop("chain")
+
+
+def later_lines(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The later copies of the non-blank lines outside `runs`, as runs of one line. No run holds a first copy."""
+    lines = texts_of(docs).where("doc_id IS NOT NULL").select("doc_id", F.inline(_filled_lines()))
+    in_runs = runs.selectExpr("doc_id", "explode(sequence(first_line, last_line)) AS number").hint("merge")
+    lines = settle(lines.join(in_runs, ["doc_id", "number"], "left_anti"))
     firsts = summarize(lines, ["hash"], source="min(struct(doc_id, number))", copies="count(*)")
     later = lookup(lines, firsts.where("copies > 1"), ["hash"], "inner").where("struct(doc_id, number) > source")
-    return later.selectExpr("doc_id", "number AS first_line", "number AS last_line", "source.doc_id AS source_id")
+    return later.selectExpr("doc_id", "number AS first_line", "number AS last_line")
 
 
 def winnow(docs: DataFrame, window: int) -> DataFrame:

@@ -1,9 +1,13 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quayline.llm import jobs
+from quayline.llm.arrays import utf8
+from quayline.llm.convnet import cover
 from quayline.llm.corpus import read_table, settle
 from tests.llm.corpora import frame, odd_rows, records
 
@@ -43,5 +47,15 @@ def test_stage_takes_odd_rows_and_none(spark, sample, name, stage):
     docs = docs.withColumns({column: F.lit(None).cast(kind) for column, kind in nulls.items()})
     result = stage(spark, docs, sample)
     assert name == "packing" or result.columns == corpus_pipeline.COLUMNS
-    assert {row["doc_id"] for row in records(result)} <= {doc_id for doc_id, _ in odd_rows()}
+    kept = Counter(row["doc_id"] for row in records(result) if not row.get("start"))
+    offered = Counter(doc_id for doc_id, _ in odd_rows())
+    if name == "quality":
+        scores = jobs.quality_model(spark, sample).probabilities(cover(utf8(pa.array([row[1] for row in odd_rows()]))))
+        assert kept == Counter(doc_id for (doc_id, _), score in zip(odd_rows(), scores) if score >= 0.7)
+    elif name == "packing":
+        assert kept == offered
+    elif name == "mixing":
+        assert set(kept) >= {-(2**63), 2**63 - 1, 9004, 9005, 9006, 9007} and kept <= offered
+    else:
+        assert kept == offered - Counter([9006])
     assert stage(spark, docs.limit(0), sample).count() == 0
