@@ -1,9 +1,13 @@
 """Document fingerprints that can be subtracted, to learn which paragraphs two versions differ in.
 
 A fingerprint is an invertible Bloom lookup table of a text's distinct paragraph digests. A paragraph is
-a line without the white space around it. One of more than 256 bytes is hashed sentence by sentence, so
+a line without the white space around it. It has a digest as a whole and one for each of its sentences, so
 that a small edit to a text without line breaks still leaves most of it recognized.
 
+A table's size is doubled until it peels on its own, so it depends on the text alone. Any two fingerprints
+can be compared: the larger is folded to the size of the smaller, and if their difference does not peel at
+that size, each gives back its digests and larger tables are tried.
+
 Nothing here needs a shuffle. A null text is empty, equal texts have equal fingerprints, and the order
 and repetition of paragraphs play no part.
 """
@@ -18,12 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayline.llm.arrays import SLICE_BYTES, Ragged, Words, hash_ranges, slices, utf8
-from quayline.llm.iblt import CELLS_PER_KEY, Differences, reconcile, sketch, subtract
+from quayline.llm.iblt import CELLS_PER_KEY, Differences, fold, gather, reconcile, sketch, subtract
 
-CELLS = 24
+# The smallest table.
+CELLS = 12
 
-_LONG_PARAGRAPH = 256
-_DIFFERENCE = "likeness double, removed array<bigint>, added array<bigint>, cells int"
+_DIFFERENCE = "likeness double, removed array<bigint>, added array<bigint>"
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -31,60 +35,66 @@ def paragraph_digests(text: Column) -> Column:
     return _by_slices(lambda texts: _digests(texts).to_arrow(), "array<bigint>", text)
 
 
-def fingerprint(text: Column, cells: int = CELLS) -> Column:
-    """A text's table of `cells` cells, a multiple of 3, in base 64: 32 characters per cell."""
-    return _by_slices(lambda texts: _encode(_digests(texts), cells), "string", text)
-
-
-def subtract_fingerprints(old: Column, new: Column, cells: int = CELLS) -> Column:
-    """The difference that `compare_versions` gives, from two stored fingerprints of `cells` cells alone.
-
-    Null where one is null or they differ too much for their size; take larger ones then.
-    """
-
-    def decode(fingerprints: pa.Array) -> np.ndarray:
-        raw = b"".join(base64.b64decode(text) if text else bytes(3 * 8 * cells) for text in fingerprints.to_pylist())
-        return np.frombuffer(raw, "<u8").reshape(len(fingerprints), 3, cells).swapaxes(0, 1)
+def fingerprint(text: Column) -> Column:
+    """The table of a whole text, however long, in base 64: 32 characters per cell and about two cells per digest."""
+    return _by_slices(lambda texts: _encode(_digests(texts)), "string", text)
 
-    def peel(*versions: pa.Array) -> pa.Array:
-        first, second = map(decode, versions)
-        paragraphs = first[0].sum(axis=1).astype(np.int64) // CELLS_PER_KEY
-        differences = subtract(first, second)
-        fields = _describe(differences, paragraphs, np.full(len(paragraphs), cells, np.int32))
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(~differences.complete))
 
-    return F.when(old.isNotNull() & new.isNotNull(), _by_slices(peel, _DIFFERENCE, old, new))
+def subtract_fingerprints(old: Column, new: Column) -> Column:
+    """The difference that `compare_versions` gives, from two stored fingerprints alone. Null where one is null."""
+    return F.when(old.isNotNull() & new.isNotNull(), _by_slices(_subtract_stored, _DIFFERENCE, old, new))
 
 
-def compare_versions(docs: DataFrame, versions: Sequence[str], cells: int = CELLS) -> DataFrame:
-    """Subtract the fingerprint of each of the text columns `versions` from that of `text`.
+def compare_versions(docs: DataFrame, versions: Sequence[str]) -> DataFrame:
+    """Subtract the table of each of the text columns `versions` from that of `text`.
 
-    Where a difference does not peel, larger fingerprints are tried until it does. `text` is replaced by its
-    `fingerprint`, and each version by a struct: its own `fingerprint`, the `removed` and `added` paragraph
-    digests, the `cells` it took, and `likeness`, the share of all their paragraphs that both texts have,
-    1 if neither has any. Every row gets its own result, and other columns pass through.
+    Where a difference does not peel, larger tables are tried until it does. `text` is replaced by its
+    `fingerprint`, and each version by a struct: its own `fingerprint`, the `cells` it took, the `removed` and
+    `added` digests, and `likeness`, the share of all their digests that both texts have, 1 if neither has
+    any. Every row gets its own result, and other columns pass through.
     """
     others = [column for column in docs.columns if column not in ("text", "fingerprint", *versions)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (rows for batch in batches for rows in slices(batch, "text", *versions, size=3 * SLICE_BYTES)):
             old = _digests(rows["text"])
-            result = rows.select(others).append_column("fingerprint", _encode(old, cells))
+            result = rows.select(others).append_column("fingerprint", _encode(old))
             for version in versions:
                 new = _digests(rows[version])
-                differences, needed = reconcile(old, new, cells)
-                fields = {"fingerprint": _encode(new, cells), **_describe(differences, old.sizes, needed)}
+                differences, needed = reconcile(old, new, CELLS)
+                fields = {"fingerprint": _encode(new), "cells": needed, **_describe(differences, old.sizes)}
                 result = result.append_column(version, pa.record_batch(fields).to_struct_array())
             yield result
 
-    compared = (f"`{version}` struct<fingerprint string, {_DIFFERENCE}>" for version in versions)
+    compared = (f"`{version}` struct<fingerprint string, cells int, {_DIFFERENCE}>" for version in versions)
     added = StructType.fromDDL(", ".join(["fingerprint string", *compared]))
     return docs.mapInArrow(compare, StructType([*(docs.schema[name] for name in others), *added]))
 
 
-def _encode(digests: Ragged, cells: int) -> pa.Array:
-    tables = sketch(digests, cells).swapaxes(0, 1).astype("<u8")
-    return pa.array([base64.b64encode(table.tobytes()) for table in tables], pa.string())
+def _encode(digests: Ragged) -> pa.Array:
+    _, sizes = reconcile(digests, Ragged(digests.values[:0], np.zeros_like(digests.bounds)), CELLS)
+    encoded = np.empty(len(sizes), object)
+    for cells in np.unique(sizes).tolist():
+        rows = np.flatnonzero(sizes == cells)
+        tables = sketch(digests.take(rows), cells).swapaxes(0, 1).astype("<u8")
+        encoded[rows] = [base64.b64encode(table.tobytes()) for table in tables]
+    return pa.array(encoded.tolist(), pa.string())
+
+
+def _subtract_stored(*versions: pa.Array) -> pa.Array:
+    def decode(text: str | None) -> np.ndarray:
+        return np.frombuffer(base64.b64decode(text) if text else bytes(3 * 8 * CELLS), "<u8").reshape(3, -1)
+
+    old, new = ([decode(text) for text in version.to_pylist()] for version in versions)
+    sizes, trials = np.array([[table.shape[1] for table in pair] for pair in zip(old, new)]), []
+    for size in np.unique(sizes, axis=0):
+        rows = np.flatnonzero((sizes == size).all(axis=1))
+        pair = [np.stack([tables[row] for row in rows], axis=1) for tables in (old, new)]
+        trial = subtract(*(fold(tables, size.min()) for tables in pair))
+        digests = (subtract(tables[:, ~trial.complete], np.uint64(0)).removed for tables in pair)
+        trials += [(rows, trial), (rows[~trial.complete], reconcile(*digests, 2 * int(size.min()))[0])]
+    counts = np.array([table[0].sum() for table in old], np.int64) // CELLS_PER_KEY
+    return pa.record_batch(_describe(gather(trials, len(old)), counts)).to_struct_array()
 
 
 def _by_slices(function: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
@@ -104,19 +114,17 @@ def _digests(column: pa.Array) -> Ragged:
     opens = np.zeros(len(words.starts) + 1, bool)
     opens[words.bounds] = True
     opens[np.searchsorted(words.starts, np.flatnonzero(texts.values == ord("\n")))] = True
+    paragraphs = np.flatnonzero(opens)
+    opens[1:] |= np.isin(texts.values[words.ends - 1], list(b".!?"))
+    sentences = np.flatnonzero(opens)
 
-    def extents() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        cuts = np.flatnonzero(opens)
-        return cuts, words.starts[cuts[:-1]], words.ends[cuts[1:] - 1]
-
-    cuts, starts, ends = extents()
-    in_long = np.repeat(ends - starts > _LONG_PARAGRAPH, np.diff(cuts))
-    opens[1:] |= in_long & np.isin(texts.values[words.ends - 1], list(b".!?"))
-    cuts, starts, ends = extents()
-    return Ragged(hash_ranges(texts.values, starts, ends), np.searchsorted(cuts, words.bounds)).distinct()
+    first, beyond = np.append(paragraphs[:-1], sentences[:-1]), np.append(paragraphs[1:], sentences[1:])
+    order = np.argsort(first, kind="stable")
+    digests = hash_ranges(texts.values, words.starts[first], words.ends[beyond - 1])
+    return Ragged(digests[order], np.searchsorted(first[order], words.bounds)).distinct()
 
 
-def _describe(differences: Differences, old_paragraphs: np.ndarray, cells: np.ndarray) -> dict:
+def _describe(differences: Differences, old_digests: np.ndarray) -> dict:
     removed, added, _ = differences
-    likeness = 1 - (removed.sizes + added.sizes) / np.maximum(old_paragraphs + added.sizes, 1)
-    return {"likeness": likeness, "removed": removed.to_arrow(), "added": added.to_arrow(), "cells": cells}
+    likeness = 1 - (removed.sizes + added.sizes) / np.maximum(old_digests + added.sizes, 1)
+    return {"likeness": likeness, "removed": removed.to_arrow(), "added": added.to_arrow()}

@@ -6,9 +6,10 @@ and taking that key out of its other cells frees further ones. This peeling reco
 to about two thirds of the number of cells, however large the sets are.
 
 Tables are an array of shape (3, tables, cells): the count, the sum of the keys and the sum of their
-checksums, all modulo 2^64.
+checksums, all modulo 2^64. Adding up neighbouring cells folds a table into the one of a smaller size.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -57,19 +58,34 @@ def subtract(first: np.ndarray, second: np.ndarray) -> Differences:
     return Differences(removed, added, ~tables.any(axis=(0, 2)))
 
 
+def fold(tables: np.ndarray, cells: int) -> np.ndarray:
+    """The tables of the same sets with fewer `cells`, a divisor of their own."""
+    return tables.reshape(*tables.shape[:-1], cells, -1).sum(axis=-1)
+
+
 def reconcile(first: Ragged, second: Ragged, cells: int) -> tuple[Differences, np.ndarray]:
-    """The whole difference of each pair of sets, and the number of cells it took: four times more on each failure."""
-    pending, needed = np.arange(len(first.sizes)), np.zeros(len(first.sizes), np.int32)
-    removed, added = [], []
-    while not removed or len(pending):
-        trial = subtract(sketch(first.take(pending), cells), sketch(second.take(pending), cells))
-        for found, side in ((removed, trial.removed), (added, trial.added)):
+    """The whole difference of each pair of sets, and the number of cells it took: twice as many on each failure."""
+    pending, needed = np.ones(len(first.sizes), bool), np.zeros(len(first.sizes), np.int32)
+    # A table cannot peel more keys than it has cells.
+    fewest = np.abs(first.sizes - second.sizes)
+    found = []
+    while not found or pending.any():
+        tried = np.flatnonzero(pending & (fewest <= cells))
+        trial = subtract(sketch(first.take(tried), cells), sketch(second.take(tried), cells))
+        found.append((tried, trial))
+        needed[tried], pending[tried], cells = cells, ~trial.complete, 2 * cells
+    return gather(found, len(needed)), needed
+
+
+def gather(trials: Sequence[tuple[np.ndarray, Differences]], pairs: int) -> Differences:
+    """The differences of all `pairs` from the complete ones of some trials, each given with the pairs it tried."""
+    complete, sides = np.zeros(pairs, bool), ([], [])
+    for tried, trial in trials:
+        complete[tried[trial.complete]] = True
+        for found, side in zip(sides, trial):
             whole = trial.complete[side.owners]
-            found.append((pending[side.owners[whole]], side.values[whole]))
-        needed[pending] = cells
-        pending, cells = pending[~trial.complete], 4 * cells
-    sides = (_by_table(*map(np.concatenate, zip(*found)), len(needed)) for found in (removed, added))
-    return Differences(*sides, np.ones(len(needed), bool)), needed
+            found.append((tried[side.owners[whole]], side.values[whole]))
+    return Differences(*(_by_table(*map(np.concatenate, zip(*found)), pairs) for found in sides), complete)
 
 
 def _checksum(keys: np.ndarray) -> np.ndarray:

@@ -1,3 +1,6 @@
+import random
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -40,27 +43,44 @@ def test_small_edits_peel_from_stored_fingerprints_and_large_ones_retry(spark):
     for row in (small, large):
         assert set(row["compared"]["removed"]) == set(row["old"]) - set(row["new"])
         assert set(row["compared"]["added"]) == set(row["new"]) - set(row["old"])
-    assert small["subtracted"] == small["compared"] and small["compared"]["likeness"] == pytest.approx(998 / 1001)
-    assert (large["subtracted"], large["compared"]["cells"]) == (None, 1536)
+    assert (small["compared"].pop("cells"), large["compared"].pop("cells")) == (12, 768)
+    assert [row["subtracted"] for row in (small, large)] == [small["compared"], large["compared"]]
+    assert small["compared"]["likeness"] == pytest.approx(998 / 1001)
 
 
 def test_what_counts_as_a_paragraph(spark):
-    sentences = [f"{prose(number, 12)}." for number in range(8)]
     pairs = {
         ("a b\nc", " c\r\n\na b\nc"): 1,
-        ("One. Two.", "One. Three."): 0,
-        (" ".join(sentences), " ".join(sentences[:6])): 0.75,
+        **{(f"{'x' * length}. Two.", f"{'x' * length}. Six."): 1 / 5 for length in (3, 250, 251, 5000)},
         (None, " "): 1,
         ("", "a"): 0,
     }
-    assert [row["compared"]["likeness"] for row in compare(spark, list(pairs))] == list(pairs.values())
+    assert [row["compared"]["likeness"] for row in compare(spark, list(pairs))] == pytest.approx(list(pairs.values()))
+
+
+def test_any_two_stored_fingerprints_give_the_likeness_of_brute_force(spark):
+    draw = random.Random(4)
+
+    def units(text):
+        lines = [line.strip() for line in text.split("\n")]
+        return {unit for line in lines for unit in [line, *re.split(r"(?<=[.!?]) +", line)] if unit}
+
+    def text():
+        ends = draw.choices([". ", "? ", " ", "\n"], k=draw.randrange(99))
+        return "".join(prose(draw.randrange(60), 3) + end for end in ends)
+
+    pairs = [(text(), text()) for _ in range(150)]
+    expected = [len(units(a) & units(b)) / len(units(a) | units(b)) for a, b in pairs]
+    result = compare(spark, pairs)
+    assert [row["subtracted"]["likeness"] for row in result] == pytest.approx(expected)
+    assert [row["compared"]["likeness"] for row in result] == pytest.approx(expected)
 
 
 def test_odd_rows(spark):
     alone = fingerprint(F.col("text"))
     columns = {"same": F.col("text"), "alone": alone, "unknown": subtract_fingerprints(alone, F.lit(None))}
     result = records(compare_versions(frame(spark, odd_rows(), "fingerprint", "text_0").withColumns(columns), ["same"]))
-    assert {(len(row["alone"]), row["same"]["likeness"], row["unknown"]) for row in result} == {(768, 1, None)}
+    assert {(row["same"]["likeness"], row["unknown"]) for row in result} == {(1, None)}
     assert all(row["fingerprint"] == row["alone"] == row["same"]["fingerprint"] for row in result)
     assert len({row["fingerprint"] for row in result}) == len({(text or "").strip() for _, text in odd_rows()})
     assert records(compare_versions(frame(spark, []).withColumns(columns), ["same"])) == []
