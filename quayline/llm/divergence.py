@@ -143,7 +143,8 @@ def _weighted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         cells = np.ravel_multi_index(keys, shape)
         order = np.argsort(cells)
         by_cell, weights = _run_bounds(cells[order]), copies.to_numpy()[holder[order]]
-        documents, counts = (Ragged(values, by_cell).sums() for values in (weights, weights * occurrences[entry[order]]))
+        documents = Ragged(weights, by_cell).sums()
+        counts = Ragged(weights * occurrences[entry[order]], by_cell).sums()
 
         cells = cells[order[by_cell[:-1]]]
         (term, lang, source), by_term = np.unravel_index(cells, shape), _run_bounds(cells // shape[-1])
