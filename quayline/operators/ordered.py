@@ -33,8 +33,8 @@ EVENTS_PER_TASK = 100_000
 # The largest group that is folded in SQL, where every step copies the state.
 EVENTS_PER_ROW = 256
 
-# Fewer events than this are not worth a Python worker of their own.
-_SMALLEST_TASK = 10_000
+# Fewer events than this are not worth a task of their own.
+_SMALLEST_TASK = 2_000
 
 GROUP = "_group"
 
@@ -76,11 +76,18 @@ def _fold(grouped: DataFrame, total: int, order: str, rule: Rule, schema: Struct
         return _fold_in_python(grouped, total, order, rule, schema)
     keep = schema.names[: -len(StructType.fromDDL(rule.returns))]
     large, large_events = _groups_over(EVENTS_PER_ROW, grouped, total)
+    small = grouped.join(large, GROUP, "left_anti") if large_events else grouped
+    folded = fold_in_sql(small.repartition(_tasks(grouped, total), GROUP), GROUP, order, rule.sql, keep, rule.returns)
     if not large_events:
-        return fold_in_sql(grouped, GROUP, order, rule.sql, keep, rule.returns)
-    small = fold_in_sql(grouped.join(large, GROUP, "left_anti"), GROUP, order, rule.sql, keep, rule.returns)
+        return folded
     rest = grouped.join(large, GROUP, "left_semi")
-    return small.unionByName(_fold_in_python(rest, large_events, order, rule, schema))
+    return folded.unionByName(_fold_in_python(rest, large_events, order, rule, schema))
+
+
+def _tasks(events: DataFrame, total: int) -> int:
+    """Folding costs time per event, which adaptive execution, going by bytes, would underestimate."""
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(total / EVENTS_PER_TASK), min(cores, 1 + total // _SMALLEST_TASK))
 
 
 def _groups_over(size: int, grouped: DataFrame, total: int) -> tuple[DataFrame | None, int | None]:
@@ -92,9 +99,7 @@ def _groups_over(size: int, grouped: DataFrame, total: int) -> tuple[DataFrame |
 
 def _fold_in_python(grouped: DataFrame, total: int, order: str, rule: Rule, schema: StructType) -> DataFrame:
     """Fold at most `total` events, slicing the groups that are too large for a task."""
-    # Folding costs time per event, which adaptive execution, going by bytes, would underestimate.
-    cores = grouped.sparkSession.sparkContext.defaultParallelism
-    tasks = max(ceil(total / EVENTS_PER_TASK), min(cores, 1 + total // _SMALLEST_TASK))
+    cores, tasks = grouped.sparkSession.sparkContext.defaultParallelism, _tasks(grouped, total)
     large, large_events = _groups_over(EVENTS_PER_TASK, grouped, total)
     if not large_events:
         return _fold_whole(grouped, order, rule, schema, tasks)
