@@ -141,8 +141,8 @@ def _peaks(db: Tables, routes: RouteIndex, asked: DataFrame, longest: int | None
 
     A run of equal load is made to start wherever a request does, so only the starts of runs need looking up.
     """
-    boardings = asked.selectExpr("kind", "shipid", "0 AS cabinid", "first_stop", "least(legs, 1) AS legs", "0L AS amount")
-    steps = use_steps(union_all([routes.locate(bookings(db, ["manifest"])), boardings]))
+    starts = asked.selectExpr("kind", "shipid", "0 AS cabinid", "first_stop", "least(legs, 1) AS legs", "0 AS amount")
+    steps = use_steps(union_all([routes.locate(bookings(db, ["manifest"])), starts]))
     use = with_spans(steps.where("paid != 0 OR held != 0"), "first_stop", longest)
     loads = summarize(use, ["shipid", "span"], paid="max(paid)", with_holds="max(paid + held)")
     met = lookup(per_span(asked), loads, ["shipid", "span"], "inner")

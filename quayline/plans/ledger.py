@@ -19,7 +19,7 @@ from quayline.functions.amounts import money
 from quayline.ingest.manifest_updates import apply_updates, judge_updates, refused_updates, tracked
 from quayline.operators.relational import summarize, union_all
 from quayline.operators.scratch import materialize, scratch_scope
-from quayline.operators.tasks import in_parallel, side_by_side
+from quayline.operators.tasks import side_by_side
 from quayline.sinks.standing import Changes, Content, Partitions, StandingTables
 from quayline.sources.tables import Source, Tables, open_tables
 from quayline.sources.views import dated_calls
@@ -86,15 +86,16 @@ class _Business:
     """The decided requests and updates of all runs. No decision depends on a later row, so they are made once."""
 
     def __init__(self, db: Tables, request_month: str, change_month: str):
-        def manifest_updates(tables: Tables) -> DataFrame:
-            return judge_updates(tables).join(tables.shipmanifest.select("manifestid", "fromport"), "manifestid", "left")
+        def filed(decisions: DataFrame, run_month: str) -> DataFrame:
+            return materialize(_with_sail_month(db, decisions).withColumn("run_month", F.expr(run_month)))
 
-        months = {decide_tickets: request_month, decide_manifests: request_month, manifest_updates: change_month}
-        self._tickets, self._manifests, self._updates = in_parallel(
+        routes = db.shipmanifest.select("manifestid", "fromport")
+        self._tickets, self._manifests, self._updates = side_by_side(
             db.spark,
-            lambda decide: materialize(_with_sail_month(db, decide(db)).withColumn("run_month", F.expr(months[decide]))),
-            months,
-        ).values()
+            lambda: filed(decide_tickets(db), request_month),
+            lambda: filed(decide_manifests(db), request_month),
+            lambda: filed(judge_updates(db).join(routes, "manifestid", "left"), change_month),
+        )
         accepted = union_all(
             [
                 self._tickets.selectExpr("'ticket' AS kind", *_LAYOUT, "outcome"),
@@ -107,9 +108,8 @@ class _Business:
 
     def posted(self, ledger: StandingTables, run: str) -> Mapping[str, Content]:
         """What one run writes to the ledger."""
-        tickets, manifests, updates, activity = (
-            rows.where(f"run_month = '{run}'") for rows in (self._tickets, self._manifests, self._updates, self._activity)
-        )
+        all_runs = (self._tickets, self._manifests, self._updates, self._activity)
+        tickets, manifests, updates, activity = (rows.where(f"run_month = '{run}'") for rows in all_runs)
         # At most two rows per calendar month.
         touched = activity.collect()
         in_touched = F.col("sail_month").isin([row.sail_month for row in touched])

@@ -1,51 +1,58 @@
 """References between stored rows: which of them point to nothing, and which parents they hold in place."""
 
-from itertools import groupby
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.operators.relational import summarize, union_all
 from quayline.operators.scratch import materialize
-from quayline.sources.rules import DECLARED_REFERENCES, PARENT_KEYS, PRIMARY_KEYS, REFERENCES
+from quayline.sources.rules import DECLARED_REFERENCES, PARENT_KEYS, PRIMARY_KEYS, REFERENCES, key_text
 from quayline.sources.tables import Source, open_tables
 from quayline.sources.views import cabins, declared_relations
 
-# A set of ids is held as one 64-bit bitmap per range of 64, which keeps its aggregate in generated code.
-_WORD = "shiftright(id, 6)"
-_BIT = "shiftleft(1L, int(id & 63))"
+# Where an id lies in a bitmap.
+_PLACE = ("shiftright(id, 6) AS word", "shiftleft(1L, int(id & 63)) AS bit")
+
+_ROW_KEY = "concat_ws(':', first, second) AS row_key"
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """One row per stored row, reference and id that it points to in vain. Null references pass.
 
     A first scan subtracts bitmaps of the stored ids from bitmaps of the named ones, so only bitmaps are
-    shuffled. A second scan picks the few rows that name an id in the difference.
+    shuffled. A second scan picks the few rows that name an id in the difference. Bitmaps are 64-bit words,
+    which keeps their aggregate in generated code and costs little where ids are sparse.
     """
     db = open_tables(spark, source)
     targets = [*dict.fromkeys((ref.parent, ref.parent_column) for ref in REFERENCES), ("cargo", "cargoid")]
     item, cabin = len(targets) - 1, len(targets)
 
-    def pointers(table: str, rows: DataFrame, *listed: str) -> DataFrame:
+    def pointers(table: str) -> DataFrame:
+        own = [ref for ref in REFERENCES if ref.table == table]
+        columns = {ref.column: targets.index((ref.parent, ref.parent_column)) for ref in own}
+        columns |= {"cabinid": cabin} if table == "ticket" else {}
+        ids = f"array({', '.join(columns)})"
+        if table == "shipmanifest":
+            columns, ids = columns | {"cargoid": item}, f"{ids} || array_distinct(cargolines.cargoid)"
         first, second, *_ = (*PRIMARY_KEYS[table], "bigint(NULL)")
-        stacked = f"stack({len(listed)}, {', '.join(listed)}) AS (column_name, target, aboard, id)"
-        return rows.selectExpr(f"'{table}' AS tablename", f"{first} AS first", f"{second} AS second", stacked)
-
-    lines = db.shipmanifest.selectExpr("manifestid", "explode(array_distinct(cargolines.cargoid)) AS cargoid")
-    parts = [pointers("shipmanifest", lines, f"'cargoid', {item}, 0L, cargoid")]
-    for table, own in groupby(REFERENCES, key=lambda ref: ref.table):
-        plain = [f"'{ref.column}', {targets.index((ref.parent, ref.parent_column))}, 0L, {ref.column}" for ref in own]
-        berth = [f"'cabinid', {cabin}, shipid, bigint(cabinid)"] if table == "ticket" else []
-        parts.append(pointers(table, db[table], *plain, *berth))
-    named = union_all(parts).where("id IS NOT NULL").selectExpr("*", f"{_WORD} AS word", f"{_BIT} AS named")
-
-    parents = [db[table].selectExpr(str(target), "0L", column) for target, (table, column) in enumerate(targets)]
-    parents.append(cabins(db).selectExpr(str(cabin), "shipid", "bigint(cabinid)"))
-    stored = union_all(rows.toDF("target", "aboard", "id") for rows in parents)
+        return db[table].selectExpr("*", f"posexplode({ids}) AS (place, id)").selectExpr(
+            "id",
+            f"array({', '.join(map(str, columns.values()))})[least(place, {len(columns) - 1})] AS target",
+            f"if(target = {cabin}, shipid, 0) AS aboard" if table == "ticket" else "0L AS aboard",
+            f"'{table}' AS tablename",
+            f"array({', '.join(map(repr, columns))})[least(place, {len(columns) - 1})] AS column_name",
+            f"{first} AS first",
+            f"{second} AS second",
+        )
+
+    parents = [db[table].selectExpr(column, str(target), "0L") for target, (table, column) in enumerate(targets)]
+    parents.append(cabins(db).selectExpr("bigint(cabinid)", str(cabin), "shipid"))
+    stored = union_all(rows.toDF("id", "target", "aboard") for rows in parents).selectExpr("*", *_PLACE)
+    named = union_all(map(pointers, dict.fromkeys(ref.table for ref in REFERENCES))).selectExpr("*", *_PLACE)
+
     key = ["word", "target", "aboard"]
-    both = union_all([named.select(*key, "named"), stored.selectExpr("*", f"{_WORD} AS word", f"{_BIT} AS stored")])
-    lacking = summarize(both, key, missing="bit_or(named) & ~coalesce(bit_or(stored), 0)").where("missing != 0")
-    orphans = named.join(materialize(lacking), key).where("named & missing != 0")
-    return orphans.selectExpr("tablename", "column_name", "concat_ws(':', first, second) AS row_key", "id AS missing_id")
+    both = named.selectExpr(*key, "bit AS named", "0L AS stored").union(stored.selectExpr(*key, "0L", "bit"))
+    lacking = summarize(both, key, missing="bit_or(named) & ~bit_or(stored)").where("missing != 0")
+    orphans = named.join(materialize(lacking), key).where("bit & missing != 0")
+    return orphans.selectExpr("tablename", "column_name", _ROW_KEY, "id AS missing_id")
 
 
 def guard_parent_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,7 +91,7 @@ def guard_parent_keys(spark: SparkSession, source: Source) -> DataFrame:
     names = ", ".join(f"if(blockers & {1 << place} != 0, '{child}', NULL)" for place, child in enumerate(children))
     return counted.where("stored").selectExpr(
         f"array({', '.join(map(repr, parents))})[parent] AS relation",
-        "concat_ws(':', first, second) AS row_key",
+        _ROW_KEY,
         "children",
         f"concat_ws(',', {names}) AS blocked_by",
         "children = 0 AS safe",

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayline.functions.amounts import money, tonnes, years_before
 from quayline.operators.relational import lookup, summarize, union_all

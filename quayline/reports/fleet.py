@@ -19,7 +19,7 @@ def ship_activity(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_tables(spark, source)
     return (
-        _with_takings(db, db.ship)
+        _ships_with_takings(db)
         .join(_assignments(db), "shipid", "left")
         .selectExpr(
             "shipid",
@@ -36,7 +36,7 @@ def ship_activity(spark: SparkSession, source: Source) -> DataFrame:
 def ship_activity_exact(spark: SparkSession, source: Source) -> DataFrame:
     """Takings of every ship with each booking counted, and by how much `ship_activity` falls short."""
     db = open_tables(spark, source)
-    return _with_takings(db, db.ship).selectExpr(
+    return _ships_with_takings(db).selectExpr(
         "shipid",
         "coalesce(bookings, 0) AS bookings",
         f"{money('revenue')} AS revenue",
@@ -83,8 +83,8 @@ def _assignments(db: Tables) -> DataFrame:
     return summarize(db.shipincruise, ["shipid"], assignments="count(*)")
 
 
-def _with_takings(db: Tables, ships: DataFrame) -> DataFrame:
-    """Add to each ship the totals of its manifests or, if it has none, of its tickets.
+def _ships_with_takings(db: Tables) -> DataFrame:
+    """Each ship with the totals of its manifests or, if it has none, of its tickets.
 
     Each table is added up on its own, so one that is bucketed by ship needs no shuffle.
     """
@@ -99,5 +99,5 @@ def _with_takings(db: Tables, ships: DataFrame) -> DataFrame:
         prices = summarize(bookings(db, [kind]), ["shipid", "price"], sold="count(*)", paid="count(paymentdate)")
         return summarize(prices, ["shipid"], **{f"{kind}_{name}": sql for name, sql in measures.items()})
 
-    both = ships.join(totals("manifest"), "shipid", "left").join(totals("ticket"), "shipid", "left")
-    return both.selectExpr(*ships.columns, *(f"coalesce(manifest_{name}, ticket_{name}) AS {name}" for name in measures))
+    both = db.ship.join(totals("manifest"), "shipid", "left").join(totals("ticket"), "shipid", "left")
+    return both.selectExpr("*", *(f"coalesce(manifest_{name}, ticket_{name}) AS {name}" for name in measures))

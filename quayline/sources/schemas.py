@@ -46,7 +46,8 @@ FEED_SCHEMAS = {
     "detail_change": """
         change_seq bigint, sent_at timestamp_ntz, tablename string, op string,
         numberincruise bigint, cruiseid bigint, portid bigint, new_number bigint,
-        shipid bigint, cabinid int, typeid int, new_cabinid int, actid bigint, decommissiondate date, reasonid bigint""",
+        shipid bigint, cabinid int, typeid int, new_cabinid int,
+        actid bigint, decommissiondate date, reasonid bigint""",
 }
 
 SCHEMAS = STORED_SCHEMAS | FEED_SCHEMAS

@@ -56,8 +56,9 @@ def lay_out(db: Tables, out: OutputFolder, ranges: int, buckets: int) -> None:
             return db[name].write.parquet(f"{folder}/{name}.parquet")
         by = {CALL_RANGE: F.expr(_range_of("fromport", cuts))} if name in BOOKING_TABLES else {}
         # Rebalancing gives a range and bucket few files, yet splits one that a busy ship fills.
-        dealt = db[name].withColumns(by | {"_bucket": F.pmod(F.hash("shipid"), buckets)}).hint("rebalance", *by, "_bucket")
-        writer = dealt.drop("_bucket").write.partitionBy(list(by)).bucketBy(buckets, "shipid")
+        dealt = db[name].withColumns(by | {"_bucket": F.pmod(F.hash("shipid"), buckets)})
+        balanced = dealt.hint("rebalance", *by, "_bucket").drop("_bucket")
+        writer = balanced.write.partitionBy(list(by)).bucketBy(buckets, "shipid")
         return writer.saveAsTable(_catalog_name(folder, name), "parquet", path=f"{folder}/{name}.parquet")
 
     in_parallel(db.spark, write, STORED_SCHEMAS)

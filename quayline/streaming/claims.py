@@ -104,7 +104,8 @@ def recall(claims: DataFrame, wanted: DataFrame, shelves: int) -> DataFrame:
     """In each batch of two streams, the totals of all `claims` so far that share an id with a `wanted` one."""
     first, last = (f"shiftright({end}, {BLOCK_BITS})" for end in ("low", "high"))
     # A claim that reaches beyond the next block lies in lane -1, which every search visits.
-    filed = claims.selectExpr(*_CLAIM, "false AS wanted", f"if({last} - {first} > 1, -1, pmod({first}, {LANES})) AS lane")
+    lane = f"if({last} - {first} > 1, -1, pmod({first}, {LANES})) AS lane"
+    filed = claims.selectExpr(*_CLAIM, "false AS wanted", lane)
     blocks = f"sequence({first} - 1, least({last}, {first} + {LANES - 2}))"
     lanes = f"explode(array(-1L) || transform({blocks}, block -> pmod(block, {LANES}))) AS lane"
     shelved = filed.union(wanted.selectExpr(*_CLAIM, "true AS wanted", lanes)).selectExpr(

@@ -17,7 +17,7 @@ from quayline.operators.routes import RouteIndex, StandingIndex, per_leg, per_sp
 from quayline.operators.running import max_before, previous, sum_before
 from quayline.operators.scratch import materialize
 from quayline.operators.tasks import runs_on_executors
-from quayline.quality import stored as stored_checks
+from quayline.quality import references
 from tests.compare import assert_same_rows, physical_plan
 
 # Ids on both sides of every block boundary, out to the ends of the 64-bit range.
@@ -143,7 +143,7 @@ def test_revenue_is_summed_for_recent_cruises_only(spark, sample):
 
 def test_foreign_keys_take_two_scans_of_each_booking_table(spark, sample, monkeypatch):
     steps = []
-    monkeypatch.setattr(stored_checks, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    monkeypatch.setattr(references, "materialize", lambda rows: steps.append(rows) or materialize(rows))
     steps.append(quality.check_foreign_keys(spark, sample))
     scans = re.findall(r"Location: .*/(\w+)\.parquet", "".join(map(physical_plan, steps)))
     assert (scans.count("ticket"), scans.count("shipmanifest")) == (2, 2)

@@ -51,7 +51,8 @@ def test_captains_are_assigned_in_sql_as_by_the_clerk(spark, storm, only_sql):
 def test_runs_add_up_like_single_legs(spark, monkeypatch, block_bits):
     monkeypatch.setattr(steps, "BLOCK_BITS", block_bits)
     draw, totals = random.Random(block_bits), Counter()
-    routes = [(draw.randrange(3), draw.randrange(60), draw.randrange(9), draw.choice([-2, 1, 5, None])) for _ in range(50)]
+    loads = draw.choices([-2, 1, 5, None], k=50)
+    routes = [(draw.randrange(3), draw.randrange(60), draw.randrange(9), load) for load in loads]
     for ship, first, legs, load in routes:
         totals.update({(ship, stop): load or 0 for stop in range(first, first + legs)})
     located = spark.createDataFrame(routes, "ship int, first_stop long, legs long, load long")
