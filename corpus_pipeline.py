@@ -3,18 +3,21 @@
 Each stage takes a session, the documents that the stage before kept, and the folder of input tables.
 All but the last return the columns of `documents`: doc_id, text, lang, source and n_chars. Any other
 column is dropped. Null texts, null and repeated ids and empty tables are treated as each operator says.
+Every stage reads texts whole, however long they are.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.llm import jobs
-from quayline.llm.corpus import WORD, read_table, settle
+from quayline.llm.corpus import WORD, distil, read_table
 from quayline.llm.lines import deduplicate_lines
 from quayline.llm.mixing import mix_documents
-from quayline.llm.near_duplicates import drop_near_duplicates
 from quayline.llm.packing import pack
 from quayline.llm.quality import score_quality
+from quayline.llm.remnants import drop_copies_and_remnants
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -32,8 +35,11 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest doc_id of each group linked by sharing 80% of their five-word shingles."""
-    return drop_near_duplicates(docs.select(COLUMNS))
+    """Keep the lowest doc_id of each group linked by sharing 80% of their five-word shingles.
+
+    Documents are also linked by their texts in `sf_dir`, so what the line stage left of a near copy goes too.
+    """
+    return drop_copies_and_remnants(docs.select(COLUMNS), read_table(spark, sf_dir, "documents"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,5 +65,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read back for the next stage."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = distil(spark, partial(stage, spark, docs, sf_dir))
     return docs
