@@ -62,6 +62,23 @@ def test_documents_are_drawn_as_often_as_their_inclusion_says(spark):
         assert shares[size]["drawn"] == pytest.approx(shares[size]["meant"], abs=0.03)
 
 
+def test_the_sample_is_the_head_of_a_plain_pareto_ranking(spark):
+    docs = spark.createDataFrame(sourced_rows(), SCHEMA)
+    hashes = by_id(docs.selectExpr("doc_id", "xxhash64(0L, struct(doc_id, source, xxhash64(text))) AS hash"))
+
+    def rank(row):
+        uniform = ((hashes[row["doc_id"]]["hash"] % 2**64 >> 12) + 0.5) / 2**52
+        return uniform / (1 - uniform) * (1 - row["inclusion"]) / row["inclusion"]
+
+    plan, used, drawn = records(plan_mix(docs, (1, 2, 3))), Counter(), set()
+    for row in sorted((row for row in plan if row["inclusion"]), key=rank):
+        if used[row["source"]] + row["size"] / 2 <= row["target"] % row["source_size"]:
+            drawn.add(row["doc_id"])
+        used[row["source"]] += row["size"]
+    assert 0 < len(drawn) < len(plan)
+    assert {row["doc_id"] for row in plan if row["copies"] > row["target"] // row["source_size"]} == drawn
+
+
 def test_mix_repeats_whole_rows_and_leaves_out_unweighted_sources(spark):
     rows = [(1, "a b", "x"), (2, "c d e f", "y"), (None, "g h", None), (4, None, "x")]
     docs = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "7 AS copies", "8 AS identity")

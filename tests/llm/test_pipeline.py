@@ -9,6 +9,7 @@ from quayline.llm import jobs
 from quayline.llm.arrays import utf8
 from quayline.llm.convnet import cover
 from quayline.llm.corpus import read_table, settle
+from quayline.llm.near_duplicates import group_near_duplicates
 from tests.llm.corpora import frame, odd_rows, records
 
 
@@ -33,6 +34,15 @@ def test_each_stage_works_on_what_the_one_before_kept(stages):
     assert len({row["text"] for row in stages["near_dedup"]}) == len(stages["near_dedup"])
 
 
+def test_no_two_survivors_were_near_copies_before_their_lines_were_cut(spark, stages):
+    def later_copies(name):
+        ids = {row["doc_id"] for row in stages[name]}
+        uncut = frame(spark, [(row["doc_id"], row["text"]) for row in stages["input"] if row["doc_id"] in ids])
+        return group_near_duplicates(uncut).where("NOT kept").count()
+
+    assert later_copies("line_dedup") > 0 and later_copies("near_dedup") == 0
+
+
 def test_run_applies_all_stages(spark, sample, stages):
     def documents(pieces):
         return Counter((piece["doc_id"], piece["doc_tokens"]) for piece in pieces if piece["start"] == 0)
