@@ -5,9 +5,11 @@ from datetime import date
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.operators.graphs import best_paths, pagerank
+from quayline.operators.graphs import best_paths
+from quayline.operators.propagation import pagerank, shortest_distances
 from quayline.operators.relational import summarize
 from quayline.operators.running import previous
+from quayline.operators.scratch import materialize
 from quayline.sources.tables import Source, Tables, open_tables
 from quayline.sources.views import paid_bookings, port_calls
 
@@ -28,20 +30,15 @@ def port_sea_distances(spark: SparkSession, source: Source) -> DataFrame:
     db = open_tables(spark, source)
     positions = db.seaport.selectExpr("portid", "radians(latitude)", "radians(longitude)")
     haversine = "pow(sin((lat2 - lat1) / 2), 2) + cos(lat1) * cos(lat2) * pow(sin((lon2 - lon1) / 2), 2)"
+    bounded = f"least(1, greatest(0, {haversine}))"
     edges = (
         _links(db)
         .join(positions.toDF("src", "lat1", "lon1"), "src")
         .join(positions.toDF("dst", "lat2", "lon2"), "dst")
-        .selectExpr(
-            "src",
-            "dst",
-            "src AS region",
-            f"2 * {EARTH_RADIUS_MILES}D * asin(sqrt(least(1, greatest(0, {haversine})))) AS miles",
-        )
+        .selectExpr("src", "dst", f"2 * {EARTH_RADIUS_MILES}D * asin(sqrt({bounded})) AS length")
     )
-    start = _busiest_port(port_calls(db), "count(*)").selectExpr("portid AS origin", "portid AS node", "0 AS label")
-    paths = best_paths(edges, start, lambda miles, legs: miles + legs["miles"])
-    return paths.selectExpr("node AS portid", "label AS miles")
+    start = _busiest_port(port_calls(db), "count(*)").selectExpr("portid AS node")
+    return shortest_distances(edges, materialize(start)).toDF("portid", "miles")
 
 
 def earliest_arrivals(spark: SparkSession, source: Source, start_date: date = date(2024, 7, 1)) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Best paths and PageRank on a graph that is cut into parts of bounded size.
+"""Best paths on a graph that is cut into parts of bounded size.
 
 One Spark job per hop would make a deep graph slow however small it is. Instead each task works on
 its part until nothing changes there, and jobs only carry results across the cuts. The number of
@@ -12,16 +12,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from quayline.operators.relational import lookup, summarize, union_all
-from quayline.operators.scratch import materialize_counted, materialize_measured
+from quayline.operators.relational import summarize, union_all
+from quayline.operators.scratch import materialize_counted
 from quayline.operators.tasks import runs_on_executors
 
 EDGES_PER_PART = 500_000
 
-# The relative change below which scores count as settled: within a part, and between parts.
-_TOLERANCE = 1e-12
-_PARTS_TOLERANCE = 1e-10
-
 
 def best_paths(
     edges: DataFrame, starts: DataFrame, extend: Callable[[np.ndarray, dict], np.ndarray], lanes: int = 1
@@ -58,36 +54,6 @@ def best_paths(
             return best
 
 
-def pagerank(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """The `score` of every `node` under weighted links (src, dst, weight); the scores add up to 1.
-
-    Spreading the score of dead ends evenly only scales the result. So this solves
-    x = 1 + damping * inflow(x), part by part with the inflow from other parts held fixed, and
-    divides by the total.
-    """
-    outflow = summarize(links, ["src"], total="sum(weight)")
-    edges, parts = _cut(lookup(links, outflow, ["src"]).selectExpr("src", "dst", "weight / total AS share"), "dst")
-    scores = nodes.join(outflow.toDF("node", "total"), "node", "left").selectExpr("node", "total", "1D AS score")
-
-    def settle(part: pd.DataFrame) -> pd.DataFrame:
-        return _settle(part, damping)
-
-    while True:
-        incoming = edges.join(scores.selectExpr("node AS src", "score"), "src")
-        solved = incoming.groupBy("part").applyInPandas(settle, "node bigint, solved double")
-        updated, movement, mass, leak = materialize_measured(
-            scores.join(solved, "node", "left").fillna({"solved": 1}),
-            "max(abs(score / solved - 1))",
-            "sum(solved)",
-            f"avg(solved * if(total IS NULL, 1, {1 - damping}D))",
-        )
-        if parts == 1 or movement < _PARTS_TOLERANCE:
-            return updated.select("node", (updated.solved / mass).alias("score"))
-        # At the fixed point, what is not passed on equals the 1 that each node is given. Scaling to
-        # that removes the slowest part of the error.
-        scores = updated.selectExpr("node", "total", f"solved / {leak}D AS score")
-
-
 def _cut(edges: DataFrame, together: str) -> tuple[DataFrame, int]:
     """Add `part`, which edges with equal `together` share; no such group may outgrow a part."""
     edges, count = materialize_counted(edges)
@@ -114,17 +80,3 @@ def _relax(edges: pd.DataFrame, arrivals: pd.DataFrame, extend: Callable) -> pd.
         reached = np.isfinite(labels)
         found.append(pd.DataFrame({"origin": origin, "node": nodes[reached], "label": labels[reached]}))
     return pd.concat(found)
-
-
-@runs_on_executors
-def _settle(edges: pd.DataFrame, damping: float) -> pd.DataFrame:
-    """Iterate on the nodes that this part's edges lead to; all other nodes keep the score they came with."""
-    dst, nodes = pd.factorize(edges["dst"])
-    src = nodes.get_indexer(edges["src"])
-    share, given = edges["share"].to_numpy(), edges["score"].to_numpy()
-    sending, scores = given, np.zeros(len(nodes))
-    while True:
-        before, scores = scores, 1 + damping * np.bincount(dst, share * sending)
-        if np.allclose(scores, before, rtol=_TOLERANCE, atol=0):
-            return pd.DataFrame({"node": nodes, "solved": scores})
-        sending = np.where(src >= 0, scores[src], given)
