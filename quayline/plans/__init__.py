@@ -30,6 +30,7 @@ from quayline.plans.publishing import (
     refresh_cruise_revenue,
     validated_bulk_load,
 )
+from quayline.plans.sales_book import post_sales
 
 __all__ = [
     "apply_change_log",
@@ -50,6 +51,7 @@ __all__ = [
     "master_data_history",
     "merge_duplicate_clients",
     "post_booking_ledger",
+    "post_sales",
     "publish_reports",
     "refresh_cruise_revenue",
     "renumber_port_calls",
