@@ -30,16 +30,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, root) / f"quayline-{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, codec: str | None = None) -> DataFrame:
     """Compute `rows` now and read them back, through `spark` if that is another session.
 
-    The files last until the application ends, or until the enclosing `scratch_scope` does.
+    The files last until the application ends, or until the enclosing `scratch_scope` does. They are
+    compressed with `codec`, or else as the session says.
     """
     spark = spark or rows.sparkSession
     scope = _scope.get()
     folder = scope / uuid4().hex if scope else fresh_folder(spark, "scratch")
     # Plain encoding writes much faster, and keeps the file size close to what a broadcast would cost.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path, compression=codec)
     if not scope:
         folder.file_system.deleteOnExit(folder.hadoop_path)
     return spark.read.schema(rows.schema).parquet(folder.path)
