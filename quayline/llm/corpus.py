@@ -1,9 +1,11 @@
 """DataFrame steps that the corpus operators share. Documents have at least `doc_id` and `text`."""
 
 import math
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,12 @@ from quayline.operators.scratch import materialize, scratch_scope
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+FREES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Per session, what each running write found that setting to be. The first entry is the session's own value.
+_found: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_found_lock = Lock()
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<folder>/<name>.parquet`."""
@@ -29,16 +37,21 @@ def settle(rows: DataFrame, codec: str = "snappy") -> DataFrame:
 
     Spark would keep those files until its next garbage collection, and each can be as large as the corpus.
     """
-    settings = rows.sparkSession.conf
-    meanwhile = {
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-        "spark.sql.parquet.compression.codec": codec,
-    }
-    with ExitStack() as restore:
-        for name, value in meanwhile.items():
-            restore.callback(settings.set, name, settings.get(name))
-            settings.set(name, value)
-        return materialize(rows)
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows, codec=codec)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have queries free their shuffle files. Blocks of several threads may overlap: the last to end undoes it."""
+    with _found_lock:
+        _found.setdefault(spark, []).append(spark.conf.get(FREES_SHUFFLES))
+        spark.conf.set(FREES_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _found_lock:
+            spark.conf.set(FREES_SHUFFLES, _found[spark].pop())
 
 
 def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

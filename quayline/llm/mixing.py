@@ -41,7 +41,7 @@ def plan_mix(
     Returns per row: doc_id, size (words), source_size, target, taken (size times copies), source, copies
     and inclusion, that chance. A null source is a source of its own. A null or blank text has size 0 and is
     never taken. Null and repeated ids are rows like any other; rows equal in id, source and text are taken
-    or left together. Other columns are ignored.
+    or left together. A text of any length is measured and taken whole. Other columns are ignored.
     """
     plan = _plan(docs, weights, share, max_repeats, length_bias, seed)
     per_row = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "twins")))

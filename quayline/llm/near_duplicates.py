@@ -40,7 +40,7 @@ def group_near_duplicates(docs: DataFrame, hasher: MinHasher = MinHasher()) -> D
 
     A text with fewer words than a shingle is one shingle. Null and blank texts have none and are linked
     to nothing. Rows that share a doc_id count as the one with the greatest text. A row without a doc_id
-    is kept, with a null component_id. Other columns are ignored.
+    is kept, with a null component_id. A text of any length is compared whole. Other columns are ignored.
     """
     texts = one_row_per_id(texts_of(docs))
     sketched = settle(texts.mapInArrow(partial(_sketch, hasher), _SKETCHED))

@@ -31,6 +31,7 @@ def pack(docs: DataFrame, tokenizer_file: str, sequence_length: int = 1024, end_
     `end_id`; a null or empty text is that id alone. Documents follow each other as they lie in the
     partitions of `docs`, so order or shuffle those first. Every row is packed, whether its doc_id is null
     or repeated, and other columns are ignored. `tokenizer_file` is a `tokenizers` JSON file on this machine.
+    A long text runs on through as many sequences as it needs.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")

@@ -41,6 +41,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 4) -> DataFr
 
     A null text is empty, and a null `held_out` is false. Every row is counted and scored, whether its
     doc_id is null or repeated. Other columns are ignored. Words are told apart by 63-bit hashes.
+    A text is counted and scored to its end, however long it is.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
