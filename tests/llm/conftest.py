@@ -12,7 +12,7 @@ def settled_plans(monkeypatch):
     """Gathers the physical plan of every intermediate table that an operator writes."""
     plans, write = [], corpus.materialize
 
-    def recording(rows):
+    def recording(rows, **options):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
         return write(rows)
 
