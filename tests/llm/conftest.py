@@ -14,7 +14,7 @@ def settled_plans(monkeypatch):
 
     def recording(rows, **options):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return write(rows)
+        return write(rows, **options)
 
     monkeypatch.setattr(corpus, "materialize", recording)
     return plans
