@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.operators.intervals import period, periods
 from quayline.operators.relational import lookup, summarize, top_with_ties, union_all
+from quayline.operators.routes import per_span, with_spans
 from quayline.sources.schemas import REPORT_DATE
 from quayline.sources.tables import Source, Tables, open_tables
 from quayline.sources.views import commands, port_calls
@@ -14,6 +14,9 @@ from quayline.sources.views import commands, port_calls
 _CAPTAIN = ("captainid", "lname", "fname", "patr")
 _BY_DATE = "PARTITION BY captainid ORDER BY depdate"
 
+# No two dates lie further apart.
+_MOST_DAYS = 2**32 - 1
+
 
 def busiest_captains(spark: SparkSession, source: Source) -> DataFrame:
     """The captains tied for most assignments, with their ships by kind, port calls and countries.
@@ -101,7 +104,6 @@ def available_captains(spark: SparkSession, source: Source, report_date: date =
             db.captain.select("captainid").join(final_return, "captainid", "left"),
         ]
     )
-    # Cruises never meet captains. Their distinct dates meet distinct stays ashore, in calendar buckets.
     stays = summarize(
         ashore.join(db.captain.where("permiss"), "captainid"),
         [f"greatest(last_at_sea, DATE '{report_date}') AS last_at_sea", "next_at_sea"],
@@ -109,19 +111,28 @@ def available_captains(spark: SparkSession, source: Source, report_date: date =
         best="min(struct(-bigint(seniority), captainid))",
     ).where("next_at_sea IS NULL OR next_at_sea > last_at_sea")
     stays = stays.withColumn("horizon", F.least("next_at_sea", coming.agg(F.max("depdate")).scalar()))
-    dates = coming.selectExpr("depdate", "ardate", f"{period('depdate')} AS period").distinct()
-    covering = dates.join(stays.selectExpr("*", f"explode({periods('last_at_sea', 'horizon')}) AS period"), "period")
-    free = summarize(
-        covering.where("last_at_sea < depdate AND (next_at_sea IS NULL OR ardate < next_at_sea)"),
-        ["depdate", "ardate"],
-        captains="sum(captains)",
-        best="min(best)",
-    )
+    free = _ashore_throughout(coming.select("depdate", "ardate").distinct(), stays)
     return lookup(coming, free, ["depdate", "ardate"]).selectExpr(
         "cruiseid", "coalesce(captains, 0) AS free_captains", "best.captainid AS most_senior"
     )
 
 
+def _ashore_throughout(dates: DataFrame, stays: DataFrame) -> DataFrame:
+    """Per depdate and ardate, the `captains` of the stays that begin before and end after them, and the `best` one.
+
+    No pairs are formed. A stay's days are tiled with spans, of which just one holds a given depdate. Each span
+    is swept from the latest day backwards, so the totals at an ardate are those of the stays that outlast it.
+    """
+    days = stays.selectExpr("*", "unix_date(last_at_sea) + 1L AS first_stop", "datediff(horizon, last_at_sea) AS legs")
+    ending = summarize(per_span(days), ["span", "next_at_sea AS day"], captains="sum(captains)", best="min(best)")
+    asking = with_spans(dates.selectExpr("*", "ardate AS day"), "bigint(unix_date(depdate))", _MOST_DAYS)
+    later = "OVER (PARTITION BY span ORDER BY day DESC NULLS FIRST, depdate NULLS LAST ROWS UNBOUNDED PRECEDING)"
+    swept = union_all([ending, asking]).selectExpr(
+        *dates.columns, f"sum(captains) {later} AS captains", f"min(best) {later} AS best"
+    )
+    return summarize(swept.where("depdate IS NOT NULL"), dates.columns, captains="sum(captains)", best="min(best)")
+
+
 def _departures(db: Tables) -> DataFrame:
     """Per captain and day of departure: the cruises, their latest ardate, and the last day at sea of earlier ones.
 

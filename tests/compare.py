@@ -51,6 +51,21 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def most_rows_in_a_step(rows: DataFrame) -> int:
+    """Compute `rows`, and give the largest number of rows that any step of the plan put out."""
+
+    def most(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return most(step.executedPlan() if kind == "AdaptiveSparkPlanExec" else step.plan())
+        counted, children = step.metrics().get("numOutputRows"), step.children()
+        own = counted.get().value() if counted.isDefined() else 0
+        return max([own, *(most(children.apply(place)) for place in range(children.size()))])
+
+    rows.collect()
+    return most(rows._jdf.queryExecution().executedPlan())
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """No join that compares all pairs or cannot be split, and no Python function called row by row."""
     plan = rows._jdf.queryExecution().sparkPlan().toString()
