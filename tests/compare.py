@@ -51,6 +51,12 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles_of(column: str, *frames: DataFrame) -> int:
+    """How many of the shuffles that are planned for the frames carry a column."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", "".join(map(physical_plan, frames)))
+    return sum(bool(re.search(rf"\b{column}#", columns)) for columns in inputs)
+
+
 def most_rows_in_a_step(rows: DataFrame) -> int:
     """Compute `rows`, and give the largest number of rows that any step of the plan put out."""
 

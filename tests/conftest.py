@@ -101,3 +101,24 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(steps, "BLOCK_BITS", 3)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
     monkeypatch.setattr(graphs, "EDGES_PER_PART", 50)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that a test writes, intermediate ones included."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **options):
+        frames.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return frames
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Makes a table of some thousand rows too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

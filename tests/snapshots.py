@@ -121,6 +121,14 @@ def harbour() -> Rows:
     }
 
 
+def large_harbour() -> Rows:
+    """The `harbour` with many more clients and calls, which have no bookings."""
+    tables, ids = harbour(), range(100, 20_000)
+    tables["shipclient"] += [tables["shipclient"][0] | {"clientid": n, "pasnumber": 200_000 + n} for n in ids]
+    tables["portincruise"] += records("numberincruise portid", *((n, n % 4 + 1) for n in ids), cruiseid=4)
+    return tables
+
+
 class Storm:
     """A crowded carrier where everything that the data is allowed to get wrong goes wrong often.
 
