@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.booking.manifests import decide_manifests, new_manifests, refused_manifests
+from quayline.booking.requests import with_departure
 from quayline.booking.tickets import decide_tickets, refused_tickets, sold_tickets
 from quayline.functions.amounts import money
 from quayline.ingest.manifest_updates import apply_updates, judge_updates, refused_updates, tracked
 from quayline.operators.relational import summarize, union_all
-from quayline.operators.scratch import materialize, scratch_scope
+from quayline.operators.scratch import COMPACT, materialize, scratch_scope
 from quayline.operators.tasks import side_by_side
 from quayline.sinks.standing import Changes, Content, Partitions, StandingTables
 from quayline.sources.tables import Source, Tables, open_tables
-from quayline.sources.views import dated_calls
 
 # The run_month of the bookings that the ledger opens with, and the sail_month of those without a cruise.
 STORED, UNKNOWN = "stored", "unknown"
@@ -52,7 +52,7 @@ def post_booking_ledger(
         never_empty = [f"sail_month={UNKNOWN}/run_month={STORED}"]
         ledger.apply(
             0,
-            **{name: Partitions(rows, _LAYOUT, never_empty) for name, rows in opening.items()},
+            **{name: Partitions(rows, _LAYOUT, never_empty, codec=COMPACT) for name, rows in opening.items()},
             postings=Changes(spark.createDataFrame([], _POSTINGS).limit(0)),
         )
         if due:
@@ -86,15 +86,15 @@ class _Business:
     """The decided requests and updates of all runs. No decision depends on a later row, so they are made once."""
 
     def __init__(self, db: Tables, request_month: str, change_month: str):
-        def filed(decisions: DataFrame, run_month: str) -> DataFrame:
-            return materialize(_with_sail_month(db, decisions).withColumn("run_month", F.expr(run_month)))
+        def filed(decisions: DataFrame) -> DataFrame:
+            return decisions.selectExpr("*", _sail_month("sails_on"), f"{request_month} AS run_month")
 
-        routes = db.shipmanifest.select("manifestid", "fromport")
+        updates = judge_updates(db).join(db.shipmanifest.select("manifestid", "fromport"), "manifestid", "left")
         self._tickets, self._manifests, self._updates = side_by_side(
             db.spark,
-            lambda: filed(decide_tickets(db), request_month),
-            lambda: filed(decide_manifests(db), request_month),
-            lambda: filed(judge_updates(db).join(routes, "manifestid", "left"), change_month),
+            lambda: filed(decide_tickets(db)),
+            lambda: filed(decide_manifests(db)),
+            lambda: materialize(_with_sail_month(db, updates).withColumn("run_month", F.expr(change_month))),
         )
         accepted = union_all(
             [
@@ -117,12 +117,16 @@ class _Business:
         amended &= F.col("run_month") == STORED
 
         old_tickets, old_manifests = (ledger.read(name).where(in_touched) for name in ("ticket", "shipmanifest"))
-        restated = apply_updates(tracked(old_manifests.where(amended)), updates).select(*old_manifests.columns)
+        # Only the updated manifests are shuffled; the others in their partitions are copied as they are read.
+        stored = old_manifests.where(amended)
+        ids = materialize(updates.where("outcome = 'ACCEPTED'").select("manifestid").distinct())
+        kept, updated = (stored.join(ids, "manifestid", how) for how in ("left_anti", "left_semi"))
+        restated = apply_updates(tracked(updated), updates).select(*old_manifests.columns)
         seats, cargo = sold_tickets(tickets, *_LAYOUT), restated.unionByName(new_manifests(manifests, *_LAYOUT))
         totals = union_all(
             [
                 _totals("ticket", "ticketcost", old_tickets.unionByName(seats)),
-                _totals("manifest", "totalcost", old_manifests.where(~amended).unionByName(cargo)),
+                _totals("manifest", "totalcost", union_all([old_manifests.where(~amended), kept, cargo])),
             ]
         )
         refused = [
@@ -130,8 +134,8 @@ class _Business:
             refused_manifests(manifests).selectExpr(f"'{run}' AS run_month", "'manifest' AS kind", "*"),
         ]
         return {
-            "ticket": Partitions(seats, _LAYOUT),
-            "shipmanifest": Partitions(cargo, _LAYOUT),
+            "ticket": Partitions(seats, _LAYOUT, codec=COMPACT),
+            "shipmanifest": Partitions(cargo, _LAYOUT, kept=kept, codec=COMPACT),
             "postings": Changes(activity.join(totals, _POSTING[1:]).select(*activity.columns, *totals.columns[2:])),
             "refused_requests": Changes(union_all(refused)),
             "refused_updates": Changes(refused_updates(updates).selectExpr(f"'{run}' AS run_month", "*")),
@@ -147,10 +151,12 @@ def _step(run: str) -> int:
     return 100 * year + month
 
 
+def _sail_month(depdate: str) -> str:
+    return f"coalesce({_month(depdate)}, '{UNKNOWN}') AS sail_month"
+
+
 def _with_sail_month(db: Tables, rows: DataFrame) -> DataFrame:
-    departures = dated_calls(db).selectExpr("numberincruise AS fromport", "depdate")
-    sail_month = f"coalesce({_month('depdate')}, '{UNKNOWN}') AS sail_month"
-    return rows.join(departures, "fromport", "left").selectExpr(*rows.columns, sail_month)
+    return with_departure(db, rows).selectExpr(*rows.columns, _sail_month("depdate"))
 
 
 def _totals(kind: str, price: str, booked: DataFrame) -> DataFrame:
