@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayline.booking.manifests import decide_manifests, loading_list, new_manifests
 from quayline.booking.tickets import decide_tickets, sold_tickets
-from quayline.operators.scratch import materialize_counted, scratch_scope
+from quayline.operators.scratch import materialize, scratch_scope
 from quayline.operators.tasks import in_parallel
 from quayline.sinks.standing import Changes, StandingTables
 from quayline.sources.tables import BOOKING_TABLES, Source, Tables, open_tables
@@ -37,8 +37,8 @@ def post_sales(
         opening = {name: Changes(db[name]) for name in BOOKING_TABLES}
         books.apply(0, **opening, outcomes=Changes(spark.createDataFrame([], _OUTCOMES).limit(0)))
     with scratch_scope(spark):
-        waiting, count = materialize_counted(_undecided(db, books.read("outcomes"), last_request))
-        if count:
+        waiting = _undecided(db, books.read("outcomes"), last_request)
+        if not waiting.isEmpty():
             current = db.replace(booking_request=waiting, **{name: books.read(name) for name in BOOKING_TABLES})
             _post_run(current, books)
     return books.read("outcomes")
@@ -48,7 +48,7 @@ def _undecided(db: Tables, outcomes: DataFrame, last_request: int) -> DataFrame:
     due = db.booking_request.where(F.col("kind").isin("ticket", "manifest") & (F.col("request_seq") <= last_request))
     # Decisions from before the feed's first request need not be shuffled.
     recent = outcomes.where(F.col("request_seq") >= due.agg(F.min("request_seq")).scalar())
-    return due.join(recent, "request_seq", "left_anti").select(*due.columns)
+    return due if recent.isEmpty() else materialize(due.join(recent, "request_seq", "left_anti").select(*due.columns))
 
 
 def _post_run(db: Tables, books: StandingTables) -> None:

@@ -62,3 +62,11 @@ def test_a_stopped_run_is_finished_and_a_late_request_meets_its_sales(spark, sna
     outcomes = plans.post_sales(spark, snapshot(asking((5, 10, 1), (3, 11, 1), (3, 11, 1))), tmp_path)
     assert_same_rows(outcomes, [(1, 5, "ticket", "ACCEPTED", 10, 100), (2, 3, "ticket", "CABIN_FULL", None, None)])
     assert spark.read.parquet(f"{tmp_path}/ticket.parquet").count() == len(harbour()["ticket"]) + 1
+
+
+def test_a_feed_without_decided_requests_is_not_copied(spark, snapshot, written):
+    request = {"kind": "ticket", "clientid": 1, "fromport": 7, "toport": 8, "shipid": 2, "cabinid": 2}
+    requests = records("request_seq ticketid", (1, 10), **request, sent_at=SENT_AT, paymentdate=date(2023, 1, 1))
+    source = snapshot(harbour() | {"booking_request": requests})
+    assert_same_rows(plans.post_sales(spark, source), [(1, 1, "ticket", "ACCEPTED", 10, 50)])
+    assert spark.read.parquet(f"{source}/booking_request.parquet").columns not in [rows.columns for rows in written]
