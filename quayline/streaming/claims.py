@@ -45,9 +45,19 @@ def route_claims(routes: DataFrame) -> DataFrame:
 
 
 def ticket_id_claims(tickets: DataFrame) -> DataFrame:
-    """The claims of rows to their ticketid. Each block of ids is a space of its own."""
+    """The claims of tickets to their ids: one per run of 64 ids, whose `paid` has a bit for each id that is taken.
+
+    No id is sold twice, so adding up these amounts unites the bits.
+    """
+    numbered = tickets.where("ticketid IS NOT NULL")
+    words = summarize(numbered, ["ticketid & -64 AS first"], bits="bit_or(shiftleft(1L, int(ticketid & 63)))")
+    return _claims(words, _TICKET_ID, f"shiftright(first, {BLOCK_BITS})", 0, "first", "first + 63", "bits", 0)
+
+
+def wanted_ticket_ids(requests: DataFrame) -> DataFrame:
+    """The ids that requests ask for, as claims. Each block of ids is a space of its own."""
     block = f"shiftright(ticketid, {BLOCK_BITS})"
-    return _claims(tickets.where("ticketid IS NOT NULL"), _TICKET_ID, block, 0, "ticketid", "ticketid", 0, 0)
+    return _claims(requests.where("ticketid IS NOT NULL"), _TICKET_ID, block, 0, "ticketid", "ticketid", 0, 0)
 
 
 def claimed_routes(claims: DataFrame) -> DataFrame:
@@ -57,8 +67,9 @@ def claimed_routes(claims: DataFrame) -> DataFrame:
 
 
 def claimed_ticket_ids(claims: DataFrame) -> DataFrame:
-    """The reverse of `ticket_id_claims`."""
-    return claims.where(f"topic = {_TICKET_ID}").selectExpr("low AS ticketid")
+    """The reverse of `ticket_id_claims`. Saved state may also hold claims to single ids, which have no bits."""
+    ids = claims.where(f"topic = {_TICKET_ID}").selectExpr("*", "explode(sequence(0, int(high - low))) AS place")
+    return ids.where("low = high OR bit_get(paid, place) = 1").selectExpr("low + place AS ticketid")
 
 
 def logged(claims: DataFrame) -> dict[str, Changes]:
@@ -107,7 +118,9 @@ def recall(claims: DataFrame, wanted: DataFrame, shelves: int) -> DataFrame:
     lane = f"if({last} - {first} > 1, -1, pmod({first}, {LANES})) AS lane"
     filed = claims.selectExpr(*_CLAIM, "false AS wanted", lane)
     blocks = f"sequence({first} - 1, least({last}, {first} + {LANES - 2}))"
-    lanes = f"explode(array(-1L) || transform({blocks}, block -> pmod(block, {LANES}))) AS lane"
+    near = f"array(-1L) || transform({blocks}, block -> pmod(block, {LANES}))"
+    # A claim to ticket ids never leaves its block.
+    lanes = f"explode(if(topic = {_TICKET_ID}, array(pmod({first}, {LANES})), {near})) AS lane"
     shelved = filed.union(wanted.selectExpr(*_CLAIM, "true AS wanted", lanes)).selectExpr(
         *_CLAIM, "wanted", f"pmod(xxhash64(topic, owner, room, lane), {shelves}) AS shelf"
     )

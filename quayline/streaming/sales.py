@@ -34,6 +34,7 @@ from quayline.streaming.claims import (
     logged,
     route_claims,
     ticket_id_claims,
+    wanted_ticket_ids,
 )
 from quayline.streaming.replay import replay
 
@@ -54,7 +55,7 @@ def ticket_sales(db: Tables, out: StandingTables, requests: DataFrame) -> DataSt
 
     begin(out, **claims_of(db.ticket))
     asked = requests.where("kind = 'ticket'")
-    return _sales(db, out, asked, _wanted_routes(asked).union(ticket_id_claims(asked)), sell)
+    return _sales(db, out, asked, _wanted_routes(asked).union(wanted_ticket_ids(asked)), sell)
 
 
 def cargo_sales(db: Tables, out: StandingTables, requests: DataFrame) -> DataStreamWriter:
