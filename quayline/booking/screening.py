@@ -1,41 +1,46 @@
 """Screening the raw request feed for faults and delays, before capacity plays any part."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.booking.requests import HAS_NULL_LINES, with_client_known
-from quayline.operators.relational import summarize
+from quayline.booking.requests import HAS_NULL_LINES
 from quayline.operators.running import max_before
+from quayline.operators.sparse import missing_keys, once_each, with_known
+from quayline.operators.tasks import side_by_side
 from quayline.sources.tables import Source, Tables, open_tables
+from quayline.sources.views import cabins
 
 _FAILURES = {
     "MISSING": f"""clientid IS NULL OR fromport IS NULL OR toport IS NULL OR shipid IS NULL
         OR if(kind = 'ticket', ticketid IS NULL OR cabinid IS NULL, {HAS_NULL_LINES})""",
     "CLIENT": "clientid IS NOT NULL AND NOT client_known",
-    "CALL": "(fromport IS NOT NULL AND from_known IS NULL) OR (toport IS NOT NULL AND to_known IS NULL)",
+    "CALL": "(fromport IS NOT NULL AND NOT from_known) OR (toport IS NOT NULL AND NOT to_known)",
     "ROUTE": "toport <= fromport",
-    "SHIP": "shipid IS NOT NULL AND cabinids IS NULL",
-    "CABIN": "kind = 'ticket' AND NOT array_contains(cabinids, cabinid)",
-    "NO_RATE": "kind = 'manifest' AND cabinids IS NOT NULL AND transpcost IS NULL",
+    "SHIP": "shipid IS NOT NULL AND NOT ship_known",
+    "CABIN": "kind = 'ticket' AND ship_known AND cabinid IS NOT NULL AND NOT cabin_known",
+    "NO_RATE": "kind = 'manifest' AND ship_known AND NOT rate_known",
 }
 
 
 def screen_requests(db: Tables) -> DataFrame:
     """Each request once, with its number of `deliveries` and all codes that it `failed`, joined by commas."""
     feed = db.booking_request
-    once = summarize(feed, ["request_seq"], request=f"first(struct({', '.join(feed.columns)}))", deliveries="count(*)")
-    calls = db.portincruise.selectExpr("numberincruise", "true")
+    references = {
+        "client_known": (feed, db.shipclient.select("clientid")),
+        "from_known": (feed, db.portincruise.selectExpr("numberincruise AS fromport")),
+        "to_known": (feed, db.portincruise.selectExpr("numberincruise AS toport")),
+        "ship_known": (feed, db.ship.where("cabins IS NOT NULL").select("shipid")),
+        "cabin_known": (feed.where("kind = 'ticket'"), cabins(db).select("shipid", "cabinid")),
+        "rate_known": (feed.where("kind = 'manifest'"), db.ship.where("transpcost IS NOT NULL").select("shipid")),
+    }
+    searches = (partial(missing_keys, *reference) for reference in references.values())
+    screened, *missing = side_by_side(db.spark, partial(once_each, feed, "request_seq"), *searches)
+    for name, keys in zip(references, missing):
+        screened = with_known(screened, keys, name)
     codes = ", ".join(f"if({condition}, '{code}', NULL)" for code, condition in _FAILURES.items())
-    return (
-        with_client_known(db, once.select("request.*", "deliveries"))
-        .join(calls.toDF("fromport", "from_known"), "fromport", "left")
-        .join(calls.toDF("toport", "to_known"), "toport", "left")
-        .join(db.ship.selectExpr("shipid", "cabins.cabinid AS cabinids", "transpcost"), "shipid", "left")
-        .selectExpr(
-            *feed.columns,
-            "deliveries",
-            f"if(kind IN ('ticket', 'manifest'), concat_ws(',', {codes}), 'KIND') AS failed",
-        )
-    )
+    failed = f"if(kind IN ('ticket', 'manifest'), concat_ws(',', {codes}), 'KIND') AS failed"
+    return screened.selectExpr(*feed.columns, "deliveries", failed)
 
 
 def late_requests(spark: SparkSession, source: Source, tolerance_seconds: int = 3600) -> DataFrame:
