@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayline.operators.components import connected_components
 from quayline.operators.relational import lookup, summarize
-from quayline.operators.routes import RouteIndex, per_leg
+from quayline.operators.routes import RouteIndex
 from quayline.operators.scratch import materialize
+from quayline.operators.sparse import missing_keys, with_known
+from quayline.operators.steps import per_block
 from quayline.sources.tables import Source, open_tables
 
-_BERTH = ["shipid", "cabinid", "stop"]
+_BOARDED_EARLIER = """OVER (PARTITION BY shipid, cabinid, _block ORDER BY first_stop, clientid
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
 def cabin_contact_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -18,14 +21,23 @@ def cabin_contact_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_tables(spark, source)
     paid = db.ticket.where("paymentdate IS NOT NULL")
-    tickets = paid.join(db.shipclient, "clientid", "left_semi")
-    aboard = per_leg(RouteIndex(db.portincruise, paid).locate(tickets)).selectExpr(*_BERTH, "clientid AS a")
-    # Linking everyone in a cabin to its lowest client connects the same people as all pairs would.
-    shared = summarize(aboard, _BERTH, b="min(a)", highest="max(a)").where("b != highest")
-    components = connected_components(lookup(aboard, shared, _BERTH, "inner")).toDF("clientid", "component")
+    strangers = missing_keys(paid, db.shipclient.select("clientid"))
+    tickets = with_known(paid, strangers, "client_known").where("client_known")
+    aboard = RouteIndex(db.portincruise, paid).locate(tickets.dropna(subset=["shipid", "cabinid"]))
+    components = connected_components(_contacts(aboard)).toDF("clientid", "component")
 
-    passengers = paid.select("clientid").distinct().join(db.shipclient, "clientid", "left_semi")
+    passengers = tickets.select("clientid").distinct()
     labelled = passengers.join(components, "clientid", "left")
     members = materialize(labelled.selectExpr("clientid", "coalesce(component, clientid) AS component"))
     groups = summarize(members, ["component"], group_id="min(clientid)", group_size="count(*)")
     return lookup(members, groups, ["component"]).drop("component")
+
+
+def _contacts(located: DataFrame) -> DataFrame:
+    """Edges (a, b) from each boarding client to whoever stays longest of those who are in the cabin already.
+
+    They connect the same people as all pairs on all legs would, with one edge per ticket and block of stops.
+    """
+    longest = f"max(struct(first_stop + legs AS leaves, clientid)) {_BOARDED_EARLIER} AS longest"
+    met = per_block(located).selectExpr("first_stop", "clientid", longest).where("longest.leaves > first_stop")
+    return met.selectExpr("clientid AS a", "longest.clientid AS b")

@@ -14,6 +14,12 @@ from quayline.operators.relational import summarize
 BLOCK_BITS = 20
 
 
+def per_block(located: DataFrame) -> DataFrame:
+    """One row per located route and `_block` of stops in which it has a leg."""
+    blocks = f"sequence(shiftright(first_stop, {BLOCK_BITS}), shiftright(first_stop + legs - 1, {BLOCK_BITS}))"
+    return located.selectExpr("*", f"explode(if(legs > 0, {blocks}, NULL)) AS _block")
+
+
 def step_function(located: DataFrame, keys: Sequence[str], **amounts: str) -> DataFrame:
     """The runs of legs between the ends of the located routes of equal `keys`, as far as any route covers them.
 
@@ -21,8 +27,7 @@ def step_function(located: DataFrame, keys: Sequence[str], **amounts: str) -> Da
     as 0, and `opens`: whether some route starts with it.
     """
     beyond = "first_stop + legs"
-    blocks = f"sequence(shiftright(first_stop, {BLOCK_BITS}), shiftright({beyond} - 1, {BLOCK_BITS}))"
-    ends = located.selectExpr("*", f"explode(if(legs > 0, {blocks}, NULL)) AS _block").selectExpr(
+    ends = per_block(located).selectExpr(
         "*",
         f"""stack(2, greatest(first_stop, shiftleft(_block, {BLOCK_BITS})), 1,
                      least({beyond}, shiftleft(_block + 1, {BLOCK_BITS})), -1) AS (_stop, _sign)""",
