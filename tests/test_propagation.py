@@ -52,9 +52,9 @@ def test_input_that_would_never_settle_is_refused(spark):
 def test_no_python_runs_on_the_executors(spark, sample, monkeypatch, job):
     plans, write = [], DataFrameWriter.parquet
 
-    def recorded(writer, path):
+    def recorded(writer, path, **options):
         plans.append(physical_plan(writer._df))
-        write(writer, path)
+        write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     plans.append(physical_plan(job(spark, sample)))
