Post all due runs of post_booking_ledger from one pass

Symptom: post_booking_ledger read the same rows again for every monthly run, so its cost grew with runs times bookings.
Evidence: Each of nine runs scanned all decisions three times, recounted its months from the ledger and applied its updates twice; at sf0.01 the ledger's bookings alone were scanned 54 times.
Fix: Write the new rows of all due runs once and let each run swap in its share; take totals as running sums over one count of the ledger, restate amended manifests once, and share one route index.
Effect: at 1 GB of input CPU 2825 -> 2422 s, shuffle 8.33 -> 8.52 GB, spill 0.00 -> 0.00 GB, read 14.91 -> 7.30 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 455 -> 455 MB; at 6 GB of input CPU 9979 -> 8733 s, shuffle 56.37 -> 59.85 GB, spill 0.00 -> 0.00 GB, read 89.79 -> 44.06 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 897 -> 897 MB; with hot keys, at 1 GB of input CPU 2798 -> 2324 s, shuffle 7.99 -> 8.20 GB, spill 0.00 -> 0.00 GB, read 14.52 -> 7.05 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 574 -> 574 MB.

@@ -6,9 +6,11 @@
 
 A run adds its sales as new partitions, so it rewrites no earlier booking for them. Its payments and price
 corrections replace only the stored manifests of the months that they concern.
+
+All runs that are due are decided, added up and written in one pass. Only that replacement is done run by run.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +21,13 @@ from quayline.booking.tickets import decide_tickets, refused_tickets, sold_ticke
 from quayline.functions.amounts import money
 from quayline.ingest.manifest_updates import apply_updates, judge_updates, refused_updates, tracked
 from quayline.operators.relational import summarize, union_all
+from quayline.operators.routes import RouteIndex
 from quayline.operators.scratch import COMPACT, materialize, scratch_scope
 from quayline.operators.tasks import side_by_side
+from quayline.sinks.backlog import Backlog
 from quayline.sinks.standing import Changes, Content, Partitions, StandingTables
 from quayline.sources.tables import Source, Tables, open_tables
+from quayline.sources.views import bookings
 
 # The run_month of the bookings that the ledger opens with, and the sail_month of those without a cruise.
 STORED, UNKNOWN = "stored", "unknown"
@@ -32,6 +37,9 @@ _POSTING = ["run_month", "kind", "sail_month"]
 _POSTINGS = """run_month string, kind string, sail_month string,
     added bigint, updated bigint, bookings bigint, paid_revenue decimal(18,2)"""
 
+# `_step` in SQL.
+_STEP = "int(replace(run_month, '-', ''))"
+
 
 def post_booking_ledger(
     spark: SparkSession, source: Source, output: str | None = None, last_run: str = "9999-12"
@@ -43,7 +51,7 @@ def post_booking_ledger(
     posted are skipped. Returns, per run, kind and month of departure with any business, the bookings `added`,
     the manifests `updated`, and the month's `bookings` and `paid_revenue` after that run.
     """
-    db, ledger = open_tables(spark, source), StandingTables(spark, output)
+    db, ledger = open_tables(spark, source), Backlog(spark, output)
     requests, changes = side_by_side(spark, lambda: _Runs(db.booking_request), lambda: _Runs(db.row_change))
     due = sorted(run for run in {*requests.months, *changes.months} if ledger.resume() <= _step(run) <= _step(last_run))
     with scratch_scope(spark):
@@ -57,9 +65,10 @@ def post_booking_ledger(
         )
         if due:
             fed = db.replace(booking_request=requests.until(due[-1]), row_change=changes.until(due[-1]))
-            business = _Business(fed, requests.month, changes.month)
+            business = _Business(fed, ledger, due, requests.month, changes.month)
+            ledger.prepare(_STEP, **business.additions())
             for run in due:
-                ledger.apply(_step(run), **business.posted(ledger, run))
+                ledger.apply(_step(run), **business.posted(run))
     return ledger.read("postings").where(F.col("run_month") <= last_run)
 
 
@@ -83,64 +92,107 @@ class _Runs:
 
 
 class _Business:
-    """The decided requests and updates of all runs. No decision depends on a later row, so they are made once."""
+    """The requests and updates of the runs that are `due`. No decision depends on a later row, so each is made once."""
+
+    def __init__(self, db: Tables, ledger: StandingTables, due: Sequence[str], request_month: str, change_month: str):
+        self._ledger, self._request_month, self._change_month = ledger, request_month, change_month
 
-    def __init__(self, db: Tables, request_month: str, change_month: str):
         def filed(decisions: DataFrame) -> DataFrame:
             return decisions.selectExpr("*", _sail_month("sails_on"), f"{request_month} AS run_month")
 
+        routes = RouteIndex(db.portincruise, bookings(db), db.booking_request)
         updates = judge_updates(db).join(db.shipmanifest.select("manifestid", "fromport"), "manifestid", "left")
-        self._tickets, self._manifests, self._updates = side_by_side(
+        all_runs = side_by_side(
             db.spark,
-            lambda: filed(decide_tickets(db)),
-            lambda: filed(decide_manifests(db)),
+            lambda: filed(decide_tickets(db, routes)),
+            lambda: filed(decide_manifests(db, routes)),
             lambda: materialize(_with_sail_month(db, updates).withColumn("run_month", F.expr(change_month))),
         )
-        accepted = union_all(
-            [
-                self._tickets.selectExpr("'ticket' AS kind", *_LAYOUT, "outcome"),
-                self._manifests.selectExpr("'manifest' AS kind", *_LAYOUT, "outcome"),
-                self._updates.selectExpr("'manifest' AS kind", *_LAYOUT, "outcome", "manifestid AS amended"),
-            ]
-        ).where("outcome = 'ACCEPTED'")
-        counts = {"added": "count_if(amended IS NULL)", "updated": "count(DISTINCT amended)"}
-        self._activity = materialize(summarize(accepted, _POSTING, **counts))
-
-    def posted(self, ledger: StandingTables, run: str) -> Mapping[str, Content]:
-        """What one run writes to the ledger."""
-        all_runs = (self._tickets, self._manifests, self._updates, self._activity)
-        tickets, manifests, updates, activity = (rows.where(f"run_month = '{run}'") for rows in all_runs)
-        # At most two rows per calendar month.
-        touched = activity.collect()
-        in_touched = F.col("sail_month").isin([row.sail_month for row in touched])
-        amended = F.col("sail_month").isin([row.sail_month for row in touched if row.updated])
-        amended &= F.col("run_month") == STORED
-
-        old_tickets, old_manifests = (ledger.read(name).where(in_touched) for name in ("ticket", "shipmanifest"))
-        # Only the updated manifests are shuffled; the others in their partitions are copied as they are read.
-        stored = old_manifests.where(amended)
-        ids = materialize(updates.where("outcome = 'ACCEPTED'").select("manifestid").distinct())
-        kept, updated = (stored.join(ids, "manifestid", how) for how in ("left_anti", "left_semi"))
-        restated = apply_updates(tracked(updated), updates).select(*old_manifests.columns)
-        seats, cargo = sold_tickets(tickets, *_LAYOUT), restated.unionByName(new_manifests(manifests, *_LAYOUT))
-        totals = union_all(
-            [
-                _totals("ticket", "ticketcost", old_tickets.unionByName(seats)),
-                _totals("manifest", "totalcost", union_all([old_manifests.where(~amended), kept, cargo])),
-            ]
-        )
+        self._tickets, self._manifests, self._updates = (rows.where(f"run_month >= '{due[0]}'") for rows in all_runs)
+        self._seats, self._cargo = sold_tickets(self._tickets, *_LAYOUT), new_manifests(self._manifests, *_LAYOUT)
+
+        accepted = self._updates.where("outcome = 'ACCEPTED'")
+        amendments = materialize(accepted.select("manifestid", *_LAYOUT).distinct())
+        entries = [_entries(self._seats, self._cargo), amendments.selectExpr("'manifest' AS kind", "*")]
+        counts = {"added": "count_if(manifestid IS NULL)", "updated": "count(manifestid)"}
+        self._activity = materialize(summarize(union_all(entries), _POSTING, **counts, paid="sum(paid)"))
+        # At most two rows per run and calendar month.
+        self._touched = self._activity.collect()
+        self._restated = materialize(_restated(self._amended_in(due), amendments, accepted), codec=COMPACT)
+
+    def additions(self) -> Mapping[str, Changes | Partitions]:
+        """The rows that the runs add to the ledger, each with its run_month."""
+        request_run, change_run = f"{self._request_month} AS run_month", f"{self._change_month} AS run_month"
         refused = [
-            refused_tickets(tickets).drop(*_LAYOUT).selectExpr(f"'{run}' AS run_month", "'ticket' AS kind", "*"),
-            refused_manifests(manifests).selectExpr(f"'{run}' AS run_month", "'manifest' AS kind", "*"),
+            refused_tickets(self._tickets).drop(*_LAYOUT).selectExpr(request_run, "'ticket' AS kind", "*"),
+            refused_manifests(self._manifests).selectExpr(request_run, "'manifest' AS kind", "*"),
         ]
         return {
-            "ticket": Partitions(seats, _LAYOUT, codec=COMPACT),
-            "shipmanifest": Partitions(cargo, _LAYOUT, kept=kept, codec=COMPACT),
-            "postings": Changes(activity.join(totals, _POSTING[1:]).select(*activity.columns, *totals.columns[2:])),
+            "ticket": Partitions(self._seats, _LAYOUT, codec=COMPACT),
+            "shipmanifest": Partitions(self._cargo, _LAYOUT, codec=COMPACT),
+            "postings": Changes(self._postings()),
             "refused_requests": Changes(union_all(refused)),
-            "refused_updates": Changes(refused_updates(updates).selectExpr(f"'{run}' AS run_month", "*")),
+            "refused_updates": Changes(refused_updates(self._updates).selectExpr(change_run, "*")),
         }
 
+    def posted(self, run: str) -> Mapping[str, Content]:
+        """The partitions that one run replaces, once the runs before it are in the ledger."""
+        if not any(row.updated for row in self._touched if row.run_month == run):
+            return {}
+        stored = self._amended_in([run])
+        restated = self._restated.where(f"run_month = '{run}'").withColumn("run_month", F.lit(STORED))
+        # Only the updated manifests are shuffled; the others in their partitions are copied as they are read.
+        kept = stored.join(materialize(restated.select("manifestid")), "manifestid", "left_anti")
+        return {"shipmanifest": Partitions(restated.select(*stored.columns), _LAYOUT, kept=kept, codec=COMPACT)}
+
+    def _amended_in(self, runs: Sequence[str]) -> DataFrame:
+        """The stored manifests of the months in which these runs update any."""
+        months = sorted({row.sail_month for row in self._touched if row.updated and row.run_month in runs})
+        stored = self._ledger.read("shipmanifest").where(F.col("run_month") == STORED)
+        return stored.where(F.col("sail_month").isin(months))
+
+    def _postings(self) -> DataFrame:
+        """Each month's totals are what the ledger holds now, plus the sales and corrections up to a run."""
+
+        def held(table: str, kind: str) -> DataFrame:
+            months = sorted({row.sail_month for row in self._touched if row.kind == kind})
+            return self._ledger.read(table).where(F.col("sail_month").isin(months))
+
+        movements = [
+            _totals("ticket", "ticketcost", held("ticket", "ticket")),
+            _totals("manifest", "totalcost", held("shipmanifest", "manifest")),
+            self._activity.selectExpr("*", "added AS booked"),
+            _corrections(self._restated),
+        ]
+        sums = {name: f"coalesce(sum({name}), 0)" for name in ("added", "updated", "booked", "paid")}
+        so_far = "OVER (PARTITION BY kind, sail_month ORDER BY run_month NULLS FIRST)"
+        postings = summarize(union_all(movements), _POSTING, **sums).selectExpr(
+            *_POSTING,
+            "added",
+            "updated",
+            f"sum(booked) {so_far} AS bookings",
+            f"{money(f'sum(paid) {so_far}')} AS paid_revenue",
+        )
+        return postings.where("added + updated > 0 AND bookings > 0")
+
+
+def _restated(stored: DataFrame, amendments: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Each manifest as it is after each run that amends it, and what was `paid_before` any of them."""
+    key = ["manifestid", "sail_month"]
+    before = stored.drop("run_month").join(amendments, key).selectExpr("*", f"{_paid('totalcost')} AS paid_before")
+    so_far = accepted.withColumnRenamed("run_month", "sent_in").join(amendments, key).where("sent_in <= run_month")
+    # With its run in the key, each version is updated like a manifest of its own.
+    before, so_far = (rows.withColumn("manifestid", F.struct("manifestid", "run_month")) for rows in (before, so_far))
+    after = apply_updates(tracked(before), so_far).select(*before.columns)
+    return after.withColumn("manifestid", F.col("manifestid.manifestid"))
+
+
+def _corrections(restated: DataFrame) -> DataFrame:
+    """By how much each run changes what is `paid` for each manifest that it amends."""
+    gains = summarize(restated, ["manifestid", *_LAYOUT], gain=f"sum({_paid('totalcost')} - paid_before)")
+    earlier = "lag(gain, 1, 0) OVER (PARTITION BY manifestid, sail_month ORDER BY run_month)"
+    return gains.selectExpr("'manifest' AS kind", *_LAYOUT, f"gain - {earlier} AS paid")
+
 
 def _month(day: str) -> str:
     return f"left(string({day}), 7)"
@@ -159,6 +211,14 @@ def _with_sail_month(db: Tables, rows: DataFrame) -> DataFrame:
     return with_departure(db, rows).selectExpr(*rows.columns, _sail_month("depdate"))
 
 
+def _paid(price: str) -> str:
+    return f"if(paymentdate IS NULL, 0, coalesce({price}, 0))"
+
+
+def _entries(tickets: DataFrame, manifests: DataFrame) -> DataFrame:
+    seats = tickets.selectExpr("'ticket' AS kind", *_LAYOUT, f"{_paid('ticketcost')} AS paid")
+    return seats.union(manifests.selectExpr("'manifest' AS kind", *_LAYOUT, f"{_paid('totalcost')} AS paid"))
+
+
 def _totals(kind: str, price: str, booked: DataFrame) -> DataFrame:
-    revenue = money(f"sum(if(paymentdate IS NULL, NULL, {price}))")
-    return summarize(booked, [f"'{kind}' AS kind", "sail_month"], bookings="count(*)", paid_revenue=revenue)
+    return summarize(booked, [f"'{kind}' AS kind", "sail_month"], booked="count(*)", paid=f"sum({_paid(price)})")

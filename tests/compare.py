@@ -57,6 +57,12 @@ def shuffles_of(column: str, *frames: DataFrame) -> int:
     return sum(bool(re.search(rf"\b{column}#", columns)) for columns in inputs)
 
 
+def scans_of(column: str, *frames: DataFrame) -> int:
+    """How many of the file scans that are planned for the frames read a column, given as a pattern."""
+    outputs = re.findall(r"\(\d+\) Scan parquet.*\nOutput \[\d+\]: (.*)", "".join(map(physical_plan, frames)))
+    return sum(bool(re.search(rf"\b({column})#", columns)) for columns in outputs)
+
+
 def most_rows_in_a_step(rows: DataFrame) -> int:
     """Compute `rows`, and give the largest number of rows that any step of the plan put out."""
 
